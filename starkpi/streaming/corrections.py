@@ -49,16 +49,12 @@ def track_corrections(
         totals.replace(_add_up(_entries(opening, 1)))
 
     def store(versions: DataFrame, batch: int) -> None:
-        try:
-            lowest, highest = versions.persist().agg(F.min(SALES.key), F.max(SALES.key)).first()
-            # The totals are stored first. Until they include this batch, neither does `counted`.
-            if totals.current().batch < batch:
-                candidates = opening.where(F.col(SALES.key).between(lowest, highest))
-                movements = _entries(versions, 1).union(_entries(_counted_so_far(versions, candidates, counted), -1))
-                totals.replace(_add_up(totals.read().union(movements)), batch=batch)
-            counted.upsert(versions, batch)
-        finally:
-            versions.unpersist()
+        new = counted.append(versions, batch)
+        # A batch that is run again after a stop may be in the totals already.
+        if totals.current().batch < batch:
+            old = _replaced_versions(new, counted.before(batch, new), opening)
+            totals.replace(_add_up(totals.read().union(_entries(new, 1)).union(_entries(old, -1))), batch=batch)
+        counted.merge_if_due()
 
     deciding = deciding_messages(changes.select(*MESSAGE_ORDER, "operacion", *_VERSION))
     # A deleted sale is kept as a version without a status, which counts for nothing.
@@ -66,13 +62,12 @@ def track_corrections(
     return start(versions, location, store, trigger)
 
 
-def _counted_so_far(touched: DataFrame, opening: DataFrame, counted: KeyedTable) -> DataFrame:
-    keys = touched.select(SALES.key)
-    original = opening.select(*_VERSION).join(keys, SALES.key, "left_semi")
-    if not counted.table.exists():
-        return original
-    changed = counted.read(among=keys)
-    return changed.unionByName(original.join(changed, SALES.key, "left_anti"))
+def _replaced_versions(new: DataFrame, changed_before: DataFrame, opening: DataFrame) -> DataFrame:
+    """What was counted for the sales in `new`: their last changed version, or else their opening one."""
+    # The literal bounds let the scan skip the files that hold none of these keys.
+    lowest, highest = new.agg(F.min(SALES.key), F.max(SALES.key)).first()
+    original = opening.where(F.col(SALES.key).between(lowest, highest)).join(new, SALES.key, "left_semi")
+    return changed_before.unionByName(original.join(changed_before, SALES.key, "left_anti").select(*_VERSION))
 
 
 def _entries(sales: DataFrame, sign: int) -> DataFrame:

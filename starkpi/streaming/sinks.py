@@ -55,14 +55,27 @@ class KeyedTable:
     merge_every: int = 16
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
-        self.table.replace(rows.withColumn(_BATCH, F.lit(batch).cast("bigint")), str(batch), replacing=[], batch=batch)
+        self.append(rows, batch)
+        self.merge_if_due()
+
+    def append(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store a batch's rows, and return them as stored."""
+        numbered = rows.withColumn(_BATCH, F.lit(batch).cast("bigint"))
+        self.table.replace(numbered, str(batch), replacing=[], batch=batch)
+        return self.table.read([str(batch)]).drop(_BATCH)
+
+    def merge_if_due(self) -> None:
         if len(self.table.current().parts) > self.merge_every:
             self.table.replace(self._latest(self.table.read()), "merged")
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, of all keys or of those found in `among`."""
-        rows = self.table.read()
-        return self._latest(rows if among is None else rows.join(among, list(self.keys), "left_semi")).drop(_BATCH)
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        return self._latest(self.table.read()).drop(_BATCH)
+
+    def before(self, batch: int, keys: DataFrame) -> DataFrame:
+        """The rows that `keys` had before a batch that has not been merged yet."""
+        earlier = self.table.read().where(F.col(_BATCH) < batch)
+        return self._latest(earlier.join(keys, list(self.keys), "left_semi")).drop(_BATCH)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_by_key(rows, self.keys, [_BATCH])
