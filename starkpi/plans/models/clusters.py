@@ -13,7 +13,6 @@ from starkpi.functions.numbers import money
 from starkpi.operators.materialize import pin
 from starkpi.star import Star
 
-_FEATURES = ["recency", "frequency", "value"]
 _ATTEMPTS = 8
 
 
@@ -36,14 +35,15 @@ def value_clusters(star: Star, k: int = 6, seed: int = 42) -> DataFrame:
     customers = buyers.where(F.col("valor_total") > 0).select(
         "id_cliente", F.datediff(today, "latest").alias("dias_sin_comprar"), "frecuencia", "valor_total"
     )
-    if customers.isEmpty():
+    features = _standardised(customers)
+    if not features:
         return customers.withColumn("grupo", F.lit(1))
 
-    points = _standardised(customers)
+    points, names = customers.withColumns(features), list(features)
     # K-means can leave a cluster empty. Another start is tried while any customer could fill it.
     for attempt in range(_ATTEMPTS):
-        assigned = points.withColumn("cluster", _nearest(_centres(points, k, seed, attempt)))
-        is_mixed = F.greatest(*[F.max(name) - F.min(name) for name in _FEATURES]) > 0
+        assigned = points.withColumn("cluster", _nearest(names, _centres(points.select(*names), k, seed, attempt)))
+        is_mixed = sum(F.max(name) - F.min(name) for name in names) > 0
         mean_value = F.avg(F.col("valor_total").cast("double"))
         found = assigned.groupBy("cluster").agg(mean_value.alias("value"), is_mixed.alias("mixed")).collect()
         if len(found) == k or not any(cluster.mixed for cluster in found):
@@ -53,20 +53,24 @@ def value_clusters(star: Star, k: int = 6, seed: int = 42) -> DataFrame:
     raise RuntimeError(f"k-means left clusters empty in {_ATTEMPTS} attempts")
 
 
-def _standardised(customers: DataFrame) -> DataFrame:
-    raw = dict(zip(_FEATURES, [F.col("dias_sin_comprar"), F.log("frecuencia"), F.log("valor_total")]))
-    moments = customers.agg(*[F.array(F.avg(value), F.stddev_pop(value)) for value in raw.values()]).first()
-    return customers.withColumns(
-        {name: (raw[name] - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(raw, moments)}
-    )
+def _standardised(customers: DataFrame) -> dict[str, Column]:
+    """The features in which the customers differ, each with mean 0 and standard deviation 1."""
+    raw = {
+        "recency": F.col("dias_sin_comprar"),
+        "frequency": F.log("frecuencia"),
+        "value": F.log("valor_total"),
+    }
+    summaries = [F.struct(F.avg(v), F.stddev_pop(v), F.min(v) < F.max(v)) for v in raw.values()]
+    moments = dict(zip(raw, customers.agg(*summaries).first()))
+    return {name: (raw[name] - mean) / spread for name, (mean, spread, varies) in moments.items() if varies}
 
 
 def _centres(points: DataFrame, k: int, seed: int, attempt: int) -> list[list[float]]:
-    vectors = points.select(array_to_vector(F.array(*_FEATURES)).alias("features"))
+    vectors = points.select(array_to_vector(F.array(*points.columns)).alias("features"))
     model = KMeans(k=k, seed=seed + attempt, initSteps=2 + 2 * attempt, maxIter=100, tol=2e-3).fit(vectors)
     return [centre.tolist() for centre in model.clusterCenters()]
 
 
-def _nearest(centres: Sequence[Sequence[float]]) -> Column:
-    distances = F.array(*[sum((F.col(name) - at) ** 2 for name, at in zip(_FEATURES, centre)) for centre in centres])
-    return F.array_position(distances, F.array_min(distances)).cast("int")
+def _nearest(names: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
+    squared = [sum((F.col(name) - at) ** 2 for name, at in zip(names, centre)) for centre in centres]
+    return F.array_position(F.array(*squared), F.array_min(F.array(*squared))).cast("int")

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from starkpi.schema import CALENDAR
 from starkpi.session import build_session
 from tests import awkward_tables
 from tests.support import settings
@@ -47,6 +48,12 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return awkward_tables.write(tmp_path_factory.mktemp("awkward"), awkward_tables.generate(seed=1))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Nothing but the calendar."""
+    return awkward_tables.write(tmp_path_factory.mktemp("empty"), {CALENDAR.name: awkward_tables.calendar()})
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Take the paths meant for large data: nothing fits a broadcast, and partitions stay apart."""
