@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +20,12 @@ def bitset(conditions: Sequence[Column]) -> Column:
     return members
 
 
+def positions_where(array: Column | str, test: Callable[[Column], Column]) -> Column:
+    """The set of the positions in `array`, which has at most `CAPACITY` elements, that pass `test`."""
+    empty = F.lit(0).cast("bigint")
+    return F.aggregate(F.reverse(array), empty, lambda later, item: later * 2 + F.when(test(item), 1).otherwise(0))
+
+
 def overlap(left: Column, right: Column) -> Column:
     """Whether two sets have a member in common."""
     return left.bitwiseAND(right) != 0

@@ -6,6 +6,7 @@ from starkpi.measures.definitions import (
     DistinctCount,
     Formula,
     Measure,
+    Period,
     Rank,
     Sum,
     over_period,
@@ -19,6 +20,7 @@ __all__ = [
     "DistinctCount",
     "Formula",
     "Measure",
+    "Period",
     "Rank",
     "Sum",
     "cube",

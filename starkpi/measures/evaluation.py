@@ -26,7 +26,7 @@ from starkpi.measures.definitions import (
 )
 from starkpi.measures.facts import aggregate_sales
 from starkpi.measures.members import all_cells, with_dimension_aggregates
-from starkpi.measures.periods import aggregate_periods, keeps_undated
+from starkpi.measures.periods import aggregate_periods
 from starkpi.operators.ordering import with_ranks
 from starkpi.star import ROW_COUNT, Star
 
@@ -144,7 +144,7 @@ def _aggregated(context: Context, needed: Sequence[Measure], with_idle_members:
     parts = aggregate_sales(context, direct) if direct else []
     if periods:
         parts.append(aggregate_periods(context, periods))
-    if len(parts) == 1 and members is None and not keeps_undated(context, periods):
+    if len(parts) == 1 and members is None:
         return parts[0]
     if members is not None:
         parts.append(members)

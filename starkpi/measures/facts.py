@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from starkpi.functions.numbers import blank_if_zero
 from starkpi.measures.context import ANY, STATUS, Context, Field, passes
 from starkpi.measures.definitions import DistinctCount, Sum
-from starkpi.operators.joins import fits_broadcast
+from starkpi.operators.joins import fits_broadcast, lookup
+from starkpi.operators.materialize import stage
 from starkpi.schema import DIMENSIONS
 from starkpi.session import shuffle_partitions
 from starkpi.star import ROW_COUNT
@@ -26,14 +27,24 @@ def aggregate_sales(context: Context, measures: Sequence[Sum | DistinctCount]) -
     counts = [measure for measure in measures if isinstance(measure, DistinctCount)]
     if context.slices("calendar"):
         context = context.spanning(context.visible("calendar"))
-    if len(context.levels) == 1 and not (counts and any(measure.times for measure in sums)):
-        return [_aggregate(context, measures)]
-    parts = [_count_distinct(context, measure) for measure in counts]
-    return [_aggregate(context, sums), *parts] if sums else parts
+    if not counts or (len(context.levels) == 1 and not any(measure.times for measure in sums)):
+        return [_aggregate(context, sales_rows(context, measures), measures)]
 
+    # Reading the sales once per pass is cheap, but shuffling them to large dimensions once per pass is not.
+    shared = None
+    if len(_too_large(_dimensions(context, []))) > 1:
+        shared = stage(sales_rows(context, measures))
 
-def _aggregate(context: Context, measures: Sequence[Sum | DistinctCount]) -> DataFrame:
-    rows = sales_rows(context, measures)
+    def rows_for(part: Sequence[Sum | DistinctCount]) -> DataFrame:
+        if shared is None:
+            return sales_rows(context, part)
+        return shared.drop(*set(map(_operand, measures)) - {STATUS.column, *map(_operand, part)})
+
+    parts = [_count_distinct(context, rows_for([measure]), measure) for measure in counts]
+    return [_aggregate(context, rows_for(sums), sums), *parts] if sums else parts
+
+
+def _aggregate(context: Context, rows: DataFrame, measures: Sequence[Sum | DistinctCount]) -> DataFrame:
     if context.level_columns or STATUS in context.keys:
         rows = condense(rows, measures)
     cells = spread_over_cells(context, rows).groupBy(*context.cell_columns)
@@ -46,13 +57,12 @@ def _total(context: Context, measure: Sum | DistinctCount) -> Column:
     return blank_if_zero(F.count_distinct(contribution(context, measure)))
 
 
-def _count_distinct(context: Context, measure: DistinctCount) -> DataFrame:
+def _count_distinct(context: Context, rows: DataFrame, measure: DistinctCount) -> DataFrame:
     if not context.level_columns:
-        return _aggregate(context, [measure])
+        return _aggregate(context, rows, [measure])
     # With each value's rows in one partition, its repeats across the levels are removed without a shuffle.
     # A frequent value has been condensed to one row per cell by then.
-    rows = condense(sales_rows(context, [measure]), [measure])
-    rows = rows.repartition(shuffle_partitions(rows.sparkSession), measure.column)
+    rows = condense(rows, [measure]).repartition(shuffle_partitions(rows.sparkSession), measure.column)
     counted = spread_over_cells(context, rows).where(_counts_for(context, measure))
     values = counted.select(*context.cell_columns, measure.column).distinct()
     return values.groupBy(*context.cell_columns).agg(F.count("*").alias(measure.name))
@@ -61,7 +71,7 @@ def _count_distinct(context: Context, measure: DistinctCount) -> DataFrame:
 def contribution(context: Context, measure: Sum | DistinctCount) -> Column:
     """What a row of `spread_over_cells` adds to a measure; null if the row's status does not count."""
     if isinstance(measure, Sum):
-        value = F.col(_amount(measure))
+        value = F.col(_operand(measure))
     else:
         # The prefix lets null be counted as a value without meeting the empty text.
         value = F.coalesce(F.concat(F.lit("="), F.col(measure.column).cast("string")), F.lit(""))
@@ -97,47 +107,61 @@ def spread_over_cells(context: Context, rows: DataFrame) -> DataFrame:
     return rows.select("*", F.inline(choices)).drop("_statuses")
 
 
-def sales_rows(context: Context, measures: Sequence[Sum | DistinctCount], keep: Sequence[str] = ()) -> DataFrame:
-    """The visible sales with their grouping columns, status, the measures' operands and `keep`.
+def sales_rows(context: Context, measures: Sequence[Sum | DistinctCount], day: Column | None = None) -> DataFrame:
+    """The visible sales with their grouping columns, status, the measures' operands and, as `fecha`, `day`.
 
-    Only the dimensions that are grouped by, sliced or multiplied with are joined. Small ones are
-    broadcast. Before a large one is joined, the rows are summed up, which shrinks the shuffle and
-    collapses its hot keys.
+    Only the dimensions that are grouped by, sliced or multiplied with are joined. The last one that is too
+    large to broadcast is joined after summing the sales up to its key, which shrinks the shuffle and
+    collapses hot keys. Before that the sales still carry too many keys to shrink, and `lookup` spreads them.
     """
     weights = {m: Field.parse(context.star, m.times) for m in measures if isinstance(m, Sum) and m.times}
     dimensions = _dimensions(context, list(weights.values()))
-    small = [name for name, table in dimensions.items() if name == "calendar" or fits_broadcast(table)]
-    keep = [*keep, *[measure.column for measure in measures if isinstance(measure, DistinctCount)]]
-
-    rows = _scan(context, measures, [*keep, *[DIMENSIONS[name].key for name in dimensions]])
-    for name in sorted(dimensions, key=lambda name: name not in small):
-        key, how = DIMENSIONS[name].key, "inner" if context.slices(name) else "left"
-        if name in small:
-            rows = rows.join(F.broadcast(dimensions[name]), key, how)
-        else:
-            rows = condense(rows, measures).join(dimensions[name], key, how)
-        own = {_amount(measure): field for measure, field in weights.items() if field.table == name}
+    counted = [measure.column for measure in measures if isinstance(measure, DistinctCount)]
+    keys = {name: DIMENSIONS[name].key for name in dimensions}
+    large = sorted(_too_large(dimensions), key=lambda name: keys[name] in counted)
+
+    def joined(rows: DataFrame, name: str) -> DataFrame:
+        own = {_operand(measure): field for measure, field in weights.items() if field.table == name}
         if own:
             rows = rows.withColumns({amount: F.col(amount) * F.col(field.id) for amount, field in own.items()})
         spent = [field.id for field in own.values() if field not in context.keys]
-        rows = rows.drop(*spent, *([] if key in keep else [key]))
+        return rows.drop(*spent, *([] if keys[name] in counted else [keys[name]]))
+
+    rows = scanned = _scan(context, measures, [*counted, *keys.values()], day)
+    for name in [*[name for name in dimensions if name not in large], *large]:
+        how = "inner" if context.slices(name) else "left"
+        if name not in large:
+            rows = rows.join(F.broadcast(dimensions[name]), keys[name], how)
+        elif name != large[-1]:
+            rows = lookup(rows, {keys[name]: dimensions[name]}, how, like=scanned)
+        else:
+            rows = condense(rows, measures).join(dimensions[name], keys[name], how)
+        rows = joined(rows, name)
     return rows
 
 
 def condense(rows: DataFrame, measures: Sequence[Sum | DistinctCount]) -> DataFrame:
     """Merge the `sales_rows` that differ only in their amounts."""
-    amounts = [_amount(measure) for measure in measures if isinstance(measure, Sum)]
+    amounts = [_operand(measure) for measure in measures if isinstance(measure, Sum)]
     if not amounts:
         return rows.distinct()
     grain = [column for column in rows.columns if column not in amounts]
     return rows.groupBy(*grain).agg(*[F.sum(amount).alias(amount) for amount in amounts])
 
 
-def _amount(measure: Sum) -> str:
-    return f"_amount_{measure.name}"
+def _operand(measure: Sum | DistinctCount) -> str:
+    """The column of `sales_rows` that a measure reads."""
+    return f"_amount_{measure.name}" if isinstance(measure, Sum) else measure.column
+
+
+def _too_large(dimensions: Mapping[str, DataFrame]) -> list[str]:
+    """The dimensions that may not be broadcast. The calendar, with a row per day, always may."""
+    return [name for name, table in dimensions.items() if name != "calendar" and not fits_broadcast(table)]
 
 
-def _scan(context: Context, measures: Sequence[Sum | DistinctCount], columns: Sequence[str]) -> DataFrame:
+def _scan(
+    context: Context, measures: Sequence[Sum | DistinctCount], columns: Sequence[str], day: Column | None
+) -> DataFrame:
     sales = context.visible("sales")
     if context.dates != ANY:
         sales = sales.where(passes(F.col("fecha"), context.dates))
@@ -148,8 +172,9 @@ def _scan(context: Context, measures: Sequence[Sum | DistinctCount], columns: Se
         sales = sales.withColumn(ROW_COUNT, F.lit(1))
     return sales.select(
         *dict.fromkeys([*context.star.scope, STATUS.column, *columns]),
+        *([] if day is None else [day.alias("fecha")]),
         *[key.select() for key in context.keys_of("sales") if key != STATUS],
-        *[F.col(measure.column).alias(_amount(measure)) for measure in measures if isinstance(measure, Sum)],
+        *[F.col(measure.column).alias(_operand(measure)) for measure in measures if isinstance(measure, Sum)],
     )
 
 

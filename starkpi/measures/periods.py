@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starkpi.functions.dates import month_start
 from starkpi.measures.context import Context
-from starkpi.measures.definitions import Period, PeriodSum
+from starkpi.measures.definitions import Period, PeriodSum, Sum
 from starkpi.measures.facts import condense, contribution, sales_rows, spread_over_cells
 
 # The unit at whose start each to-date period begins again.
@@ -34,40 +34,58 @@ _CELL_DETAILS = ["_last_day", "_cells_in_year"]
 def aggregate_periods(context: Context, measures: Sequence[PeriodSum]) -> DataFrame:
     """The measures for each cell in which one of their periods has sales.
 
-    Without a calendar slicer, the sales outside the calendar come back in a row of their own, with null
-    calendar columns and only the current period filled.
+    Without a calendar slicer, sales outside the calendar count in the current period of the cells whose
+    calendar columns are null.
     """
     periods = list(dict.fromkeys(measure.period for measure in measures))
+    accumulates = any(period in _RESTARTS for period in periods)
     cells = _calendar_cells(context)
-    bridge = _bridge(context, cells, periods)
-    undated = context.spanning(bridge).without("calendar")
-    series = [*context.level_columns, *undated.cell_columns]
-
-    bases = list(dict.fromkeys(measure.base for measure in measures))
-    daily = spread_over_cells(context, condense(sales_rows(undated, bases, keep=["fecha"]), bases))
-    if any(key not in level for key in undated.keys for level in context.levels):
-        daily = condense(daily, bases)
+    cell = [key.id for key in context.keys_of("calendar")]
+    if accumulates:
+        cells, cell = _numbered(context, cells), [*_CELL, *_CELL_DETAILS]
+    bridge = _bridge(context, cells, cell, periods)
+
+    series = [*context.level_columns, *context.without("calendar").cell_columns]
+    daily = _daily_sums(context.spanning(bridge), list(dict.fromkeys(measure.base for measure in measures)))
     if series:
         # A series has a row per day at most, and everything below works within one series.
         daily = daily.repartition(*series)
-
-    how = "left" if keeps_undated(context, measures) else "inner"
-    fed = daily.join(F.broadcast(bridge), [*context.level_columns, "fecha"], how)
-    sums = fed.groupBy(*series, *_CELL, *_CELL_DETAILS).agg(
-        *[F.sum(F.when(_feeds(m.period), contribution(context, m.base))).alias(m.name) for m in measures]
-    )
-    if any(period in _RESTARTS for period in periods):
-        sums = _accumulate(sums, series, measures)
-
-    labels = cells.drop("_days", "_cells_in_year").withColumnRenamed("_last_day", "_shown_day")
-    return sums.join(F.broadcast(labels), [*context.level_columns, *_CELL], "left").select(
-        *context.cell_columns, *[_still_holding(m).cast(m.base.result_type).alias(m.name) for m in measures]
-    )
-
-
-def keeps_undated(context: Context, measures: Sequence[PeriodSum]) -> bool:
-    """Whether sales outside the calendar take part."""
-    return not context.slices("calendar") and any(measure.period is Period.CURRENT for measure in measures)
+    keeps_undated = Period.CURRENT in periods and not context.slices("calendar")
+    fed = daily.join(F.broadcast(bridge), [*context.level_columns, "fecha"], "left" if keeps_undated else "inner")
+    values = {m: F.when(_feeds(m.period), contribution(context, m.base)) for m in measures}
+
+    if accumulates:
+        increments = fed.groupBy(*series, *cell).agg(*[F.sum(value).alias(m.name) for m, value in values.items()])
+        labels = cells.drop("_days", "_cells_in_year").withColumnRenamed("_last_day", "_shown_day")
+        fed = _accumulate(increments, series, measures)
+        fed = fed.join(F.broadcast(labels), [*context.level_columns, *_CELL], "left")
+        values = {measure: _still_holding(measure) for measure in measures}
+    totals = [F.sum(value).cast(m.base.result_type).alias(m.name) for m, value in values.items()]
+    return fed.groupBy(*context.cell_columns).agg(*totals)
+
+
+def _daily_sums(context: Context, sums: Sequence[Sum]) -> DataFrame:
+    """The sales summed by `fecha` and by the cell columns that are not the calendar's."""
+    undated = context.without("calendar")
+    is_detailed = bool(undated.keys) or any(measure.times for measure in sums)
+    day = month_start("fecha") if is_detailed and _keeps_months_whole(context) else F.col("fecha")
+    daily = spread_over_cells(context, condense(sales_rows(undated, sums, day), sums))
+    has_subtotals = any(key not in level for key in undated.keys for level in context.levels)
+    return condense(daily, sums) if has_subtotals else daily
+
+
+def _keeps_months_whole(context: Context) -> bool:
+    """Whether no cell or slicer divides a month, so that a month's first day can stand for all its days."""
+    keys = [key.column for key in context.keys_of("calendar")]
+    if "fecha" in keys:
+        return False
+    month_end = F.last_day("fecha").alias("_month_end")
+    pieces = context.visible("calendar").groupBy(month_end, *keys).agg(F.count("*").alias("_days"))
+    if context.slices("calendar"):
+        # Earlier periods reach into months that the slicers hide.
+        every_month = context.star.calendar.groupBy(month_end).agg(F.count("*").alias("_days"))
+        pieces = pieces.drop(*keys).union(every_month)
+    return pieces.where(F.col("_days") != F.dayofmonth("_month_end")).isEmpty()
 
 
 def _feeds(period: Period) -> Column:
@@ -82,20 +100,21 @@ def _calendar_cells(context: Context) -> DataFrame:
     """One row per level and combination of calendar grouping values, with its visible `_days` in order."""
     keys = context.keys_of("calendar")
     days = context.at_each_level(context.visible("calendar").select("fecha", *[key.select() for key in keys]))
-    cells = days.groupBy(*context.level_columns, *[key.id for key in keys]).agg(
-        F.sort_array(F.collect_list("fecha")).alias("_days"),
-        F.max("fecha").alias("_last_day"),
-        F.year(F.max("fecha")).alias("_year"),
-    )
+    cells = days.groupBy(*context.level_columns, *[key.id for key in keys])
+    return cells.agg(F.sort_array(F.collect_list("fecha")).alias("_days"))
+
+
+def _numbered(context: Context, cells: DataFrame) -> DataFrame:
+    cells = cells.withColumns({"_last_day": F.array_max("_days"), "_year": F.year(F.array_max("_days"))})
     whole_year = _cell_order(context).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return cells.withColumns(
         {"_number": F.row_number().over(_cell_order(context)), "_cells_in_year": F.count("*").over(whole_year)}
     )
 
 
-def _bridge(context: Context, cells: DataFrame, periods: Sequence[Period]) -> DataFrame:
+def _bridge(context: Context, cells: DataFrame, cell: Sequence[str], periods: Sequence[Period]) -> DataFrame:
     """One row per cell and calendar day (`fecha`) that feeds it, with a flag for each period."""
-    identity = [*context.level_columns, *_CELL, *_CELL_DETAILS]
+    identity = [*context.level_columns, *cell]
     feeding = (
         cells.select(*identity, F.array(*[_feeding_days(context, period) for period in periods]).alias("_lists"))
         .select(*identity, F.posexplode("_lists").alias("_period", "_feeding"))

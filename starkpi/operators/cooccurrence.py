@@ -10,78 +10,103 @@ set aside is then looked up only for the pairs that did meet.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starkpi.operators.materialize import pin, stage
 from starkpi.session import shuffle_partitions
 
-# The size up to which a basket is small, and the size of the blocks that a larger one is cut into.
+# The rows up to which a basket is small, and the size of the blocks that a larger one is cut into.
 BLOCK = 64
 
 
-def frequent_pairs(
-    contents: DataFrame, basket: Sequence[str], item: str, min_support: int, block: int = BLOCK
-) -> DataFrame:
-    """Pairs `a` < `b` with the number of baskets that hold both (`together`), if at least `min_support`.
+@dataclass(frozen=True)
+class Baskets:
+    """Stored baskets of items.
 
-    `contents` has one row per basket and item, without nulls or repeats. It is read several times, so
-    pin or stage it.
+    Attributes:
+        small: A row per small basket, with its sorted `items`.
+        large: A row per large `basket` and `item`, with the basket's `size`; None if there are none.
     """
-    contents = contents.select(*basket, F.col(item).alias("item"))
-    sizes = contents.groupBy(*basket).agg(F.count("*").alias("size"))
-    large = stage(sizes.where(F.col("size") > block))
-    if large.isEmpty():
-        return _count(_pairs_within(_item_lists(contents, basket))).where(F.col("together") >= min_support)
 
-    in_small, in_large = contents.join(large, list(basket), "left_anti"), contents.join(large, list(basket))
-    largest_first = Window.partitionBy("item").orderBy(F.desc("size"), *basket)
-    placed = in_large.withColumn("place", F.row_number().over(largest_first))
-    aside = stage(placed.where(F.col("place") < min_support).select(*basket, "item"))
-    remaining = in_large.join(aside, [*basket, "item"], "left_anti")
-
-    meetings = _pairs_within(_item_lists(in_small, basket)).unionByName(_pairs_by_block(remaining, basket, block))
-    met = stage(_count(meetings))
-    counts = met.unionByName(_count(_meetings_set_aside(met, aside, in_large, basket)))
-    return counts.groupBy("a", "b").agg(F.sum("together").alias("together")).where(F.col("together") >= min_support)
+    small: DataFrame
+    large: DataFrame | None
+    block: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, basket: Sequence[str], item: str, block: int = BLOCK) -> Baskets:
+        """Gather `rows`, which must have no nulls, into baskets. An item counts once per basket."""
+        basket = list(basket)
+        crowded = stage(rows.groupBy(*basket).count().where(F.col("count") > block).select(*basket))
+        large = None
+        if not crowded.isEmpty():
+            contents = rows.join(crowded, basket, "left_semi").select(*basket, item).distinct()
+            contents = pin(contents.select(F.struct(*basket).alias("basket"), F.col(item).alias("item")))
+            large = contents.join(stage(contents.groupBy("basket").agg(F.count("*").alias("size"))), "basket")
+            rows = rows.join(crowded, basket, "left_anti")
+        lists = rows.groupBy(*basket).agg(F.sort_array(F.collect_set(item)).alias("items"))
+        return cls(stage(lists.select("items")), large, block)
+
+    def total(self) -> Column:
+        """The number of baskets, as a scalar subquery."""
+        each = self.small.select()
+        if self.large is not None:
+            each = each.union(self.large.select("basket").distinct().select())
+        return each.agg(F.count("*")).scalar()
+
+    def item_counts(self) -> DataFrame:
+        """Each `item` with the number of `baskets` that hold it."""
+        items = self.small.select(F.explode("items").alias("item"))
+        if self.large is not None:
+            items = items.union(self.large.select("item"))
+        return items.groupBy("item").agg(F.count("*").alias("baskets"))
+
+    def frequent_pairs(self, min_support: int) -> DataFrame:
+        """Pairs `a` < `b` with the number of baskets that hold both (`together`), if at least `min_support`."""
+        frequent = F.col("together") >= min_support
+        if self.large is None:
+            return _count(_pairs_within(self.small)).where(frequent)
+
+        place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
+        aside = stage(self.large.withColumn("place", place).where(F.col("place") < min_support))
+        remaining = self.large.join(aside, ["basket", "item"], "left_anti")
+        met = stage(_count(_pairs_within(self.small).union(_pairs_by_block(remaining, self.block))))
+        counts = met.union(_count(_meetings_set_aside(met, aside, self.large)))
+        return counts.groupBy("a", "b").agg(F.sum("together").alias("together")).where(frequent)
 
 
 def _count(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("a", "b").agg(F.count("*").alias("together"))
 
 
-def _item_lists(contents: DataFrame, group: Sequence[str]) -> DataFrame:
-    return contents.groupBy(*group).agg(F.sort_array(F.collect_list("item")).alias("items"))
-
-
 def _pairs_within(lists: DataFrame) -> DataFrame:
     firsts = lists.where(F.size("items") > 1).select("items", F.posexplode("items").alias("position", "a"))
     return firsts.select("a", F.explode(F.slice("items", F.col("position") + 2, F.size("items"))).alias("b"))
 
 
-def _pairs_by_block(contents: DataFrame, basket: Sequence[str], block: int) -> DataFrame:
+def _pairs_by_block(contents: DataFrame, block: int) -> DataFrame:
     """The pairs left in large baskets, in units of two blocks that are spread over all tasks."""
-    blocks = F.ceil(F.col("size") / block)
-    cut = contents.withColumn("block", F.pmod(F.xxhash64("item"), blocks))
-    lists = pin(_item_lists(cut, [*basket, "block"]))
+    cut = contents.withColumn("block", F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / block)))
+    lists = pin(cut.groupBy("basket", "block").agg(F.sort_array(F.collect_list("item")).alias("items")))
     later = lists.where(F.col("block") > 0).select(
-        *basket,
+        "basket",
         F.col("items").alias("others"),
         F.col("block").alias("other_block"),
         F.explode(F.sequence(F.lit(0), F.col("block") - 1)).alias("block"),
     )
-    units = later.join(lists, [*basket, "block"])
     across = (
-        units.repartition(shuffle_partitions(contents.sparkSession), *basket, "block", "other_block")
+        later.join(lists, ["basket", "block"])
+        .repartition(shuffle_partitions(contents.sparkSession), "basket", "block", "other_block")
         .select("others", F.explode("items").alias("item"))
         .select("item", F.explode("others").alias("other"))
         .select(F.least("item", "other").alias("a"), F.greatest("item", "other").alias("b"))
     )
-    return _pairs_within(lists).unionByName(across)
+    return _pairs_within(lists).union(across)
 
 
-def _meetings_set_aside(pairs: DataFrame, aside: DataFrame, contents: DataFrame, basket: Sequence[str]) -> DataFrame:
+def _meetings_set_aside(pairs: DataFrame, aside: DataFrame, contents: DataFrame) -> DataFrame:
     """One row per pair and basket that holds both items, and that either of them set aside."""
     sides = F.array(
         F.struct(F.col("a").alias("item"), F.col("b").alias("partner")),
@@ -89,8 +114,8 @@ def _meetings_set_aside(pairs: DataFrame, aside: DataFrame, contents: DataFrame,
     )
     return (
         pairs.select("a", "b", F.inline(sides))
-        .join(aside, "item")
-        .join(contents.select(*basket, F.col("item").alias("partner")), [*basket, "partner"], "left_semi")
-        .select("a", "b", *basket)
+        .join(aside.select("basket", "item"), "item")
+        .join(contents.select("basket", F.col("item").alias("partner")), ["basket", "partner"], "left_semi")
+        .select("a", "b", "basket")
         .distinct()
     )

@@ -22,16 +22,19 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def lookup(rows: DataFrame, dimensions: Mapping[str, DataFrame], how: str = "left") -> DataFrame:
-    """Attach to `rows` the columns of each dimension, which must be unique on the key it is given under.
+def lookup(
+    rows: DataFrame, dimensions: Mapping[str, DataFrame], how: str = "left", like: DataFrame | None = None
+) -> DataFrame:
+    """Join `rows` to each of `dimensions` on the key that it is given under.
 
     A dimension that fits the broadcast threshold is broadcast. A larger one is joined by shuffle, with
     the rows of the most frequent keys and of the null key spread over all partitions. `how` is 'left'
-    to keep rows without a match, or 'inner' to drop them.
+    to keep rows without a match, or 'inner' to drop them. The frequent keys are found in a sample of
+    `rows`; if those are costly to compute, give a cheaper table whose keys are distributed `like` them.
     """
     columns = rows.columns + [c for key, table in dimensions.items() for c in table.columns if c != key]
     large = [key for key, table in dimensions.items() if not fits_broadcast(table)]
-    hot = _hot_keys(rows, large) if large else {}
+    hot = _hot_keys(rows if like is None else like, large) if large else {}
     for key, table in dimensions.items():
         if key not in large:
             rows = rows.join(F.broadcast(table), key, how)

@@ -2,31 +2,10 @@
 
 from __future__ import annotations
 
-import tempfile
-import uuid
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names in `spark.checkpoint.dir`.
-
-    Only a session that runs on a single machine may leave it unset; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="starkpi-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
-
-
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused location in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/starkpi/{purpose}-{uuid.uuid4().hex}"
+from starkpi.sources.files import resolve
+from starkpi.workspace import new_folder, shared_folder
 
 
 def pin(frame: DataFrame) -> DataFrame:
@@ -36,12 +15,14 @@ def pin(frame: DataFrame) -> DataFrame:
 
 
 def stage(frame: DataFrame) -> DataFrame:
-    """Compute `frame` now into a Parquet table.
+    """Compute `frame` now into a new Parquet table, which is removed when the application ends.
 
     This costs more than `pin`, but later uses read only the columns they need, and Spark knows the
     table's true size when it decides whether to broadcast it.
     """
     spark = frame.sparkSession
     folder = new_folder(spark, "stage")
-    frame.write.parquet(folder)
+    frame.write.mode("errorifexists").parquet(folder)
+    file_system, just_written = resolve(spark, folder)
+    file_system.deleteOnExit(just_written)
     return spark.read.schema(frame.schema).parquet(folder)

@@ -10,7 +10,9 @@ They run Spark jobs when called: the slices are pinned, because Spark draws thei
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
+from itertools import accumulate, groupby
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -79,13 +81,16 @@ def with_ranks(frame: DataFrame, value: Column, within: Sequence[str] = ()) -> D
     descending = F.desc_nulls_last("_value")
     local = Window.partitionBy(_SLICE, *within).orderBy(descending)
     sliced = _slices(frame.withColumn("_value", value), [*within, descending, F.xxhash64(*frame.columns)])
-    sliced = pin(sliced.withColumns({"_rank": F.rank().over(local), "_dense": F.dense_rank().over(local)}))
+    sliced = pin(sliced.withColumns({"_rank": F.rank().over(local), "_dense_rank": F.dense_rank().over(local)}))
+    if sliced.where(F.col(_SLICE) > 0).isEmpty():
+        return sliced.select(*frame.columns, *[F.col(c).cast("bigint").alias(c[1:]) for c in ["_rank", "_dense_rank"]])
+
     ranked = join_null_safe(sliced, F.broadcast(_rank_carry(sliced, within)), [_SLICE, *within], "left")
     inherited = F.when(F.col("_rank") == 1, F.col("_open_rank"))
     return ranked.select(
         *frame.columns,
         F.coalesce(inherited, zero_if_blank("_rows_before") + F.col("_rank")).alias("rank"),
-        (zero_if_blank("_values_before") + F.col("_dense")).alias("dense_rank"),
+        (zero_if_blank("_values_before") + F.col("_dense_rank")).alias("dense_rank"),
     )
 
 
@@ -94,7 +99,7 @@ def _rank_carry(sliced: DataFrame, within: Sequence[str]) -> DataFrame:
     earlier = _earlier_slices(within)
     pieces = sliced.groupBy(_SLICE, *within).agg(
         F.count("*").alias("_rows"),
-        F.max("_dense").alias("_values"),
+        F.max("_dense_rank").alias("_values"),
         F.max("_rank").alias("_last_rank"),
         F.min_by("_value", "_rank").alias("_first"),
         F.max_by("_value", "_rank").alias("_last"),
@@ -123,9 +128,10 @@ def with_tiles(frame: DataFrame, key: str, scores: Mapping[str, Column], tiles:
     Only the narrow (score, key) pairs are sorted, for all orderings at once. The few pairs that close a
     tile are fetched, and each row finds its tile by comparing itself with them.
     """
-    pairs = frame.select(F.posexplode(F.array(*scores.values())).alias("ordering", "score"), F.col(key).alias("key"))
+    stacked = F.posexplode(F.array(*scores.values())).alias("ordering", "score")
+    pairs = frame.select(stacked, F.col(key).alias("key"))
     sliced = _numbered_slices(pairs.where(F.col("score").isNotNull()), ["ordering", F.desc("score"), "key"])
-    ends = sliced.join(F.broadcast(_tile_ends(sliced, tiles)), "_id").collect()
+    ends = sliced.where(F.col("_id").isin(_tile_ends(sliced, tiles))).collect()
 
     def tile(ordering: int, score: Column) -> Column:
         number = F.lit(1)
@@ -137,18 +143,19 @@ def with_tiles(frame: DataFrame, key: str, scores: Mapping[str, Column], tiles:
     return frame.withColumns({name: tile(i, score) for i, (name, score) in enumerate(scores.items())})
 
 
-def _tile_ends(sliced: DataFrame, tiles: int) -> DataFrame:
-    """The `_id` of the last row of each tile, in each ordering."""
-    pieces = sliced.groupBy("ordering", _SLICE).agg(F.count("*").alias("rows"), F.min("_id").alias("first_id"))
-    pieces = pieces.withColumns(
-        {
-            "before": zero_if_blank(F.sum("rows").over(_earlier_slices(["ordering"]))),
-            "total": F.sum("rows").over(Window.partitionBy("ordering")),
-        }
-    ).withColumn("tile", F.explode(F.sequence(F.lit(1), F.lit(tiles))))
-    last_row = F.col("tile") * F.expr(f"total div {tiles}") + F.least("tile", F.col("total") % tiles)
-    in_piece = last_row - F.col("before")
-    return pieces.where(in_piece.between(1, F.col("rows"))).select((F.col("first_id") + in_piece - 1).alias("_id"))
+def _tile_ends(sliced: DataFrame, tiles: int) -> list[int]:
+    """The `_id` of the row that closes each tile but the last, in each ordering, from the slices' sizes."""
+    sizes = sliced.groupBy("ordering", _SLICE).agg(F.count("*").alias("rows"), F.min("_id").alias("first_id"))
+    ends = []
+    for _, own in groupby(sorted(sizes.collect()), lambda piece: piece.ordering):
+        pieces = list(own)
+        starts = [0, *accumulate(piece.rows for piece in pieces)]
+        size, remainder = divmod(starts[-1], tiles)
+        for tile in range(1, tiles):
+            last_row = tile * size + min(tile, remainder) - 1
+            holder = bisect_right(starts, last_row) - 1
+            ends.append(pieces[holder].first_id + last_row - starts[holder])
+    return ends
 
 
 def top_n(frame: DataFrame, value: str, n: int, name: str, within: Sequence[str] = ()) -> DataFrame:

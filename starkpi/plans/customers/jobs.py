@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starkpi.plans.customers import activity, cities, estimates, value
-from starkpi.sources.files import output_folder
 from starkpi.sources.parquet import publish, read_star
+from starkpi.workspace import output_folder
 
 
 def rfm_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ from starkpi.measures.context import Filters
 from starkpi.plans.dashboard import access, drilldowns, pages, refresh, saved_views
 from starkpi.roles import for_role
 from starkpi.schema import ROLE_GRANTS, SAVED_VIEWS
-from starkpi.sources.files import output_folder
 from starkpi.sources.parquet import read_star, read_table
+from starkpi.workspace import output_folder
 
 
 def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,61 +2,57 @@
 
 Joining the sales to the views would multiply them by the number of views. Instead, every day, agent
 and product is marked with the set of views that it passes. A sale is visible in the intersection of its
-sets, so one pass over the sales serves a whole block of views.
+sets, so one pass over the sales serves as many views as a set can hold.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starkpi.functions.bitsets import CAPACITY, bitset
+from starkpi.functions.bitsets import CAPACITY, positions_where
 from starkpi.functions.numbers import blank_if_zero, money, ratio
-from starkpi.measures.context import Between, Context, Filters
 from starkpi.operators.joins import lookup
+from starkpi.operators.materialize import pin
 from starkpi.roles import ROLE_ZONES, RoleRules, visible_to
 from starkpi.schema import DIMENSIONS
 from starkpi.star import Star
 
-# Views are settings that become part of the query plan, so their number has to stay modest.
-MAX_VIEWS = 2_000
+_SUMS = ["revenue", "customers", "months", "target_sum", "targets"]
 
-_SLICED_TABLES = ["calendar", "agents", "products"]
 
+def _listed(values: Column, column: str) -> Column:
+    return values.isNull() | (F.size(values) == 0) | F.array_contains(values, F.col(column))
+
+
+def _day_passes(view: Column) -> Column:
+    month = F.col("anio_mes")
+    started = view.mes_desde.isNull() | (month >= view.mes_desde)
+    not_ended = view.mes_hasta.isNull() | (month <= view.mes_hasta)
+    return started & not_ended & _listed(view.anios, "anio") & _listed(view.trimestres, "trimestre_label")
 
-def view_filters(view: Row) -> Filters:
-    """A saved view's slicers, in the form that `evaluate` and the page datasets take."""
-    has_range = view.mes_desde is not None or view.mes_hasta is not None
-    lists = {
-        "calendar.anio": view.anios,
-        "calendar.trimestre_label": view.trimestres,
-        "agents.zona": view.zonas,
-        "agents.gerente": view.gerentes,
-        "products.categoria": view.categorias,
-    }
-    return {
-        "calendar.anio_mes": Between(view.mes_desde, view.mes_hasta) if has_range else None,
-        **{column: _one_of(values) for column, values in lists.items() if values},
-    }
 
+def _agent_passes(view: Column) -> Column:
+    return _listed(view.zonas, "zona") & _listed(view.gerentes, "gerente")
 
-def _one_of(values: Sequence[object]) -> Callable[[Column], Column]:
-    # A null in a saved list matches nothing, whereas a plain list would read it as the null member.
-    return lambda column: column.isin([value for value in values if value is not None])
+
+def _product_passes(view: Column) -> Column:
+    return _listed(view.categorias, "categoria")
+
+
+_PASSES = {"calendar": _day_passes, "agents": _agent_passes, "products": _product_passes}
 
 
 def saved_view_kpis(star: Star, views: DataFrame, rules: RoleRules = ROLE_ZONES) -> DataFrame:
     """Revenue, customers, monthly mean, target and attainment of each view. An unknown role sees no sales."""
-    settings = views.limit(MAX_VIEWS + 1).collect()
-    if len(settings) > MAX_VIEWS:
-        raise ValueError(f"more than {MAX_VIEWS} saved views; evaluate them in several calls")
-    blocks = [settings[start : start + CAPACITY] for start in range(0, max(len(settings), 1), CAPACITY)]
-    totals = reduce(DataFrame.unionByName, [_block_totals(star, block, rules) for block in blocks])
+    totals = []
+    for start in range(0, max(views.count(), 1), CAPACITY):
+        block = views.orderBy("id_vista").offset(start).limit(CAPACITY)
+        totals.append(_block_totals(star, pin(block.agg(F.collect_list(F.struct("*")).alias("block"))), rules))
     monthly, target = ratio("revenue", "months"), ratio("target_sum", "targets")
-    return totals.select(
+    return reduce(DataFrame.union, totals).select(
         "id_vista",
         money("revenue").alias("total_ventas"),
         blank_if_zero("customers").alias("clientes_unicos"),
@@ -66,58 +62,55 @@ def saved_view_kpis(star: Star, views: DataFrame, rules: RoleRules = ROLE_ZONES)
     )
 
 
-def _block_totals(star: Star, views: Sequence[Row], rules: RoleRules) -> DataFrame:
-    """Per view, the sums that its figures are made of. They are first taken per set of views."""
-    contexts = [Context.of(star, filters=view_filters(view)) for view in views]
-    passed = {table: bitset([context.condition(table) for context in contexts]) for table in _SLICED_TABLES}
-
-    by_set, by_customer = [F.col("seen")], [F.col("id_cliente")]
+def _block_totals(star: Star, block: DataFrame, rules: RoleRules) -> DataFrame:
+    """Per view of a block, the sums that its figures are made of. They are first taken per set of `views`."""
+    marked = {
+        name: star.table(name).withColumn("block", block.scalar()).withColumn("views", positions_where("block", test))
+        for name, test in _PASSES.items()
+    }
     is_customer = F.grouping("id_cliente") == 0
-    sales = (
-        _visible_sales(star, views, contexts, passed, rules)
+    parts = [
+        _visible_sales(star, block, marked, rules)
         .withColumn("views", F.col("seen"))
-        .groupingSets([by_set, by_customer], "seen", "id_cliente")
+        .groupingSets([[F.col("seen")], [F.col("id_cliente")]], "seen", "id_cliente")
         .agg(
             F.bit_or("views").alias("views"),
             F.when(~is_customer, F.sum("monto_total")).alias("revenue"),
             F.when(is_customer, 1).alias("customers"),
-        )
-    )
-    months = star.calendar.groupBy("anio_mes").agg(F.bit_or(passed["calendar"]).alias("views"), F.lit(1).alias("months"))
-    targets = star.agents.where(F.col("target_mensual").isNotNull()).select(
-        passed["agents"].alias("views"), F.col("target_mensual").alias("target_sum"), F.lit(1).alias("targets")
-    )
-    every_view = star.sales.sparkSession.range(1, numPartitions=1).select(F.lit(-1).cast("bigint").alias("views"))
-
-    sums = [F.sum(name).alias(name) for name in ["revenue", "customers", "months", "target_sum", "targets"]]
-    parts = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [sales, months, targets, every_view])
-    ids = F.lit([view.id_vista for view in views]).cast("array<bigint>")
+        ),
+        marked["calendar"].groupBy("anio_mes").agg(F.bit_or("views").alias("views"), F.lit(1).alias("months")),
+        marked["agents"]
+        .dropna(subset="target_mensual")
+        .select("views", F.col("target_mensual").alias("target_sum"), F.lit(1).alias("targets")),
+        # The set of all views gives a row even to one that nothing passes.
+        block.select(F.lit(-1).cast("bigint").alias("views")),
+    ]
+    sums = [F.sum(name).alias(name) for name in _SUMS]
     return (
-        parts.groupBy("views")
+        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        .groupBy("views")
         .agg(*sums)
-        .select("*", F.posexplode(ids).alias("position", "id_vista"))
+        .withColumn("block", block.scalar())
+        .select("*", F.posexplode("block.id_vista").alias("position", "id_vista"))
         .where(F.bit_get("views", "position") == 1)
         .groupBy("id_vista")
         .agg(*sums)
     )
 
 
-def _visible_sales(
-    star: Star, views: Sequence[Row], contexts: Sequence[Context], passed: dict[str, Column], rules: RoleRules
-) -> DataFrame:
+def _visible_sales(star: Star, block: DataFrame, marked: dict[str, DataFrame], rules: RoleRules) -> DataFrame:
     """Each completed sale's customer and amount, with the set of views in which it is `seen`."""
-    marked = {
-        DIMENSIONS[table].key: star.table(table).select(DIMENSIONS[table].key, passed[table].alias(table))
-        for table in _SLICED_TABLES
-    }
-    sales = lookup(star.completed().select(*marked, "zona", "id_cliente", "monto_total"), marked)
-
-    seen = F.lit(0).cast("bigint")
-    for role in rules:
-        with_role = sum(1 << position for position, view in enumerate(views) if view.rol == role)
-        seen += F.when(visible_to(role, rules), with_role).otherwise(0)
-    for table in _SLICED_TABLES:
-        # A sale without a row in a dimension stays in the views that do not slice that dimension.
-        unsliced = sum(1 << position for position, context in enumerate(contexts) if not context.slices(table))
-        seen = seen.bitwiseAND(F.coalesce(table, F.lit(unsliced)))
+    keys = {name: DIMENSIONS[name].key for name in marked}
+    sales = lookup(
+        star.completed().select(*keys.values(), "zona", "id_cliente", "monto_total"),
+        {keys[name]: members.select(keys[name], F.col("views").alias(name)) for name, members in marked.items()},
+    )
+    per_role = F.transform(F.lit(list(rules)), lambda role: positions_where("block", lambda view: view.rol == role))
+    per_role = block.select(per_role).scalar()
+    seen = sum(F.when(visible_to(role, rules), per_role[i]).otherwise(0) for i, role in enumerate(rules))
+    for name, test in _PASSES.items():
+        # A sale without a row in a dimension is treated like one whose row is all null.
+        nulls = {column: F.lit(None).cast(sql_type) for column, sql_type in DIMENSIONS[name].types.items()}
+        unmatched = block.withColumns(nulls).select(positions_where("block", test)).scalar()
+        seen = seen.bitwiseAND(F.coalesce(name, unmatched))
     return sales.select("id_cliente", "monto_total", seen.alias("seen"))

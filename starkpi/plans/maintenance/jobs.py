@@ -15,9 +15,9 @@ from starkpi.operators.materialize import stage
 from starkpi.plans.maintenance import sales_store, summaries, upserts
 from starkpi.plans.maintenance.changes import apply_messages, deciding_messages
 from starkpi.schema import CSV_LINES, CUSTOMERS, SALE_CHANGES, SALES
-from starkpi.sources.files import output_folder
 from starkpi.sources.parquet import read_table
 from starkpi.sources.versioned import VersionedTable
+from starkpi.workspace import output_folder
 
 
 def sales_change_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

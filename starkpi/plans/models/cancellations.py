@@ -31,7 +31,7 @@ def cancellation_risk(star: Star, cutoff: date = date(2024, 7, 1)) -> DataFrame:
     is_past = F.col("fecha") < cutoff
     effects = stage(_label_effects(sales.where(is_past)))
     per_label = {
-        label: effects.where(F.col("label") == position).select(F.col("value").alias(label), F.col("effects").alias(f"{label}_effects"))
+        label: effects.where(F.col("label") == position).select("value", "effects").toDF(label, f"{label}_effects")
         for position, label in enumerate(_LABELS)
     }
 
@@ -41,7 +41,6 @@ def cancellation_risk(star: Star, cutoff: date = date(2024, 7, 1)) -> DataFrame:
         *[F.get(f"{label}_effects", fold) for label in _LABELS],
         F.log1p(amount),
         amount.isNull() | (amount == 0),
-        F.log1p(F.abs(F.col("cantidad").cast("int"))),
     ]
     probability = learn_probability(lookup(sales.where(is_past), per_label), features, F.col("anulada"))
     return lookup(sales.where(~is_past), per_label).select("id_venta", "anulada", probability.alias("prob_anulacion"))
@@ -73,12 +72,16 @@ def _settled_sales(star: Star) -> DataFrame:
 def _label_effects(past: DataFrame) -> DataFrame:
     """Per label and value, the log of its cancellations over those expected: without each fold, then whole."""
     stacked = past.select("anulada", _fold().alias("fold"), F.posexplode(F.array(*_LABELS)).alias("label", "value"))
-    outside = [F.col("fold") != fold for fold in range(_FOLDS + 1)]
-    counts = stacked.groupBy("label", "value").agg(
-        F.array(*[F.count_if(kept) for kept in outside]).alias("sales"),
-        F.array(*[F.count_if(kept & F.col("anulada")) for kept in outside]).alias("cancelled"),
+    folds = stacked.groupBy("label", "value", "fold").agg(
+        F.count("*").alias("sales"), F.count_if("anulada").alias("cancelled")
     )
 
+    def outside_each_fold(count: str) -> Column:
+        sums = [F.sum(F.when(F.col("fold") != fold, F.col(count)).otherwise(0)) for fold in range(_FOLDS + 1)]
+        return F.array(*sums).alias(count)
+
+    counts = folds.groupBy("label", "value").agg(outside_each_fold("sales"), outside_each_fold("cancelled"))
+
     def effect(cancelled: Column, sales: Column) -> Column:
         return F.log((cancelled + _PRIOR_CANCELLATIONS) / (sales * F.col("rate") + _PRIOR_CANCELLATIONS))
 

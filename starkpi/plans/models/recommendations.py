@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starkpi.functions.numbers import ratio
+from starkpi.functions.numbers import ratio, zero_if_blank
 from starkpi.operators.joins import lookup
 from starkpi.operators.materialize import stage
 from starkpi.operators.ordering import with_row_number
-from starkpi.plans.products.baskets import basket_contents, pair_counts
+from starkpi.plans.products.baskets import pair_counts, sales_baskets
 from starkpi.star import Star
 
 # A rule "who buys this also buys that" needs so many shared baskets, and this share of the first's baskets.
@@ -34,22 +35,31 @@ def recommend(star: Star, cutoff: date = date(2024, 10, 1), n: int = 5) -> DataF
     bought = stage(history.sales.groupBy(*_PURCHASE).agg(F.count("*").alias("times")))
     customers = stage(bought.groupBy("id_cliente").agg(F.count("*").alias("owned"), F.sum("times").alias("purchases")))
     popular = stage(_popularity(bought))
-
-    led_to = bought.join(stage(_rules(history)), "id_producto").select(
-        "id_cliente", F.col("leads_to").alias("id_producto"), (F.col("times") * F.col("confidence")).alias("pull")
-    )
-    fallback = _most_popular_lacking(bought, customers, popular, n).withColumn("pull", F.lit(0.0))
-    candidates = led_to.unionByName(fallback).groupBy(*_PURCHASE).agg(F.sum("pull").alias("pull"))
-    candidates = lookup(candidates.join(bought, _PURCHASE, "left_anti"), {"id_producto": popular, "id_cliente": customers})
-
+    bought = stage(lookup(bought, {"id_cliente": customers, "id_producto": popular.drop("share")}))
+
+    # Suggestions, past purchases and later ones meet in one aggregation instead of a chain of joins.
+    evidence = [
+        lookup(bought, {"id_producto": stage(_rules(history, popular))}, "inner").select(
+            "id_cliente",
+            F.col("leads_to").alias("id_producto"),
+            "share",
+            (F.col("confidence") * F.col("times") / F.col("purchases")).alias("pull"),
+        ),
+        _most_popular_lacking(bought, customers, popular, n),
+        bought.select(*_PURCHASE, F.lit(True).alias("has")),
+        sales.where(F.col("fecha") >= cutoff).select(*_PURCHASE, F.lit(True).alias("taken")),
+    ]
     # Rounding keeps the order of a floating-point sum from deciding between equal scores.
-    scored = candidates.withColumn("puntaje", F.round(F.col("share") + F.col("pull") / F.col("purchases"), 12))
-    best_first = Window.partitionBy("id_cliente").orderBy(F.desc("puntaje"), "place")
-    offers = scored.withColumn("posicion", F.row_number().over(best_first)).where(F.col("posicion") <= n)
-
-    later = sales.where(F.col("fecha") >= cutoff).select(*_PURCHASE).distinct().withColumn("taken", F.lit(True))
-    return offers.join(later, _PURCHASE, "left").select(
-        "id_cliente", "posicion", "id_producto", "puntaje", F.col("taken").isNotNull().alias("acierto")
+    score = F.round(F.max("share") + zero_if_blank(F.sum("pull")), 12)
+    best_first = Window.partitionBy("id_cliente").orderBy(F.desc("puntaje"), "id_producto")
+    return (
+        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), evidence)
+        .groupBy(*_PURCHASE)
+        .agg(score.alias("puntaje"), F.max("has").alias("has"), F.max("taken").isNotNull().alias("acierto"))
+        .where(F.col("puntaje").isNotNull() & F.col("has").isNull())
+        .withColumn("posicion", F.row_number().over(best_first))
+        .where(F.col("posicion") <= n)
+        .select("id_cliente", "posicion", "id_producto", "puntaje", "acierto")
     )
 
 
@@ -60,7 +70,8 @@ def _popularity(bought: DataFrame) -> DataFrame:
     return placed.select("id_producto", "place", ratio("buyers", bought.agg(F.count("*")).scalar()).alias("share"))
 
 
-def _rules(history: Star) -> DataFrame:
+def _rules(history: Star, popular: DataFrame) -> DataFrame:
+    """The rules from `id_producto` to the product it `leads_to`, with their `confidence` and its `share`."""
     directions = [
         F.struct(
             F.col(f"producto_{start}").alias("id_producto"),
@@ -69,8 +80,9 @@ def _rules(history: Star) -> DataFrame:
         )
         for start, end in ["ab", "ba"]
     ]
-    pairs = pair_counts(basket_contents(history), MIN_BASKETS)
-    return pairs.select(F.inline(F.array(*directions))).where(F.col("confidence") >= MIN_CONFIDENCE)
+    rules = pair_counts(sales_baskets(history), MIN_BASKETS).select(F.inline(F.array(*directions)))
+    shares = popular.select(F.col("id_producto").alias("leads_to"), "share")
+    return rules.where(F.col("confidence") >= MIN_CONFIDENCE).join(shares, "leads_to")
 
 
 def _most_popular_lacking(bought: DataFrame, customers: DataFrame, popular: DataFrame, n: int) -> DataFrame:
@@ -79,10 +91,9 @@ def _most_popular_lacking(bought: DataFrame, customers: DataFrame, popular: Data
     Each of those lies within `n` places after the top of the list or after a product that the customer
     owns, and within `n` places past the number of products they own.
     """
-    owned = lookup(bought, {"id_producto": popular, "id_cliente": customers})
     reach = F.col("owned") + n
-    anchors = owned.where(F.col("place") < reach).select("id_cliente", "owned", "place")
+    anchors = bought.where(F.col("place") < reach).select("id_cliente", "owned", "place")
     anchors = anchors.union(customers.select("id_cliente", "owned", F.lit(0)))
     following = F.sequence(F.col("place") + 1, F.least(F.col("place") + n, reach))
     places = anchors.select("id_cliente", F.explode(following).alias("place"))
-    return lookup(places, {"place": popular.select("place", "id_producto")}, "inner").select(*_PURCHASE)
+    return lookup(places, {"place": popular}, "inner").select(*_PURCHASE, "share")

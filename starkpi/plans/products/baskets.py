@@ -9,27 +9,23 @@ from pyspark.sql import functions as F
 
 from starkpi.functions.numbers import ratio, zero_if_blank
 from starkpi.operators.components import connected_components
-from starkpi.operators.cooccurrence import frequent_pairs
-from starkpi.operators.materialize import pin, stage
+from starkpi.operators.cooccurrence import Baskets
+from starkpi.operators.materialize import pin
 from starkpi.star import Star
 
 # A basket is what one customer buys from one agent on one day.
 BASKET = ["id_cliente", "id_agente", "fecha"]
 
 
-def basket_contents(star: Star) -> DataFrame:
-    """One stored row per basket of completed sales and product in it, whatever the quantity."""
-    return stage(star.completed(*BASKET, "id_producto").select(*BASKET, "id_producto").distinct())
+def sales_baskets(star: Star) -> Baskets:
+    """The baskets of the completed sales, each holding a product once whatever the quantity."""
+    return Baskets.of(star.completed(*BASKET, "id_producto"), BASKET, "id_producto")
 
 
-def _baskets_per_product(contents: DataFrame) -> DataFrame:
-    return contents.groupBy("id_producto").agg(F.count("*").alias("canastas"))
-
-
-def pair_counts(contents: DataFrame, min_baskets: int) -> DataFrame:
+def pair_counts(baskets: Baskets, min_baskets: int) -> DataFrame:
     """The product pairs that share `min_baskets` or more, with the baskets holding both and each."""
-    pairs = frequent_pairs(contents, BASKET, "id_producto", min_baskets).toDF("producto_a", "producto_b", "canastas")
-    products = _baskets_per_product(contents)
+    pairs = baskets.frequent_pairs(min_baskets).toDF("producto_a", "producto_b", "canastas")
+    products = baskets.item_counts()
     for side in "ab":
         pairs = pairs.join(products.toDF(f"producto_{side}", f"canastas_{side}"), f"producto_{side}")
     return pairs.select("producto_a", "producto_b", "canastas", "canastas_a", "canastas_b")
@@ -37,14 +33,13 @@ def pair_counts(contents: DataFrame, min_baskets: int) -> DataFrame:
 
 def bought_together(star: Star, min_baskets: int = 3) -> DataFrame:
     """Frequent product pairs with the confidence in each direction, and their lift over chance."""
-    contents = basket_contents(star)
-    all_baskets = contents.select(*BASKET).distinct().agg(F.count("*")).scalar()
+    baskets = sales_baskets(star)
     a_to_b = ratio("canastas", "canastas_a")
-    return pair_counts(contents, min_baskets).withColumns(
+    return pair_counts(baskets, min_baskets).withColumns(
         {
             "confianza_ab": a_to_b,
             "confianza_ba": ratio("canastas", "canastas_b"),
-            "lift": a_to_b * ratio(all_baskets, "canastas_b"),
+            "lift": a_to_b * ratio(baskets.total(), "canastas_b"),
         }
     )
 
@@ -55,17 +50,16 @@ def bundle_groups(star: Star, min_baskets: int = 3, min_share: Decimal = Decimal
     Two products are linked if they share at least `min_baskets`, and `min_share` of the baskets of each.
     A family holds all products that chains of links connect.
     """
-    contents = basket_contents(star)
+    baskets = sales_baskets(star)
     strong = F.col("canastas") >= F.greatest("canastas_a", "canastas_b") * min_share
-    links = pin(pair_counts(contents, min_baskets).where(strong).select("producto_a", "producto_b").toDF("a", "b"))
+    links = pin(pair_counts(baskets, min_baskets).where(strong).select("producto_a", "producto_b").toDF("a", "b"))
     degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
-    linked = connected_components(links).join(degrees, "node").withColumnRenamed("node", "id_producto")
+    linked = connected_components(links).join(degrees, "node").withColumnRenamed("node", "item")
     return (
-        contents.select("id_producto")
-        .distinct()
-        .join(linked, "id_producto", "left")
+        baskets.item_counts()
+        .join(linked, "item", "left")
         .select(
-            "id_producto",
+            F.col("item").alias("id_producto"),
             F.coalesce("component", "id_producto").alias("grupo"),
             F.coalesce("size", F.lit(1)).alias("tamano"),
             zero_if_blank("count").alias("enlaces"),

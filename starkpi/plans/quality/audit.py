@@ -1,4 +1,4 @@
-"""Stored sales that do not follow from the pricing rules."""
+"""Stored sales that deserve a second look: priced against the rules, or entered more than once."""
 
 from __future__ import annotations
 
@@ -7,8 +7,11 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starkpi.functions.numbers import money
 from starkpi.functions.pricing import VOLUME_TIERS, Tiers, volume_discount
 from starkpi.operators.joins import lookup
+from starkpi.operators.materialize import stage
+from starkpi.schema import SALES
 from starkpi.star import Star
 
 # How far an agreed price may lie from the discounted list price, as a fraction of it.
@@ -39,3 +42,22 @@ def pricing_audit(star: Star, tiers: Tiers = VOLUME_TIERS, leeway: Decimal = PRI
     }
     rules = F.explode(F.array(*[F.when(test, rule) for rule, test in broken.items()]))
     return sales.select("id_venta", rules.alias("regla"), "monto_total").where(F.col("regla").isNotNull())
+
+
+def duplicate_sales(star: Star) -> DataFrame:
+    """One row per group of sales that are equal in everything but their key, nulls being equal.
+
+    It has the group's first and last key, its size, and the amount booked beyond one sale (`exceso`).
+    """
+    content = [column for column in SALES.columns if column != SALES.key]
+    # Nearly all sales are unique. Finding the repeated hashes first spares them a shuffle of whole rows.
+    hashed = star.sales.withColumn("hash", F.xxhash64(*content))
+    suspects = stage(hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
+    return (
+        lookup(hashed, {"hash": suspects}, "inner")
+        .groupBy(*content)
+        .agg(F.min(SALES.key).alias("primera"), F.max(SALES.key).alias("ultima"), F.count("*").alias("copias"))
+        .where(F.col("copias") > 1)
+        .select("primera", "ultima", "copias", *content)
+        .withColumn("exceso", money((F.col("copias") - 1) * F.col("monto_total")))
+    )

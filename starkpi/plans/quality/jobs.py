@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starkpi.plans.quality import audit, keys, links
+from starkpi.plans.quality import audit, keys, links, totals
 from starkpi.schema import CSV_LINES, ORDER_LINES
 from starkpi.sources.parquet import read_star, read_table
 
 
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing and repeated keys that would break a load of the deliveries and order lines."""
-    return keys.incoming_key_violations(read_table(spark, data_dir, CSV_LINES), read_table(spark, data_dir, ORDER_LINES))
+    csv_lines, order_lines = read_table(spark, data_dir, CSV_LINES), read_table(spark, data_dir, ORDER_LINES)
+    return keys.incoming_key_violations(csv_lines, order_lines)
 
 
 def orphan_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,3 +23,13 @@ def orphan_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def sale_pricing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales whose discount, price, amount or zone is not what the load would have given them."""
     return audit.pricing_audit(read_star(spark, data_dir))
+
+
+def duplicate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales that appear under several keys, which no key check finds, and the revenue they inflate."""
+    return audit.duplicate_sales(read_star(spark, data_dir))
+
+
+def star_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each table's rows, nulls, text length and decimal sum, to reconcile with an export or a database."""
+    return totals.control_totals(read_star(spark, data_dir))

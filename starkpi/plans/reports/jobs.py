@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starkpi.plans.reports import cohorts, publication, rankings, rfm, trends
-from starkpi.sources.files import output_folder
 from starkpi.sources.parquet import read_star
+from starkpi.workspace import output_folder
 
 
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:

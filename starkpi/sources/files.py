@@ -7,10 +7,8 @@ import uuid
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-from starkpi.operators.materialize import new_folder
 
-
-def _open(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The file system that holds `location`, and the qualified path within it."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -19,21 +17,12 @@ def _open(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
 
 def qualified(spark: SparkSession, location: str) -> str:
     """`location` as an absolute path with its scheme."""
-    return _open(spark, location)[1].toString()
-
-
-def output_folder(spark: SparkSession, data_dir: str, output: str | None) -> str:
-    """Where a job that reads `data_dir` writes: `output`, or else a new place in the shared folder."""
-    if output is None:
-        return new_folder(spark, "output")
-    if qualified(spark, output) == qualified(spark, data_dir):
-        raise ValueError("the output folder must differ from the input folder")
-    return output
+    return resolve(spark, location)[1].toString()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside `folder`, sorted; none if it does not exist."""
-    file_system, path = _open(spark, folder)
+    file_system, path = resolve(spark, folder)
     if not file_system.exists(path):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
@@ -41,7 +30,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
-    file_system, path = _open(spark, location)
+    file_system, path = resolve(spark, location)
     stream = file_system.open(path)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -51,8 +40,8 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 def create_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small UTF-8 file that appears whole or not at all. An existing file is never replaced."""
-    file_system, path = _open(spark, location)
-    _, draft = _open(spark, f"{location}.{uuid.uuid4().hex}.draft")
+    file_system, path = resolve(spark, location)
+    _, draft = resolve(spark, f"{location}.{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
         stream.write(text.encode())

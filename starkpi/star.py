@@ -8,6 +8,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starkpi.functions.text import lenient
 from starkpi.operators.joins import lookup
 from starkpi.schema import COMPLETED, DIMENSIONS, STAR_TABLES
 
@@ -98,6 +99,21 @@ class Star:
         related = self.table(dimension).select(key, F.col(column).alias(name))
         return self.replace(sales=lookup(self.sales, {key: related}))
 
+    def with_lenient_labels(self) -> Star:
+        """Make all text but the keys compare regardless of case, accents and trailing spaces.
+
+        That is how a database with such a collation filters and groups. It is slower, and a group shows
+        any one of its spellings.
+        """
+        keys = {table.key for table in STAR_TABLES.values()}
+
+        def open_table(name: str) -> DataFrame:
+            labels = [column for column in STAR_TABLES[name].widths if column not in keys]
+            table = self.table(name)
+            return table if name == "calendar" else table.withColumns({label: lenient(label) for label in labels})
+
+        return Star(open_table, self.roles)
+
     def summarised(self, *columns: str) -> Star:
         """Sum the sales up to `columns`, zone and status.
 

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkpi.schema import AGENTS, ORDER_LINES, SALE_CHANGES, SALES
-from starkpi.sources.files import output_folder
 from starkpi.sources.parquet import read_star, read_table
 from starkpi.streaming import corrections, orders, targets, totals
 from starkpi.streaming.feeds import replay
+from starkpi.workspace import output_folder
 
 
 def stream_order_pricing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -44,5 +44,10 @@ def price_orders(
 
 
 def _first_arrivals(lines: DataFrame) -> DataFrame:
-    """Each line in the batch in which it first arrives."""
-    return lines.dropDuplicates([SALES.key])
+    """Each line in the batch in which it first arrives.
+
+    A stream's `dropDuplicates` would send every copy of a line to one task, whereas an aggregate merges
+    them before the shuffle. In a stream the current time is the batch's, also when the batch runs again.
+    """
+    sightings = lines.withColumn("arrived", F.current_timestamp()).groupBy(*lines.columns)
+    return sightings.agg((F.min("arrived") == F.max("arrived")).alias("is_new")).where("is_new").drop("is_new")

@@ -28,7 +28,7 @@ def single(by):
 
 CASES = {
     "one cell": (ALL, [], {}, single),
-    "one cell under every kind of slicer": (
+    "every kind of slicer": (
         ALL,
         [],
         {
@@ -47,6 +47,7 @@ CASES = {
     "ranked names under a name slicer": (ALL, ["calendar.anio", "agents.nombre"], {**BOTH_YEARS, "agents.nombre": ["Ana", ""]}, cube),
     "two dimensions": (NEED_SALES, ["products.categoria", "customers.segmento", "calendar.anio"], {}, cube),
     "two dimensions without periods": (NO_PERIODS, ["agents.zona", "sales.zona"], {"calendar.anio": [2024]}, cube),
+    "three dimensions": (NO_PERIODS, ["customers.segmento", "agents.gerente"], {"products.costo": Between(1)}, cube),
     "status as a grouping": (NEED_SALES, ["sales.estado", "calendar.anio"], {}, cube),
     "status grouped and sliced": (NO_PERIODS, ["sales.estado"], {"sales.estado": ["Anulada", None]}, rollup),
     "the counted column as a grouping": (NO_PERIODS, ["sales.id_cliente"], {"products.costo": Between(1)}, rollup),
@@ -65,7 +66,7 @@ def test_matches_brute_force(spark, awkward_dir, case):
     compare_with_brute_force(spark, awkward_dir, case)
 
 
-@pytest.mark.parametrize("case", ["two dimensions", "agent matrix", "one cell under every kind of slicer"])
+@pytest.mark.parametrize("case", ["two dimensions", "three dimensions", "agent matrix", "every kind of slicer"])
 def test_matches_brute_force_without_broadcasts(spark, awkward_dir, as_if_large, case):
     compare_with_brute_force(spark, awkward_dir, case)
 
@@ -138,6 +139,23 @@ def test_unset_slicers_do_not_drop_sales_of_unknown_members(spark):
     assert_same_rows(evaluate(star, [m.TOTAL_SALES], filters={"agents.zona": [], "calendar.anio": None}), [(5,)])
 
 
+def test_lenient_labels_merge_spellings(spark):
+    spellings = [("Cuyo", "Completada"), ("CUYO ", "completada"), ("cúyo", "COMPLETADA "), (" Cuyo", "Completada")]
+    star = small_star(spark, [{"zona": zone, "estado": status} for zone, status in spellings])
+    assert_same_rows(evaluate(for_role(star, "Patagonia_Cuyo"), [m.TRANSACTIONS]), [(1,)])
+    assert_same_rows(evaluate(for_role(star.with_lenient_labels(), "Patagonia_Cuyo"), [m.TRANSACTIONS]), [(3,)])
+    assert_same_rows(evaluate(star.with_lenient_labels(), [m.TRANSACTIONS], ["sales.zona"]).drop("zona"), [(3,), (1,)])
+
+
+@pytest.mark.parametrize("filters", [{}, {"calendar.anio_mes": "2024-01"}])
+def test_calendar_that_starts_and_ends_within_a_month(spark, filters):
+    amounts = {"2023-01-05": 1, "2023-01-20": 10, "2023-03-10": 100, "2023-03-20": 1000}
+    star = small_star(spark, [{"fecha": day, "monto_total": amount} for day, amount in amounts.items()])
+    star = star.replace(calendar=star.calendar.where("fecha BETWEEN '2023-01-10' AND '2024-03-15'"))
+    result = evaluate(star, [m.SALES_LAST_YEAR], ["calendar.anio_mes", "sales.zona"], filters)
+    assert_same_rows(result, [("2024-01", None, 10), *([] if filters else [("2024-03", None, 100)])])
+
+
 def test_format_measures(spark):
     values = [(Decimal("1234567.50"), -12.03, 1200, "x"), (Decimal("-0.49"), 0.4175, None, "y"), (Decimal(-950), -0.0004, 1, "z")]
     shown = format_measures(spark.createDataFrame(values, "total_ventas decimal(28,2), margen_pct double, ranking int, other string"))

@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starkpi.operators.components import connected_components
-from starkpi.operators.cooccurrence import frequent_pairs
+from starkpi.operators.cooccurrence import Baskets
 from starkpi.operators.joins import fits_broadcast, join_null_safe, lookup
 from starkpi.operators.materialize import pin, stage
 from starkpi.operators.ordering import latest_by_key, top_n, with_ranks, with_row_number, with_running_totals, with_tiles
@@ -107,13 +107,16 @@ def test_frequent_pairs(spark, min_support, block):
     contents = pin(spark.createDataFrame([(n, i) for n, items in enumerate(baskets) for i in items], "basket int, sku int"))
     together = Counter(pair for items in baskets for pair in combinations(sorted(items), 2))
     expected = [(*pair, count) for pair, count in together.items() if count >= min_support]
-    assert_same_rows(frequent_pairs(contents, ["basket"], "sku", min_support, block), expected)
+    gathered = Baskets.of(contents.union(contents.where("sku < 3")), ["basket"], "sku", block)
+    assert_same_rows(gathered.frequent_pairs(min_support), expected)
+    assert_same_rows(gathered.item_counts(), Counter(item for items in baskets for item in items).items())
+    assert spark.range(1).select(gathered.total()).first()[0] == len(baskets)
 
 
 def test_huge_baskets_count_without_being_paired_up(spark):
     huge = spark.range(400_000).select((F.col("id") % 2).alias("basket"), F.expr("id div 2").alias("sku"))
     small = spark.createDataFrame([(2, 10), (2, 11), (3, 11), (3, -1)], "basket long, sku long")
-    assert_same_rows(frequent_pairs(stage(huge.union(small)), ["basket"], "sku", 3), [(10, 11, 3)])
+    assert_same_rows(Baskets.of(huge.union(small), ["basket"], "sku").frequent_pairs(3), [(10, 11, 3)])
 
 
 def test_connected_components(spark):

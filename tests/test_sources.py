@@ -20,8 +20,9 @@ from starkpi.schema import AGENTS, CSV_LINES, PRODUCTS, SALES, STAR_TABLES
 from starkpi.sources import catalog, jdbc
 from starkpi.sources.csv_files import export_csv, read_csv
 from starkpi.sources.csv_lines import parse_records
-from starkpi.sources.files import create_text, output_folder, read_text
+from starkpi.sources.files import create_text, read_text
 from starkpi.sources.versioned import VersionedTable
+from starkpi.workspace import output_folder
 from tests.support import assert_same_rows, frame
 
 SPARK_ERRORS = (Py4JJavaError, PySparkException)
