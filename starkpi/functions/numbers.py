@@ -51,7 +51,7 @@ def rounded_ratio(numerator: Column | str, denominator: Column | str, places: in
     if not 0 <= places <= 5:
         raise ValueError("places must lie between 0 and 5")
     shift = 10 ** (places + 1)
-    scaled = as_column(numerator).cast("decimal(30,2)") * shift
+    scaled = as_column(numerator).cast("decimal(38,2)") * shift
     divisor = money(denominator)
     truncated = F.try_divide(scaled - F.try_mod(scaled, divisor), divisor)
     return F.round(truncated / shift, places).cast(f"decimal(28,{places})")

@@ -13,7 +13,7 @@ from starkpi.measures.definitions import DistinctCount, Sum
 from starkpi.operators.joins import fits_broadcast, lookup
 from starkpi.operators.materialize import stage
 from starkpi.schema import DIMENSIONS
-from starkpi.session import shuffle_partitions
+from starkpi.session import parallelism
 from starkpi.star import ROW_COUNT
 
 
@@ -62,7 +62,7 @@ def _count_distinct(context: Context, rows: DataFrame, measure: DistinctCount) -
         return _aggregate(context, rows, [measure])
     # With each value's rows in one partition, its repeats across the levels are removed without a shuffle.
     # A frequent value has been condensed to one row per cell by then.
-    rows = condense(rows, [measure]).repartition(shuffle_partitions(rows.sparkSession), measure.column)
+    rows = condense(rows, [measure]).repartition(parallelism(rows.sparkSession), measure.column)
     counted = spread_over_cells(context, rows).where(_counts_for(context, measure))
     values = counted.select(*context.cell_columns, measure.column).distinct()
     return values.groupBy(*context.cell_columns).agg(F.count("*").alias(measure.name))

@@ -17,6 +17,7 @@ from starkpi.functions.dates import month_start
 from starkpi.measures.context import Context
 from starkpi.measures.definitions import Period, PeriodSum, Sum
 from starkpi.measures.facts import condense, contribution, sales_rows, spread_over_cells
+from starkpi.session import parallelism
 
 # The unit at whose start each to-date period begins again.
 _RESTARTS = {
@@ -49,19 +50,17 @@ def aggregate_periods(context: Context, measures: Sequence[PeriodSum]) -> DataFr
     daily = _daily_sums(context.spanning(bridge), list(dict.fromkeys(measure.base for measure in measures)))
     if series:
         # A series has a row per day at most, and everything below works within one series.
-        daily = daily.repartition(*series)
+        daily = daily.repartition(parallelism(daily.sparkSession), *series)
     keeps_undated = Period.CURRENT in periods and not context.slices("calendar")
     fed = daily.join(F.broadcast(bridge), [*context.level_columns, "fecha"], "left" if keeps_undated else "inner")
-    values = {m: F.when(_feeds(m.period), contribution(context, m.base)) for m in measures}
-
+    sums = fed.groupBy(*series, *cell).agg(
+        *[F.sum(F.when(_feeds(m.period), contribution(context, m.base))).alias(m.name) for m in measures]
+    )
     if accumulates:
-        increments = fed.groupBy(*series, *cell).agg(*[F.sum(value).alias(m.name) for m, value in values.items()])
-        labels = cells.drop("_days", "_cells_in_year").withColumnRenamed("_last_day", "_shown_day")
-        fed = _accumulate(increments, series, measures)
-        fed = fed.join(F.broadcast(labels), [*context.level_columns, *_CELL], "left")
-        values = {measure: _still_holding(measure) for measure in measures}
-    totals = [F.sum(value).cast(m.base.result_type).alias(m.name) for m, value in values.items()]
-    return fed.groupBy(*context.cell_columns).agg(*totals)
+        sums = _shown_in_cells(context, _accumulate(sums, series, measures), cells, measures)
+    if accumulates and keeps_undated:
+        sums = sums.groupBy(*context.cell_columns).agg(*[F.sum(m.name).alias(m.name) for m in measures])
+    return sums.withColumns({m.name: F.col(m.name).cast(m.base.result_type) for m in measures})
 
 
 def _daily_sums(context: Context, sums: Sequence[Sum]) -> DataFrame:
@@ -163,9 +162,15 @@ def _accumulate(sums: DataFrame, series: Sequence[str], measures: Sequence[Perio
     return sums.withColumn("_number", F.explode_outer(F.sequence("_number", "_reach")))
 
 
-def _still_holding(measure: PeriodSum) -> Column:
-    """A measure as shown: in an idle cell only a to-date sum holds, and only until it begins again."""
-    summed, shown = F.col("_last_day"), F.col("_shown_day")
-    if unit := _RESTARTS.get(measure.period):
-        summed, shown = F.trunc(summed, unit), F.trunc(shown, unit)
-    return F.when(summed.eqNullSafe(shown), F.col(measure.name))
+def _shown_in_cells(context: Context, sums: DataFrame, cells: DataFrame, measures: Sequence[PeriodSum]) -> DataFrame:
+    """Give accumulated rows their calendar columns. An idle cell shows only to-date sums that still run."""
+
+    def shown(measure: PeriodSum) -> Column:
+        days = [F.col("_last_day"), F.col("_shown_day")]
+        if unit := _RESTARTS.get(measure.period):
+            days = [F.trunc(day, unit) for day in days]
+        return F.when(F.equal_null(*days), F.col(measure.name)).alias(measure.name)
+
+    labels = cells.drop("_days", "_cells_in_year").withColumnRenamed("_last_day", "_shown_day")
+    labelled = sums.join(F.broadcast(labels), [*context.level_columns, *_CELL], "left")
+    return labelled.select(*context.cell_columns, *map(shown, measures))

@@ -10,25 +10,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starkpi.operators.materialize import pin
+from starkpi.operators.joins import broadcast_if_few, lookup
+from starkpi.operators.materialize import pin, stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For each `node` of the links between `a` and `b`: its `component`'s smallest node, and its `size`."""
     links = pin(links.select("a", "b").where(F.col("a") != F.col("b")))
-    moves: list[DataFrame] = []
-    while not moves or not links.isEmpty():
-        moves.append(pin(_moves(links, salt=len(moves))))
-        links = pin(_contract(links, moves[-1]))
+    passes: list[tuple[DataFrame, int]] = []
+    while (most_nodes := 2 * links.count()) or not passes:
+        moves = pin(_moves(links, salt=len(passes)))
+        links = pin(_contract(links, broadcast_if_few(moves, most_nodes)))
+        passes.append((moves, most_nodes))
 
     # Later passes are the smaller ones, so the moves are chained from the last to the first.
-    roots = moves.pop()
-    for move in reversed(moves):
-        onward = roots.toDF("leader", "root")
-        roots = move.join(onward, "leader", "left").select("node", F.coalesce("root", "leader").alias("leader"))
+    roots, most_roots = passes.pop()
+    for moves, most_nodes in reversed(passes):
+        chained = moves.join(broadcast_if_few(roots.toDF("leader", "root"), most_roots), "leader", "left")
+        roots, most_roots = chained.select("node", F.coalesce("root", "leader").alias("leader")), most_nodes
     roots = pin(roots)
     components = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return roots.join(components, "leader").drop("leader")
+    return lookup(roots, {"leader": stage(components)}).drop("leader")
 
 
 def _moves(links: DataFrame, salt: int) -> DataFrame:

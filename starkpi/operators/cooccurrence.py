@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starkpi.operators.materialize import pin, stage
-from starkpi.session import shuffle_partitions
+from starkpi.session import parallelism
 
 # The rows up to which a basket is small, and the size of the blocks that a larger one is cut into.
 BLOCK = 64
@@ -98,7 +98,7 @@ def _pairs_by_block(contents: DataFrame, block: int) -> DataFrame:
     )
     across = (
         later.join(lists, ["basket", "block"])
-        .repartition(shuffle_partitions(contents.sparkSession), "basket", "block", "other_block")
+        .repartition(parallelism(contents.sparkSession), "basket", "block", "other_block")
         .select("others", F.explode("items").alias("item"))
         .select("item", F.explode("others").alias("other"))
         .select(F.least("item", "other").alias("a"), F.greatest("item", "other").alias("b"))

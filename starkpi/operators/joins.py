@@ -1,4 +1,4 @@
-"""Many-to-one joins that hold up when a dimension is large and one key has a third of the rows."""
+"""Joins that hold up when a dimension is large and one key has a third of the rows."""
 
 from __future__ import annotations
 
@@ -7,19 +7,31 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starkpi.session import shuffle_partitions
+from starkpi.session import parallelism
 
 # The most frequent keys are found in a sample. That decides only where rows are sent, never the result.
 HOT_KEYS = 256
 SAMPLE_FRACTION = 0.01
 
+_BYTES_PER_NARROW_ROW = 64
 _SALT = "_salt"
 
 
+def _broadcast_limit(frame: DataFrame) -> int:
+    return frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's size estimate of `frame` is within the session's broadcast threshold."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= _broadcast_limit(frame)
+
+
+def broadcast_if_few(frame: DataFrame, rows: int) -> DataFrame:
+    """Mark a narrow frame of at most `rows` rows for broadcast, if that is within the session's threshold.
+
+    This is for pinned frames, whose size Spark does not know.
+    """
+    return F.broadcast(frame) if rows * _BYTES_PER_NARROW_ROW <= _broadcast_limit(frame) else frame
 
 
 def lookup(
@@ -53,7 +65,7 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, list[str]]:
 
 
 def _salted_join(rows: DataFrame, dimension: DataFrame, key: str, hot: list[str], how: str) -> DataFrame:
-    salts = shuffle_partitions(rows.sparkSession)
+    salts = parallelism(rows.sparkSession)
     is_hot = F.col(key).isNull() | F.col(key).cast("string").isin(hot)
     # Unlike a random number, the partition number is the same when a lost task is run again.
     spread = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))

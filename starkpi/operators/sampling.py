@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starkpi.functions.numbers import ratio
 from starkpi.operators.ordering import with_running_totals
-from starkpi.session import shuffle_partitions
+from starkpi.session import parallelism
 
 # Weights are scaled to whole ticks, about this many in all, so that sums are exact in any order.
 _TICKS = 2**52
@@ -82,7 +82,7 @@ def weighted_sample(frame: DataFrame, key: str, weight: Column, n: int, seed: in
 
     point = F.least(F.floor(uniform(seed, f"sample by {key}", F.col("id")) * total), F.lit(total - 1))
     spark = frame.sparkSession
-    points = spark.range(1, n + 1, numPartitions=shuffle_partitions(spark))
+    points = spark.range(1, n + 1, numPartitions=parallelism(spark))
     points = points.select(F.col("id").alias("nro"), point.alias("_point"))
     return (
         points.withColumn("_bucket", F.expr(f"_point div {width}"))
@@ -98,5 +98,5 @@ def _per_bucket(stretches: DataFrame, width: int, longest: int) -> DataFrame:
     if longest > width * _RUN:
         runs = spans.withColumn("_from", F.explode(F.sequence("_from", "_to", F.lit(_RUN))))
         runs = runs.withColumn("_to", F.least("_to", F.col("_from") + _RUN - 1))
-        spans = runs.repartition(shuffle_partitions(runs.sparkSession), "_from")
+        spans = runs.repartition(parallelism(runs.sparkSession), "_from")
     return spans.withColumn("_bucket", F.explode(F.sequence("_from", "_to")))

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from starkpi.measures import evaluate
 from starkpi.measures.catalog import TOTAL_SALES
+from starkpi.operators.joins import broadcast_if_few
 from starkpi.operators.materialize import pin
+from starkpi.session import parallelism
 from starkpi.star import Star
 
-# With no more categories than this, their factors are broadcast and the cells never move.
-_MAX_BROADCAST_CATEGORIES = 100_000
+_CELLS_PER_TASK = 25_000
 _ITERATIONS_PER_PIN = 4
 
 
@@ -24,20 +25,21 @@ def allocate_targets(star: Star, iterations: int = 20) -> DataFrame:
     """
     if iterations < 1:
         raise ValueError("at least one iteration is needed")
-    cells = _cells(star).repartition("id_agente").sortWithinPartitions("id_agente").persist()
+    cells = pin(_cells(star))
+    size, categories = cells.agg(F.count("*"), F.count_distinct("categoria")).first()
+    # The cells are laid out by agent once. While the factors can be broadcast, they never move again.
+    tasks = min(size // _CELLS_PER_TASK + 1, parallelism(cells.sparkSession))
+    cells = cells.repartition(tasks, "id_agente").sortWithinPartitions("id_agente").persist()
     try:
         # The whole state is one factor per category, since an agent's factor follows from those. Scaling
         # to the agents cancels any common multiple, so a category's own sales can stand for its goal,
         # and the first iteration's factors are all 1.
-        factors = pin(cells.select("categoria").distinct().withColumn("factor", F.lit(1.0)))
-        few = factors.count() <= _MAX_BROADCAST_CATEGORIES
+        fitted = _fit_agents(cells.withColumn("factor", F.lit(1.0)))
+        next_factor = F.max("factor") * F.sum("weight") / F.sum("target_anual")
         for done in range(1, iterations):
-            fitted = _fit_agents(cells, F.broadcast(factors) if few else factors)
-            correction = F.sum(F.col("ventas").cast("double")) / F.sum("target_anual")
-            factors = fitted.groupBy("categoria").agg((F.max("factor") * correction).alias("factor"))
-            if done % _ITERATIONS_PER_PIN == 0:
-                factors = pin(factors)
-        fitted = _fit_agents(cells, F.broadcast(factors) if few else factors)
+            factors = fitted.groupBy("categoria").agg(next_factor.alias("factor"))
+            factors = factors if done % _ITERATIONS_PER_PIN else pin(factors)
+            fitted = _fit_agents(cells.join(broadcast_if_few(factors, categories), "categoria"))
         return pin(fitted.select("id_agente", "categoria", "ventas", "target_anual"))
     finally:
         cells.unpersist()
@@ -47,12 +49,13 @@ def _cells(star: Star) -> DataFrame:
     by = ["agents.id_agente", "agents.target_mensual", "products.categoria"]
     taking_part = {"agents.target_mensual": lambda t: t > 0, "products.categoria": lambda c: c.isNotNull()}
     sold = evaluate(star, [TOTAL_SALES], by, taking_part).withColumnRenamed(TOTAL_SALES.name, "ventas")
-    goal = (12 * F.col("target_mensual")).cast("double")
-    return sold.where(F.col("ventas") > 0).select("id_agente", "categoria", "ventas", goal.alias("goal"))
+    return sold.where(F.col("ventas") > 0).withColumns(
+        {"weight": F.col("ventas").cast("double"), "goal": (12 * F.col("target_mensual")).cast("double")}
+    )
 
 
-def _fit_agents(cells: DataFrame, factors: DataFrame) -> DataFrame:
-    """Scale the cells by their category's factor, and then each agent's cells to the agent's goal."""
-    scaled = F.col("ventas").cast("double") * F.col("factor")
+def _fit_agents(cells: DataFrame) -> DataFrame:
+    """Scale the cells by their category's `factor`, and then each agent's cells to the agent's goal."""
+    scaled = F.col("weight") * F.col("factor")
     own_total = F.sum(scaled).over(Window.partitionBy("id_agente"))
-    return cells.join(factors, "categoria").withColumn("target_anual", F.col("goal") * scaled / own_total)
+    return cells.withColumn("target_anual", F.col("goal") * scaled / own_total)

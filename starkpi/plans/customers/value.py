@@ -20,16 +20,18 @@ def cohort_lifetime_value(star: Star) -> DataFrame:
 
     A missing amount or cost adds nothing.
     """
-    sales = star.completed("fecha", "id_cliente").select("id_cliente", "fecha", "id_producto", "cantidad", "monto_total")
+    visit = ["id_cliente", "fecha"]
+    sales = star.completed(*visit).select(*visit, "id_producto", "cantidad", "monto_total")
     # One row per customer and day keeps even the busiest customer's window as small as the calendar.
     visits = (
         lookup(sales, {"id_producto": star.products.select("id_producto", "costo")})
-        .groupBy("id_cliente", "fecha")
+        .groupBy(*visit)
         .agg(F.sum("monto_total").alias("revenue"), F.sum(F.col("cantidad") * F.col("costo")).alias("cost"))
         .withColumn("joined", F.min("fecha").over(Window.partitionBy("id_cliente")))
     )
     revenue, cost = money(zero_if_blank(F.sum("revenue"))), money(zero_if_blank(F.sum("cost")))
-    months = visits.groupBy(month_start("joined").alias("cohort"), whole_months_between("joined", "fecha").alias("mes")).agg(
+    offset = whole_months_between("joined", "fecha")
+    months = visits.groupBy(month_start("joined").alias("cohort"), offset.alias("mes")).agg(
         F.count_if(F.col("fecha") == F.col("joined")).alias("newcomers"),
         revenue.alias("ventas"),
         money(revenue - cost).alias("margen"),

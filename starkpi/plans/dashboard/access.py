@@ -75,5 +75,7 @@ def _totals_by_audience(star: Star, rules: RoleRules) -> DataFrame:
         is_customer.alias("is_customer"),
     )
     return parts.groupBy("audience").agg(
-        F.sum("rows").alias("rows"), money(F.sum("revenue")).alias("revenue"), F.count_if("is_customer").alias("customers")
+        F.sum("rows").alias("rows"),
+        money(F.sum("revenue")).alias("revenue"),
+        F.count_if("is_customer").alias("customers"),
     )

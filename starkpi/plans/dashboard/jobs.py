@@ -182,7 +182,7 @@ def role_agent_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_visible_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An access review: how many sales, how much revenue and how many customers each user can see."""
+    """How many sales, how much revenue and how many customers each user can see."""
     return access.user_visible_kpis(read_star(spark, data_dir), read_table(spark, data_dir, ROLE_GRANTS))
 
 

@@ -48,8 +48,10 @@ def _import_table(lines: DataFrame, table: Table, output: str) -> DataFrame:
     repeated = stage(last_lines.where(F.col("lines") > 1).drop("lines"))
 
     superseded = F.when(F.col("id_linea") < F.col("last_line"), SUPERSEDED)
-    judged = lookup(parsed, {table.key: repeated}).withColumn("resultado", F.coalesce("motivo", superseded, F.lit(LOADED)))
+    outcome = F.coalesce("motivo", superseded, F.lit(LOADED))
+    judged = lookup(parsed, {table.key: repeated}).withColumn("resultado", outcome)
     loaded = F.col("resultado") == LOADED
+    held_back = judged.where(~loaded).select(*CSV_LINES.columns, "resultado", "columna")
     publish(judged.where(loaded).select(*table.columns), output, table.name)
-    publish(judged.where(~loaded).select(*CSV_LINES.columns, "resultado", "columna"), f"{output}/cuarentena", table.name)
+    publish(held_back, f"{output}/cuarentena", table.name)
     return judged.select("archivo", "tabla", "resultado")

@@ -10,11 +10,10 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starkpi.functions.dates import month_number
-from starkpi.functions.numbers import ratio, zero_if_blank
+from starkpi.functions.numbers import blank_if_zero, ratio, zero_if_blank
 from starkpi.operators.materialize import pin
 from starkpi.star import Star
 
@@ -39,54 +38,57 @@ def forecast_transactions(
     sold = pin(sold.groupBy("zona", "fecha").agg(F.count("*").alias("transacciones")))
 
     totals = sold.where(is_past).groupBy("fecha").agg(F.sum("transacciones").alias("sales"))
-    company = _company_forecast(days.join(totals, "fecha", "left").withColumn("sales", F.when(is_past, zero_if_blank("sales"))))
+    company = days.join(totals, "fecha", "left").withColumn("sales", F.when(is_past, zero_if_blank("sales")))
+    company_days = _company_forecast(company).agg(F.collect_list(F.struct("*"))).scalar()
+    daily = (
+        sold.where(is_past)
+        .select("zona")
+        .distinct()
+        .withColumn("days", company_days)
+        .select("zona", F.inline("days"))
+        .join(sold, ["zona", "fecha"], "left")
+        .withColumn("transacciones", zero_if_blank("transacciones"))
+    )
 
-    zones = sold.where(is_past).select("zona").distinct()
-    grid = zones.withColumn("days", company.agg(F.collect_list(F.struct("*"))).scalar()).select("zona", F.inline("days"))
-    daily = grid.join(sold, ["zona", "fecha"], "left").withColumn("transacciones", zero_if_blank("transacciones"))
+    def share(during: Column) -> Column:
+        own, overall = F.when(during, F.col("transacciones")), F.when(during, F.col("sales"))
+        return _relative(own, overall, Window.partitionBy("zona"))
 
-    zone, weekday = Window.partitionBy("zona"), Window.partitionBy("zona", F.weekday("fecha"))
     is_recent = is_past & (F.col("fecha") >= first_day - timedelta(days=_SHARE_DAYS))
-    recent, whole = (
-        ratio(*[F.sum(F.when(span, F.col(column))).over(zone) for column in ["transacciones", "sales"]])
-        for span in (is_recent, is_past)
-    )
+    same_weekday = Window.partitionBy("zona", F.weekday("fecha"))
     return daily.select(
         "zona",
         "fecha",
         "transacciones",
-        F.avg(F.when(is_past, F.col("transacciones"))).over(weekday).alias("base"),
-        (F.coalesce(recent, whole) * F.col("expected")).alias("pronostico"),
+        F.avg(F.when(is_past, F.col("transacciones"))).over(same_weekday).alias("base"),
+        (F.coalesce(share(is_recent), share(is_past)) * F.col("expected")).alias("pronostico"),
     ).where(~is_past)
 
 
+def _relative(actual: Column, expected: Column, window: WindowSpec) -> Column:
+    return ratio(F.sum(actual).over(window), F.sum(expected).over(window))
+
+
 def _company_forecast(days: DataFrame) -> DataFrame:
     """Add the `expected` sales to calendar days whose `sales` are known up to a point, and null after it."""
-    sales, month = F.col("sales"), month_number("fecha")
-    days = days.withColumn("usual", zero_if_blank(F.avg(sales).over(Window.partitionBy(F.weekday("fecha")))))
+    sales = F.col("sales")
+    same_season = Window.partitionBy(F.month("fecha")).orderBy(F.year("fecha"))
+    same_month = same_season.rangeBetween(0, 0)
+    same_date = Window.partitionBy(F.month("fecha"), F.dayofmonth("fecha"))
 
-    # A month's level is its trade relative to the usual trade of its weekdays.
-    same_month = Window.partitionBy(F.month("fecha")).orderBy(month)
+    # The usual trade of each weekday, and each month's level relative to that.
+    days = days.withColumn("usual", zero_if_blank(F.avg(sales).over(Window.partitionBy(F.weekday("fecha")))))
     usual = F.when(sales.isNotNull(), F.col("usual"))
-    level, year_ago = (
-        ratio(F.sum(sales).over(frame), F.sum(usual).over(frame))
-        for frame in (same_month.rangeBetween(0, 0), same_month.rangeBetween(-12, -12))
-    )
-    days = days.withColumns({"level": level, "year_ago": year_ago})
+    days = days.withColumn("due", usual * _relative(sales, usual, same_month))
 
-    same_date = Window.partitionBy(F.month("fecha"), F.dayofmonth("fecha"))
-    due = F.sum(usual * F.col("level")).over(same_date)
-    attended = ratio(F.sum(sales).over(same_date), due)
-    is_holiday = (due >= _HOLIDAY_EVIDENCE) & (attended < _HOLIDAY_BELOW)
+    # The dates that fall far short of that are holidays, and must not drag their month's level down.
+    attended = _relative(sales, F.col("due"), same_date)
+    is_holiday = (F.sum("due").over(same_date) >= _HOLIDAY_EVIDENCE) & (attended < _HOLIDAY_BELOW)
     days = days.withColumn("open", F.when(is_holiday, attended).otherwise(1.0))
+    days = days.withColumn("level", blank_if_zero(_relative(sales, usual * F.col("open"), same_month)))
 
-    # The season is that month's level in the latest year that has it, now without its holidays.
-    own_month = same_month.rangeBetween(0, 0)
-    days = days.withColumn("open_level", ratio(F.sum(sales).over(own_month), F.sum(usual * F.col("open")).over(own_month)))
-    traded = F.when(F.col("open_level") > 0, F.col("open_level"))
-    days = pin(days.withColumn("season", F.last(traded, ignorenulls=True).over(same_month.rangeBetween(Window.unboundedPreceding, -1))))
-
-    comparable = sales.isNotNull() & (F.col("year_ago") > 0)
-    growth = days.where(comparable).agg(ratio(F.sum("level"), F.sum("year_ago"))).scalar()
-    expected_level = F.coalesce(F.col("season") * growth, "season", F.lit(1.0))
-    return days.select("fecha", "sales", (F.col("usual") * F.col("open") * expected_level).alias("expected"))
+    # A month is expected at its level of the year before, times the growth that such months have shown.
+    days = pin(days.withColumn("year_ago", F.max("level").over(same_season.rangeBetween(-1, -1))))
+    growth = days.dropna(subset=["sales", "level", "year_ago"]).agg(ratio(F.sum("level"), F.sum("year_ago")))
+    level = F.coalesce(F.col("year_ago") * growth.scalar(), "year_ago", F.lit(1.0))
+    return days.select("fecha", "sales", (F.col("usual") * F.col("open") * level).alias("expected"))

@@ -21,10 +21,11 @@ def build_calendar(spark: SparkSession, start: date, end: date) -> DataFrame:
 
 def missing_days(star: Star) -> DataFrame:
     """The calendar rows to add so that whole years cover every sale, sign-up and hiring date."""
-    dates = star.sales.select("fecha").union(star.customers.select("fecha_alta")).union(star.agents.select("fecha_ingreso"))
+    joining_dates = star.customers.select("fecha_alta").union(star.agents.select("fecha_ingreso"))
+    dates = star.sales.select("fecha").union(joining_dates)
     span = dates.agg(F.year(F.min("fecha")).alias("first"), F.year(F.max("fecha")).alias("last"))
     years = span.select(F.explode(F.sequence("first", "last")).alias("year"))
-    year_end = F.make_date("year", F.lit(12), F.lit(31))
-    days = years.select(year_end.alias("end"), F.explode(F.sequence(F.dayofyear(year_end) - 1, F.lit(0))).alias("back"))
-    wanted = days.select(*calendar_columns(F.date_sub("end", "back")))
+    first_day, last_day = (F.make_date("year", F.lit(month), F.lit(day)) for month, day in [(1, 1), (12, 31)])
+    day_numbers = F.explode(F.sequence(F.unix_date(first_day), F.unix_date(last_day)))
+    wanted = years.select(day_numbers.alias("day")).select(*calendar_columns(F.date_from_unix_date("day")))
     return wanted.join(F.broadcast(star.calendar), "fecha", "left_anti")

@@ -11,19 +11,24 @@ from starkpi.operators.ordering import with_row_number
 from starkpi.schema import SALES
 
 
-def price_lines(lines: DataFrame, products: DataFrame, agents: DataFrame, tiers: Tiers = VOLUME_TIERS) -> DataFrame:
-    """Add the agent's zone, the discount, the price and the amount. An unknown key gives nulls."""
-    found = lookup(
-        lines,
-        {"id_producto": products.select("id_producto", "precio_lista"), "id_agente": agents.select("id_agente", "zona")},
-    )
+def price_lines(
+    lines: DataFrame, products: DataFrame, agents: DataFrame, tiers: Tiers = VOLUME_TIERS, like: DataFrame | None = None
+) -> DataFrame:
+    """Add the agent's zone, the discount, the price and the amount. An unknown key gives nulls.
+
+    `like` is passed on to `lookup`.
+    """
+    dimensions = {
+        "id_producto": products.select("id_producto", "precio_lista"),
+        "id_agente": agents.select("id_agente", "zona"),
+    }
     prices = line_prices(F.col("precio_lista"), F.col("cantidad"), F.col("factor_precio"), tiers)
-    return found.withColumns(prices).drop("precio_lista")
+    return lookup(lines, dimensions, like=like).withColumns(prices).drop("precio_lista")
 
 
 def build_sales(lines: DataFrame, products: DataFrame, agents: DataFrame, tiers: Tiers = VOLUME_TIERS) -> DataFrame:
     """The fact rows for order lines. A line that was sent more than once gives one sale."""
-    return price_lines(lines.distinct(), products, agents, tiers).select(*SALES.columns)
+    return price_lines(lines.distinct(), products, agents, tiers, like=lines).select(*SALES.columns)
 
 
 def number_sales(lines: DataFrame, prefix: str = "VT", digits: int = 6) -> DataFrame:

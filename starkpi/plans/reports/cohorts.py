@@ -27,7 +27,8 @@ def cohort_retention(star: Star, first: str = "2023-01", last: str = "2023-09",
         .select("id_cliente", "joined", F.explode(F.array("earliest", "latest")).alias("day"))
     )
     active = (
-        visits.select("id_cliente", month_label("joined").alias("cohorte"), whole_months_between("joined", "day").alias("mes"))
+        visits.withColumns({"cohorte": month_label("joined"), "mes": whole_months_between("joined", "day")})
+        .select("id_cliente", "cohorte", "mes")
         .where(F.col("cohorte").between(first, last) & (F.col("mes") < months))
         .distinct()
         .groupBy("cohorte", "mes")

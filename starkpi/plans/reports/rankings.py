@@ -76,7 +76,8 @@ def top_products(star: Star, k: int = 3) -> DataFrame:
     winners = stage(top_n(with_total, "revenue", k, "rank_cat", within=["categoria"]))
 
     # Counting customers for every product would shuffle nearly the whole fact, so only winners get a count.
-    winning_sales = lookup(sales.select("id_producto", "id_cliente"), {"id_producto": winners.select("id_producto")}, "inner")
+    purchases = sales.select("id_producto", "id_cliente")
+    winning_sales = lookup(purchases, {"id_producto": winners.select("id_producto")}, "inner")
     buyers = winning_sales.groupBy("id_producto").agg(F.count_distinct("id_cliente").alias("clientes_unicos"))
 
     margin = F.col("revenue") - F.col("unidades") * F.col("costo")

@@ -90,9 +90,9 @@ def rfm_segments(star: Star, as_of: date | None = None) -> DataFrame:
         )
     )
     # The window holds one row per segment.
-    overall = F.sum("valor_total_segmento").over(Window.partitionBy())
+    segments = segments.withColumn("overall", F.sum("valor_total_segmento").over(Window.partitionBy()))
     return (
-        segments.withColumn("share_revenue_pct", overall)
-        .withColumn("share_revenue_pct", percent("valor_total_segmento", "share_revenue_pct", 2))
+        segments.withColumn("share_revenue_pct", percent("valor_total_segmento", "overall", 2))
+        .drop("overall")
         .orderBy(F.desc("valor_total_segmento"), "segmento_rfm")
     )

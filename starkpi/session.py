@@ -32,10 +32,15 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session's shuffles start with."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks to spread work over: the session's shuffle partitions if set, else the cluster's cores."""
+    for setting in ["spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.shuffle.partitions"]:
+        if chosen := spark.conf.get(setting, None):
+            return int(chosen)
+    context = spark.sparkContext
+    # A cluster may not have granted its executors yet.
+    floor = 1 if context.master.startswith("local") else int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(context.defaultParallelism, floor)
 
 
 @contextmanager

@@ -10,7 +10,7 @@ from starkpi.schema import STAR_TABLES
 from starkpi.session import in_parallel
 from starkpi.star import Star
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # A file whose fields may hold line breaks is read by a single task, so files are kept to a modest size.
 RECORDS_PER_FILE = 2_000_000
 

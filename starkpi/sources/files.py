@@ -20,11 +20,14 @@ def qualified(spark: SparkSession, location: str) -> str:
     return resolve(spark, location)[1].toString()
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = resolve(spark, location)
+    return file_system.exists(path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside `folder`, sorted; none if it does not exist."""
+    """The names directly inside `folder`, sorted."""
     file_system, path = resolve(spark, folder)
-    if not file_system.exists(path):
-        return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 

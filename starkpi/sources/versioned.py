@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starkpi.sources.files import create_text, list_names, read_text
+from starkpi.sources.files import create_text, exists, list_names, read_text
 
 _PART = "part"
 
@@ -32,17 +33,22 @@ class Version:
 
 @dataclass(frozen=True)
 class VersionedTable:
+    """The table kept at `location`, as named parts that can be replaced separately."""
+
     spark: SparkSession
     location: str
 
+    def exists(self) -> bool:
+        return not self._lacks(1)
+
     def current(self) -> Version:
         """The latest complete version; number 0 if there is none."""
-        folder = f"{self.location}/versions"
-        names = [name for name in list_names(self.spark, folder) if name.endswith(".json")]
-        return Version(**json.loads(read_text(self.spark, f"{folder}/{names[-1]}"))) if names else Version()
-
-    def exists(self) -> bool:
-        return self.current().number > 0
+        # Versions are numbered without gaps, so a long history is searched instead of listed.
+        beyond = 1
+        while not self._lacks(beyond):
+            beyond *= 2
+        latest = bisect_left(range(1, beyond), True, key=self._lacks)
+        return Version(**json.loads(read_text(self.spark, self._version_file(latest)))) if latest else Version()
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all parts or of the named ones."""
@@ -75,10 +81,16 @@ class VersionedTable:
         kept = {} if replacing is None else {name: f for name, f in before.parts.items() if name not in replacing}
         schema = ", ".join(f"`{column}` {sql_type}" for column, sql_type in rows.dtypes)
         after = Version(before.number + 1, schema, kept | written, before.batch if batch is None else batch)
-        create_text(self.spark, f"{self.location}/versions/{after.number:010d}.json", json.dumps(asdict(after)))
+        create_text(self.spark, self._version_file(after.number), json.dumps(asdict(after)))
 
     def superseded_folders(self) -> list[str]:
         """The data folders that the current version does not use, for the owner's retention policy."""
         used = {folder.split("/")[1] for folder in self.current().parts.values()}
         data = f"{self.location}/data"
         return [f"{data}/{name}" for name in list_names(self.spark, data) if name not in used]
+
+    def _version_file(self, number: int) -> str:
+        return f"{self.location}/versions/{number:010d}.json"
+
+    def _lacks(self, number: int) -> bool:
+        return not exists(self.spark, self._version_file(number))

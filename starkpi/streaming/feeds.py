@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from starkpi.schema import Table
-from starkpi.sources.files import create_text, list_names
+from starkpi.sources.files import create_text, exists
 from starkpi.sources.parquet import read_table, table_path
 
 _SPLIT_DONE = "_SPLIT"
@@ -25,12 +25,11 @@ def replay(spark: SparkSession, data_dir: str, table: Table, location: str, batc
     into files under `location`, once, so that a restarted job finds the same ones.
     """
     stored, copy_dir = read_table(spark, data_dir, table), f"{location}/feed"
-    is_split = _SPLIT_DONE in list_names(spark, copy_dir)
-    if not is_split and len(stored.inputFiles()) < batches:
+    marker = f"{copy_dir}/{_SPLIT_DONE}"
+    if len(stored.inputFiles()) < max(batches, 2) and not exists(spark, marker):
         writer = stored.write.option("maxRecordsPerFile", math.ceil(stored.count() / batches))
         writer.parquet(table_path(copy_dir, table.name), mode="overwrite")
-        create_text(spark, f"{copy_dir}/{_SPLIT_DONE}", "")
-        is_split = True
-    source = copy_dir if is_split else data_dir
+        create_text(spark, marker, "")
+    source = copy_dir if exists(spark, marker) else data_dir
     files = len(read_table(spark, source, table).inputFiles())
     return read_feed(spark, table_path(source, table.name), table, max(1, files // batches))

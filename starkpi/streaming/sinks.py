@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starkpi.operators.ordering import latest_by_key
-from starkpi.session import default_settings
+from starkpi.session import default_settings, parallelism
 from starkpi.sources.versioned import VersionedTable
 
 # Arguments of `DataStreamWriter.trigger`. The default works off what has arrived and then stops.
@@ -38,7 +38,10 @@ def start(
 ) -> StreamingQuery:
     """Pass the new and changed rows of each batch to `store`, with the progress kept under `location`."""
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{location}/progress")
-    with default_settings(stream.sparkSession, {} if small_state else _STATE_ON_DISK):
+    # The first start fixes the number of state partitions, and no adaptive planning corrects it later.
+    partitions = {"spark.sql.shuffle.partitions": str(parallelism(stream.sparkSession))}
+    settings = partitions if small_state else partitions | _STATE_ON_DISK
+    with default_settings(stream.sparkSession, settings):
         return writer.foreachBatch(store).trigger(**trigger).start()
 
 

@@ -11,19 +11,18 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 from typing import Any
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 
 from starkpi import schema
 from starkpi.functions.dates import DAY_NAMES, MONTH_NAMES
 from starkpi.roles import ROLE_ZONES
-from tests.support import ALL_TABLES, typed_row
+from tests.support import ALL_TABLES, arrow_table
 
 Records = list[dict[str, Any]]
 
 ZONES = ["AMBA", "AMBA", "Centro", "NOA", "NEA", "amba", "AMBA ", "", None]
 CATEGORIES = ["Consumibles", "Papelería", "Papeleria", "Tecnología", "Servicios", None]
-CITIES = ["Cañada", "CANADA", "Cañada  ", " Cañada", "Río Sur", "rio sur", "Rio  Sur", "", " ", None]
+CITIES = ["Cañada", "CANADA", "Can\u0303ada  ", " Cañada", "Río Sur", "rio sur", "Rio  Sur", "", " ", None]
 NAMES = ["Ana", "Ana", "ana", "Beto", 'Mesa 27", A\\B', " dos\nlíneas ", "𝒳" * 100, "x" * 151, "", None]
 MANAGERS = ["Gala", "Hugo", "gala", None]
 AMOUNTS = ["100.00", "100.00", "50.50", "0.50", "0.00", "-100.00", "-0.50", "199.99", "7.33", "2500.25", None]
@@ -71,7 +70,9 @@ def generate(seed: int, size: int = 400) -> dict[str, Records]:
         return dict(zip(schema.CUSTOMERS.columns, [key, pick(NAMES), segment, pick(CITIES), pick(ZONES), pick(days)]))
 
     def link(prefix: str, members: int) -> str | None:
-        return pick([None, "", f"{prefix}?"]) if draw.random() < 0.12 else f"{prefix}{int(members * draw.random() ** 2)}"
+        if draw.random() < 0.12:
+            return pick([None, "", f"{prefix}?"])
+        return f"{prefix}{int(members * draw.random() ** 2)}"
 
     def sale(key: str) -> dict[str, Any]:
         values = [
@@ -109,10 +110,13 @@ def generate(seed: int, size: int = 400) -> dict[str, Records]:
     for earlier, later in zip(sales, sales[1:]):
         if draw.random() < 0.4:
             later.update({column: earlier[column] for column in ["fecha", "id_cliente", "id_agente"]})
+    sales += [{**sales[position], "id_venta": f"D{n}"} for n, position in enumerate([0, 0, size // 2])]
 
     makers = [(schema.SALES, sale, "V"), (schema.CUSTOMERS, customer, "C6"), (schema.PRODUCTS, product, "P"),
               (schema.AGENTS, agent, "A")]
-    delivered = {table.name: [make(f"{prefix}{draw.randrange(20)}") for _ in range(size // 3)] for table, make, prefix in makers}
+    delivered = {
+        table.name: [make(f"{prefix}{draw.randrange(20)}") for _ in range(size // 3)] for table, make, prefix in makers
+    }
     users = ["ana@example.invalid", "ANA@example.invalid ", *[f"u{n}@example.invalid" for n in range(12)]]
     return {
         schema.CALENDAR.name: calendar(),
@@ -123,7 +127,9 @@ def generate(seed: int, size: int = 400) -> dict[str, Records]:
         schema.ORDER_LINES.name: resent([order_line(f"W{n}") for n in range(size // 3)]),
         schema.SALE_CHANGES.name: resent([message(n) for n in range(size // 4)]),
         schema.CSV_LINES.name: _csv_lines(draw, delivered),
-        schema.ROLE_GRANTS.name: [{"usuario": pick(users), "rol": pick([*ROLE_ZONES, "amba", None])} for _ in range(25)],
+        schema.ROLE_GRANTS.name: [
+            {"usuario": pick(users), "rol": pick([*ROLE_ZONES, "amba", None])} for _ in range(25)
+        ],
         schema.SAVED_VIEWS.name: [view(n) for n in range(70)],
     }
 
@@ -136,7 +142,7 @@ def _csv_lines(draw: random.Random, delivered: Mapping[str, Records]) -> Records
 
     lines: Records = []
     for table, records in delivered.items():
-        texts = ["﻿header", ""]
+        texts = ["\N{ZERO WIDTH NO-BREAK SPACE}header", ""]
         for record in records:
             fields = [written(value) for value in record.values()]
             for _ in range(draw.choice([0, 0, 1, 1, 2])):
@@ -148,21 +154,9 @@ def _csv_lines(draw: random.Random, delivered: Mapping[str, Records]) -> Records
     return lines
 
 
-def _arrow_type(sql_type: str) -> pa.DataType:
-    if sql_type.startswith("array<"):
-        return pa.list_(_arrow_type(sql_type[6:-1]))
-    if sql_type.startswith("decimal("):
-        return pa.decimal128(*map(int, sql_type[8:-1].split(",")))
-    names = {"tinyint": "int8", "smallint": "int16", "int": "int32", "bigint": "int64", "date": "date32",
-             "timestamp_ntz": "timestamp[us]", "string": "string"}
-    return pa.type_for_alias(names[sql_type])
-
-
 def write(folder: Path, tables: Mapping[str, Records]) -> str:
     """Store the tables as Parquet files; those not given are stored empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for table in ALL_TABLES:
-        records = [dict(zip(table.columns, typed_row(table, record))) for record in tables.get(table.name, [])]
-        fields = pa.schema([(column, _arrow_type(sql_type)) for column, sql_type in table.types.items()])
-        pq.write_table(pa.Table.from_pylist(records, fields), folder / f"{table.name}.parquet")
+        pq.write_table(arrow_table(table, tables.get(table.name, [])), folder / f"{table.name}.parquet")
     return str(folder)

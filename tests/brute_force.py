@@ -64,7 +64,9 @@ def passes(value: Any, choice: Any) -> bool:
 
 class BruteForce:
     def __init__(self, data_dir: str):
-        self.tables = {name: pq.read_table(f"{data_dir}/{t.name}.parquet").to_pylist() for name, t in STAR_TABLES.items()}
+        self.tables = {
+            name: pq.read_table(f"{data_dir}/{table.name}.parquet").to_pylist() for name, table in STAR_TABLES.items()
+        }
         self._members = cache(self._find_members)
         self.sales = cache(self._find_sales)
 
@@ -77,7 +79,8 @@ class BruteForce:
         for level in levels:
             number = sum(1 << i for i, column in enumerate(reversed(by)) if column not in level)
             for cell in self._cells(level, slicers):
-                values = self._measures(slicers + tuple((c, (v,)) for c, v in cell.items()), NAME in level and "ranking" in measures)
+                choices = slicers + tuple((column, (value,)) for column, value in cell.items())
+                values = self._measures(choices, ranked=NAME in level and "ranking" in measures)
                 if any(values[name] is not None for name in measures):
                     result.append((number, *[cell.get(column) for column in by], *[values[name] for name in measures]))
         return result
@@ -132,7 +135,8 @@ class BruteForce:
             return total(s["monto_total"] for s in any_date if s["fecha"] in period and s["fecha"] in all_days)
 
         costs = {p["id_producto"]: p["costo"] for p in self.tables["products"] if p["costo"] is not None}
-        cost = total(s["cantidad"] * costs[s["id_producto"]] for s in done if s["cantidad"] is not None and s["id_producto"] in costs)
+        costed = [sale for sale in done if sale["cantidad"] is not None and sale["id_producto"] in costs]
+        cost = total(sale["cantidad"] * costs[sale["id_producto"]] for sale in costed)
         targets = [a["target_mensual"] for a in self.members("agents", choices) if a["target_mensual"] is not None]
         revenue, customers = self._revenue(choices), len({sale["id_cliente"] for sale in done}) or None
         last_month, last_year = over(month_before(days)), over(year_earlier(days))

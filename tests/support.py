@@ -11,6 +11,7 @@ from pathlib import Path
 from typing import Any
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from starkpi import schema
@@ -26,6 +27,14 @@ ALL_TABLES = [
     schema.ROLE_GRANTS,
     schema.SAVED_VIEWS,
 ]
+_ARROW_NAMES = {
+    "tinyint": "int8",
+    "smallint": "int16",
+    "int": "int32",
+    "bigint": "int64",
+    "date": "date32",
+    "timestamp_ntz": "timestamp[us]",
+}
 
 
 @contextmanager
@@ -57,8 +66,21 @@ def typed_row(table: Table, values: Mapping[str, Any]) -> tuple:
     return tuple(typed(values.get(column), sql_type) for column, sql_type in table.types.items())
 
 
+def arrow_table(table: Table, records: Iterable[Mapping[str, Any]]) -> pa.Table:
+    fields = pa.schema([(column, _arrow_type(sql_type)) for column, sql_type in table.types.items()])
+    return pa.Table.from_pylist([dict(zip(table.columns, typed_row(table, record))) for record in records], fields)
+
+
+def _arrow_type(sql_type: str) -> pa.DataType:
+    if sql_type.startswith("array<"):
+        return pa.list_(_arrow_type(sql_type[6:-1]))
+    if sql_type.startswith("decimal("):
+        return pa.decimal128(*map(int, sql_type[8:-1].split(",")))
+    return pa.type_for_alias(_ARROW_NAMES.get(sql_type, sql_type))
+
+
 def frame(spark: SparkSession, table: Table, records: Iterable[Mapping[str, Any]]) -> DataFrame:
-    return spark.createDataFrame([typed_row(table, record) for record in records], table.ddl)
+    return spark.createDataFrame(arrow_table(table, records), table.ddl)
 
 
 def small_star(

@@ -22,13 +22,17 @@ def test_rounded_ratio_is_exact(spark, places):
     draw = random.Random(places)
     half = 2 * 10**places
     cents = [(draw.randrange(-(10**20), 10**20), draw.randrange(1, 10 ** draw.randrange(1, 20))) for _ in range(300)]
-    cents += [(sign * (10**12 + off), half * 10**12 * side) for sign in (1, -1) for off in (-1, 0, 1) for side in (1, -1)]
+    cents += [
+        (sign * (10**12 + off), half * 10**12 * side) for sign in (1, -1) for off in (-1, 0, 1) for side in (1, -1)
+    ]
 
     def exact(numerator: int, denominator: int) -> D:
         quotient = Fraction(numerator, denominator) * 10**places
         return D(int(abs(quotient) + Fraction(1, 2)) * (1 if quotient > 0 else -1)).scaleb(-places)
 
-    expected = [(D(n).scaleb(-2), D(d).scaleb(-2), exact(n, d)) for n, d in cents] + [(D(1), D(0), None), (None, D(1), None)]
+    expected = [(D(n).scaleb(-2), D(d).scaleb(-2), exact(n, d)) for n, d in cents] + [
+        (D(1), D(0), None), (None, D(1), None)
+    ]
     pairs = spark.createDataFrame([row[:2] for row in expected], "n decimal(28,2), d decimal(28,2)")
     assert_same_rows(pairs.select("*", rounded_ratio("n", "d", places)), expected)
 
@@ -40,7 +44,9 @@ def test_difference_counts_one_empty_side_as_zero(spark):
 
 
 def test_volume_tiers_at_their_edges(spark):
-    tiers = {"base": (0, [None, -20, 4]), "5-9": (D("0.05"), [5, 9]), "10-19": (D("0.1"), [10, 19]), "20+": (D("0.15"), [20])}
+    tiers = {
+        "base": (0, [None, -20, 4]), "5-9": (D("0.05"), [5, 9]), "10-19": (D("0.1"), [10, 19]), "20+": (D("0.15"), [20])
+    }
     expected = [(quantity, discount, name) for name, (discount, quantities) in tiers.items() for quantity in quantities]
     lines = spark.createDataFrame([row[:1] for row in expected], "q smallint")
     assert_same_rows(lines.select("q", volume_discount(lines.q), volume_tier(lines.q)), expected)

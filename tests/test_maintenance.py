@@ -27,7 +27,9 @@ def test_merge_rewrites_only_the_touched_months(spark, tmp_path):
     assert sales_store.merge_changes(table, changes) == ["2023-01", "2023-03", "sin_fecha"]
     after = table.current()
     assert unchanged(before, after) == {"2023-02", "2023-04"}
-    assert_same_rows(sales_store.stored_sales(table).select("id_venta", "monto_total"), [("s1", None), ("s2", 2), ("s4", 4)])
+    assert_same_rows(
+        sales_store.stored_sales(table).select("id_venta", "monto_total"), [("s1", None), ("s2", 2), ("s4", 4)]
+    )
     assert sales_store.merge_changes(table, changes) == [] and table.current() == after
 
 

@@ -44,7 +44,9 @@ CASES = {
     "scattered days": (UNRANKED, ["calendar.dia_semana", "calendar.anio"], {"calendar.trimestre": [1, 4]}, cube),
     "single days": (ALL, ["calendar.fecha"], {"calendar.fecha": Between(date(2024, 2, 20), date(2024, 4, 3))}, single),
     "agent matrix": (ALL, ["agents.nombre", "agents.zona"], {"calendar.anio": [2024]}, rollup),
-    "ranked names under a name slicer": (ALL, ["calendar.anio", "agents.nombre"], {**BOTH_YEARS, "agents.nombre": ["Ana", ""]}, cube),
+    "ranked names under a name slicer": (
+        ALL, ["calendar.anio", "agents.nombre"], {**BOTH_YEARS, "agents.nombre": ["Ana", ""]}, cube
+    ),
     "two dimensions": (NEED_SALES, ["products.categoria", "customers.segmento", "calendar.anio"], {}, cube),
     "two dimensions without periods": (NO_PERIODS, ["agents.zona", "sales.zona"], {"calendar.anio": [2024]}, cube),
     "three dimensions": (NO_PERIODS, ["customers.segmento", "agents.gerente"], {"products.costo": Between(1)}, cube),
@@ -78,7 +80,9 @@ def test_there_are_25_built_in_measures():
 def test_adhoc_job_applies_role_and_grouping(spark, awkward_dir):
     by = ["calendar.anio", "products.categoria"]
     result = adhoc_measure_evaluation(spark, awkward_dir, NEED_SALES, by, role="NOA_NEA")
-    assert_same_rows(result, BruteForce(awkward_dir).evaluate(NEED_SALES, by, {"sales.zona": ["NOA", "NEA"]}, rollup(by)))
+    assert_same_rows(
+        result, BruteForce(awkward_dir).evaluate(NEED_SALES, by, {"sales.zona": ["NOA", "NEA"]}, rollup(by))
+    )
 
 
 @pytest.mark.parametrize(
@@ -94,7 +98,9 @@ def test_split_star_gives_each_role_its_own_result(spark, awkward_dir, measures,
 def test_summarised_star_gives_the_same_values(spark, awkward_dir):
     star = read_star(spark, awkward_dir)
     summary = star.summarised("id_producto", "id_cliente", "fecha").summarised("id_producto", "id_cliente")
-    assert_same_rows(evaluate(summary, NO_PERIODS, ["products.categoria"]), evaluate(star, NO_PERIODS, ["products.categoria"]))
+    assert_same_rows(
+        evaluate(summary, NO_PERIODS, ["products.categoria"]), evaluate(star, NO_PERIODS, ["products.categoria"])
+    )
 
 
 def test_whole_february_maps_to_whole_february(spark):
@@ -118,7 +124,9 @@ def test_user_defined_measures_build_on_built_in_ones(spark):
         products=[{"id_producto": "p1", "costo": 60}, {"id_producto": "p2", "costo": 80}],
     )
     star = star.with_related("products", "costo", "costo")
-    star = star.with_column("sales", "perdida", F.greatest(F.col("cantidad") * F.col("costo") - F.col("monto_total"), F.lit(0)))
+    star = star.with_column(
+        "sales", "perdida", F.greatest(F.col("cantidad") * F.col("costo") - F.col("monto_total"), F.lit(0))
+    )
     measures = [
         over_period("margen_ytd", m.MARGIN_RATE, Period.YEAR_TO_DATE),
         Sum("perdidas", "perdida"),
@@ -157,8 +165,14 @@ def test_calendar_that_starts_and_ends_within_a_month(spark, filters):
 
 
 def test_format_measures(spark):
-    values = [(Decimal("1234567.50"), -12.03, 1200, "x"), (Decimal("-0.49"), 0.4175, None, "y"), (Decimal(-950), -0.0004, 1, "z")]
-    shown = format_measures(spark.createDataFrame(values, "total_ventas decimal(28,2), margen_pct double, ranking int, other string"))
+    values = [
+        (Decimal("1234567.50"), -12.03, 1200, "x"),
+        (Decimal("-0.49"), 0.4175, None, "y"),
+        (Decimal(-950), -0.0004, 1, "z"),
+    ]
+    shown = format_measures(
+        spark.createDataFrame(values, "total_ventas decimal(28,2), margen_pct double, ranking int, other string")
+    )
     assert_same_rows(
         shown, [("$ 1.234.568", "-1.203,0%", "1.200", "x"), ("$ 0", "41,8%", None, "y"), ("-$ 950", "0,0%", "1", "z")]
     )

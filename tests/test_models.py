@@ -42,7 +42,8 @@ def test_churn(spark, tables):
     _, expected = run_sql(
         data_dir,
         """
-        SELECT id_cliente, count(*) FILTER (ago >= 0) AS sales, min(ago) FILTER (ago >= 0), NOT bool_or(ago BETWEEN -90 AND -1)
+        SELECT id_cliente, count(*) FILTER (ago >= 0) AS sales, min(ago) FILTER (ago >= 0),
+               NOT bool_or(ago BETWEEN -90 AND -1)
         FROM (SELECT *, DATE '2024-09-30' - fecha AS ago FROM fact_ventas) SEMI JOIN dim_cliente USING (id_cliente)
         WHERE estado = 'Completada' GROUP BY ALL HAVING sales > 0
         """,
@@ -59,7 +60,10 @@ def test_cancellations(spark, tables):
     scored = as_pandas(jobs.sale_cancellation_risk(spark, data_dir))
     _, expected = run_sql(
         data_dir,
-        "SELECT id_venta, estado = 'Anulada' FROM fact_ventas WHERE estado IN ('Completada', 'Anulada') AND fecha >= '2024-07-01'",
+        """
+        SELECT id_venta, estado = 'Anulada' FROM fact_ventas
+        WHERE estado IN ('Completada', 'Anulada') AND fecha >= '2024-07-01'
+        """,
     )
     assert_same_rows(facts(scored, 2), expected)
     assert scored.prob_anulacion.between(0, 1).all()
@@ -75,7 +79,8 @@ def test_clusters(spark, tables):
         data_dir,
         """
         SELECT id_cliente, max(max(fecha)) OVER () - max(fecha), count(*), sum(monto_total) AS worth FROM fact_ventas
-        WHERE estado = 'Completada' AND fecha IS NOT NULL AND id_cliente IS NOT NULL GROUP BY id_cliente QUALIFY worth > 0
+        WHERE estado = 'Completada' AND fecha IS NOT NULL AND id_cliente IS NOT NULL
+        GROUP BY id_cliente QUALIFY worth > 0
         """,
     )
     assert_same_rows(facts(grouped, 4), expected)
@@ -93,10 +98,17 @@ def test_clusters(spark, tables):
         assert distances[grouped.index, grouped.grupo - 1].sum() <= 0.25 * (points.to_numpy() ** 2).sum()
 
 
-@pytest.mark.parametrize("amounts, groups", [([5, 5], [1, 1]), ([5, 9, 5, 7], [3, 1, 3, 2]), ([1] * 300 + [2, 3, 4, 5, 6], [6] * 300 + [5, 4, 3, 2, 1])])
+@pytest.mark.parametrize(
+    "amounts, groups",
+    [([5, 5], [1, 1]), ([5, 9, 5, 7], [3, 1, 3, 2]), ([1] * 300 + [2, 3, 4, 5, 6], [6] * 300 + [5, 4, 3, 2, 1])],
+)
 def test_clusters_with_few_different_customers(spark, amounts, groups):
-    sales = [{"id_cliente": f"c{n:03d}", "fecha": "2023-01-01", "monto_total": amount} for n, amount in enumerate(amounts)]
-    assert [row.grupo for row in clusters.value_clusters(small_star(spark, sales)).orderBy("id_cliente").collect()] == groups
+    sales = [
+        {"id_cliente": f"c{n:03d}", "fecha": "2023-01-01", "monto_total": amount} for n, amount in enumerate(amounts)
+    ]
+    assert [
+        row.grupo for row in clusters.value_clusters(small_star(spark, sales)).orderBy("id_cliente").collect()
+    ] == groups
 
 
 def test_forecast(spark, tables):
@@ -107,7 +119,8 @@ def test_forecast(spark, tables):
         """
         WITH sales AS (FROM fact_ventas SEMI JOIN dim_calendario USING (fecha) WHERE estado = 'Completada'),
              zones AS (SELECT DISTINCT zona FROM sales WHERE fecha < '2024-10-01' AND zona IS NOT NULL)
-        SELECT zona, fecha, count(id_venta) AS n, avg(n) FILTER (fecha < '2024-10-01') OVER (PARTITION BY zona, isodow(fecha))
+        SELECT zona, fecha, count(id_venta) AS n,
+               avg(n) FILTER (fecha < '2024-10-01') OVER (PARTITION BY zona, isodow(fecha))
         FROM (SELECT zona, unnest((SELECT list(fecha) FROM dim_calendario)) AS fecha FROM zones)
         LEFT JOIN sales USING (zona, fecha) GROUP BY zona, fecha QUALIFY fecha >= '2024-10-01'
         """,
@@ -162,5 +175,7 @@ def test_recommendations(spark, tables):
 def test_later_outcomes_do_not_move_a_score(spark, sample_dir, model, first_hidden_day, outcome):
     star, status = read_star(spark, sample_dir), F.col("estado")
     opposite = F.when(status == "Completada", "Anulada").when(status == "Anulada", "Completada").otherwise(status)
-    flipped = star.with_column("sales", "estado", F.when(F.col("fecha") >= first_hidden_day, opposite).otherwise(status))
+    flipped = star.with_column(
+        "sales", "estado", F.when(F.col("fecha") >= first_hidden_day, opposite).otherwise(status)
+    )
     assert_same_rows(model(flipped).drop(outcome), model(star).drop(outcome))

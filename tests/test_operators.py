@@ -14,7 +14,14 @@ from starkpi.operators.components import connected_components
 from starkpi.operators.cooccurrence import Baskets
 from starkpi.operators.joins import fits_broadcast, join_null_safe, lookup
 from starkpi.operators.materialize import pin, stage
-from starkpi.operators.ordering import latest_by_key, top_n, with_ranks, with_row_number, with_running_totals, with_tiles
+from starkpi.operators.ordering import (
+    latest_by_key,
+    top_n,
+    with_ranks,
+    with_row_number,
+    with_running_totals,
+    with_tiles,
+)
 from tests.support import assert_same_rows, settings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -24,7 +31,11 @@ def scored(spark, size, seed=0):
     """Rows with one dominant group, long runs of ties, and nulls."""
     draw = random.Random(seed)
     values = [
-        (f"k{n:04d}", draw.choice(["a", "a", "a", "b", None, f"g{n}"]), draw.choice([7, 7, 7, None, None, draw.randrange(-9, 20)]))
+        (
+            f"k{n:04d}",
+            draw.choice(["a", "a", "a", "b", None, f"g{n}"]),
+            draw.choice([7, 7, 7, None, None, draw.randrange(-9, 20)]),
+        )
         for n in range(size)
     ]
     return pin(spark.createDataFrame(values, "key string, grp string, score int"))
@@ -44,7 +55,9 @@ def test_row_numbers_and_running_totals(spark, size):
     data, order = scored(spark, size), [F.asc_nulls_last("score"), F.col("key")]
     window = Window.orderBy(*order)
     assert_same_rows(with_row_number(data, order, "n"), data.select("*", F.row_number().over(window)))
-    assert_same_rows(with_running_totals(data, order, {"sum": F.col("score")}), data.select("*", F.sum("score").over(window)))
+    assert_same_rows(
+        with_running_totals(data, order, {"sum": F.col("score")}), data.select("*", F.sum("score").over(window))
+    )
 
 
 @pytest.mark.parametrize("size, tiles", [(0, 4), (1, 4), (3, 4), (10, 4), (403, 4), (403, 10)])
@@ -64,7 +77,9 @@ def test_top_n_keeps_ties_at_the_cutoff(spark):
 
 
 def test_latest_by_key_keeps_the_nulls_of_the_last_row(spark):
-    data = spark.createDataFrame([("x", 1, 9, "old"), ("x", 2, 1, "tie"), ("x", 2, 2, None)], "key string, a int, b int, v string")
+    data = spark.createDataFrame(
+        [("x", 1, 9, "old"), ("x", 2, 1, "tie"), ("x", 2, 2, None)], "key string, a int, b int, v string"
+    )
     assert_same_rows(latest_by_key(data, ["key"], ["a", "b"]), [("x", 2, 2, None)])
 
 
@@ -104,7 +119,9 @@ def test_intermediate_tables_go_to_the_configured_folder(spark, tmp_path):
 def test_frequent_pairs(spark, min_support, block):
     draw = random.Random(block)
     baskets = [draw.sample(range(30), draw.choice([1, 2, 2, 3, 3, 4, 6, 9, 25])) for _ in range(45)]
-    contents = pin(spark.createDataFrame([(n, i) for n, items in enumerate(baskets) for i in items], "basket int, sku int"))
+    contents = pin(
+        spark.createDataFrame([(n, i) for n, items in enumerate(baskets) for i in items], "basket int, sku int")
+    )
     together = Counter(pair for items in baskets for pair in combinations(sorted(items), 2))
     expected = [(*pair, count) for pair, count in together.items() if count >= min_support]
     gathered = Baskets.of(contents.union(contents.where("sku < 3")), ["basket"], "sku", block)

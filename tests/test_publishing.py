@@ -38,7 +38,9 @@ def test_refresh_stores_what_each_role_would_compute_alone(spark, awkward_dir, t
     stored = refresh.refresh_dashboard(star, str(tmp_path))
     assert len(stored) == 18
     for name, table in stored.items():
-        assert {folder.name for folder in (tmp_path / f"{name}.parquet").glob("rol=*")} == {f"rol={r}" for r in ROLE_ZONES}
+        assert {folder.name for folder in (tmp_path / f"{name}.parquet").glob("rol=*")} == {
+            f"rol={r}" for r in ROLE_ZONES
+        }
         for role in ["NOA_NEA", "Patagonia_Cuyo"]:
             assert_same_rows(table.where(F.col("rol") == role).drop("rol"), getattr(pages, name)(for_role(star, role)))
 

@@ -109,7 +109,9 @@ def test_conform_typed_rows(spark):
     valid, rejects = conform(sales, SALES)
     assert dict(valid.dtypes) == SALES.types
     assert_same_rows(valid.select("id_venta", "cantidad"), [("V1", 2)])
-    assert_same_rows(rejects.select("cantidad", "motivo"), [(2.5, "tipo"), (40000.0, "tipo"), (1.0, "clave"), (1.0, "largo")])
+    assert_same_rows(
+        rejects.select("cantidad", "motivo"), [(2.5, "tipo"), (40000.0, "tipo"), (1.0, "clave"), (1.0, "largo")]
+    )
     assert conform(sales, SALES.with_widths(id_venta=10)).valid.count() == 2
 
 
@@ -156,7 +158,9 @@ def test_versioned_table_replaces_parts_and_survives_a_failed_write(spark, tmp_p
     table.replace(spark.range(0, 30, 5), part)
     first = table.read()
 
-    failing = spark.range(100).select(F.when(F.col("id") == 99, F.raise_error("stop")).otherwise(F.col("id")).alias("id"))
+    failing = spark.range(100).select(
+        F.when(F.col("id") == 99, F.raise_error("stop")).otherwise(F.col("id")).alias("id")
+    )
     with pytest.raises(SPARK_ERRORS):
         table.replace(failing, part)
     assert_same_rows(table.read(), first)

@@ -9,9 +9,10 @@ from pyspark.errors import StreamingQueryException
 
 from starkpi.registry import equivalent_sql
 from starkpi.schema import AGENTS, COMPLETED, SALE_CHANGES, SALES
+from starkpi.sources.parquet import publish, read_table
 from starkpi.sources.versioned import VersionedTable
-from starkpi.streaming import corrections, jobs, targets
-from starkpi.streaming.feeds import read_feed
+from starkpi.streaming import corrections, jobs, targets, totals
+from starkpi.streaming.feeds import read_feed, replay
 from starkpi.streaming.sinks import KeyedTable
 from tests.support import assert_same_rows, frame, run_sql
 
@@ -27,7 +28,9 @@ from tests.support import assert_same_rows, frame, run_sql
         (jobs.stream_corrected_monthly_sales, 2),
     ],
 )
-def test_resumes_after_a_stop_in_the_middle_of_a_batch(spark, awkward_dir, tmp_path, monkeypatch, job, writes_before_stop):
+def test_resumes_after_a_stop_in_the_middle_of_a_batch(
+    spark, awkward_dir, tmp_path, monkeypatch, job, writes_before_stop
+):
     write, written = VersionedTable.replace, []
 
     def write_then_stop(table, *arguments, batch=None, **options):
@@ -44,6 +47,17 @@ def test_resumes_after_a_stop_in_the_middle_of_a_batch(spark, awkward_dir, tmp_p
     assert spark.conf.getAll == before
 
 
+@pytest.mark.parametrize("files, batches", [(1, 1), (6, 6)])
+def test_result_does_not_depend_on_the_batches(spark, awkward_dir, tmp_path, files, batches):
+    publish(read_table(spark, awkward_dir, SALES).repartition(files), str(tmp_path), SALES.name)
+    location = f"{tmp_path}/job"
+    query = totals.track_customer_activity(replay(spark, str(tmp_path), SALES, location, batches), location)
+    query.awaitTermination()
+    assert query.lastProgress.batchId == batches - 1
+    _, expected = run_sql(awkward_dir, equivalent_sql(jobs.stream_customer_activity))
+    assert_same_rows(totals.customer_activity_table(spark, location).read(), expected)
+
+
 def test_late_sales_move_and_withdraw_a_reached_target(spark, tmp_path):
     agents = frame(spark, AGENTS, [{"id_agente": "a", "target_mensual": 100}])
 

@@ -37,7 +37,9 @@ def star(spark):
             {"id_producto": "p1", "categoria": "Tecnología", "costo": 60},
             {"id_producto": "p2", "categoria": "Consumibles", "costo": 5},
         ],
-        agents=[{"id_agente": key, "nombre": key, "zona": zone, "target_mensual": target} for key, zone, target in AGENTS],
+        agents=[
+            {"id_agente": key, "nombre": key, "zona": zone, "target_mensual": target} for key, zone, target in AGENTS
+        ],
     )
 
 
@@ -73,7 +75,9 @@ def test_measures_compare_calendar_months(star):
 
 
 def test_agent_ranking(star):
-    columns = ["agente", "ventas_total", "ventas_prom_mensual", "cumplimiento_pct", "ranking_general", "ranking_cumplimiento"]
+    columns = [
+        "agente", "ventas_total", "ventas_prom_mensual", "cumplimiento_pct", "ranking_general", "ranking_cumplimiento"
+    ]
     assert [tuple(row) for row in rankings.agent_ranking(star).select(columns).collect()] == [
         ("a1", 350, 117, D("117.0"), 1, 1),
         ("a2", 350, 175, D("87.5"), 1, 2),
@@ -86,7 +90,9 @@ def test_rank_measure_includes_agents_without_sales(star):
 
 
 def test_top_products(star):
-    top = rankings.top_products(star).select("id_producto", "ingresos_total", "unidades", "margen_pct", "share_total_pct")
+    top = rankings.top_products(star).select(
+        "id_producto", "ingresos_total", "unidades", "margen_pct", "share_total_pct"
+    )
     assert_same_rows(top, [("p1", 750, 7, D("44.0"), D("93.69")), ("p2", 51, 5, D("50.5"), D("6.31"))])
 
 
@@ -131,17 +137,26 @@ def test_unknown_role_is_refused(star):
         for_role(star, "amba")
 
 
-@pytest.mark.parametrize("user, sales", [("ANA@example.invalid", 8), ("beto@example.invalid", 2), ("eva@example.invalid", 0)])
+@pytest.mark.parametrize(
+    "user, sales", [("ANA@example.invalid", 8), ("beto@example.invalid", 2), ("eva@example.invalid", 0)]
+)
 def test_user_sees_each_sale_of_their_roles_once(spark, star, user, sales):
     # The addresses are made up for the test.
-    grants = [("ana", "AMBA"), ("Ana", "Gerencia_General"), ("beto", "NOA_NEA"), (" beto", "NOA_NEA"), ("eva", "Litoral")]
+    grants = [
+        ("ana", "AMBA"), ("Ana", "Gerencia_General"), ("beto", "NOA_NEA"), (" beto", "NOA_NEA"), ("eva", "Litoral")
+    ]
     table = frame(spark, ROLE_GRANTS, [{"usuario": f"{name}@example.invalid", "rol": role} for name, role in grants])
     assert for_user(star, table, user).sales.count() == sales
 
 
 def test_pages_take_slicers(star):
-    assert_same_rows(pages.sales_trend(star, {"calendar.anio": 2024, "products.categoria": "Consumibles"}), [("2024-02", None, D("50.50"))])
-    assert_same_rows(pages.agent_sales_vs_target(star, {"agents.zona": "AMBA"}), [("a1", 350, 150.0), ("a2", 350, 150.0)])
+    assert_same_rows(
+        pages.sales_trend(star, {"calendar.anio": 2024, "products.categoria": "Consumibles"}),
+        [("2024-02", None, D("50.50"))],
+    )
+    assert_same_rows(
+        pages.agent_sales_vs_target(star, {"agents.zona": "AMBA"}), [("a1", 350, 150.0), ("a2", 350, 150.0)]
+    )
 
 
 def test_attainment_bands_are_exact_at_their_bounds(spark):
