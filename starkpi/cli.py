@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pathlib import Path
 from typing import Any
 
+from pyspark.errors import AnalysisException, DateTimeException, NumberFormatException
 from pyspark.sql import DataFrame, SparkSession
 
 from starkpi.measures import Between, format_measures
@@ -33,12 +34,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     try:
         result = (_run if arguments.command == "run" else _evaluate)(arguments)
-    except ValueError as problem:
-        parser.exit(1, f"starkpi: {problem}\n")
-    if arguments.save:
-        result.write.parquet(arguments.save)
-    else:
-        result.show(arguments.rows, truncate=False)
+        if arguments.save:
+            result.write.parquet(arguments.save)
+        else:
+            result.show(arguments.rows, truncate=False)
+    except (ValueError, AnalysisException, DateTimeException, NumberFormatException) as problem:
+        parser.exit(1, f"starkpi: {str(problem).splitlines()[0]}\n")
 
 
 def _session(arguments: argparse.Namespace) -> SparkSession:

@@ -12,10 +12,13 @@ from starkpi.measures.context import ANY, STATUS, Context, Field, passes
 from starkpi.measures.definitions import DistinctCount, Sum
 from starkpi.operators.joins import fits_broadcast, lookup
 from starkpi.operators.materialize import stage
-from starkpi.schema import DIMENSIONS
+from starkpi.schema import DIMENSIONS, STAR_TABLES
 from starkpi.session import parallelism
 from starkpi.star import ROW_COUNT
 
+# The sales columns whose number of values grows with the data.
+_GROWING_KEYS = {table.key for name, table in STAR_TABLES.items() if name != "calendar"}
+
 
 def aggregate_sales(context: Context, measures: Sequence[Sum | DistinctCount]) -> list[DataFrame]:
     """The measures for each cell that has sales, in one or more frames keyed by cell.
@@ -38,7 +41,8 @@ def aggregate_sales(context: Context, measures: Sequence[Sum | DistinctCount]) -
     def rows_for(part: Sequence[Sum | DistinctCount]) -> DataFrame:
         if shared is None:
             return sales_rows(context, part)
-        return shared.drop(*set(map(_operand, measures)) - {STATUS.column, *map(_operand, part)})
+        needed = {STATUS.column, *map(_operand, part)}
+        return shared.drop(*[operand for operand in map(_operand, measures) if operand not in needed])
 
     parts = [_count_distinct(context, rows_for([measure]), measure) for measure in counts]
     return [_aggregate(context, rows_for(sums), sums), *parts] if sums else parts
@@ -110,36 +114,38 @@ def spread_over_cells(context: Context, rows: DataFrame) -> DataFrame:
 def sales_rows(context: Context, measures: Sequence[Sum | DistinctCount], day: Column | None = None) -> DataFrame:
     """The visible sales with their grouping columns, status, the measures' operands and, as `fecha`, `day`.
 
-    Only the dimensions that are grouped by, sliced or multiplied with are joined. The last one that is too
-    large to broadcast is joined after summing the sales up to its key, which shrinks the shuffle and
-    collapses hot keys. Before that the sales still carry too many keys to shrink, and `lookup` spreads them.
+    Only the dimensions that are grouped by, sliced or multiplied with are joined, the small ones first.
+    Where the sales carry no other key, they are summed up before they meet a large dimension, which shrinks
+    the shuffle and collapses hot keys. Elsewhere they would hardly shrink, and `lookup` spreads them.
     """
     weights = {m: Field.parse(context.star, m.times) for m in measures if isinstance(m, Sum) and m.times}
     dimensions = _dimensions(context, list(weights.values()))
-    counted = [measure.column for measure in measures if isinstance(measure, DistinctCount)]
     keys = {name: DIMENSIONS[name].key for name in dimensions}
-    large = sorted(_too_large(dimensions), key=lambda name: keys[name] in counted)
-
-    def joined(rows: DataFrame, name: str) -> DataFrame:
-        own = {_operand(measure): field for measure, field in weights.items() if field.table == name}
-        if own:
-            rows = rows.withColumns({amount: F.col(amount) * F.col(field.id) for amount, field in own.items()})
-        spent = [field.id for field in own.values() if field not in context.keys]
-        return rows.drop(*spent, *([] if keys[name] in counted else [keys[name]]))
+    counted = [measure.column for measure in measures if isinstance(measure, DistinctCount)]
+    kept_to_the_end = {*counted, *[key.column for key in context.keys_of("sales")]}
+    large = sorted(_too_large(dimensions), key=lambda name: keys[name] in kept_to_the_end)
 
     rows = scanned = _scan(context, measures, [*counted, *keys.values()], day)
     for name in [*[name for name in dimensions if name not in large], *large]:
-        how = "inner" if context.slices(name) else "left"
+        key, how = keys[name], "inner" if context.slices(name) else "left"
         if name not in large:
-            rows = rows.join(F.broadcast(dimensions[name]), keys[name], how)
-        elif name != large[-1]:
-            rows = lookup(rows, {keys[name]: dimensions[name]}, how, like=scanned)
+            rows = rows.join(F.broadcast(dimensions[name]), key, how)
+        elif name == large[-1] and not kept_to_the_end & (_GROWING_KEYS - {key}):
+            rows = condense(rows, measures).join(dimensions[name], key, how)
         else:
-            rows = condense(rows, measures).join(dimensions[name], keys[name], how)
-        rows = joined(rows, name)
+            rows = lookup(rows, {key: dimensions[name]}, how, like=scanned)
+        rows = _multiplied(context, rows, {m: field for m, field in weights.items() if field.table == name})
+        rows = rows if key in counted else rows.drop(key)
     return rows
 
 
+def _multiplied(context: Context, rows: DataFrame, weights: Mapping[Sum, Field]) -> DataFrame:
+    """Multiply amounts by the dimension columns just joined, and drop those unless they are grouped by."""
+    for measure, field in weights.items():
+        rows = rows.withColumn(_operand(measure), F.col(_operand(measure)) * F.col(field.id))
+    return rows.drop(*[field.id for field in weights.values() if field not in context.keys]) if weights else rows
+
+
 def condense(rows: DataFrame, measures: Sequence[Sum | DistinctCount]) -> DataFrame:
     """Merge the `sales_rows` that differ only in their amounts."""
     amounts = [_operand(measure) for measure in measures if isinstance(measure, Sum)]

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkpi.operators.materialize import stage
+from starkpi.operators.membership import rows_with_keys, rows_without_keys
 from starkpi.plans.maintenance.changes import MESSAGE_ORDER, deciding_messages, is_deletion, storage_month
 from starkpi.schema import SALE_CHANGES, SALES
 from starkpi.sources.versioned import VersionedTable
@@ -19,14 +20,17 @@ def _part() -> Column:
     return F.when(is_deletion(), _DELETED).otherwise(storage_month())
 
 
+def _gathered_by_part(rows: DataFrame) -> DataFrame:
+    """Bring each part's rows together to avoid small files, but split a part too large for one task."""
+    return rows.withColumn("part", _part()).hint("rebalance", "part").select(*SALE_CHANGES.columns)
+
+
 def open_store(table: VersionedTable, sales: DataFrame) -> None:
     """Store `sales` as the starting state, unless the table already has one."""
     if table.exists():
         return
     no_message = {c: F.lit(None).cast(kind) for c, kind in SALE_CHANGES.types.items() if c not in SALES.columns}
-    rows = sales.withColumns({**no_message, "month": storage_month()})
-    # Rebalancing gathers each month's rows and still splits a month that is too large for one task.
-    table.replace(rows.hint("rebalance", "month").select(*SALE_CHANGES.columns), _part())
+    table.replace(_gathered_by_part(sales.withColumns(no_message)), _part())
 
 
 def stored_sales(table: VersionedTable) -> DataFrame:
@@ -41,7 +45,7 @@ def merge_changes(table: VersionedTable, changes: DataFrame) -> list[str]:
     overlap, repeat or come out of order.
     """
     deciding = stage(deciding_messages(changes))
-    held = table.read().join(deciding, SALES.key, "left_semi")
+    held = rows_with_keys(table.read(), deciding, SALES.key)
     held = held.select(SALES.key, F.struct(*MESSAGE_ORDER).alias("applied"), _part().alias("old_part"))
     is_newer = F.col("applied").isNull() | (F.struct(*MESSAGE_ORDER) > F.col("applied"))
     news = stage(deciding.join(held, SALES.key, "left").where(is_newer))
@@ -49,6 +53,6 @@ def merge_changes(table: VersionedTable, changes: DataFrame) -> list[str]:
     parts = news.select(F.explode(F.array("old_part", _part())).alias("part")).dropna().distinct()
     touched = sorted(row.part for row in parts.collect())
     if touched:
-        kept = table.read(touched).join(news, SALES.key, "left_anti").select(*SALE_CHANGES.columns)
-        table.replace(kept.union(news.select(*SALE_CHANGES.columns)), _part(), replacing=touched)
+        kept = rows_without_keys(table.read(touched), news, SALES.key)
+        table.replace(kept.unionByName(_gathered_by_part(news)), _part(), replacing=touched)
     return [part for part in touched if part != _DELETED]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starkpi.functions.dates import month_label, month_start
 from starkpi.functions.numbers import money
 from starkpi.operators.materialize import stage
+from starkpi.operators.membership import rows_with_keys
 from starkpi.plans.maintenance.changes import (
     UNDATED,
     apply_messages,
@@ -56,7 +57,7 @@ def refresh_summary(table: VersionedTable, sales: DataFrame, changes: DataFrame)
     The months recomputed are those in which a changed sale lies, before or after its change.
     """
     deciding = stage(deciding_messages(changes))
-    before = sales.join(deciding, SALES.key, "left_semi").select("fecha")
+    before = rows_with_keys(sales, deciding, SALES.key).select("fecha")
     after = deciding.where(~is_deletion()).select("fecha")
     months = [row.month for row in before.union(after).select(storage_month().alias("month")).distinct().collect()]
     if months:

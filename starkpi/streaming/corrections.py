@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starkpi.functions.dates import month_label, month_start
 from starkpi.functions.numbers import money
+from starkpi.operators.membership import rows_with_keys
 from starkpi.plans.maintenance.changes import MESSAGE_ORDER, deciding_messages, is_deletion
 from starkpi.schema import SALES
 from starkpi.sources.versioned import VersionedTable
@@ -64,9 +65,7 @@ def track_corrections(
 
 def _replaced_versions(new: DataFrame, changed_before: DataFrame, opening: DataFrame) -> DataFrame:
     """What was counted for the sales in `new`: their last changed version, or else their opening one."""
-    # The literal bounds let the scan skip the files that hold none of these keys.
-    lowest, highest = new.agg(F.min(SALES.key), F.max(SALES.key)).first()
-    original = opening.where(F.col(SALES.key).between(lowest, highest)).join(new, SALES.key, "left_semi")
+    original = rows_with_keys(opening, new, SALES.key)
     return changed_before.unionByName(original.join(changed_before, SALES.key, "left_anti").select(*_VERSION))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from starkpi.schema import CALENDAR
 from starkpi.session import build_session
 from tests import awkward_tables
-from tests.support import settings
+from tests.support import AS_IF_LARGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -57,7 +57,5 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Take the paths meant for large data: nothing fits a broadcast, and partitions stay apart."""
-    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield

@@ -27,6 +27,8 @@ ALL_TABLES = [
     schema.ROLE_GRANTS,
     schema.SAVED_VIEWS,
 ]
+# Settings that force the paths meant for large data: nothing fits a broadcast, and partitions stay apart.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 _ARROW_NAMES = {
     "tinyint": "int8",
     "smallint": "int16",

@@ -34,6 +34,7 @@ def test_evaluate_reads_slicers_from_text(spark, awkward_dir, tmp_path):
         (["run", "monthly_sales", "--output", "somewhere"], "takes no --output"),
         (["evaluate", "unidades", "--by", "agents.edad"], "unknown column"),
         (["evaluate", "unidades", "--filter", "agents.zona"], "COLUMN=A,B"),
+        (["evaluate", "unidades", "--filter", "calendar.anio=abc"], "'abc'"),
     ],
 )
 def test_mistakes_end_with_a_message(spark, awkward_dir, capsys, arguments, message):

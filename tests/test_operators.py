@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from starkpi.operators import membership
 from starkpi.operators.components import connected_components
 from starkpi.operators.cooccurrence import Baskets
 from starkpi.operators.joins import fits_broadcast, join_null_safe, lookup
@@ -103,6 +104,15 @@ def test_broadcast_follows_the_session_threshold(spark):
         assert not fits_broadcast(spark.range(10**9))
 
 
+@pytest.mark.parametrize("count, words", [(0, 8), (3000, 1), (3000, membership.MAX_FILTER_WORDS)])
+def test_rows_with_and_without_keys_whatever_the_filter_holds(spark, monkeypatch, count, words):
+    monkeypatch.setattr(membership, "MAX_FILTER_WORDS", words)
+    table = spark.range(10_000).select("id", F.when(F.col("id") > 5, F.hex(F.col("id") % 9000)).alias("key"))
+    keys = spark.range(count).select(F.hex(F.col("id") % 2000 * 7).alias("key"))
+    for find, how in [(membership.rows_with_keys, "left_semi"), (membership.rows_without_keys, "left_anti")]:
+        assert_same_rows(find(table, keys, "key"), table.join(keys, "key", how).select("id", "key"))
+
+
 def test_null_safe_join(spark):
     left = spark.createDataFrame([(None, 1), ("x", 2)], "key string, a int")
     right = spark.createDataFrame([(None, 3)], "key string, b int")

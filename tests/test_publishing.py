@@ -16,6 +16,7 @@ from starkpi.plans.reports.publication import REPORTS
 from starkpi.registry import all_jobs, equivalent_sql
 from starkpi.roles import ROLE_ZONES
 from starkpi.schema import CSV_LINES, SALES, STAR_TABLES
+from starkpi.session import in_parallel
 from starkpi.sources.csv_files import read_csv
 from starkpi.sources.csv_lines import DELIVERED_TABLES, is_record_of
 from starkpi.sources.parquet import read_table
@@ -37,12 +38,15 @@ def test_refresh_stores_what_each_role_would_compute_alone(spark, awkward_dir, t
     star = read_star(spark, awkward_dir)
     stored = refresh.refresh_dashboard(star, str(tmp_path))
     assert len(stored) == 18
-    for name, table in stored.items():
-        assert {folder.name for folder in (tmp_path / f"{name}.parquet").glob("rol=*")} == {
-            f"rol={r}" for r in ROLE_ZONES
-        }
+
+    def check(name):
+        folders = {folder.name for folder in (tmp_path / f"{name}.parquet").glob("rol=*")}
+        assert folders == {f"rol={role}" for role in ROLE_ZONES}
         for role in ["NOA_NEA", "Patagonia_Cuyo"]:
-            assert_same_rows(table.where(F.col("rol") == role).drop("rol"), getattr(pages, name)(for_role(star, role)))
+            alone = getattr(pages, name)(for_role(star, role))
+            assert_same_rows(stored[name].where(F.col("rol") == role).drop("rol"), alone)
+
+    in_parallel(spark, check, stored)
 
 
 @pytest.mark.parametrize(
