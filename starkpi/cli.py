@@ -5,7 +5,9 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
+from datetime import date
 from pathlib import Path
 from typing import Any
 
@@ -15,13 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from starkpi.measures import Between, format_measures
 from starkpi.measures.catalog import BUILT_IN
 from starkpi.plans.dashboard.jobs import adhoc_measure_evaluation
-from starkpi.registry import all_jobs
+from starkpi.registry import Job, all_jobs
 from starkpi.roles import ROLE_ZONES
 from starkpi.session import build_session
 from starkpi.sources.jdbc import Database
 
-# The options of `run` that are handed to the job's parameter of the same name.
-_JOB_OPTIONS = ["output", "namespace", "database"]
+# The job parameters that have an option of their own.
+_OPTIONS = {"output": "--output", "database": "--database", "filters": "--filter", "role": "--role"}
+# How `--set` reads a value, by the type of the job's parameter.
+_READERS = {"int": int, "date": date.fromisoformat, "str": str}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -29,9 +33,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
         for name, job in all_jobs().items():
-            print(f"{name:38}{inspect.getdoc(job).splitlines()[0]}")
+            settings = f" [{', '.join(_settings(job))}]" if _settings(job) else ""
+            print(f"{name:38}{inspect.getdoc(job).splitlines()[0]}{settings}")
         return
 
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("starkpi").setLevel(logging.INFO)
     try:
         result = (_run if arguments.command == "run" else _evaluate)(arguments)
         if arguments.save:
@@ -46,23 +53,40 @@ def _session(arguments: argparse.Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(f"starkpi {arguments.command}", arguments.master)
 
 
+def _settings(job: Job) -> dict[str, Callable[[str], Any]]:
+    """The parameters of a job that `--set` can give, each with the function that reads its value."""
+    _, _, *parameters = inspect.signature(job).parameters.values()
+    kinds = {p.name: p.annotation.removesuffix(" | None") for p in parameters if p.name not in _OPTIONS}
+    return {name: _READERS[kind] for name, kind in kinds.items() if kind in _READERS}
+
+
+def _filters(arguments: argparse.Namespace) -> dict[str, Any] | None:
+    if len(dict(arguments.filter)) < len(arguments.filter):
+        raise ValueError("give one --filter per column, with its values separated by commas")
+    return dict(arguments.filter) or None
+
+
 def _run(arguments: argparse.Namespace) -> DataFrame:
     job = all_jobs().get(arguments.job)
     if job is None:
         raise ValueError(f"unknown job {arguments.job!r}; 'starkpi list' shows them all")
-    options = {name: value for name in _JOB_OPTIONS if (value := getattr(arguments, name)) is not None}
-    if unused := sorted(set(options) - set(inspect.signature(job).parameters)):
-        raise ValueError(f"{arguments.job} takes no --{unused[0]}")
+    given = {**vars(arguments), "filters": _filters(arguments)}
+    options = {name: given[name] for name in _OPTIONS if given[name] is not None}
+    if unused := [name for name in options if name not in inspect.signature(job).parameters]:
+        raise ValueError(f"{arguments.job} takes no {_OPTIONS[unused[0]]}")
+
+    settings = _settings(job)
+    for assignment in arguments.set:
+        name, _, value = assignment.partition("=")
+        if name not in settings:
+            raise ValueError(f"{arguments.job} has no setting {name!r}; it has {list(settings)}")
+        options[name] = settings[name](value)
     return job(_session(arguments), arguments.data, **options)
 
 
 def _evaluate(arguments: argparse.Namespace) -> DataFrame:
-    filters = dict(arguments.filter)
-    if len(filters) < len(arguments.filter):
-        raise ValueError("give one --filter per column, with its values separated by commas")
-    cells = adhoc_measure_evaluation(
-        _session(arguments), arguments.data, arguments.measures, arguments.by, filters, arguments.role, arguments.totals
-    )
+    choices = [arguments.measures, arguments.by, _filters(arguments), arguments.role, arguments.totals]
+    cells = adhoc_measure_evaluation(_session(arguments), arguments.data, *choices)
     cells = cells.orderBy(*cells.columns)
     return format_measures(cells) if arguments.formatted else cells
 
@@ -85,6 +109,8 @@ def _database(path: str) -> Database:
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--data", required=True, metavar="FOLDER", help="where the tables are")
+    common.add_argument("--filter", type=_slicer, action="append", default=[], help="COLUMN=A,B or COLUMN=LOW..HIGH")
+    common.add_argument("--role", choices=ROLE_ZONES, help="see only this role's sales")
     common.add_argument("--master", help="the Spark master, if not the configured one")
     common.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
     common.add_argument("--rows", type=int, default=40, help="how many rows to print otherwise")
@@ -96,14 +122,12 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[common], help="run a job")
     run.add_argument("job")
     run.add_argument("--output", metavar="FOLDER", help="where a job that stores tables keeps them")
-    run.add_argument("--namespace", help="the catalog namespace of a load")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a setting shown by 'list'")
     run.add_argument("--database", type=_database, metavar="FILE", help="connection settings, as JSON")
 
     evaluate = commands.add_parser("evaluate", parents=[common], help="evaluate measures")
     evaluate.add_argument("measures", nargs="+", choices=BUILT_IN, metavar="MEASURE", help=", ".join(BUILT_IN))
     evaluate.add_argument("--by", nargs="+", default=[], metavar="COLUMN", help="such as calendar.anio")
-    evaluate.add_argument("--filter", type=_slicer, action="append", default=[], help="COLUMN=A,B or COLUMN=LOW..HIGH")
-    evaluate.add_argument("--role", choices=ROLE_ZONES)
     evaluate.add_argument("--totals", action="store_true", help="add subtotals and the grand total")
     evaluate.add_argument("--formatted", action="store_true", help="show currency and percent text")
     return parser

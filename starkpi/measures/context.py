@@ -31,7 +31,7 @@ ANY = Between()
 
 # Slicers by qualified column. Each is a value, a collection of values, a `Between`, or a function from
 # the column to a condition.
-Filters = Mapping[str, Any]
+Filters = Mapping[str, Any] | None
 
 
 def rollup(columns: Sequence[str]) -> list[Sequence[str]]:
@@ -108,7 +108,7 @@ class Context:
         cls,
         star: Star,
         by: Sequence[str] = (),
-        filters: Filters | None = None,
+        filters: Filters = None,
         levels: Sequence[Sequence[str]] | None = None,
     ) -> Context:
         keys = {name: Field.parse(star, name) for name in by}
@@ -163,6 +163,10 @@ class Context:
     def level_id(self, level: frozenset[Field]) -> int:
         return sum(self._bit(key) for key in self.keys if key not in level)
 
+    def level(self) -> Column:
+        """A cell's level number, which rows carry only when there are several levels."""
+        return F.col(LEVEL) if self.level_columns else F.lit(self.level_id(self.levels[0]))
+
     def grouped_by(self, key: Field) -> Column:
         """Whether a row's level includes `key`."""
         if len(self.levels) == 1:

@@ -6,6 +6,7 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from starkpi.measures.definitions import (
 from starkpi.measures.facts import aggregate_sales
 from starkpi.measures.members import all_cells, with_dimension_aggregates
 from starkpi.measures.periods import aggregate_periods
+from starkpi.operators.joins import stack
 from starkpi.operators.ordering import with_ranks
 from starkpi.star import ROW_COUNT, Star
 
@@ -35,7 +37,7 @@ def evaluate(
     star: Star,
     measures: Sequence[Measure | str],
     by: Sequence[str] = (),
-    filters: Filters | None = None,
+    filters: Filters = None,
     totals: bool | Sequence[Sequence[str]] = False,
     keep_empty: bool = False,
 ) -> DataFrame:
@@ -65,9 +67,9 @@ def evaluate(
 
     names = [measure.name for measure in measures]
     if not keep_empty:
-        cells = cells.where(reduce(lambda a, b: a | b, [F.col(name).isNotNull() for name in names]))
-    level = F.col(LEVEL) if context.level_columns else F.lit(context.level_id(context.levels[0])).alias(LEVEL)
-    return cells.select(*star.scope, *([] if totals is False else [level]), *_labels(context, cells, names), *names)
+        cells = cells.where(reduce(or_, [F.col(name).isNotNull() for name in names]))
+    level = [] if totals is False else [context.level().alias(LEVEL)]
+    return cells.select(*star.scope, *level, *_labels(context, cells, names), *names)
 
 
 def format_measures(frame: DataFrame, measures: Sequence[Measure] = ()) -> DataFrame:
@@ -102,14 +104,12 @@ def _cells_under_rank_slicers(context: Context, measures: Sequence[Measure], kee
     others = {other: choice for other, choice in context.filters.items() if other != field}
     members = replace(context, levels=[level for level in context.levels if field in level], filters=others)
     subtotals = replace(context, levels=[level for level in context.levels if field not in level])
-    parts = [(members, _cells(members, measures, keep_empty).where(passes(F.col(field.id), context.filters[field])))]
-    if subtotals.levels:
-        parts.append((subtotals, _cells(subtotals, measures, keep_empty)))
-    numbered = [
-        cells if part.level_columns else cells.withColumn(LEVEL, F.lit(part.level_id(part.levels[0])))
-        for part, cells in parts
-    ]
-    return reduce(DataFrame.unionByName, numbered)
+
+    def cells_of(part: Context) -> DataFrame:
+        return _cells(part, measures, keep_empty).withColumn(LEVEL, part.level())
+
+    shown = cells_of(members).where(passes(F.col(field.id), context.filters[field]))
+    return shown.unionByName(cells_of(subtotals)) if subtotals.levels else shown
 
 
 def _cells(context: Context, measures: Sequence[Measure], keep_empty: bool) -> DataFrame:
@@ -148,10 +148,11 @@ def _aggregated(context: Context, needed: Sequence[Measure], with_idle_members:
         return parts[0]
     if members is not None:
         parts.append(members)
-    merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    values = [F.max(measure.name).alias(measure.name) for measure in direct]
-    values += [F.sum(m.name).cast(m.base.result_type).alias(m.name) for m in periods]
-    return merged.groupBy(*context.cell_columns).agg(*values) if values else merged.distinct()
+    if not direct and not periods:
+        return members.distinct()
+    # Each measure has its value in just one of the parts.
+    values = [F.max(measure.name).alias(measure.name) for measure in [*direct, *periods]]
+    return stack(parts).groupBy(*context.cell_columns).agg(*values)
 
 
 def _with_rank(context: Context, cells: DataFrame, rank: Rank) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Joins that hold up when a dimension is large and one key has a third of the rows."""
+"""Combining tables, in ways that hold up when a dimension is large and one key has a third of the rows."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -73,6 +74,11 @@ def _salted_join(rows: DataFrame, dimension: DataFrame, key: str, hot: list[str]
     return spread.join(copies, [key, _SALT], how).drop(_SALT)
 
 
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all frames, matched by column name, with null in the columns that a frame lacks."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left equi-join in which null is a key value like any other."""
     renamed = {key: f"_right_{key}" for key in keys}

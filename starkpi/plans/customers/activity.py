@@ -11,6 +11,7 @@ from starkpi.functions.dates import month_number
 from starkpi.functions.numbers import money, ratio, whole, zero_if_blank
 from starkpi.operators.materialize import pin
 from starkpi.operators.ordering import with_tiles
+from starkpi.plans import defaults
 from starkpi.plans.reports.rfm import rfm_segment, value_score
 from starkpi.star import Star
 
@@ -94,7 +95,7 @@ def rolling_active_customers(star: Star, days: int = 90) -> DataFrame:
     )
 
 
-def segment_migration(star: Star, from_year: int = 2023, to_year: int = 2024) -> DataFrame:
+def segment_migration(star: Star, from_year: int = defaults.BASE_YEAR, to_year: int = defaults.YEAR) -> DataFrame:
     """How many customers went from each RFM segment to each other between the ends of two years.
 
     Customers who had not bought by the first date come from the null segment.

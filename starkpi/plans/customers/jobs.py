@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starkpi.plans import defaults
 from starkpi.plans.customers import activity, cities, estimates, value
 from starkpi.sources.parquet import publish, read_star
 from starkpi.workspace import output_folder
 
 
-def rfm_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the customers of each RFM segment at the end of 2023 stand a year later."""
-    return activity.segment_migration(read_star(spark, data_dir))
+def rfm_segment_migration(
+    spark: SparkSession, data_dir: str, year: int = defaults.YEAR, base_year: int = defaults.BASE_YEAR
+) -> DataFrame:
+    """Where the customers of each RFM segment at the end of one year stand at the end of a later one."""
+    return activity.segment_migration(read_star(spark, data_dir), base_year, year)
 
 
 def customer_monthly_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,9 +22,9 @@ def customer_monthly_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.monthly_flows(read_star(spark, data_dir))
 
 
-def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The buyers and revenue of the last 90 days, for every day and segment."""
-    return activity.rolling_active_customers(read_star(spark, data_dir))
+def rolling_active_customers(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
+    """The buyers and revenue of the trailing days, 90 by default, for every day and segment."""
+    return activity.rolling_active_customers(read_star(spark, data_dir), days)
 
 
 def cohort_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:

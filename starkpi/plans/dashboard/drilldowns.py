@@ -12,6 +12,7 @@ from starkpi.functions.numbers import ratio, rounded_ratio
 from starkpi.functions.pricing import volume_tier
 from starkpi.measures import ANY, Formula, Sum, cube, evaluate, format_measures
 from starkpi.measures import catalog as m
+from starkpi.plans import defaults
 from starkpi.star import Star
 
 # Leaves out the sales that are undated or dated outside the calendar.
@@ -70,7 +71,7 @@ def status_slicer(star: Star) -> DataFrame:
     return evaluate(star, values, ["sales.zona", "sales.estado"])
 
 
-def new_hire_ranks(star: Star, hired_from: date = date(2022, 1, 1)) -> DataFrame:
+def new_hire_ranks(star: Star, hired_from: date = defaults.NEW_HIRES_FROM) -> DataFrame:
     """The quarterly revenue of the names of recent hires, ranked among all agents' names."""
     by = ["calendar.anio", "calendar.trimestre", "agents.nombre"]
     everyone = evaluate(star, [m.TOTAL_SALES, m.AGENT_RANK], by, IN_CALENDAR)

@@ -1,109 +1,126 @@
-"""Entry points of the dashboard's tables. Each reads the tables stored in `data_dir`."""
+"""Entry points of the dashboard's tables.
+
+Each reads the tables stored in `data_dir`. The page datasets also take slicers and the viewer's role.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starkpi.measures import Measure, evaluate
 from starkpi.measures.catalog import BUILT_IN
 from starkpi.measures.context import Filters
+from starkpi.plans import defaults
 from starkpi.plans.dashboard import access, drilldowns, pages, refresh, saved_views
 from starkpi.roles import for_role
 from starkpi.schema import ROLE_GRANTS, SAVED_VIEWS
 from starkpi.sources.parquet import read_star, read_table
+from starkpi.star import Star
 from starkpi.workspace import output_folder
 
 
-def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def _as_seen_by(spark: SparkSession, data_dir: str, role: str | None) -> Star:
+    star = read_star(spark, data_dir)
+    return star if role is None else for_role(star, role)
+
+
+def executive_kpis(spark: SparkSession, data_dir: str, filters: Filters = None, role: str | None = None) -> DataFrame:
     """Summary page: revenue, transactions, average sale, margin and customers."""
-    return pages.executive_kpis(read_star(spark, data_dir))
+    return pages.executive_kpis(_as_seen_by(spark, data_dir, role), filters)
 
 
-def sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_trend(spark: SparkSession, data_dir: str, filters: Filters = None, role: str | None = None) -> DataFrame:
     """Summary page: each month's revenue next to that of a year before."""
-    return pages.sales_trend(read_star(spark, data_dir))
+    return pages.sales_trend(_as_seen_by(spark, data_dir, role), filters)
 
 
-def sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_by_category(
+    spark: SparkSession, data_dir: str, filters: Filters = None, role: str | None = None
+) -> DataFrame:
     """Summary page: what each product category earns, largest first."""
-    return pages.sales_by_category(read_star(spark, data_dir))
+    return pages.sales_by_category(_as_seen_by(spark, data_dir, role), filters)
 
 
-def sales_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_by_zone(spark: SparkSession, data_dir: str, filters: Filters = None, role: str | None = None) -> DataFrame:
     """Summary page: what the agents now in each zone have sold."""
-    return pages.sales_by_zone(read_star(spark, data_dir))
+    return pages.sales_by_zone(_as_seen_by(spark, data_dir, role), filters)
 
 
-def yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_summary(spark: SparkSession, data_dir: str, filters: Filters = None, role: str | None = None) -> DataFrame:
     """Summary page: each year's revenue, growth and margin."""
-    return pages.yearly_summary(read_star(spark, data_dir))
+    return pages.yearly_summary(_as_seen_by(spark, data_dir, role), filters)
 
 
-def agent_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def agent_scorecard(spark: SparkSession, data_dir: str, filters: Filters = None, role: str | None = None) -> DataFrame:
     """Agents page: revenue, target, colour band and rank by name and zone, with subtotals."""
-    return pages.agent_scorecard(read_star(spark, data_dir))
+    return pages.agent_scorecard(_as_seen_by(spark, data_dir, role), filters)
 
 
-def agent_sales_vs_target(spark: SparkSession, data_dir: str) -> DataFrame:
+def agent_sales_vs_target(
+    spark: SparkSession, data_dir: str, filters: Filters = None, role: str | None = None
+) -> DataFrame:
     """Agents page: each name's revenue against the mean target."""
-    return pages.agent_sales_vs_target(read_star(spark, data_dir))
+    return pages.agent_sales_vs_target(_as_seen_by(spark, data_dir, role), filters)
 
 
-def attainment_gauge(spark: SparkSession, data_dir: str) -> DataFrame:
+def attainment_gauge(spark: SparkSession, data_dir: str, filters: Filters = None, role: str | None = None) -> DataFrame:
     """Agents page: target attainment of the company and of each manager's team."""
-    return pages.attainment_gauge(read_star(spark, data_dir))
+    return pages.attainment_gauge(_as_seen_by(spark, data_dir, role), filters)
 
 
-def product_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_mix(spark: SparkSession, data_dir: str, filters: Filters = None, role: str | None = None) -> DataFrame:
     """Products page: revenue by category and subcategory, with subtotals."""
-    return pages.product_mix(read_star(spark, data_dir))
+    return pages.product_mix(_as_seen_by(spark, data_dir, role), filters)
 
 
-def price_vs_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_vs_margin(spark: SparkSession, data_dir: str, filters: Filters = None, role: str | None = None) -> DataFrame:
     """Products page: list price against margin for every product sold."""
-    return pages.price_vs_margin(read_star(spark, data_dir))
+    return pages.price_vs_margin(_as_seen_by(spark, data_dir, role), filters)
 
 
-def best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_sellers(spark: SparkSession, data_dir: str, filters: Filters = None, role: str | None = None) -> DataFrame:
     """Products page: the ten product names that earn most."""
-    return pages.best_sellers(read_star(spark, data_dir))
+    return pages.best_sellers(_as_seen_by(spark, data_dir, role), filters)
 
 
-def customer_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_kpis(spark: SparkSession, data_dir: str, filters: Filters = None, role: str | None = None) -> DataFrame:
     """Customers page: buyers, revenue per buyer and cancellation rate."""
-    return pages.customer_kpis(read_star(spark, data_dir))
+    return pages.customer_kpis(_as_seen_by(spark, data_dir, role), filters)
 
 
-def sales_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_by_segment(spark: SparkSession, data_dir: str, filters: Filters = None, role: str | None = None) -> DataFrame:
     """Customers page: revenue and buyers of each segment."""
-    return pages.sales_by_segment(read_star(spark, data_dir))
+    return pages.sales_by_segment(_as_seen_by(spark, data_dir, role), filters)
 
 
-def sales_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_by_region(spark: SparkSession, data_dir: str, filters: Filters = None, role: str | None = None) -> DataFrame:
     """Customers page: revenue of each customer region."""
-    return pages.sales_by_region(read_star(spark, data_dir))
+    return pages.sales_by_region(_as_seen_by(spark, data_dir, role), filters)
 
 
-def segment_region_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_region_detail(
+    spark: SparkSession, data_dir: str, filters: Filters = None, role: str | None = None
+) -> DataFrame:
     """Customers page: revenue, buyers and average sale by segment and region."""
-    return pages.segment_region_detail(read_star(spark, data_dir))
+    return pages.segment_region_detail(_as_seen_by(spark, data_dir, role), filters)
 
 
-def ytd_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def ytd_curve(spark: SparkSession, data_dir: str, filters: Filters = None, role: str | None = None) -> DataFrame:
     """Trends page: how revenue builds up over each year and over the year before."""
-    return pages.ytd_curve(read_star(spark, data_dir))
+    return pages.ytd_curve(_as_seen_by(spark, data_dir, role), filters)
 
 
-def mom_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def mom_trend(spark: SparkSession, data_dir: str, filters: Filters = None, role: str | None = None) -> DataFrame:
     """Trends page: growth from month to month, with the falls flagged."""
-    return pages.mom_trend(read_star(spark, data_dir))
+    return pages.mom_trend(_as_seen_by(spark, data_dir, role), filters)
 
 
-def trend_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_kpis(spark: SparkSession, data_dir: str, filters: Filters = None, role: str | None = None) -> DataFrame:
     """Trends page: year-to-date revenue and the three growth rates of each year."""
-    return pages.trend_kpis(read_star(spark, data_dir))
+    return pages.trend_kpis(_as_seen_by(spark, data_dir, role), filters)
 
 
 def daily_period_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,9 +153,11 @@ def status_slicer_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return drilldowns.status_slicer(read_star(spark, data_dir))
 
 
-def agent_rank_under_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the agents hired since 2022 stand among all agents, quarter by quarter."""
-    return drilldowns.new_hire_ranks(read_star(spark, data_dir))
+def agent_rank_under_filter(
+    spark: SparkSession, data_dir: str, hired_from: date = defaults.NEW_HIRES_FROM
+) -> DataFrame:
+    """Where recently hired agents stand among all agents, quarter by quarter."""
+    return drilldowns.new_hire_ranks(read_star(spark, data_dir), hired_from)
 
 
 def custom_discount_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,13 +175,12 @@ def adhoc_measure_evaluation(
     data_dir: str,
     measures: Sequence[Measure | str] = tuple(BUILT_IN),
     by: Sequence[str] = ("calendar.anio", "calendar.trimestre_label", "agents.nombre"),
-    filters: Filters | None = None,
+    filters: Filters = None,
     role: str | None = None,
     totals: bool | Sequence[Sequence[str]] = True,
 ) -> DataFrame:
     """Any measures under any grouping, slicers and role; by default all 25 by year, quarter and agent."""
-    star = read_star(spark, data_dir)
-    return evaluate(star if role is None else for_role(star, role), measures, by, filters, totals)
+    return evaluate(_as_seen_by(spark, data_dir, role), measures, by, filters, totals)
 
 
 def saved_view_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,34 +37,34 @@ def _band(attainment: Column) -> Column:
     )
 
 
-def executive_kpis(star: Star, filters: Filters | None = None) -> DataFrame:
+def executive_kpis(star: Star, filters: Filters = None) -> DataFrame:
     """The five headline cards, in one row."""
     cards = [m.TOTAL_SALES, m.TRANSACTIONS, m.AVERAGE_TICKET, m.MARGIN_RATE, m.UNIQUE_CUSTOMERS]
     return evaluate(star, cards, filters=filters, keep_empty=True)
 
 
-def sales_trend(star: Star, filters: Filters | None = None) -> DataFrame:
+def sales_trend(star: Star, filters: Filters = None) -> DataFrame:
     """Revenue by month beside the same month a year earlier. Sales outside the calendar have no month."""
     return evaluate(star, [m.TOTAL_SALES, m.SALES_LAST_YEAR], ["calendar.anio_mes"], filters)
 
 
-def sales_by_category(star: Star, filters: Filters | None = None) -> DataFrame:
+def sales_by_category(star: Star, filters: Filters = None) -> DataFrame:
     """Revenue by product category, largest first."""
     cells = evaluate(star, [m.TOTAL_SALES], ["products.categoria"], filters)
     return cells.orderBy(*star.scope, F.desc(m.TOTAL_SALES.name))
 
 
-def sales_by_zone(star: Star, filters: Filters | None = None) -> DataFrame:
+def sales_by_zone(star: Star, filters: Filters = None) -> DataFrame:
     """Revenue by the zone in which the agent works now."""
     return evaluate(star, [m.TOTAL_SALES], ["agents.zona"], filters)
 
 
-def yearly_summary(star: Star, filters: Filters | None = None) -> DataFrame:
+def yearly_summary(star: Star, filters: Filters = None) -> DataFrame:
     """Revenue, growth and margin by year."""
     return evaluate(star, [m.TOTAL_SALES, m.YOY_GROWTH, m.MARGIN_RATE], ["calendar.anio"], filters)
 
 
-def agent_scorecard(star: Star, filters: Filters | None = None) -> DataFrame:
+def agent_scorecard(star: Star, filters: Filters = None) -> DataFrame:
     """The agent matrix by name and zone, with subtotals. Agents without sales stay in it."""
     values = [m.TOTAL_SALES, m.AVERAGE_MONTHLY_SALES, m.MONTHLY_TARGET, m.TARGET_ATTAINMENT, m.AGENT_RANK]
     cells = evaluate(star, values, ["agents.nombre", "agents.zona"], filters, totals=True, keep_empty=True)
@@ -73,14 +73,14 @@ def agent_scorecard(star: Star, filters: Filters | None = None) -> DataFrame:
     return cells.select(*cells.columns[:-1], band, m.AGENT_RANK.name)
 
 
-def agent_sales_vs_target(star: Star, filters: Filters | None = None) -> DataFrame:
+def agent_sales_vs_target(star: Star, filters: Filters = None) -> DataFrame:
     """Revenue by agent name, with the mean target of all visible agents as a constant line."""
     targets = Context.of(star, filters=filters).visible("agents")
     line = targets.agg(F.sum("target_mensual").cast("double") / F.count("target_mensual")).scalar()
     return evaluate(star, [m.TOTAL_SALES], ["agents.nombre"], filters).withColumn("linea_target", line)
 
 
-def attainment_gauge(star: Star, filters: Filters | None = None) -> DataFrame:
+def attainment_gauge(star: Star, filters: Filters = None) -> DataFrame:
     """Target attainment with the gauge's scale, for the company and for each manager."""
     cells = evaluate(star, [m.TARGET_ATTAINMENT], ["agents.gerente"], filters, totals=True, keep_empty=True)
     cells = _named_levels(star, cells, "gerente", "total")
@@ -88,66 +88,66 @@ def attainment_gauge(star: Star, filters: Filters | None = None) -> DataFrame:
     return choices.withColumns({name: F.lit(value) for name, value in GAUGE_SCALE.items()})
 
 
-def product_mix(star: Star, filters: Filters | None = None) -> DataFrame:
+def product_mix(star: Star, filters: Filters = None) -> DataFrame:
     """Revenue by category and subcategory, with subtotals."""
     cells = evaluate(star, [m.TOTAL_SALES], ["products.categoria", "products.subcategoria"], filters, totals=True)
     return _named_levels(star, cells, "subcategoria", "categoria", "total")
 
 
-def price_vs_margin(star: Star, filters: Filters | None = None) -> DataFrame:
+def price_vs_margin(star: Star, filters: Filters = None) -> DataFrame:
     """List price, revenue and margin of each product sold."""
     product = ["products.id_producto", "products.categoria", "products.precio_lista"]
     return evaluate(star, [m.TOTAL_SALES, m.MARGIN_RATE], product, filters)
 
 
-def best_sellers(star: Star, filters: Filters | None = None, n: int = 10) -> DataFrame:
+def best_sellers(star: Star, filters: Filters = None, n: int = 10) -> DataFrame:
     """The `n` product names with the most revenue, ties kept."""
     names = evaluate(star, [m.TOTAL_SALES], ["products.nombre"], filters)
     return top_n(names, m.TOTAL_SALES.name, n, "posicion", within=star.scope)
 
 
-def customer_kpis(star: Star, filters: Filters | None = None) -> DataFrame:
+def customer_kpis(star: Star, filters: Filters = None) -> DataFrame:
     """The three customer cards, in one row."""
     cards = [m.UNIQUE_CUSTOMERS, m.AVERAGE_CUSTOMER_VALUE, m.CANCELLATION_RATE]
     return evaluate(star, cards, filters=filters, keep_empty=True)
 
 
-def sales_by_segment(star: Star, filters: Filters | None = None) -> DataFrame:
+def sales_by_segment(star: Star, filters: Filters = None) -> DataFrame:
     """Revenue and buying customers by customer segment."""
     return evaluate(star, [m.TOTAL_SALES, m.UNIQUE_CUSTOMERS], ["customers.segmento"], filters)
 
 
-def sales_by_region(star: Star, filters: Filters | None = None) -> DataFrame:
+def sales_by_region(star: Star, filters: Filters = None) -> DataFrame:
     """Revenue by the customer's region."""
     return evaluate(star, [m.TOTAL_SALES], ["customers.region"], filters)
 
 
-def segment_region_detail(star: Star, filters: Filters | None = None) -> DataFrame:
+def segment_region_detail(star: Star, filters: Filters = None) -> DataFrame:
     """Revenue, buying customers and average sale by segment and region."""
     values = [m.TOTAL_SALES, m.UNIQUE_CUSTOMERS, m.AVERAGE_TICKET]
     return evaluate(star, values, ["customers.segmento", "customers.region"], filters)
 
 
-def ytd_curve(star: Star, filters: Filters | None = None) -> DataFrame:
+def ytd_curve(star: Star, filters: Filters = None) -> DataFrame:
     """Year-to-date revenue by month number, for each year and, with a null year, for none chosen."""
     year, month = "calendar.anio", "calendar.mes"
     values = [m.SALES_YTD, m.SALES_YTD_LAST_YEAR]
     return evaluate(star, values, [year, month], filters, totals=[[year, month], [month]]).drop(LEVEL)
 
 
-def mom_trend(star: Star, filters: Filters | None = None) -> DataFrame:
+def mom_trend(star: Star, filters: Filters = None) -> DataFrame:
     """Growth over the month before, flagged when negative."""
     cells = evaluate(star, [m.MOM_GROWTH], ["calendar.anio_mes"], filters)
     return cells.withColumn("negativo", F.col(m.MOM_GROWTH.name) < 0)
 
 
-def trend_kpis(star: Star, filters: Filters | None = None) -> DataFrame:
+def trend_kpis(star: Star, filters: Filters = None) -> DataFrame:
     """The four trend cards for each year. The monthly one sets the whole year against the December before."""
     cards = [m.SALES_YTD, m.YTD_GROWTH, m.MOM_GROWTH, m.YOY_GROWTH]
     return evaluate(star, cards, ["calendar.anio"], filters, keep_empty=True).where(F.col("anio").isNotNull())
 
 
-Dataset = Callable[[Star, Filters | None], DataFrame]
+Dataset = Callable[[Star, Filters], DataFrame]
 
 PAGES: dict[str, list[Dataset]] = {
     "summary": [executive_kpis, sales_trend, sales_by_category, sales_by_zone, yearly_summary],

@@ -7,14 +7,12 @@ sets, so one pass over the sales serves as many views as a set can hold.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkpi.functions.bitsets import CAPACITY, positions_where
 from starkpi.functions.numbers import blank_if_zero, money, ratio
-from starkpi.operators.joins import lookup
+from starkpi.operators.joins import lookup, stack
 from starkpi.operators.materialize import pin
 from starkpi.roles import ROLE_ZONES, RoleRules, visible_to
 from starkpi.schema import DIMENSIONS
@@ -52,7 +50,7 @@ def saved_view_kpis(star: Star, views: DataFrame, rules: RoleRules = ROLE_ZONES)
         block = views.orderBy("id_vista").offset(start).limit(CAPACITY)
         totals.append(_block_totals(star, pin(block.agg(F.collect_list(F.struct("*")).alias("block"))), rules))
     monthly, target = ratio("revenue", "months"), ratio("target_sum", "targets")
-    return reduce(DataFrame.union, totals).select(
+    return stack(totals).select(
         "id_vista",
         money("revenue").alias("total_ventas"),
         blank_if_zero("customers").alias("clientes_unicos"),
@@ -87,7 +85,7 @@ def _block_totals(star: Star, block: DataFrame, rules: RoleRules) -> DataFrame:
     ]
     sums = [F.sum(name).alias(name) for name in _SUMS]
     return (
-        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        stack(parts)
         .groupBy("views")
         .agg(*sums)
         .withColumn("block", block.scalar())

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starkpi.plans import defaults
 from starkpi.plans.preparation.calendars import build_calendar
 from starkpi.plans.preparation.sales import build_sales
 from starkpi.plans.reports.trends import sales_summary
@@ -28,8 +29,8 @@ def load_from_orders(
     order_lines: DataFrame,
     output: str,
     namespace: str,
-    first_day: date = date(2023, 1, 1),
-    last_day: date = date(2024, 12, 31),
+    first_day: date = defaults.CALENDAR_START,
+    last_day: date = defaults.YEAR_END,
 ) -> Star:
     """Store a star of `source`'s customers, products and agents, a new calendar and the priced lines.
 
@@ -46,7 +47,7 @@ def load_from_orders(
     return stored
 
 
-def load_report(star: Star) -> DataFrame:
+def load_report(star: Star, split_date: date = defaults.YEAR_START) -> DataFrame:
     """One row with the size of each table and the control totals of the sales."""
     counts = [star.table(name).agg(F.count("*")).scalar().alias(column) for name, column in _COUNT_COLUMNS.items()]
-    return sales_summary(star).select(*counts, "*")
+    return sales_summary(star, split_date).select(*counts, "*")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkpi.operators.materialize import stage
+from starkpi.plans import defaults
 from starkpi.plans.maintenance import sales_store, summaries, upserts
 from starkpi.plans.maintenance.changes import apply_messages, deciding_messages
 from starkpi.schema import CSV_LINES, CUSTOMERS, SALE_CHANGES, SALES
@@ -35,7 +36,7 @@ def customer_dimension_upsert(spark: SparkSession, data_dir: str, output: str |
 
 
 def monthly_summary_incremental_refresh(
-    spark: SparkSession, data_dir: str, output: str | None = None, since: date = date(2024, 12, 1)
+    spark: SparkSession, data_dir: str, output: str | None = None, since: date = defaults.RECENT_CHANGES_FROM
 ) -> DataFrame:
     """Refresh the month-by-zone summary for the changes made from `since` on.
 

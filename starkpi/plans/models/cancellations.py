@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starkpi.operators.joins import lookup
 from starkpi.operators.materialize import stage
+from starkpi.plans import defaults
 from starkpi.plans.models.logistic import learn_probability
 from starkpi.schema import CANCELLED, COMPLETED
 from starkpi.star import Star
@@ -21,7 +22,7 @@ _FOLDS = 5
 _PRIOR_CANCELLATIONS = 5.0
 
 
-def cancellation_risk(star: Star, cutoff: date = date(2024, 7, 1)) -> DataFrame:
+def cancellation_risk(star: Star, cutoff: date = defaults.SECOND_HALF_START) -> DataFrame:
     """The probability that each settled sale from `cutoff` on is cancelled, learned from those before.
 
     It rests on the sale's size, and on how often its payment type, customer segment, product category

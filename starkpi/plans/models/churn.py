@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkpi.operators.materialize import pin
+from starkpi.plans import defaults
 from starkpi.plans.models.logistic import learn_probability
 from starkpi.star import Star
 
@@ -18,7 +19,7 @@ TRAINING_CUTOFFS = 4
 _RATE_PRIOR_DAYS = 30
 
 
-def churn_risk(star: Star, cutoff: date = date(2024, 9, 30), horizon: int = 90) -> DataFrame:
+def churn_risk(star: Star, cutoff: date = defaults.THIRD_QUARTER_END, horizon: int = 90) -> DataFrame:
     """The probability that each known customer buys nothing in the `horizon` days after `cutoff`.
 
     The model sees how customers stood at earlier cutoffs and whether they then went quiet; all of that

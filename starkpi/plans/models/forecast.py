@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starkpi.functions.numbers import blank_if_zero, ratio, zero_if_blank
 from starkpi.operators.materialize import pin
+from starkpi.plans import defaults
 from starkpi.star import Star
 
 # A date is a holiday if it fell below this share of the expected trade, with at least so many sales due.
@@ -25,7 +26,7 @@ _SHARE_DAYS = 180
 
 
 def forecast_transactions(
-    star: Star, first_day: date = date(2024, 10, 1), last_day: date = date(2024, 12, 31)
+    star: Star, first_day: date = defaults.LAST_QUARTER_START, last_day: date = defaults.YEAR_END
 ) -> DataFrame:
     """Each zone's forecast (`pronostico`) for the calendar days in a range, learned from the days before.
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from starkpi.plans import defaults
 from starkpi.plans.models import cancellations, churn, clusters, forecast, recommendations
 from starkpi.sources.parquet import read_star
 
@@ -13,21 +16,28 @@ def customer_value_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.value_clusters(read_star(spark, data_dir))
 
 
-def daily_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's expected transactions for every day of the last quarter of 2024."""
-    return forecast.forecast_transactions(read_star(spark, data_dir))
+def daily_sales_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = defaults.LAST_QUARTER_START,
+    last_day: date = defaults.YEAR_END,
+) -> DataFrame:
+    """Each zone's expected transactions for every day of a coming period."""
+    return forecast.forecast_transactions(read_star(spark, data_dir), first_day, last_day)
 
 
-def customer_churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each customer was, at the end of September 2024, to stay away for 90 days."""
-    return churn.churn_risk(read_star(spark, data_dir))
+def customer_churn_risk(spark: SparkSession, data_dir: str, cutoff: date = defaults.THIRD_QUARTER_END) -> DataFrame:
+    """How likely each customer is to stay away for the 90 days after a cutoff."""
+    return churn.churn_risk(read_star(spark, data_dir), cutoff)
 
 
-def sale_cancellation_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each sale from July 2024 on was to be cancelled."""
-    return cancellations.cancellation_risk(read_star(spark, data_dir))
+def sale_cancellation_risk(spark: SparkSession, data_dir: str, cutoff: date = defaults.SECOND_HALF_START) -> DataFrame:
+    """How likely each sale from a cutoff on is to be cancelled, judging by those before."""
+    return cancellations.cancellation_risk(read_star(spark, data_dir), cutoff)
 
 
-def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five new products to offer each customer in the last quarter of 2024."""
-    return recommendations.recommend(read_star(spark, data_dir))
+def product_recommendations(
+    spark: SparkSession, data_dir: str, cutoff: date = defaults.LAST_QUARTER_START
+) -> DataFrame:
+    """Five new products to offer each customer from a cutoff on, judging by what was bought before."""
+    return recommendations.recommend(read_star(spark, data_dir), cutoff)

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starkpi.functions.numbers import ratio, zero_if_blank
-from starkpi.operators.joins import lookup
+from starkpi.operators.joins import lookup, stack
 from starkpi.operators.materialize import stage
 from starkpi.operators.ordering import with_row_number
+from starkpi.plans import defaults
 from starkpi.plans.products.baskets import pair_counts, sales_baskets
 from starkpi.star import Star
 
@@ -22,7 +22,7 @@ MIN_CONFIDENCE = 0.05
 _PURCHASE = ["id_cliente", "id_producto"]
 
 
-def recommend(star: Star, cutoff: date = date(2024, 10, 1), n: int = 5) -> DataFrame:
+def recommend(star: Star, cutoff: date = defaults.LAST_QUARTER_START, n: int = 5) -> DataFrame:
     """For each customer, the `n` best products that they had not bought before `cutoff`.
 
     A product's score is its share of all purchases, plus the confidence of the rules that lead to it,
@@ -53,7 +53,7 @@ def recommend(star: Star, cutoff: date = date(2024, 10, 1), n: int = 5) -> DataF
     score = F.round(F.max("share") + zero_if_blank(F.sum("pull")), 12)
     best_first = Window.partitionBy("id_cliente").orderBy(F.desc("puntaje"), "id_producto")
     return (
-        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), evidence)
+        stack(evidence)
         .groupBy(*_PURCHASE)
         .agg(score.alias("puntaje"), F.max("has").alias("has"), F.max("taken").isNotNull().alias("acierto"))
         .where(F.col("puntaje").isNotNull() & F.col("has").isNull())

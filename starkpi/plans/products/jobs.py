@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starkpi.plans import defaults
 from starkpi.plans.products import baskets, revenue
 from starkpi.sources.parquet import read_star
 
 
-def price_volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each category's change from 2023 to 2024 came from volume, price and range."""
-    return revenue.price_volume_bridge(read_star(spark, data_dir))
+def price_volume_bridge(
+    spark: SparkSession, data_dir: str, year: int = defaults.YEAR, base_year: int = defaults.BASE_YEAR
+) -> DataFrame:
+    """How much of each category's change between two years came from volume, price and range."""
+    return revenue.price_volume_bridge(read_star(spark, data_dir), year, base_year)
 
 
 def approx_ticket_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,9 +21,9 @@ def approx_ticket_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.ticket_percentiles(read_star(spark, data_dir))
 
 
-def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+def products_bought_together(spark: SparkSession, data_dir: str, min_baskets: int = 3) -> DataFrame:
     """Cross-selling candidates: pairs of products that share baskets, with confidence and lift."""
-    return baskets.bought_together(read_star(spark, data_dir))
+    return baskets.bought_together(read_star(spark, data_dir), min_baskets)
 
 
 def product_bundle_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from starkpi.functions.numbers import money, rounded_ratio, zero_if_blank
 from starkpi.operators.joins import lookup
+from starkpi.plans import defaults
 from starkpi.schema import SALES
 from starkpi.star import Star
 
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def price_volume_bridge(star: Star, base_year: int = 2023, year: int = 2024) -> DataFrame:
+def price_volume_bridge(star: Star, year: int = defaults.YEAR, base_year: int = defaults.BASE_YEAR) -> DataFrame:
     """Split each category's change in revenue into the effects of volume, price and the range sold.
 
     For a product sold in both years, volume is the change in units at the base year's mean price, and

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from starkpi.functions.dates import month_label, month_start, whole_months_between
 from starkpi.functions.numbers import percent
+from starkpi.plans import defaults
 from starkpi.star import Star
 
 
-def cohort_retention(star: Star, first: str = "2023-01", last: str = "2023-09", months: int = 12) -> DataFrame:
+def cohort_retention(
+    star: Star, first: str = defaults.FIRST_COHORT, last: str = defaults.LAST_COHORT, months: int = 12
+) -> DataFrame:
     """The share of each cohort from `first` to `last` that buys in each of its first `months` months.
 
     Months are counted from the day of the customer's first purchase, not from the start of its month.

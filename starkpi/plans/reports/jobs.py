@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from starkpi.plans import defaults
 from starkpi.plans.reports import cohorts, publication, rankings, rfm, trends
 from starkpi.sources.parquet import read_star
 from starkpi.workspace import output_folder
@@ -19,36 +22,42 @@ def agent_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.agent_ranking(read_star(spark, data_dir))
 
 
-def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three products that earn most in each category, with their margin and revenue share."""
-    return rankings.top_products(read_star(spark, data_dir))
+def top_products_per_category(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The products that earn most in each category, three by default, with their margin and revenue share."""
+    return rankings.top_products(read_star(spark, data_dir), k)
 
 
-def rfm_customer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_customer_scores(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Recency, frequency and value quartiles and the resulting segment of every buying customer."""
-    return rfm.rfm_scores(read_star(spark, data_dir))
+    return rfm.rfm_scores(read_star(spark, data_dir), as_of)
 
 
-def rfm_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_segment_summary(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """How many customers each segment has, how they behave and what share of revenue they bring."""
-    return rfm.rfm_segments(read_star(spark, data_dir))
+    return rfm.rfm_segments(read_star(spark, data_dir), as_of)
 
 
-def ytd_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """2024 against 2023, month by month and accumulated."""
-    return trends.ytd_comparison(read_star(spark, data_dir))
+def ytd_comparison(
+    spark: SparkSession, data_dir: str, year: int = defaults.YEAR, base_year: int = defaults.BASE_YEAR
+) -> DataFrame:
+    """One year against another, month by month and accumulated."""
+    return trends.ytd_comparison(read_star(spark, data_dir), year, base_year)
 
 
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of the customers won from January to September 2023 come back in their first year."""
-    return cohorts.cohort_retention(read_star(spark, data_dir))
+def cohort_retention(
+    spark: SparkSession, data_dir: str, first: str = defaults.FIRST_COHORT, last: str = defaults.LAST_COHORT
+) -> DataFrame:
+    """How many of the customers won in each of a range of months come back in their first year."""
+    return cohorts.cohort_retention(read_star(spark, data_dir), first, last)
 
 
-def sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_summary(spark: SparkSession, data_dir: str, split_date: date = defaults.YEAR_START) -> DataFrame:
     """Control totals by which a load of the sales can be checked."""
-    return trends.sales_summary(read_star(spark, data_dir))
+    return trends.sales_summary(read_star(spark, data_dir), split_date)
 
 
-def analysis_report_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def analysis_report_run(
+    spark: SparkSession, data_dir: str, output: str | None = None, year: int = defaults.YEAR
+) -> DataFrame:
     """Publish the six reports as tables, and return their row counts and control totals."""
-    return publication.publish_reports(read_star(spark, data_dir), output_folder(spark, data_dir, output))
+    return publication.publish_reports(read_star(spark, data_dir), output_folder(spark, data_dir, output), year)

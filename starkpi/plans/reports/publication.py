@@ -2,37 +2,43 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkpi.functions.numbers import whole
+from starkpi.plans import defaults
 from starkpi.plans.reports import cohorts, rankings, rfm, trends
 from starkpi.session import in_parallel
 from starkpi.sources.parquet import publish
 from starkpi.star import Star
 
-# Each report's table name, its function, and the column whose sum serves as its control total.
-REPORTS = {
-    "monthly_sales": (trends.monthly_sales, "ventas_total"),
-    "agent_ranking": (rankings.agent_ranking, "ventas_total"),
-    "top_products_per_category": (rankings.top_products, "ingresos_total"),
-    "rfm_segment_summary": (rfm.rfm_segments, "valor_total_segmento"),
-    "ytd_comparison": (trends.ytd_comparison, "ventas_2024"),
-    "cohort_retention": (cohorts.cohort_retention, "clientes_activos"),
-}
 
+def standing_reports(year: int = defaults.YEAR) -> dict[str, tuple[Callable[[Star], DataFrame], str]]:
+    """By table name, each report for `year` and the column whose sum serves as its control total."""
+    cohort_range = {"first": f"{year - 1}-01", "last": f"{year - 1}-09"}
+    return {
+        "monthly_sales": (trends.monthly_sales, "ventas_total"),
+        "agent_ranking": (rankings.agent_ranking, "ventas_total"),
+        "top_products_per_category": (rankings.top_products, "ingresos_total"),
+        "rfm_segment_summary": (rfm.rfm_segments, "valor_total_segmento"),
+        "ytd_comparison": (partial(trends.ytd_comparison, year=year, base_year=year - 1), f"ventas_{year}"),
+        "cohort_retention": (partial(cohorts.cohort_retention, **cohort_range), "clientes_activos"),
+    }
 
-def publish_reports(star: Star, output: str) -> DataFrame:
+
+def publish_reports(star: Star, output: str, year: int = defaults.YEAR) -> DataFrame:
     """Replace the report tables under `output`, and return each stored table's rows and control total."""
+    reports = standing_reports(year)
     # Opening every table first fixes the files that all six reports read.
     star = Star.of(**star.tables())
 
     def run(name: str) -> DataFrame:
-        report, control = REPORTS[name]
+        report, control = reports[name]
         return publish(report(star), output, name).agg(
             F.lit(name).alias("informe"), F.count("*").alias("filas"), whole(F.sum(control)).alias("control")
         )
 
-    return reduce(DataFrame.unionByName, in_parallel(star.sales.sparkSession, run, REPORTS))
+    return reduce(DataFrame.unionByName, in_parallel(star.sales.sparkSession, run, reports))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starkpi.functions.numbers import percent_change, rounded_ratio, whole
+from starkpi.plans import defaults
 from starkpi.star import Star
 
 
@@ -47,7 +48,7 @@ def monthly_sales(star: Star) -> DataFrame:
     ).orderBy("anio_mes")
 
 
-def ytd_comparison(star: Star, year: int = 2024, base_year: int = 2023) -> DataFrame:
+def ytd_comparison(star: Star, year: int = defaults.YEAR, base_year: int = defaults.BASE_YEAR) -> DataFrame:
     """Monthly and year-to-date revenue of `year` beside `base_year`, for the months with sales in `year`.
 
     Where the base year has no sale in a month, all its columns are null, the year-to-date one included.
@@ -89,7 +90,7 @@ def ytd_comparison(star: Star, year: int = 2024, base_year: int = 2023) -> DataF
     )
 
 
-def sales_summary(star: Star, split_date: date = date(2024, 1, 1)) -> DataFrame:
+def sales_summary(star: Star, split_date: date = defaults.YEAR_START) -> DataFrame:
     """One row of control totals: revenue, transactions, mean sale, and revenue on each side of a date."""
     amount = F.col("monto_total")
     return star.completed().agg(

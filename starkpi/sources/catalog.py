@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ from starkpi.sources.files import qualified
 from starkpi.sources.parquet import clustered_by_date, table_path
 from starkpi.star import Star
 
+log = logging.getLogger(__name__)
+
 
 def namespace_for(location: str) -> str:
     """A namespace name that is the same for the same location, and differs between locations."""
@@ -52,6 +55,7 @@ def load_table(frame: DataFrame, namespace: str, table: Table) -> None:
     rows = frame.select(*table.columns)
     rows = clustered_by_date(rows) if table.name == SALES.name else rows
     rows.write.insertInto(_identifier(namespace, table.name), overwrite=True)
+    log.info("loaded %s.%s", namespace, table.name)
 
 
 def load_star(star: Star, namespace: str) -> Star:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starkpi.schema import STAR_TABLES
 from starkpi.session import in_parallel
+from starkpi.sources.files import replacing_writer
 from starkpi.star import Star
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -16,6 +18,8 @@ RECORDS_PER_FILE = 2_000_000
 
 _DIALECT = {"header": True, "escape": '"', "dateFormat": "yyyy-MM-dd", "encoding": "UTF-8"}
 
+log = logging.getLogger(__name__)
+
 
 def export_csv(star: Star, folder: str, bom: bool = True) -> None:
     """Replace `<folder>/<table>.csv` for each table. Spreadsheets need the `bom` to recognise UTF-8."""
@@ -25,16 +29,13 @@ def export_csv(star: Star, folder: str, bom: bool = True) -> None:
         first, *others = tables[name].columns
         # Spark has no encoding that writes the mark, but every file begins with the first column's name.
         marked = tables[name].toDF(BYTE_ORDER_MARK + first if bom else first, *others)
-        marked.write.option("maxRecordsPerFile", RECORDS_PER_FILE).csv(
-            f"{folder}/{STAR_TABLES[name].name}.csv",
-            mode="overwrite",
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
-            emptyValue="",
-            **_DIALECT,
+        path = f"{folder}/{STAR_TABLES[name].name}.csv"
+        replacing_writer(marked, path).option("maxRecordsPerFile", RECORDS_PER_FILE).csv(
+            path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, emptyValue="", **_DIALECT
         )
 
     in_parallel(star.sales.sparkSession, export, tables)
+    log.info("exported the star to %s", folder)
 
 
 def read_csv(spark: SparkSession, folder: str, names: Mapping[str, str] | None = None) -> Star:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote, urlsplit
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
@@ -25,6 +26,21 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def replacing_writer(frame: DataFrame, location: str) -> DataFrameWriter:
+    """A writer that replaces the table at `location`, unless `frame` still has to read it."""
+    spark = frame.sparkSession
+    if exists(spark, location):
+        target = _as_prefix(resolve(spark, location)[1].toUri().toString())
+        if any(_as_prefix(file).startswith(target) for file in frame.inputFiles()):
+            raise ValueError(f"{location} cannot be replaced by a table that is computed from it")
+    return frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
+def _as_prefix(uri: str) -> str:
+    parts = urlsplit(uri)
+    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}/"
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside `folder`, sorted."""
     file_system, path = resolve(spark, folder)

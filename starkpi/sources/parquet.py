@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Sequence
 
@@ -9,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starkpi.schema import DIMENSIONS, SALES, STAR_TABLES, Table
 from starkpi.session import in_parallel
-from starkpi.sources.files import list_names
+from starkpi.sources.files import list_names, replacing_writer
 from starkpi.star import ROLE, Star
 
+log = logging.getLogger(__name__)
+
 
 def table_path(location: str, name: str) -> str:
     return f"{location}/{name}.parquet"
@@ -30,7 +33,8 @@ def read_star(spark: SparkSession, location: str) -> Star:
 def publish(frame: DataFrame, location: str, name: str) -> DataFrame:
     """Write `frame` as the table `name`, replacing its earlier content, and return the stored table."""
     path = table_path(location, name)
-    frame.write.mode("overwrite").parquet(path)
+    replacing_writer(frame, path).parquet(path)
+    log.info("wrote %s", path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -39,9 +43,10 @@ def publish_by_role(frame: DataFrame, location: str, name: str, roles: Sequence[
     if unsafe := [role for role in roles if not re.fullmatch(r"[\w.-]+", role)]:
         raise ValueError(f"roles {unsafe} cannot name a folder; use letters, digits, '_', '.' and '-'")
     spark, path = frame.sparkSession, table_path(location, name)
-    frame.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(ROLE).parquet(path)
+    replacing_writer(frame, path).partitionBy(ROLE).parquet(path)
     for folder in {f"{ROLE}={role}" for role in roles} - set(list_names(spark, path)):
         frame.drop(ROLE).limit(0).write.parquet(f"{path}/{folder}")
+    log.info("wrote %s for %d roles", path, len(roles))
     return spark.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 

@@ -8,6 +8,7 @@ appears. Nothing is deleted, so readers of an earlier version are undisturbed. O
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Collection
@@ -20,6 +21,8 @@ from starkpi.sources.files import create_text, exists, list_names, read_text
 
 _PART = "part"
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Version:
@@ -82,6 +85,7 @@ class VersionedTable:
         schema = ", ".join(f"`{column}` {sql_type}" for column, sql_type in rows.dtypes)
         after = Version(before.number + 1, schema, kept | written, before.batch if batch is None else batch)
         create_text(self.spark, self._version_file(after.number), json.dumps(asdict(after)))
+        log.info("%s is at version %d, with %d parts rewritten", self.location, after.number, len(written))
 
     def superseded_folders(self) -> list[str]:
         """The data folders that the current version does not use, for the owner's retention policy."""

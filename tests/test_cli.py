@@ -1,9 +1,13 @@
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 
 from starkpi import Between, evaluate, for_role, read_star
 from starkpi.cli import main
+from starkpi.plans.dashboard import pages
+from starkpi.plans.reports.trends import sales_summary
 from starkpi.registry import all_jobs
 from tests.support import assert_same_rows
 
@@ -19,6 +23,19 @@ def test_run_passes_the_output_folder(spark, awkward_dir, tmp_path, capsys):
     assert "fact_ventas" in capsys.readouterr().out and (tmp_path / "fact_ventas.csv").is_dir()
 
 
+def test_run_passes_settings_slicers_and_role(spark, awkward_dir, tmp_path):
+    def run(job, *options):
+        main(["run", job, *options, "--data", awkward_dir, "--save", f"{tmp_path}/{job}"])
+        return spark.read.parquet(f"{tmp_path}/{job}")
+
+    star = read_star(spark, awkward_dir)
+    assert_same_rows(run("sales_summary", "--set", "split_date=2023-03-01"), sales_summary(star, date(2023, 3, 1)))
+    assert_same_rows(
+        run("sales_by_zone", "--role", "AMBA", "--filter", "calendar.anio=2024"),
+        pages.sales_by_zone(for_role(star, "AMBA"), {"calendar.anio": 2024}),
+    )
+
+
 def test_evaluate_reads_slicers_from_text(spark, awkward_dir, tmp_path):
     slicers = ["--filter", "calendar.anio=2023,2024", "--filter", "calendar.mes=..10", "--role", "AMBA"]
     main(["evaluate", "unidades", "--by", "agents.zona", *slicers, "--data", awkward_dir, "--save", f"{tmp_path}/out"])
@@ -32,6 +49,8 @@ def test_evaluate_reads_slicers_from_text(spark, awkward_dir, tmp_path):
     [
         (["run", "nothing"], "unknown job"),
         (["run", "monthly_sales", "--output", "somewhere"], "takes no --output"),
+        (["run", "monthly_sales", "--role", "AMBA"], "takes no --role"),
+        (["run", "ytd_comparison", "--set", "anio=2025"], "has no setting"),
         (["evaluate", "unidades", "--by", "agents.edad"], "unknown column"),
         (["evaluate", "unidades", "--filter", "agents.zona"], "COLUMN=A,B"),
         (["evaluate", "unidades", "--filter", "calendar.anio=abc"], "'abc'"),

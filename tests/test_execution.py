@@ -17,12 +17,12 @@ from starkpi.operators.sampling import weighted_sample
 from starkpi.plans.dashboard import drilldowns, pages
 from starkpi.plans.loading.snapshots import wide_sales
 from starkpi.plans.quality.links import orphans
-from starkpi.plans.reports.publication import REPORTS
+from starkpi.plans.reports.publication import standing_reports
 from tests.support import assert_same_rows
 
 DATASETS = [
     *[dataset for page in pages.PAGES.values() for dataset in page],
-    *[report for report, _ in REPORTS.values()],
+    *[pytest.param(report, id=name) for name, (report, _) in standing_reports().items()],
     drilldowns.slicer_cube,
     drilldowns.status_slicer,
     drilldowns.calendar_drilldown,

@@ -12,7 +12,7 @@ from starkpi.plans.preparation.jobs import sales_fact_build
 from starkpi.plans.quality.keys import IntegrityError
 from starkpi.plans.quality.links import orphans
 from starkpi.plans.reports.jobs import analysis_report_run
-from starkpi.plans.reports.publication import REPORTS
+from starkpi.plans.reports.publication import standing_reports
 from starkpi.registry import all_jobs, equivalent_sql
 from starkpi.roles import ROLE_ZONES
 from starkpi.schema import CSV_LINES, SALES, STAR_TABLES
@@ -26,8 +26,8 @@ from tests.support import assert_same_rows, run_sql
 def test_report_run_stores_each_report(spark, awkward_dir, empty_dir, tmp_path):
     for data_dir in (awkward_dir, empty_dir):
         returned = {row.informe: row[1:] for row in analysis_report_run(spark, data_dir, str(tmp_path)).collect()}
-        assert list(returned) == list(REPORTS)
-        for name, (_, control) in REPORTS.items():
+        assert list(returned) == list(standing_reports())
+        for name, (_, control) in standing_reports().items():
             columns, expected = run_sql(data_dir, equivalent_sql(all_jobs()[name]))
             assert_same_rows(spark.read.parquet(f"{tmp_path}/{name}.parquet"), expected)
             values = [value for row in expected if (value := row[columns.index(control)]) is not None]

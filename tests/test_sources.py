@@ -178,6 +178,16 @@ def test_text_file_is_never_replaced(spark, tmp_path):
     assert read_text(spark, f"{tmp_path}/note") == "año"
 
 
+def test_tables_are_not_replaced_while_they_are_the_input(spark, awkward_dir, tmp_path):
+    star, location = read_star(spark, awkward_dir), f"{tmp_path}/año 1"
+    stored = write_star(star, location)
+    export_csv(stored, location)
+    for write, source in [(write_star, stored), (export_csv, read_csv(spark, location))]:
+        with pytest.raises(ValueError, match="computed from it"):
+            write(source, location)
+        assert source.agents.count() == star.agents.count()
+
+
 def test_output_may_not_be_the_input(spark, tmp_path):
     with pytest.raises(ValueError, match="must differ"):
         output_folder(spark, str(tmp_path), f"file:{tmp_path}/")
