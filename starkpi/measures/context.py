@@ -145,7 +145,11 @@ class Context:
         return reduce(and_, tests) if tests else F.lit(True)
 
     def visible(self, table: str) -> DataFrame:
+        """The rows of a table that pass its slicers."""
         rows = self.star.table(table)
+        if table == "calendar":
+            # A row per day fits one task at any scale, and is then grouped and ordered without shuffles.
+            rows = rows.coalesce(1)
         return rows.where(self.condition(table)) if self.slices(table) else rows
 
     def spanning(self, days: DataFrame) -> Context:

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from starkpi.functions.numbers import blank_if_zero
 from starkpi.measures.context import ANY, STATUS, Context, Field, passes
 from starkpi.measures.definitions import DistinctCount, Sum
+from starkpi.operators.distinct import count_first_sightings
 from starkpi.operators.joins import fits_broadcast, lookup
 from starkpi.operators.materialize import stage
 from starkpi.schema import DIMENSIONS, STAR_TABLES
-from starkpi.session import parallelism
 from starkpi.star import ROW_COUNT
 
 # The sales columns whose number of values grows with the data.
@@ -64,12 +64,22 @@ def _total(context: Context, measure: Sum | DistinctCount) -> Column:
 def _count_distinct(context: Context, rows: DataFrame, measure: DistinctCount) -> DataFrame:
     if not context.level_columns:
         return _aggregate(context, rows, [measure])
-    # With each value's rows in one partition, its repeats across the levels are removed without a shuffle.
-    # A frequent value has been condensed to one row per cell by then.
-    rows = condense(rows, [measure]).repartition(parallelism(rows.sparkSession), measure.column)
-    counted = spread_over_cells(context, rows).where(_counts_for(context, measure))
-    values = counted.select(*context.cell_columns, measure.column).distinct()
-    return values.groupBy(*context.cell_columns).agg(F.count("*").alias(measure.name))
+
+    def column(key: Field) -> str:
+        return STATUS.column if key == STATUS else key.id
+
+    scope = context.star.scope
+    own_tables = [name for name, table in DIMENSIONS.items() if table.key == measure.column]
+    names = {context.level_id(level): f"_distinct_{context.level_id(level)}" for level in context.levels}
+    sightings = count_first_sightings(
+        rows.where(_has_status(context, measure)),
+        value=[*scope, measure.column, *[key.id for key in context.keys if key.table in own_tables]],
+        by=list(dict.fromkeys([*scope, STATUS.column, *map(column, context.keys)])),
+        levels={names[context.level_id(level)]: [column(key) for key in level] for level in context.levels},
+    )
+    at_own_level = F.coalesce(*[F.when(context.level() == number, F.col(name)) for number, name in names.items()])
+    counted = spread_over_cells(context, sightings).where(_counts_for(context, measure))
+    return counted.groupBy(*context.cell_columns).agg(F.sum(at_own_level).alias(measure.name))
 
 
 def contribution(context: Context, measure: Sum | DistinctCount) -> Column:
@@ -82,13 +92,16 @@ def contribution(context: Context, measure: Sum | DistinctCount) -> Column:
     return F.when(_counts_for(context, measure), value)
 
 
+def _has_status(context: Context, measure: Sum | DistinctCount) -> Column:
+    """Whether a sale has the measure's own status or, failing that, passes the status slicer."""
+    choice = context.filters.get(STATUS, ANY) if measure.status is None else measure.status
+    return passes(F.col(STATUS.column), choice)
+
+
 def _counts_for(context: Context, measure: Sum | DistinctCount) -> Column:
-    status = F.col(STATUS.column)
-    if measure.status is not None:
-        return status == measure.status
-    condition = passes(status, context.filters.get(STATUS, ANY))
-    if STATUS in context.keys:
-        condition &= ~context.grouped_by(STATUS) | status.eqNullSafe(F.col(STATUS.id))
+    condition = _has_status(context, measure)
+    if measure.status is None and STATUS in context.keys:
+        condition &= ~context.grouped_by(STATUS) | F.col(STATUS.column).eqNullSafe(F.col(STATUS.id))
     return condition
 
 

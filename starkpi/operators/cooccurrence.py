@@ -1,25 +1,30 @@
 """Exact counts of the item pairs that share at least a given number of baskets.
 
 A small basket is counted directly, at a bounded cost per item. A large one is not simply paired up, as
-that is quadratic in its size. Each item first sets aside its `min_support - 1` largest large baskets: a
-frequent pair still meets in the smallest basket it shares, so no pair is lost, and a few huge baskets
-produce no pairs at all. This is the prefix filter of Chaudhuri, Ganti and Kaushik (ICDE 2006). What was
-set aside is then looked up only for the pairs that did meet.
+that is quadratic in its size. An item that needs n shared baskets first sets aside its n - 1 largest large
+ones: a frequent pair still meets in the smallest basket it shares, so no pair is lost, and a few huge
+baskets produce no pairs at all. This is the prefix filter of Chaudhuri, Ganti and Kaushik (ICDE 2006). What
+was set aside is then looked up only for the pairs that met and can still become frequent.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starkpi.operators.materialize import pin, stage
+from starkpi.operators.ordering import with_row_number
 from starkpi.session import parallelism
 
 # The rows up to which a basket is small, and the size of the blocks that a larger one is cut into.
 BLOCK = 64
+# An item sets aside fewer baskets than this, so each task can pick its candidates before the shuffle.
+# Any further baskets are paired up, which gives the same counts.
+_ASIDE_LIMIT = 1000
 
 
 @dataclass(frozen=True)
@@ -28,7 +33,7 @@ class Baskets:
 
     Attributes:
         small: A row per small basket, with its sorted `items`.
-        large: A row per large `basket` and `item`, with the basket's `size`; None if there are none.
+        large: A row per large `basket`, numbered by rising `size`, and `item`; None if there are none.
     """
 
     small: DataFrame
@@ -39,14 +44,17 @@ class Baskets:
     def of(cls, rows: DataFrame, basket: Sequence[str], item: str, block: int = BLOCK) -> Baskets:
         """Gather `rows`, which must have no nulls, into baskets. An item counts once per basket."""
         basket = list(basket)
-        crowded = stage(rows.groupBy(*basket).count().where(F.col("count") > block).select(*basket))
+        # Rows are counted by a narrow hash. A collision only sends a small basket the way of the large ones.
+        rows = rows.select(*basket, F.col(item).alias("item"), F.xxhash64(*basket).alias("_hash"))
+        crowded = stage(rows.groupBy("_hash").count().where(F.col("count") > block).select("_hash"))
         large = None
         if not crowded.isEmpty():
-            contents = rows.join(crowded, basket, "left_semi").select(*basket, item).distinct()
-            contents = pin(contents.select(F.struct(*basket).alias("basket"), F.col(item).alias("item")))
-            large = contents.join(stage(contents.groupBy("basket").agg(F.count("*").alias("size"))), "basket")
-            rows = rows.join(crowded, basket, "left_anti")
-        lists = rows.groupBy(*basket).agg(F.sort_array(F.collect_set(item)).alias("items"))
+            contents = stage(rows.join(crowded, "_hash", "left_semi").drop("_hash").distinct())
+            sizes = contents.groupBy(*basket).agg(F.count("*").alias("size"))
+            numbered = stage(with_row_number(sizes, ["size", *basket], "_number"))
+            large = stage(contents.join(numbered, basket).select(F.col("_number").alias("basket"), "size", "item"))
+            rows = rows.join(crowded, "_hash", "left_anti")
+        lists = rows.groupBy("_hash", *basket).agg(F.sort_array(F.collect_set("item")).alias("items"))
         return cls(stage(lists.select("items")), large, block)
 
     def total(self) -> Column:
@@ -63,18 +71,39 @@ class Baskets:
             items = items.union(self.large.select("item"))
         return items.groupBy("item").agg(F.count("*").alias("baskets"))
 
-    def frequent_pairs(self, min_support: int) -> DataFrame:
-        """Pairs `a` < `b` with the number of baskets that hold both (`together`), if at least `min_support`."""
-        frequent = F.col("together") >= min_support
+    def frequent_pairs(self, min_support: int, min_share: Decimal = Decimal(0)) -> DataFrame:
+        """The pairs `a` < `b` that share at least `min_support` baskets, and `min_share` of the baskets of each.
+
+        They come with the baskets that hold both (`together`) and each (`baskets_a`, `baskets_b`).
+        """
+
+        def needed(baskets: Column) -> Column:
+            return F.greatest(F.ceil(baskets * min_share), F.lit(min_support))
+
+        items = self.item_counts()
         if self.large is None:
-            return _count(_pairs_within(self.small)).where(frequent)
+            pairs = _count(_pairs_within(self.small))
+        else:
+            items = stage(items)
+            pairs = self._candidates(items.select("item", needed(F.col("baskets")).alias("needed")))
+
+        pairs = pairs.where(F.col("together") >= min_support)
+        for side in "ab":
+            pairs = pairs.join(items.toDF(side, f"baskets_{side}"), side)
+        frequent = pairs.where(F.col("together") >= needed(F.greatest("baskets_a", "baskets_b")))
+        return frequent.select("a", "b", "together", "baskets_a", "baskets_b")
+
+    def _candidates(self, needs: DataFrame) -> DataFrame:
+        """The counts of some pairs, among them all that share as many baskets as each item has `needed`."""
+        place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("basket")))
+        largest = self.large.withColumn("place", place).where(F.col("place") < _ASIDE_LIMIT)
+        aside = stage(largest.join(needs, "item").where(F.col("place") < F.col("needed")).select("basket", "item"))
 
-        place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
-        aside = stage(self.large.withColumn("place", place).where(F.col("place") < min_support))
         remaining = self.large.join(aside, ["basket", "item"], "left_anti")
-        met = stage(_count(_pairs_within(self.small).union(_pairs_by_block(remaining, self.block))))
-        counts = met.union(_count(_meetings_set_aside(met, aside, self.large)))
-        return counts.groupBy("a", "b").agg(F.sum("together").alias("together")).where(frequent)
+        met = _count(_pairs_within(self.small).union(_pairs_by_block(remaining, self.block)))
+        hopeful = stage(_within_reach(met, aside, needs))
+        counts = hopeful.select("a", "b", "together").union(_count(_meetings_set_aside(hopeful, aside, self.large)))
+        return counts.groupBy("a", "b").agg(F.sum("together").alias("together"))
 
 
 def _count(pairs: DataFrame) -> DataFrame:
@@ -106,16 +135,26 @@ def _pairs_by_block(contents: DataFrame, block: int) -> DataFrame:
     return _pairs_within(lists).union(across)
 
 
-def _meetings_set_aside(pairs: DataFrame, aside: DataFrame, contents: DataFrame) -> DataFrame:
-    """One row per pair and basket that holds both items, and that either of them set aside."""
-    sides = F.array(
-        F.struct(F.col("a").alias("item"), F.col("b").alias("partner")),
-        F.struct(F.col("b").alias("item"), F.col("a").alias("partner")),
-    )
-    return (
-        pairs.select("a", "b", F.inline(sides))
-        .join(aside.select("basket", "item"), "item")
-        .join(contents.select("basket", F.col("item").alias("partner")), ["basket", "partner"], "left_semi")
-        .select("a", "b", "basket")
-        .distinct()
+def _within_reach(met: DataFrame, aside: DataFrame, needs: DataFrame) -> DataFrame:
+    """The pairs that the baskets set aside could make frequent, each with the `item` whose baskets to look in.
+
+    Both items set aside their largest baskets, so the one that went down to the smaller basket has set
+    aside every shared basket that is still uncounted.
+    """
+    held_back = aside.groupBy("item").agg(F.min("basket").alias("smallest"), F.count("*").alias("aside"))
+    items = needs.join(held_back, "item", "left").fillna({"aside": 0})
+    items = stage(items.select("item", F.struct("needed", "smallest", "aside").alias("standing")))
+    pairs = met.join(items.toDF("a", "of_a"), "a").join(items.toDF("b", "of_b"), "b")
+
+    a_went_lower = F.col("of_b.smallest").isNull() | (F.col("of_a.smallest") <= F.col("of_b.smallest"))
+    at_most = F.col("together") + F.when(a_went_lower, F.col("of_a.aside")).otherwise(F.col("of_b.aside"))
+    return pairs.where(at_most >= F.greatest("of_a.needed", "of_b.needed")).select(
+        "a", "b", "together", F.when(a_went_lower, F.col("a")).otherwise(F.col("b")).alias("item")
     )
+
+
+def _meetings_set_aside(pairs: DataFrame, aside: DataFrame, contents: DataFrame) -> DataFrame:
+    """One row per pair and basket that its `item` set aside, and that holds the other item too."""
+    partner = F.when(F.col("item") == F.col("a"), F.col("b")).otherwise(F.col("a"))
+    wanted = pairs.join(aside, "item").select("a", "b", "basket", partner.alias("item"))
+    return wanted.join(contents, ["basket", "item"], "left_semi")

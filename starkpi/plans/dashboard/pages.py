@@ -21,6 +21,7 @@ from starkpi.star import Star
 RED_BELOW = 0.8
 GREEN_ABOVE = 1.0
 GAUGE_SCALE = {"minimo": 0.0, "maximo": 1.5, "meta": 1.0}
+HEADLINE_CARDS = [m.TOTAL_SALES, m.TRANSACTIONS, m.AVERAGE_TICKET, m.MARGIN_RATE, m.UNIQUE_CUSTOMERS]
 
 
 def _named_levels(star: Star, cells: DataFrame, *names: str) -> DataFrame:
@@ -39,8 +40,7 @@ def _band(attainment: Column) -> Column:
 
 def executive_kpis(star: Star, filters: Filters = None) -> DataFrame:
     """The five headline cards, in one row."""
-    cards = [m.TOTAL_SALES, m.TRANSACTIONS, m.AVERAGE_TICKET, m.MARGIN_RATE, m.UNIQUE_CUSTOMERS]
-    return evaluate(star, cards, filters=filters, keep_empty=True)
+    return evaluate(star, HEADLINE_CARDS, filters=filters, keep_empty=True)
 
 
 def sales_trend(star: Star, filters: Filters = None) -> DataFrame:

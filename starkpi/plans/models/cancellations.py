@@ -28,37 +28,33 @@ def cancellation_risk(star: Star, cutoff: date = defaults.SECOND_HALF_START) ->
     It rests on the sale's size, and on how often its payment type, customer segment, product category
     and agent saw cancellations. A label without a past counts as average.
     """
-    sales = stage(_settled_sales(star))
     is_past = F.col("fecha") < cutoff
-    effects = stage(_label_effects(sales.where(is_past)))
+    own_fold = F.pmod(F.xxhash64("id_venta"), F.lit(_FOLDS)).cast("int")
+    past = stage(_settled_sales(star, is_past).withColumn("fold", own_fold).drop("id_venta"))
+    later = _settled_sales(star, ~is_past).withColumn("fold", F.lit(_FOLDS))
+
+    effects = stage(_label_effects(past))
     per_label = {
         label: effects.where(F.col("label") == position).select("value", "effects").toDF(label, f"{label}_effects")
         for position, label in enumerate(_LABELS)
     }
-
-    fold = F.when(is_past, _fold()).otherwise(_FOLDS)
-    amount = F.abs("monto_total")
+    amount = F.abs(F.col("monto_total").cast("double"))
     features = [
-        *[F.get(f"{label}_effects", fold) for label in _LABELS],
+        *[F.get(f"{label}_effects", "fold") for label in _LABELS],
         F.log1p(amount),
         amount.isNull() | (amount == 0),
     ]
-    probability = learn_probability(lookup(sales.where(is_past), per_label), features, F.col("anulada"))
-    return lookup(sales.where(~is_past), per_label).select("id_venta", "anulada", probability.alias("prob_anulacion"))
-
-
-def _fold() -> Column:
-    return F.pmod(F.xxhash64("id_venta"), F.lit(_FOLDS)).cast("int")
+    probability = learn_probability(lookup(past, per_label), features, F.col("anulada"))
+    return lookup(later, per_label).select("id_venta", "anulada", probability.alias("prob_anulacion"))
 
 
-def _settled_sales(star: Star) -> DataFrame:
-    settled = star.sales.where(F.col("estado").isin(COMPLETED, CANCELLED) & F.col("fecha").isNotNull()).select(
+def _settled_sales(star: Star, during: Column) -> DataFrame:
+    """The completed and the cancelled sales of a period, with their labels and outcome."""
+    settled = star.sales.where(F.col("estado").isin(COMPLETED, CANCELLED) & during).select(
         "id_venta",
-        "fecha",
         "id_cliente",
         "id_producto",
         "id_agente",
-        "cantidad",
         "monto_total",
         F.lower(F.trim("tipo_pago")).alias("pago"),
         (F.col("estado") == CANCELLED).alias("anulada"),
@@ -72,7 +68,7 @@ def _settled_sales(star: Star) -> DataFrame:
 
 def _label_effects(past: DataFrame) -> DataFrame:
     """Per label and value, the log of its cancellations over those expected: without each fold, then whole."""
-    stacked = past.select("anulada", _fold().alias("fold"), F.posexplode(F.array(*_LABELS)).alias("label", "value"))
+    stacked = past.select("anulada", "fold", F.posexplode(F.array(*_LABELS)).alias("label", "value"))
     folds = stacked.groupBy("label", "value", "fold").agg(
         F.count("*").alias("sales"), F.count_if("anulada").alias("cancelled")
     )

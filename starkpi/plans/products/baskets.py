@@ -22,13 +22,10 @@ def sales_baskets(star: Star) -> Baskets:
     return Baskets.of(star.completed(*BASKET, "id_producto"), BASKET, "id_producto")
 
 
-def pair_counts(baskets: Baskets, min_baskets: int) -> DataFrame:
-    """The product pairs that share `min_baskets` or more, with the baskets holding both and each."""
-    pairs = baskets.frequent_pairs(min_baskets).toDF("producto_a", "producto_b", "canastas")
-    products = baskets.item_counts()
-    for side in "ab":
-        pairs = pairs.join(products.toDF(f"producto_{side}", f"canastas_{side}"), f"producto_{side}")
-    return pairs.select("producto_a", "producto_b", "canastas", "canastas_a", "canastas_b")
+def pair_counts(baskets: Baskets, min_baskets: int, min_share: Decimal = Decimal(0)) -> DataFrame:
+    """The product pairs that share `min_baskets`, and `min_share` of each one's, with their basket counts."""
+    pairs = baskets.frequent_pairs(min_baskets, min_share)
+    return pairs.toDF("producto_a", "producto_b", "canastas", "canastas_a", "canastas_b")
 
 
 def bought_together(star: Star, min_baskets: int = 3) -> DataFrame:
@@ -51,8 +48,7 @@ def bundle_groups(star: Star, min_baskets: int = 3, min_share: Decimal = Decimal
     A family holds all products that chains of links connect.
     """
     baskets = sales_baskets(star)
-    strong = F.col("canastas") >= F.greatest("canastas_a", "canastas_b") * min_share
-    links = pin(pair_counts(baskets, min_baskets).where(strong).select("producto_a", "producto_b").toDF("a", "b"))
+    links = pin(baskets.frequent_pairs(min_baskets, min_share).select("a", "b"))
     degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
     linked = connected_components(links).join(degrees, "node").withColumnRenamed("node", "item")
     return (

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from decimal import Decimal
 from itertools import combinations
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starkpi.operators import membership
+from starkpi.measures import cube
+from starkpi.operators import cooccurrence, membership
 from starkpi.operators.components import connected_components
 from starkpi.operators.cooccurrence import Baskets
+from starkpi.operators.distinct import count_first_sightings
 from starkpi.operators.joins import fits_broadcast, join_null_safe, lookup
 from starkpi.operators.materialize import pin, stage
 from starkpi.operators.ordering import (
@@ -125,25 +128,55 @@ def test_intermediate_tables_go_to_the_configured_folder(spark, tmp_path):
             assert all(str(tmp_path) in file for file in stage(spark.range(3)).inputFiles())
 
 
-@pytest.mark.parametrize("min_support, block", [(1, 3), (2, 3), (3, 2), (3, 5), (3, 64)])
-def test_frequent_pairs(spark, min_support, block):
+@pytest.mark.parametrize("value", [["score"], ["score", "sign"]])
+def test_first_sightings_add_up_to_distinct_counts_at_every_level(spark, value):
+    data = scored(spark, 400).withColumns({"digit": F.right("key", F.lit(1)), "sign": F.col("score") > 0})
+    by = ["grp", "digit", "sign"]
+    levels = {f"level_{number}": level for number, level in enumerate(cube(by))}
+    rows, parts = data.collect(), count_first_sightings(data, value, by, levels).collect()
+    for name, level in levels.items():
+        added = Counter()
+        for part in parts:
+            added[tuple(part[column] for column in level)] += part[name]
+        sightings = {(tuple(row[column] for column in level), row.score) for row in rows}
+        assert added == Counter(group for group, _ in sightings)
+
+
+@pytest.mark.parametrize(
+    "min_support, block, min_share, aside_limit",
+    [
+        *[(min_support, block, "0", 1000) for min_support, block in [(1, 3), (2, 3), (3, 2), (3, 5), (3, 64)]],
+        (2, 2, "0.6", 1000),
+        (3, 5, "0.5", 1000),
+        (1, 3, "0.5", 3),
+        (3, 64, "0.5", 1000),
+    ],
+)
+def test_frequent_pairs(spark, monkeypatch, min_support, block, min_share, aside_limit):
+    monkeypatch.setattr(cooccurrence, "_ASIDE_LIMIT", aside_limit)
     draw = random.Random(block)
     baskets = [draw.sample(range(30), draw.choice([1, 2, 2, 3, 3, 4, 6, 9, 25])) for _ in range(45)]
     contents = pin(
         spark.createDataFrame([(n, i) for n, items in enumerate(baskets) for i in items], "basket int, sku int")
     )
     together = Counter(pair for items in baskets for pair in combinations(sorted(items), 2))
-    expected = [(*pair, count) for pair, count in together.items() if count >= min_support]
+    held = Counter(item for items in baskets for item in items)
+    expected = [
+        (a, b, count, held[a], held[b])
+        for (a, b), count in together.items()
+        if count >= max(min_support, Decimal(min_share) * max(held[a], held[b]))
+    ]
+    assert expected
     gathered = Baskets.of(contents.union(contents.where("sku < 3")), ["basket"], "sku", block)
-    assert_same_rows(gathered.frequent_pairs(min_support), expected)
-    assert_same_rows(gathered.item_counts(), Counter(item for items in baskets for item in items).items())
+    assert_same_rows(gathered.frequent_pairs(min_support, Decimal(min_share)), expected)
+    assert_same_rows(gathered.item_counts(), held.items())
     assert spark.range(1).select(gathered.total()).first()[0] == len(baskets)
 
 
 def test_huge_baskets_count_without_being_paired_up(spark):
     huge = spark.range(400_000).select((F.col("id") % 2).alias("basket"), F.expr("id div 2").alias("sku"))
     small = spark.createDataFrame([(2, 10), (2, 11), (3, 11), (3, -1)], "basket long, sku long")
-    assert_same_rows(Baskets.of(huge.union(small), ["basket"], "sku").frequent_pairs(3), [(10, 11, 3)])
+    assert_same_rows(Baskets.of(huge.union(small), ["basket"], "sku").frequent_pairs(3), [(10, 11, 3, 3, 4)])
 
 
 def test_connected_components(spark):

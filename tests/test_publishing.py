@@ -49,6 +49,13 @@ def test_refresh_stores_what_each_role_would_compute_alone(spark, awkward_dir, t
     in_parallel(spark, check, stored)
 
 
+def test_refresh_over_a_calendar_of_partial_years(spark, awkward_dir, tmp_path):
+    star = read_star(spark, awkward_dir)
+    star = star.replace(calendar=star.calendar.where("fecha BETWEEN '2023-02-10' AND '2024-09-15'"))
+    stored = refresh.refresh_dashboard(star, str(tmp_path), {"Todos": None})
+    assert_same_rows(stored["yearly_summary"].drop("rol"), pages.yearly_summary(star))
+
+
 @pytest.mark.parametrize(
     "spoil, message",
     [
