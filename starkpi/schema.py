@@ -47,6 +47,10 @@ class Table:
         """The schema in the form that Spark's readers accept."""
         return ", ".join(f"{column} {sql_type}" for column, sql_type in self.types.items())
 
+    def only(self, *columns: str) -> Table:
+        """The same table with just these columns."""
+        return Table(self.name, {column: self.declared[column] for column in columns})
+
     def with_widths(self, **widths: int) -> Table:
         """The same table with other text widths, for example for keys that outgrew theirs."""
         if unknown := set(widths) - set(self.widths):

@@ -10,13 +10,15 @@ from starkpi.functions.dates import month_label, month_start
 from starkpi.functions.numbers import money
 from starkpi.operators.membership import rows_with_keys
 from starkpi.plans.maintenance.changes import MESSAGE_ORDER, deciding_messages, is_deletion
-from starkpi.schema import SALES
+from starkpi.schema import SALE_CHANGES, SALES
 from starkpi.sources.versioned import VersionedTable
 from starkpi.star import completed
 from starkpi.streaming.sinks import UNTIL_CAUGHT_UP, KeyedTable, Trigger, start
 
 # What a version of a sale needs in order to be counted, and later taken back.
 _VERSION = [SALES.key, "fecha", "zona", "cantidad", "monto_total", "estado"]
+# What the stream reads of a message.
+CORRECTIONS_INPUT = SALE_CHANGES.only(*MESSAGE_ORDER, "operacion", *_VERSION)
 
 
 def _totals_table(spark: SparkSession, location: str) -> VersionedTable:
@@ -57,7 +59,7 @@ def track_corrections(
             totals.replace(_add_up(totals.read().union(_entries(new, 1)).union(_entries(old, -1))), batch=batch)
         counted.merge_if_due()
 
-    deciding = deciding_messages(changes.select(*MESSAGE_ORDER, "operacion", *_VERSION))
+    deciding = deciding_messages(changes.select(*CORRECTIONS_INPUT.columns))
     # A deleted sale is kept as a version without a status, which counts for nothing.
     versions = deciding.withColumn("estado", F.when(~is_deletion(), F.col("estado"))).select(*_VERSION)
     return start(versions, location, store, trigger)

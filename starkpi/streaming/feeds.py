@@ -21,8 +21,8 @@ def read_feed(spark: SparkSession, folder: str, table: Table, files_per_batch: i
 def replay(spark: SparkSession, data_dir: str, table: Table, location: str, batches: int = 3) -> DataFrame:
     """A stored table as a stream of about `batches` batches, to backfill the job kept at `location`.
 
-    A batch is made of whole files. A table with enough files is read in place; otherwise it is split
-    into files under `location`, once, so that a restarted job finds the same ones.
+    A batch is made of whole files. A table with enough files is read in place; otherwise the columns that
+    `table` declares are split into files under `location`, once, so that a restarted job finds the same ones.
     """
     stored, copy_dir = read_table(spark, data_dir, table), f"{location}/feed"
     marker = f"{copy_dir}/{_SPLIT_DONE}"
@@ -32,4 +32,4 @@ def replay(spark: SparkSession, data_dir: str, table: Table, location: str, batc
         create_text(spark, marker, "")
     source = copy_dir if exists(spark, marker) else data_dir
     files = len(read_table(spark, source, table).inputFiles())
-    return read_feed(spark, table_path(source, table.name), table, max(1, files // batches))
+    return read_feed(spark, table_path(source, table.name), table, max(1, math.ceil(files / batches)))

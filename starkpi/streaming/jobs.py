@@ -1,8 +1,8 @@
 """Entry points of the streams.
 
-Each replays a table stored in `data_dir` until it has caught up, and returns the table that it keeps.
-Tables and progress lie under `output`, by default a new place in the session's shared folder. With the
-same `output`, a stopped job resumes.
+Each works off the Parquet files that have arrived in the folder `feed`, and returns the table that it keeps.
+Without a feed, it backfills from the table stored in `data_dir`. Tables and progress lie under `output`, by
+default a new place in the session's shared folder. With the same `output`, a job goes on where it stopped.
 """
 
 from __future__ import annotations
@@ -10,48 +10,64 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starkpi.schema import AGENTS, ORDER_LINES, SALE_CHANGES, SALES
+from starkpi.schema import AGENTS, ORDER_LINES, SALES, Table
 from starkpi.sources.parquet import read_star, read_table
 from starkpi.streaming import corrections, orders, targets, totals
-from starkpi.streaming.feeds import replay
+from starkpi.streaming.feeds import read_feed, replay
 from starkpi.workspace import output_folder
 
 
-def stream_order_pricing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def _arrivals(spark: SparkSession, table: Table, feed: str | None, data_dir: str, location: str) -> DataFrame:
+    return replay(spark, data_dir, table, location) if feed is None else read_feed(spark, feed, table)
+
+
+def stream_order_pricing(
+    spark: SparkSession, data_dir: str, output: str | None = None, feed: str | None = None
+) -> DataFrame:
     """Price arriving order lines once each, and tell which became sales and which were held back."""
     location, star = output_folder(spark, data_dir, output), read_star(spark, data_dir)
-    lines = replay(spark, data_dir, ORDER_LINES, location)
+    lines = _arrivals(spark, ORDER_LINES, feed, data_dir, location)
     orders.price_orders(lines, star.products, star.agents, location).awaitTermination()
     columns = ["id_venta", "fecha", "zona", "descuento_pct", "monto_total"]
     priced = orders.priced_table(spark, location).read().select(*columns, F.lit("ventas").alias("destino"))
     return priced.union(orders.quarantine_table(spark, location).read().select(*columns, F.lit("cuarentena")))
 
 
-def stream_daily_zone_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_daily_zone_sales(
+    spark: SparkSession, data_dir: str, output: str | None = None, feed: str | None = None
+) -> DataFrame:
     """Keep each zone's daily revenue, sales and cancellations current, late bookings included."""
     location = output_folder(spark, data_dir, output)
-    totals.track_daily_zone_sales(replay(spark, data_dir, SALES, location), location).awaitTermination()
+    sales = _arrivals(spark, totals.DAILY_ZONE_INPUT, feed, data_dir, location)
+    totals.track_daily_zone_sales(sales, location).awaitTermination()
     return totals.daily_zone_table(spark, location).read()
 
 
-def stream_customer_activity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_customer_activity(
+    spark: SparkSession, data_dir: str, output: str | None = None, feed: str | None = None
+) -> DataFrame:
     """Keep what segmentation needs of each customer current: when, how often and how much they buy."""
     location = output_folder(spark, data_dir, output)
-    totals.track_customer_activity(replay(spark, data_dir, SALES, location), location).awaitTermination()
+    sales = _arrivals(spark, totals.CUSTOMER_ACTIVITY_INPUT, feed, data_dir, location)
+    totals.track_customer_activity(sales, location).awaitTermination()
     return totals.customer_activity_table(spark, location).read()
 
 
-def stream_agent_target_reached(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_agent_target_reached(
+    spark: SparkSession, data_dir: str, output: str | None = None, feed: str | None = None
+) -> DataFrame:
     """Keep a record of the day on which each agent met each month's target."""
     location = output_folder(spark, data_dir, output)
-    sales, agents = replay(spark, data_dir, SALES, location), read_table(spark, data_dir, AGENTS)
-    targets.track_targets(sales, agents, location).awaitTermination()
+    sales = _arrivals(spark, targets.TARGETS_INPUT, feed, data_dir, location)
+    targets.track_targets(sales, read_table(spark, data_dir, AGENTS), location).awaitTermination()
     return targets.reached_targets(spark, location)
 
 
-def stream_corrected_monthly_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_corrected_monthly_sales(
+    spark: SparkSession, data_dir: str, output: str | None = None, feed: str | None = None
+) -> DataFrame:
     """Keep the totals by month and zone right as change messages arrive."""
     location = output_folder(spark, data_dir, output)
-    opening, changes = read_table(spark, data_dir, SALES), replay(spark, data_dir, SALE_CHANGES, location)
-    corrections.track_corrections(opening, changes, location).awaitTermination()
+    changes = _arrivals(spark, corrections.CORRECTIONS_INPUT, feed, data_dir, location)
+    corrections.track_corrections(read_table(spark, data_dir, SALES), changes, location).awaitTermination()
     return corrections.corrected_totals(spark, location)

@@ -8,10 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starkpi.functions.dates import month_label, month_start
 from starkpi.functions.numbers import money
+from starkpi.schema import SALES
 from starkpi.sources.versioned import VersionedTable
 from starkpi.star import completed
 from starkpi.streaming.sinks import UNTIL_CAUGHT_UP, KeyedTable, Trigger, start
 
+# What the stream reads of a sale.
+TARGETS_INPUT = SALES.only("fecha", "id_agente", "monto_total", "estado")
+
 _DAYS_OF_MONTH = range(1, 32)
 
 

@@ -8,11 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starkpi.functions.dates import month_number
 from starkpi.functions.numbers import money
-from starkpi.schema import CANCELLED, COMPLETED
+from starkpi.schema import CANCELLED, COMPLETED, SALES
 from starkpi.sources.versioned import VersionedTable
 from starkpi.star import completed
 from starkpi.streaming.sinks import UNTIL_CAUGHT_UP, KeyedTable, Trigger, start
 
+# What each of the two streams reads of a sale.
+DAILY_ZONE_INPUT = SALES.only("fecha", "zona", "cantidad", "monto_total", "estado")
+CUSTOMER_ACTIVITY_INPUT = SALES.only("fecha", "id_cliente", "monto_total", "estado")
+
 
 def daily_zone_table(spark: SparkSession, location: str) -> KeyedTable:
     return KeyedTable(VersionedTable(spark, f"{location}/ventas_diarias"), ["fecha", "zona"])

@@ -58,6 +58,14 @@ def test_result_does_not_depend_on_the_batches(spark, awkward_dir, tmp_path, fil
     assert_same_rows(totals.customer_activity_table(spark, location).read(), expected)
 
 
+def test_job_picks_up_the_files_that_arrive_between_runs(spark, awkward_dir, empty_dir, tmp_path):
+    sales = read_table(spark, awkward_dir, SALES)
+    for half in ["id_venta < 'V2'", "id_venta >= 'V2'"]:
+        sales.where(half).write.parquet(f"{tmp_path}/in", mode="append")
+        days = jobs.stream_daily_zone_sales(spark, empty_dir, f"{tmp_path}/job", feed=f"{tmp_path}/in")
+    assert_same_rows(days, run_sql(awkward_dir, equivalent_sql(jobs.stream_daily_zone_sales))[1])
+
+
 def test_late_sales_move_and_withdraw_a_reached_target(spark, tmp_path):
     agents = frame(spark, AGENTS, [{"id_agente": "a", "target_mensual": 100}])
 
