@@ -23,7 +23,13 @@ from starkpi.session import build_session
 from starkpi.sources.jdbc import Database
 
 # The job parameters that have an option of their own.
-_OPTIONS = {"output": "--output", "database": "--database", "filters": "--filter", "role": "--role"}
+_OPTIONS = {
+    "data_dir": "--data",
+    "output": "--output",
+    "database": "--database",
+    "filters": "--filter",
+    "role": "--role",
+}
 # How `--set` reads a value, by the type of the job's parameter.
 _READERS = {"int": int, "date": date.fromisoformat, "str": str}
 
@@ -55,7 +61,7 @@ def _session(arguments: argparse.Namespace) -> SparkSession:
 
 def _settings(job: Job) -> dict[str, Callable[[str], Any]]:
     """The parameters of a job that `--set` can give, each with the function that reads its value."""
-    _, _, *parameters = inspect.signature(job).parameters.values()
+    _, *parameters = inspect.signature(job).parameters.values()
     kinds = {p.name: p.annotation.removesuffix(" | None") for p in parameters if p.name not in _OPTIONS}
     return {name: _READERS[kind] for name, kind in kinds.items() if kind in _READERS}
 
@@ -72,8 +78,12 @@ def _run(arguments: argparse.Namespace) -> DataFrame:
         raise ValueError(f"unknown job {arguments.job!r}; 'starkpi list' shows them all")
     given = {**vars(arguments), "filters": _filters(arguments)}
     options = {name: given[name] for name in _OPTIONS if given[name] is not None}
-    if unused := [name for name in options if name not in inspect.signature(job).parameters]:
-        raise ValueError(f"{arguments.job} takes no {_OPTIONS[unused[0]]}")
+    parameters = inspect.signature(job).parameters
+    for name, option in _OPTIONS.items():
+        if name in options and name not in parameters:
+            raise ValueError(f"{arguments.job} takes no {option}")
+        if name in parameters and name not in options and parameters[name].default is inspect.Parameter.empty:
+            raise ValueError(f"{arguments.job} needs {option}")
 
     settings = _settings(job)
     for assignment in arguments.set:
@@ -81,12 +91,12 @@ def _run(arguments: argparse.Namespace) -> DataFrame:
         if name not in settings:
             raise ValueError(f"{arguments.job} has no setting {name!r}; it has {list(settings)}")
         options[name] = settings[name](value)
-    return job(_session(arguments), arguments.data, **options)
+    return job(_session(arguments), **options)
 
 
 def _evaluate(arguments: argparse.Namespace) -> DataFrame:
     choices = [arguments.measures, arguments.by, _filters(arguments), arguments.role, arguments.totals]
-    cells = adhoc_measure_evaluation(_session(arguments), arguments.data, *choices)
+    cells = adhoc_measure_evaluation(_session(arguments), arguments.data_dir, *choices)
     cells = cells.orderBy(*cells.columns)
     return format_measures(cells) if arguments.formatted else cells
 
@@ -108,7 +118,6 @@ def _database(path: str) -> Database:
 
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--data", required=True, metavar="FOLDER", help="where the tables are")
     common.add_argument("--filter", type=_slicer, action="append", default=[], help="COLUMN=A,B or COLUMN=LOW..HIGH")
     common.add_argument("--role", choices=ROLE_ZONES, help="see only this role's sales")
     common.add_argument("--master", help="the Spark master, if not the configured one")
@@ -121,12 +130,14 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", parents=[common], help="run a job")
     run.add_argument("job")
+    run.add_argument("--data", dest="data_dir", metavar="FOLDER", help="where the tables are")
     run.add_argument("--output", metavar="FOLDER", help="where a job that stores tables keeps them")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a setting shown by 'list'")
     run.add_argument("--database", type=_database, metavar="FILE", help="connection settings, as JSON")
 
     evaluate = commands.add_parser("evaluate", parents=[common], help="evaluate measures")
     evaluate.add_argument("measures", nargs="+", choices=BUILT_IN, metavar="MEASURE", help=", ".join(BUILT_IN))
+    evaluate.add_argument("--data", dest="data_dir", required=True, metavar="FOLDER", help="where the tables are")
     evaluate.add_argument("--by", nargs="+", default=[], metavar="COLUMN", help="such as calendar.anio")
     evaluate.add_argument("--totals", action="store_true", help="add subtotals and the grand total")
     evaluate.add_argument("--formatted", action="store_true", help="show currency and percent text")

@@ -1,10 +1,10 @@
-"""Entry points of the target analyses. Each reads the star stored in `data_dir`."""
+"""Entry points of the agent analyses. Each reads the star stored in `data_dir`."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starkpi.plans.agents import allocation, attainment
+from starkpi.plans.agents import allocation, attainment, zones
 from starkpi.sources.parquet import read_star
 
 
@@ -21,3 +21,8 @@ def manager_seasonal_attainment(spark: SparkSession, data_dir: str) -> DataFrame
 def target_allocation_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of their yearly target each agent should sell in each category."""
     return allocation.allocate_targets(read_star(spark, data_dir))
+
+
+def agent_zone_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each agent worked in which zone, as their sales show it, and whether the dimension is behind."""
+    return zones.zone_history(read_star(spark, data_dir))

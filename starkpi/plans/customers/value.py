@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from starkpi.functions.dates import month_label, month_start, whole_months_between
 from starkpi.functions.numbers import money, ratio, zero_if_blank
+from starkpi.operators.concentration import A_SHARE, B_SHARE, with_abc_class
 from starkpi.operators.joins import lookup
-from starkpi.operators.materialize import pin
-from starkpi.operators.ordering import with_running_totals
 from starkpi.star import Star
 
 
@@ -47,27 +46,13 @@ def cohort_lifetime_value(star: Star) -> DataFrame:
     ).withColumn("valor_por_cliente", ratio("margen_acumulado", "clientes_iniciales"))
 
 
-def revenue_concentration(
-    star: Star, a_share: Decimal = Decimal("0.80"), b_share: Decimal = Decimal("0.95")
-) -> DataFrame:
+def revenue_concentration(star: Star, a_share: Decimal = A_SHARE, b_share: Decimal = B_SHARE) -> DataFrame:
     """Order the known customers with positive revenue, largest first, and class them A, B or C.
 
     A customer is in class A while those before them hold less than `a_share` of the revenue, and in
     class B while they hold less than `b_share`.
     """
-    revenue = F.col("total_ventas")
     buyers = star.completed("id_cliente").groupBy("id_cliente").agg(money(F.sum("monto_total")).alias("total_ventas"))
-    buyers = pin(buyers.where(revenue > 0).join(star.customers, "id_cliente", "left_semi"))
-    totals = {"posicion": F.lit(1), "ventas_acumuladas": revenue}
-    ordered = with_running_totals(buyers, [revenue.desc(), "id_cliente"], totals)
-
-    accumulated, overall = money("ventas_acumuladas"), F.col("overall")
-    before = accumulated - revenue
-    return ordered.withColumn("overall", buyers.agg(money(F.sum(revenue))).scalar()).select(
-        "id_cliente",
-        "total_ventas",
-        "posicion",
-        accumulated.alias("ventas_acumuladas"),
-        ratio(accumulated, overall).alias("share_acumulado"),
-        F.when(before < overall * a_share, "A").when(before < overall * b_share, "B").otherwise("C").alias("clase"),
-    )
+    known = buyers.join(star.customers, "id_cliente", "left_semi")
+    classed = with_abc_class(known, "id_cliente", "total_ventas", a_share, b_share)
+    return classed.withColumnRenamed("acumulado", "ventas_acumuladas")

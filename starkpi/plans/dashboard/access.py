@@ -37,8 +37,7 @@ def user_visible_kpis(star: Star, grants: DataFrame, rules: RoleRules = ROLE_ZON
     Users and sales never meet. Both are reduced to sets of roles, and each user adds up the totals of the
     sets that share a role with theirs. The number of sets depends on the rules alone.
     """
-    held = F.bit_or(bitset([F.col("rol") == role for role in rules])).alias("held")
-    users = grants.groupBy(user_id(F.col("usuario")).alias("usuario")).agg(held)
+    users = _roles_held(grants, rules)
     audiences = _totals_by_audience(star, rules).agg(F.collect_list(F.struct("*"))).scalar()
     visible = F.filter("audiences", lambda totals: overlap(totals.audience, F.col("held")))
 
@@ -57,6 +56,35 @@ def user_visible_kpis(star: Star, grants: DataFrame, rules: RoleRules = ROLE_ZON
     )
 
 
+def audit_grants(grants: DataFrame, rules: RoleRules = ROLE_ZONES) -> DataFrame:
+    """The grants to clean up: one row per user and role, with its number of rows and the first finding.
+
+    The role is not in `rules` ('desconocido'), another of the user's roles sees all that it sees and more
+    ('redundante'), or it is granted more than once ('repetido'). None of them widens what the user sees.
+    """
+
+    def is_wider(other: str, role: str) -> bool:
+        return rules[role] is not None and (rules[other] is None or set(rules[other]) > set(rules[role]))
+
+    wider = F.coalesce(
+        *[F.when(F.col("rol") == role, bitset([F.lit(is_wider(other, role)) for other in rules])) for role in rules]
+    )
+    finding = (
+        F.when(wider.isNull(), "desconocido")
+        .when(overlap(wider, F.col("held")), "redundante")
+        .when(F.col("filas") > 1, "repetido")
+    )
+    granted = grants.groupBy(user_id(F.col("usuario")).alias("usuario"), "rol").agg(F.count("*").alias("filas"))
+    judged = granted.join(_roles_held(grants, rules), "usuario").select(*granted.columns, finding.alias("hallazgo"))
+    return judged.dropna(subset="hallazgo")
+
+
+def _roles_held(grants: DataFrame, rules: RoleRules) -> DataFrame:
+    """Each user with the set of known roles that they have been granted (`held`)."""
+    held = F.bit_or(bitset([F.col("rol") == role for role in rules])).alias("held")
+    return grants.groupBy(user_id(F.col("usuario")).alias("usuario")).agg(held)
+
+
 def _totals_by_audience(star: Star, rules: RoleRules) -> DataFrame:
     """Per set of roles: the rows and revenue, and the customers, that exactly those roles see."""
     is_completed = F.col("estado") == COMPLETED

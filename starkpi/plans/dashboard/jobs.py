@@ -204,6 +204,11 @@ def user_visible_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return access.user_visible_kpis(read_star(spark, data_dir), read_table(spark, data_dir, ROLE_GRANTS))
 
 
+def role_grant_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The role grants that are unknown, covered by a wider role of the same user, or repeated."""
+    return access.audit_grants(read_table(spark, data_dir, ROLE_GRANTS))
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Check the model, publish all eighteen datasets for every role, and return the headline cards."""
     stored = refresh.refresh_dashboard(read_star(spark, data_dir), output_folder(spark, data_dir, output))

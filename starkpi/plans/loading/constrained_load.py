@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starkpi.operators.conformance import with_fault
 from starkpi.plans.quality.keys import check_keys
-from starkpi.plans.quality.links import with_broken_links
+from starkpi.plans.quality.links import is_orphan, with_broken_links
 from starkpi.schema import DIMENSIONS, SALES, STAR_TABLES
 from starkpi.session import in_parallel
 from starkpi.sources.catalog import create_star, load_table, read_namespace
@@ -44,6 +44,6 @@ def load_constrained(source: Star, output: str, namespace: str) -> DataFrame:
 
     loaded = read_namespace(spark, namespace).replace(sales=source.sales)
     sales = with_fault(with_broken_links(loaded, SALES.columns), SALES)
-    orphaned = F.when(F.size("broken") > 0, ORPHAN)
+    orphaned = F.when(is_orphan(), ORPHAN)
     outcomes.append(load("sales", sales.withColumn("motivo", F.coalesce("motivo", orphaned))))
     return reduce(DataFrame.union, outcomes).groupBy("tabla", "resultado").agg(F.count("*").alias("filas"))

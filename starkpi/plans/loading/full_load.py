@@ -13,6 +13,7 @@ from starkpi.plans.preparation.sales import build_sales
 from starkpi.plans.reports.trends import sales_summary
 from starkpi.sources.catalog import create_star, load_star
 from starkpi.sources.csv_files import export_csv
+from starkpi.sources.parquet import clustered_by_date
 from starkpi.star import Star
 
 _COUNT_COLUMNS = {
@@ -39,7 +40,7 @@ def load_from_orders(
     spark = order_lines.sparkSession
     built = source.replace(
         calendar=build_calendar(spark, first_day, last_day),
-        sales=build_sales(order_lines, source.products, source.agents),
+        sales=clustered_by_date(build_sales(order_lines, source.products, source.agents)),
     )
     create_star(spark, namespace, output, replace=True, enforce_widths=False)
     stored = load_star(built, namespace)

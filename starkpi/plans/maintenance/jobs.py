@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starkpi.operators.materialize import stage
 from starkpi.plans import defaults
-from starkpi.plans.maintenance import sales_store, summaries, upserts
+from starkpi.plans.maintenance import restatement, sales_store, summaries, upserts
 from starkpi.plans.maintenance.changes import apply_messages, deciding_messages
 from starkpi.schema import CSV_LINES, CUSTOMERS, SALE_CHANGES, SALES
 from starkpi.sources.parquet import read_table
@@ -32,7 +32,8 @@ def sales_change_merge(spark: SparkSession, data_dir: str, output: str | None =
 def customer_dimension_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Update the customers from the delivered files, and say of each whether it is new or changed."""
     customers, lines = read_table(spark, data_dir, CUSTOMERS), read_table(spark, data_dir, CSV_LINES)
-    return upserts.upsert_deliveries(customers, lines, CUSTOMERS, output_folder(spark, data_dir, output))
+    stored = upserts.upsert_deliveries(customers, lines, CUSTOMERS, output_folder(spark, data_dir, output))
+    return upserts.compared_with(stored, customers, CUSTOMERS)
 
 
 def monthly_summary_incremental_refresh(
@@ -49,3 +50,9 @@ def monthly_summary_incremental_refresh(
     if not table.exists():
         summaries.store_summary(table, before)
     return summaries.refresh_summary(table, before, changes.where(recent))
+
+
+def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the pending change messages do to each month's revenue, cause by cause. Nothing is stored."""
+    sales, changes = read_table(spark, data_dir, SALES), read_table(spark, data_dir, SALE_CHANGES)
+    return restatement.revenue_restatement(sales, changes)

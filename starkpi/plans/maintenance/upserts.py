@@ -14,22 +14,33 @@ from starkpi.sources.versioned import VersionedTable
 def upsert(members: DataFrame, records: DataFrame, table: Table) -> DataFrame:
     """The members after `records`, which have one row per key, replaced or added to them.
 
-    `accion` tells whether the member is new ('nuevo'), changed ('modificado') or as it was ('igual').
+    Both carry the `id_linea` that they were delivered in, if any. A record replaces only what was delivered
+    before it, so deliveries may repeat or come out of order.
     """
-    old = members.select(table.key, F.struct(*table.columns).alias("old"))
-    new = records.select(table.key, F.struct(*table.columns).alias("new"))
-    action = F.when(F.col("old").isNull(), "nuevo").when(F.col("new") != F.col("old"), "modificado").otherwise("igual")
-    merged = old.join(new, table.key, "full").select(F.coalesce("new", "old").alias("member"), action.alias("accion"))
-    return merged.select("member.*", "accion")
+    whole_row = F.struct(*table.columns, "id_linea")
+    old, new = members.select(table.key, whole_row.alias("old")), records.select(table.key, whole_row.alias("new"))
+    stands = F.col("new").isNull() | (F.col("old.id_linea") >= F.col("new.id_linea"))
+    merged = old.join(new, table.key, "full")
+    return merged.select(F.when(stands, F.col("old")).otherwise(F.col("new")).alias("member")).select("member.*")
 
 
-def upsert_deliveries(members: DataFrame, lines: DataFrame, table: Table, output: str) -> DataFrame:
-    """Store at `output` the dimension as updated by each key's last valid line, and return it.
+def upsert_deliveries(opening: DataFrame, lines: DataFrame, table: Table, output: str) -> DataFrame:
+    """Update the dimension stored at `output` with each key's last valid line, and return it.
 
-    Invalid lines go under `<output>/cuarentena`. The stored dimension is switched over in one step.
+    The first run starts from the `opening` members, and a later one from what is stored. The dimension is
+    switched over in one step. This run's invalid lines go under `<output>/cuarentena`.
     """
     valid, rejects = conform_records(lines, table)
     publish(rejects, f"{output}/cuarentena", table.name)
-    stored = VersionedTable(members.sparkSession, f"{output}/{table.name}")
+    stored = VersionedTable(opening.sparkSession, f"{output}/{table.name}")
+    members = stored.read() if stored.exists() else opening.withColumn("id_linea", F.lit(None).cast("bigint"))
     stored.replace(upsert(members, latest_records(valid, table), table))
-    return stored.read()
+    return stored.read().drop("id_linea")
+
+
+def compared_with(members: DataFrame, opening: DataFrame, table: Table) -> DataFrame:
+    """Add whether each member is new ('nuevo'), changed ('modificado') or as in `opening` ('igual')."""
+    whole_row = F.struct(*table.columns)
+    action = F.when(F.col("old").isNull(), "nuevo").when(whole_row != F.col("old"), "modificado").otherwise("igual")
+    paired = members.join(opening.select(table.key, whole_row.alias("old")), table.key, "left")
+    return paired.select(*table.columns, action.alias("accion"))

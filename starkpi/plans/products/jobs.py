@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starkpi.plans import defaults
-from starkpi.plans.products import baskets, revenue
+from starkpi.plans.products import baskets, demand, returns, revenue
 from starkpi.sources.parquet import read_star
 
 
@@ -29,3 +29,13 @@ def products_bought_together(spark: SparkSession, data_dir: str, min_baskets: in
 def product_bundle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Families of products tied together by frequent joint purchases."""
     return baskets.bundle_groups(read_star(spark, data_dir))
+
+
+def product_demand_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which products earn most and which sell steadily, to decide what to keep in stock."""
+    return demand.demand_classes(read_star(spark, data_dir))
+
+
+def return_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each return beside the purchase before it, flagging those that no purchase covers."""
+    return returns.match_returns(read_star(spark, data_dir))

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starkpi.plans.quality import audit, keys, links, totals
-from starkpi.schema import CSV_LINES, ORDER_LINES
+from starkpi.plans.quality import audit, customers, keys, links, profile, totals, volumes
+from starkpi.schema import CSV_LINES, CUSTOMERS, ORDER_LINES
 from starkpi.sources.parquet import read_star, read_table
 
 
@@ -30,6 +30,21 @@ def duplicate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.duplicate_sales(read_star(spark, data_dir))
 
 
+def duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers that seem to be registered more than once, each with the account to keep."""
+    return customers.duplicate_customers(read_table(spark, data_dir, CUSTOMERS))
+
+
+def unusual_trading_days(spark: SparkSession, data_dir: str, weeks: int = 7) -> DataFrame:
+    """The days on which a zone has far more or fewer sales than usual, as after a doubled or missing load."""
+    return volumes.unusual_days(read_star(spark, data_dir), weeks)
+
+
+def star_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nulls, extremes and text lengths of every column, against its declared type."""
+    return profile.column_profile(read_star(spark, data_dir))
+
+
 def star_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's rows, nulls, text length and decimal sum, to reconcile with an export or a database."""
     return totals.control_totals(read_star(spark, data_dir))

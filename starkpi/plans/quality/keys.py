@@ -39,7 +39,7 @@ def keys_of(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def check_keys(tables: Mapping[str, DataFrame]) -> None:
     """Raise `IntegrityError` unless the first column of each named table is filled and unique."""
-    if examples := key_violations(keys_of(tables)).take(5):
+    if examples := key_violations(keys_of(tables)).orderBy(F.desc("filas"), "tabla", "clave").take(5):
         found = "; ".join(f"{row.tabla} has {row.filas} rows with key {row.clave!r}" for row in examples)
         raise IntegrityError(f"keys must be filled and unique, but {found}")
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starkpi.schema import DIMENSIONS, SALES, STAR_TABLES, Table
 from starkpi.session import in_parallel
 from starkpi.sources.files import qualified
-from starkpi.sources.parquet import clustered_by_date, table_path
+from starkpi.sources.parquet import table_path
 from starkpi.star import Star
 
 log = logging.getLogger(__name__)
@@ -51,10 +51,8 @@ def create_star(
 
 
 def load_table(frame: DataFrame, namespace: str, table: Table) -> None:
-    """Replace the rows of one of the star's tables."""
-    rows = frame.select(*table.columns)
-    rows = clustered_by_date(rows) if table.name == SALES.name else rows
-    rows.write.insertInto(_identifier(namespace, table.name), overwrite=True)
+    """Replace the rows of one of the star's tables, laid out as they are in `frame`."""
+    frame.select(*table.columns).write.insertInto(_identifier(namespace, table.name), overwrite=True)
     log.info("loaded %s.%s", namespace, table.name)
 
 

@@ -55,10 +55,13 @@ def clustered_by_date(sales: DataFrame) -> DataFrame:
     return sales.repartitionByRange("fecha", SALES.key).sortWithinPartitions("fecha", SALES.key)
 
 
-def write_star(star: Star, location: str) -> Star:
-    """Replace the five tables at `location`, dimensions first, and return the stored star."""
+def write_star(star: Star, location: str, cluster: bool = True) -> Star:
+    """Replace the five tables at `location`, dimensions first, and return the stored star.
+
+    To `cluster` the sales by date reads them twice and shuffles them. Turn it off if they come by date already.
+    """
     tables = star.tables()
     spark = star.sales.sparkSession
     in_parallel(spark, lambda name: publish(tables[name], location, DIMENSIONS[name].name), DIMENSIONS)
-    publish(clustered_by_date(star.sales), location, SALES.name)
+    publish(clustered_by_date(star.sales) if cluster else star.sales, location, SALES.name)
     return read_star(spark, location)

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import json
 from datetime import date
 
 import pytest
@@ -9,6 +10,7 @@ from starkpi.cli import main
 from starkpi.plans.dashboard import pages
 from starkpi.plans.reports.trends import sales_summary
 from starkpi.registry import all_jobs
+from starkpi.sources.jdbc import embedded_database, write_jdbc
 from tests.support import assert_same_rows
 
 
@@ -44,6 +46,22 @@ def test_evaluate_reads_slicers_from_text(spark, awkward_dir, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), expected)
 
 
+def test_import_stores_a_snapshot_of_the_named_database(spark, awkward_dir, tmp_path):
+    star, database = read_star(spark, awkward_dir), embedded_database(spark, f"{tmp_path}/database")
+    write_jdbc(star, database)
+    (tmp_path / "settings.json").write_text(json.dumps({"url": database.url}))
+    main(["run", "star_database_import", "--database", f"{tmp_path}/settings.json", "--output", f"{tmp_path}/copy"])
+    for name, table in read_star(spark, f"{tmp_path}/copy").tables().items():
+        assert_same_rows(table, star.table(name))
+
+
+@pytest.mark.parametrize("job, option", [("monthly_sales", "--data"), ("star_database_import", "--database")])
+def test_missing_source_is_named(capsys, job, option):
+    with pytest.raises(SystemExit):
+        main(["run", job])
+    assert f"needs {option}\n" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize(
     "arguments, message",
     [

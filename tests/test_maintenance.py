@@ -2,9 +2,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from starkpi.plans.maintenance import jobs, sales_store, summaries
+from starkpi.plans.maintenance import jobs, sales_store, summaries, upserts
 from starkpi.registry import equivalent_sql
-from starkpi.schema import SALE_CHANGES, SALES
+from starkpi.schema import CSV_LINES, CUSTOMERS, SALE_CHANGES, SALES
 from starkpi.sources.parquet import read_table
 from starkpi.sources.versioned import VersionedTable
 from tests.support import assert_same_rows, frame, rows, run_sql, small_star
@@ -60,3 +60,12 @@ def test_upsert_can_be_repeated_and_quarantines_with_the_text(spark, awkward_dir
     assert_same_rows(jobs.customer_dimension_upsert(spark, awkward_dir, str(tmp_path)), first)
     held = spark.read.parquet(f"{tmp_path}/cuarentena/dim_cliente.parquet").collect()
     assert held and all(row.texto is not None and row.motivo for row in held)
+
+
+def test_upsert_keeps_earlier_deliveries_in_any_order(spark, awkward_dir, tmp_path):
+    customers, lines = read_table(spark, awkward_dir, CUSTOMERS), read_table(spark, awkward_dir, CSV_LINES)
+    for remainder in (2, 0, 2, 1):
+        delivery = lines.where(F.col("id_linea") % 3 == remainder)
+        stored = upserts.upsert_deliveries(customers, delivery, CUSTOMERS, str(tmp_path))
+    _, expected = run_sql(awkward_dir, equivalent_sql(jobs.customer_dimension_upsert))
+    assert_same_rows(upserts.compared_with(stored, customers, CUSTOMERS), expected)
