@@ -20,6 +20,11 @@ def bitset(conditions: Sequence[Column]) -> Column:
     return members
 
 
+def singleton(position: Column) -> Column:
+    """The set whose only member is `position`."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position.cast("int"))
+
+
 def positions_where(array: Column | str, test: Callable[[Column], Column]) -> Column:
     """The set of the positions in `array`, which has at most `CAPACITY` elements, that pass `test`."""
     empty = F.lit(0).cast("bigint")

@@ -16,6 +16,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starkpi.functions.bitsets import CAPACITY, singleton
 from starkpi.operators.materialize import pin, stage
 from starkpi.operators.ordering import with_row_number
 from starkpi.session import parallelism
@@ -102,7 +103,7 @@ class Baskets:
         remaining = self.large.join(aside, ["basket", "item"], "left_anti")
         met = _count(_pairs_within(self.small).union(_pairs_by_block(remaining, self.block)))
         hopeful = stage(_within_reach(met, aside, needs))
-        counts = hopeful.select("a", "b", "together").union(_count(_meetings_set_aside(hopeful, aside, self.large)))
+        counts = hopeful.select("a", "b", "together").union(_meetings_set_aside(hopeful, aside, self.large))
         return counts.groupBy("a", "b").agg(F.sum("together").alias("together"))
 
 
@@ -154,7 +155,15 @@ def _within_reach(met: DataFrame, aside: DataFrame, needs: DataFrame) -> DataFra
 
 
 def _meetings_set_aside(pairs: DataFrame, aside: DataFrame, contents: DataFrame) -> DataFrame:
-    """One row per pair and basket that its `item` set aside, and that holds the other item too."""
+    """Partial counts, per pair, of the baskets that its `item` set aside and that hold the other item too."""
     partner = F.when(F.col("item") == F.col("a"), F.col("b")).otherwise(F.col("a"))
-    wanted = pairs.join(aside, "item").select("a", "b", "basket", partner.alias("item"))
-    return wanted.join(contents, ["basket", "item"], "left_semi")
+    wanted = pairs.join(_as_bitsets(aside, "aside"), "item").select("a", "b", "word", "aside", partner.alias("item"))
+    found = wanted.join(_as_bitsets(contents, "held"), ["item", "word"])
+    shared = found.select("a", "b", F.bit_count(F.col("aside").bitwiseAND(F.col("held"))).alias("together"))
+    return shared.where(F.col("together") > 0)
+
+
+def _as_bitsets(contents: DataFrame, name: str) -> DataFrame:
+    """Each item's baskets as bits, in a row per `word` of consecutive basket numbers."""
+    word, position = F.expr(f"basket div {CAPACITY}").alias("word"), F.col("basket") % CAPACITY
+    return stage(contents.groupBy("item", word).agg(F.bit_or(singleton(position)).alias(name)))

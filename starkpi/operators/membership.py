@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starkpi.functions.bitsets import singleton
 from starkpi.operators.joins import fits_broadcast
 
 # The filter is a table of 64-bit words, and each key sets a few bits in one of them.
@@ -45,8 +46,7 @@ def _sift(rows: DataFrame, keys: DataFrame, key: str, count: int) -> tuple[DataF
     word = F.shiftrightunsigned(hashed, 6 * _BITS_PER_KEY) % words
     bits = F.lit(0)
     for n in range(_BITS_PER_KEY):
-        position = F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int")
-        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), position))
+        bits = bits.bitwiseOR(singleton(F.shiftright(hashed, 6 * n).bitwiseAND(63)))
 
     bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_set"))
     probed = rows.withColumns({"_word": word, "_bits": bits}).join(F.broadcast(bloom), "_word", "left")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkpi.operators.conformance import with_fault
+from starkpi.operators.membership import rows_without_keys
 from starkpi.plans.quality.keys import check_keys
 from starkpi.plans.quality.links import is_orphan, with_broken_links
 from starkpi.schema import DIMENSIONS, SALES, STAR_TABLES
@@ -33,11 +34,12 @@ def load_constrained(source: Star, output: str, namespace: str) -> DataFrame:
     create_star(spark, namespace, output, replace=True)
 
     def load(name: str, judged: DataFrame) -> DataFrame:
-        table, fits = STAR_TABLES[name], F.col("motivo").isNull()
-        load_table(judged.where(fits), namespace, table)
-        rejects = judged.where(~fits).select(*table.columns, F.col("motivo").alias("resultado"))
-        outcomes = publish(rejects, f"{output}/rechazos", table.name).select("resultado")
-        outcomes = outcomes.union(read_namespace(spark, namespace).table(name).select(F.lit(LOADED)))
+        table = STAR_TABLES[name]
+        rejects = judged.where(F.col("motivo").isNotNull()).select(*table.columns, F.col("motivo").alias("resultado"))
+        rejects = publish(rejects, f"{output}/rechazos", table.name)
+        # Keys are unique, so leaving out those of the rejects spares judging every row a second time.
+        load_table(rows_without_keys(tables[name], rejects, table.key), namespace, table)
+        outcomes = rejects.select("resultado").union(read_namespace(spark, namespace).table(name).select(F.lit(LOADED)))
         return outcomes.select(F.lit(table.name).alias("tabla"), "resultado")
 
     outcomes = in_parallel(spark, lambda name: load(name, with_fault(tables[name], DIMENSIONS[name])), DIMENSIONS)

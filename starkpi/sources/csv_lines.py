@@ -34,18 +34,23 @@ def is_well_formed(text: Column, table: Table) -> Column:
 
 def first_field(text: Column) -> Column:
     """The value of a well-formed line's first field."""
-    return _value(F.regexp_extract(text, rf"\A{_FIELD}", 0))
+    return _null_if_empty(_unquoted(F.regexp_extract(text, rf"\A{_FIELD}", 0)))
 
 
-def _value(field: Column) -> Column:
-    unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).otherwise(field)
+
+
+def _null_if_empty(text: Column) -> Column:
+    return F.when(text != "", text)
 
 
 def parse_records(lines: DataFrame, table: Table) -> DataFrame:
     """The lines of `table` with their fault (`motivo`, `columna`) and, if there is none, typed values."""
     text = F.col("texto")
-    quoted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"))
+    # Unquoting here and not per column keeps the generated code small enough for the JVM to compile.
+    quoted = F.transform(F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),")), _unquoted)
     fields = F.when(~text.contains('"'), F.split(text, ",")).when(is_well_formed(text, table), quoted)
     # Passing the fields through a generator keeps later filters from splitting the line once per column.
     split = lines.where(is_record_of(table)).select(*CSV_LINES.columns, F.explode(F.array(fields)).alias("_fields"))
@@ -53,7 +58,7 @@ def parse_records(lines: DataFrame, table: Table) -> DataFrame:
     texts = split.select(
         *CSV_LINES.columns,
         complete.alias("_complete"),
-        *[_value(F.get("_fields", position)).alias(name) for position, name in enumerate(table.columns)],
+        *[_null_if_empty(F.get("_fields", position)).alias(name) for position, name in enumerate(table.columns)],
     )
     judged = with_declared_types(with_fault(texts, table), table)
     accepted = F.col("_complete") & F.col("motivo").isNull()

@@ -8,18 +8,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starkpi.plans.preparation.sales import price_lines
 from starkpi.schema import SALES
-from starkpi.sources.versioned import VersionedTable
-from starkpi.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, start
+from starkpi.sources.parquet import table_path
+from starkpi.streaming.sinks import UNTIL_CAUGHT_UP, AppendedTable, Trigger, start
 
 
-def priced_table(spark: SparkSession, location: str) -> VersionedTable:
+def priced_table(spark: SparkSession, location: str) -> AppendedTable:
     """The priced sales, with the twelve columns of the fact."""
-    return VersionedTable(spark, f"{location}/{SALES.name}")
+    return AppendedTable(spark, table_path(location, SALES.name))
 
 
-def quarantine_table(spark: SparkSession, location: str) -> VersionedTable:
+def quarantine_table(spark: SparkSession, location: str) -> AppendedTable:
     """The lines that got no amount, with all that is needed to price them later."""
-    return VersionedTable(spark, f"{location}/cuarentena")
+    return AppendedTable(spark, table_path(location, "cuarentena"))
 
 
 def price_orders(
@@ -31,12 +31,8 @@ def price_orders(
     def store(new_lines: DataFrame, batch: int) -> None:
         try:
             priced = price_lines(new_lines.persist(), products, agents)
-            # A batch is a part of its own in each table, so storing it again replaces it.
-            for table, rows in [
-                (priced_table(spark, location), priced.where(has_amount).select(*SALES.columns)),
-                (quarantine_table(spark, location), priced.where(~has_amount)),
-            ]:
-                table.replace(rows, str(batch), replacing=[], batch=batch)
+            priced_table(spark, location).append(priced.where(has_amount).select(*SALES.columns), batch=batch)
+            quarantine_table(spark, location).append(priced.where(~has_amount), batch=batch)
         finally:
             new_lines.unpersist()
 

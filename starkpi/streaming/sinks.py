@@ -6,12 +6,13 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starkpi.operators.ordering import latest_by_key
 from starkpi.session import default_settings, parallelism
+from starkpi.sources.files import replacing_writer
 from starkpi.sources.versioned import VersionedTable
 
 # Arguments of `DataStreamWriter.trigger`. The default works off what has arrived and then stops.
@@ -45,6 +46,22 @@ def start(
         return writer.foreachBatch(store).trigger(**trigger).start()
 
 
+@dataclass(frozen=True)
+class AppendedTable:
+    """A plain Parquet table with a folder `lote=<batch>` per batch. Storing a batch again replaces its folder."""
+
+    spark: SparkSession
+    location: str
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        folder = f"{self.location}/lote={batch}"
+        replacing_writer(rows, folder).parquet(folder)
+
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        return self.spark.read.parquet(self.location).drop("lote")
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one current row per key, to which a batch writes only the rows that it changed.

@@ -3,8 +3,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from starkpi.plans.maintenance import jobs, sales_store, summaries, upserts
+from starkpi.plans.maintenance.current import read_maintained_star
 from starkpi.registry import equivalent_sql
-from starkpi.schema import CSV_LINES, CUSTOMERS, SALE_CHANGES, SALES
+from starkpi.schema import AGENTS, CSV_LINES, CUSTOMERS, SALE_CHANGES, SALES
 from starkpi.sources.parquet import read_table
 from starkpi.sources.versioned import VersionedTable
 from tests.support import assert_same_rows, frame, rows, run_sql, small_star
@@ -69,3 +70,12 @@ def test_upsert_keeps_earlier_deliveries_in_any_order(spark, awkward_dir, tmp_pa
         stored = upserts.upsert_deliveries(customers, delivery, CUSTOMERS, str(tmp_path))
     _, expected = run_sql(awkward_dir, equivalent_sql(jobs.customer_dimension_upsert))
     assert_same_rows(upserts.compared_with(stored, customers, CUSTOMERS), expected)
+
+
+def test_maintained_star_has_the_updated_tables_and_the_untouched_ones(spark, awkward_dir, tmp_path):
+    merged = jobs.sales_change_merge(spark, awkward_dir, str(tmp_path))
+    upserted = jobs.customer_dimension_upsert(spark, awkward_dir, str(tmp_path))
+    star = read_maintained_star(spark, awkward_dir, str(tmp_path))
+    assert_same_rows(star.sales, merged)
+    assert_same_rows(star.customers, upserted.drop("accion"))
+    assert_same_rows(star.agents, read_table(spark, awkward_dir, AGENTS))

@@ -13,7 +13,7 @@ from starkpi.sources.parquet import publish, read_table
 from starkpi.sources.versioned import VersionedTable
 from starkpi.streaming import corrections, jobs, targets, totals
 from starkpi.streaming.feeds import read_feed, replay
-from starkpi.streaming.sinks import KeyedTable
+from starkpi.streaming.sinks import AppendedTable, KeyedTable
 from tests.support import assert_same_rows, frame, run_sql
 
 
@@ -31,7 +31,8 @@ from tests.support import assert_same_rows, frame, run_sql
 def test_resumes_after_a_stop_in_the_middle_of_a_batch(
     spark, awkward_dir, tmp_path, monkeypatch, job, writes_before_stop
 ):
-    write, written = VersionedTable.replace, []
+    kind, method = (AppendedTable, "append") if job is jobs.stream_order_pricing else (VersionedTable, "replace")
+    write, written = getattr(kind, method), []
 
     def write_then_stop(table, *arguments, batch=None, **options):
         write(table, *arguments, batch=batch, **options)
@@ -41,7 +42,7 @@ def test_resumes_after_a_stop_in_the_middle_of_a_batch(
 
     before = spark.conf.getAll
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
-        patch.setattr(VersionedTable, "replace", write_then_stop)
+        patch.setattr(kind, method, write_then_stop)
         job(spark, awkward_dir, str(tmp_path))
     assert_same_rows(job(spark, awkward_dir, str(tmp_path)), run_sql(awkward_dir, equivalent_sql(job))[1])
     assert spark.conf.getAll == before
