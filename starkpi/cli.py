@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or evaluate measures."""
+"""The command line: list the jobs, run one, evaluate measures, run SQL, or load CSV exports."""
 
 from __future__ import annotations
 
@@ -17,10 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from starkpi.measures import Between, format_measures
 from starkpi.measures.catalog import BUILT_IN
 from starkpi.plans.dashboard.jobs import adhoc_measure_evaluation
+from starkpi.plans.quality.totals import control_totals
 from starkpi.registry import Job, all_jobs
-from starkpi.roles import ROLE_ZONES
+from starkpi.roles import ROLE_ZONES, for_role
+from starkpi.schema import STAR_TABLES
 from starkpi.session import build_session
+from starkpi.sources.catalog import create_views
+from starkpi.sources.csv_files import read_csv
 from starkpi.sources.jdbc import Database
+from starkpi.sources.parquet import read_star, write_star
 
 # The job parameters that have an option of their own.
 _OPTIONS = {
@@ -46,13 +51,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("starkpi").setLevel(logging.INFO)
     try:
-        result = (_run if arguments.command == "run" else _evaluate)(arguments)
+        result = arguments.perform(arguments)
         if arguments.save:
             result.write.parquet(arguments.save)
         else:
             result.show(arguments.rows, truncate=False)
     except (ValueError, AnalysisException, DateTimeException, NumberFormatException) as problem:
-        parser.exit(1, f"starkpi: {str(problem).splitlines()[0]}\n")
+        parser.exit(1, f"starkpi: {str(problem).strip().splitlines()[0]}\n")
 
 
 def _session(arguments: argparse.Namespace) -> SparkSession:
@@ -101,6 +106,25 @@ def _evaluate(arguments: argparse.Namespace) -> DataFrame:
     return format_measures(cells) if arguments.formatted else cells
 
 
+def _sql(arguments: argparse.Namespace) -> DataFrame:
+    spark = _session(arguments)
+    star = read_star(spark, arguments.data_dir)
+    create_views(for_role(star, arguments.role) if arguments.role else star, dict(arguments.name))
+    return spark.sql(arguments.statement)
+
+
+def _load_csv(arguments: argparse.Namespace) -> DataFrame:
+    exported = read_csv(_session(arguments), arguments.folder, dict(arguments.name))
+    return control_totals(write_star(exported, arguments.output, cluster=False))
+
+
+def _table_name(text: str) -> tuple[str, str]:
+    table, _, name = text.partition("=")
+    if table not in STAR_TABLES or not name:
+        raise argparse.ArgumentTypeError(f"write TABLE=NAME, where TABLE is one of {', '.join(STAR_TABLES)}")
+    return table, name
+
+
 def _slicer(text: str) -> tuple[str, Any]:
     column, equals, choice = text.partition("=")
     if not equals:
@@ -117,28 +141,40 @@ def _database(path: str) -> Database:
 
 
 def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--filter", type=_slicer, action="append", default=[], help="COLUMN=A,B or COLUMN=LOW..HIGH")
-    common.add_argument("--role", choices=ROLE_ZONES, help="see only this role's sales")
+    common, data, slicers, role, names = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     common.add_argument("--master", help="the Spark master, if not the configured one")
     common.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
     common.add_argument("--rows", type=int, default=40, help="how many rows to print otherwise")
+    data.add_argument("--data", dest="data_dir", required=True, metavar="FOLDER", help="where the tables are")
+    slicers.add_argument("--filter", type=_slicer, action="append", default=[], help="COLUMN=A,B or COLUMN=LOW..HIGH")
+    role.add_argument("--role", choices=ROLE_ZONES, help="see only this role's sales")
+    names.add_argument("--name", type=_table_name, action="append", default=[], help="such as sales=Ventas")
 
     parser = argparse.ArgumentParser(prog="starkpi", description="Sales analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
 
-    run = commands.add_parser("run", parents=[common], help="run a job")
+    run = commands.add_parser("run", parents=[common, slicers, role], help="run a job")
     run.add_argument("job")
-    run.add_argument("--data", dest="data_dir", metavar="FOLDER", help="where the tables are")
+    run.add_argument("--data", dest="data_dir", metavar="FOLDER", help="where the tables are, if the job reads any")
     run.add_argument("--output", metavar="FOLDER", help="where a job that stores tables keeps them")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a setting shown by 'list'")
     run.add_argument("--database", type=_database, metavar="FILE", help="connection settings, as JSON")
+    run.set_defaults(perform=_run)
 
-    evaluate = commands.add_parser("evaluate", parents=[common], help="evaluate measures")
+    evaluate = commands.add_parser("evaluate", parents=[common, data, slicers, role], help="evaluate measures")
     evaluate.add_argument("measures", nargs="+", choices=BUILT_IN, metavar="MEASURE", help=", ".join(BUILT_IN))
-    evaluate.add_argument("--data", dest="data_dir", required=True, metavar="FOLDER", help="where the tables are")
     evaluate.add_argument("--by", nargs="+", default=[], metavar="COLUMN", help="such as calendar.anio")
     evaluate.add_argument("--totals", action="store_true", help="add subtotals and the grand total")
     evaluate.add_argument("--formatted", action="store_true", help="show currency and percent text")
+    evaluate.set_defaults(perform=_evaluate)
+
+    sql = commands.add_parser("sql", parents=[common, data, role, names], help="query the star in Spark SQL")
+    sql.add_argument("statement")
+    sql.set_defaults(perform=_sql)
+
+    load_csv = commands.add_parser("load-csv", parents=[common, names], help="store five CSV exports as a star")
+    load_csv.add_argument("folder", help="where the exports are, each as <table>.csv")
+    load_csv.add_argument("--output", required=True, metavar="FOLDER", help="where the star's tables are replaced")
+    load_csv.set_defaults(perform=_load_csv)
     return parser

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,3 +68,9 @@ def load_star(star: Star, namespace: str) -> Star:
 def read_namespace(spark: SparkSession, namespace: str) -> Star:
     """The star whose tables are in `namespace`."""
     return Star(lambda name: spark.table(_identifier(namespace, STAR_TABLES[name].name)))
+
+
+def create_views(star: Star, names: Mapping[str, str] | None = None) -> None:
+    """Offer the five tables to this session's SQL. `names` gives other names for 'sales', 'calendar' and so on."""
+    for name, table in star.tables().items():
+        table.createOrReplaceTempView(_identifier((names or {}).get(name, STAR_TABLES[name].name)))

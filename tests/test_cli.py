@@ -10,6 +10,7 @@ from starkpi.cli import main
 from starkpi.plans.dashboard import pages
 from starkpi.plans.reports.trends import sales_summary
 from starkpi.registry import all_jobs
+from starkpi.sources.csv_files import export_csv
 from starkpi.sources.jdbc import embedded_database, write_jdbc
 from tests.support import assert_same_rows
 
@@ -46,6 +47,23 @@ def test_evaluate_reads_slicers_from_text(spark, awkward_dir, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), expected)
 
 
+def test_sql_sees_a_role_s_sales_under_the_given_name(spark, awkward_dir, tmp_path):
+    statement = "SELECT id_venta, anio FROM Ventas JOIN dim_calendario USING (fecha)"
+    options = ["--name", "sales=Ventas", "--role", "Centro", "--data", awkward_dir, "--save", f"{tmp_path}/out"]
+    main(["sql", statement, *options])
+    star = for_role(read_star(spark, awkward_dir), "Centro")
+    expected = star.sales.join(star.calendar, "fecha").select("id_venta", "anio")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), expected)
+
+
+def test_csv_exports_load_as_a_star(spark, awkward_dir, tmp_path):
+    star = read_star(spark, awkward_dir)
+    export_csv(star, f"{tmp_path}/csv")
+    main(["load-csv", f"{tmp_path}/csv", "--output", f"{tmp_path}/star"])
+    for name, table in read_star(spark, f"{tmp_path}/star").tables().items():
+        assert_same_rows(table, star.table(name).replace("", None))
+
+
 def test_import_stores_a_snapshot_of_the_named_database(spark, awkward_dir, tmp_path):
     star, database = read_star(spark, awkward_dir), embedded_database(spark, f"{tmp_path}/database")
     write_jdbc(star, database)
@@ -69,6 +87,8 @@ def test_missing_source_is_named(capsys, job, option):
         (["run", "monthly_sales", "--output", "somewhere"], "takes no --output"),
         (["run", "monthly_sales", "--role", "AMBA"], "takes no --role"),
         (["run", "ytd_comparison", "--set", "anio=2025"], "has no setting"),
+        (["sql", "SELEC 1"], "Syntax error"),
+        (["sql", "SELECT 1", "--name", "ventas=Ventas"], "TABLE=NAME"),
         (["evaluate", "unidades", "--by", "agents.edad"], "unknown column"),
         (["evaluate", "unidades", "--filter", "agents.zona"], "COLUMN=A,B"),
         (["evaluate", "unidades", "--filter", "calendar.anio=abc"], "'abc'"),
