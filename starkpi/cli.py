@@ -56,7 +56,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             result.write.parquet(arguments.save)
         else:
             result.show(arguments.rows, truncate=False)
-    except (ValueError, AnalysisException, DateTimeException, NumberFormatException) as problem:
+    except (ValueError, FileNotFoundError, AnalysisException, DateTimeException, NumberFormatException) as problem:
         parser.exit(1, f"starkpi: {str(problem).strip().splitlines()[0]}\n")
 
 

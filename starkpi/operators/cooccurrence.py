@@ -55,7 +55,9 @@ class Baskets:
             numbered = stage(with_row_number(sizes, ["size", *basket], "_number"))
             large = stage(contents.join(numbered, basket).select(F.col("_number").alias("basket"), "size", "item"))
             rows = rows.join(crowded, "_hash", "left_anti")
-        lists = rows.groupBy("_hash", *basket).agg(F.sort_array(F.collect_set("item")).alias("items"))
+        # What is left hardly shrinks and has no hot key, so it is shuffled as rows and not as partial lists.
+        by_basket = rows.repartition("_hash").groupBy("_hash", *basket)
+        lists = by_basket.agg(F.sort_array(F.collect_set("item")).alias("items"))
         return cls(stage(lists.select("items")), large, block)
 
     def total(self) -> Column:

@@ -21,8 +21,8 @@ def table_path(location: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, location: str, table: Table) -> DataFrame:
-    """Read a table with its declared schema."""
-    return spark.read.schema(table.ddl).parquet(table_path(location, table.name))
+    """Read a table with exactly its declared columns, however its folders are partitioned."""
+    return spark.read.schema(table.ddl).parquet(table_path(location, table.name)).select(*table.columns)
 
 
 def read_star(spark: SparkSession, location: str) -> Star:

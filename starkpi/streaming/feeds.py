@@ -14,8 +14,9 @@ _SPLIT_DONE = "_SPLIT"
 
 
 def read_feed(spark: SparkSession, folder: str, table: Table, files_per_batch: int = 1000) -> DataFrame:
-    """A stream of the Parquet files that arrive in `folder`, with `table`'s declared schema."""
-    return spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    """A stream of the Parquet files that arrive in `folder`, with exactly `table`'s declared columns."""
+    reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder).select(*table.columns)
 
 
 def replay(spark: SparkSession, data_dir: str, table: Table, location: str, batches: int = 3) -> DataFrame:

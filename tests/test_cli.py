@@ -1,7 +1,10 @@
 from __future__ import annotations
 
+import inspect
 import json
+import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -21,6 +24,12 @@ def test_list_describes_every_job(capsys):
     assert [name for name, _ in lines] == list(all_jobs())
 
 
+def test_job_guide_is_up_to_date():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    listed = dict(re.findall(r"^\| `(\w+)` \| (.*?) \|", guide, re.MULTILINE))
+    assert listed == {name: inspect.getdoc(job).splitlines()[0] for name, job in all_jobs().items()}
+
+
 def test_run_passes_the_output_folder(spark, awkward_dir, tmp_path, capsys):
     main(["run", "star_csv_export", "--data", awkward_dir, "--output", str(tmp_path)])
     assert "fact_ventas" in capsys.readouterr().out and (tmp_path / "fact_ventas.csv").is_dir()

@@ -44,6 +44,16 @@ def test_parquet_round_trip_lays_sales_out_by_date(spark, awkward_dir, tmp_path,
     assert len(spans) > 1 and all(earlier[1] <= later[0] for earlier, later in zip(spans, spans[1:]))
 
 
+def test_partition_folders_neither_add_nor_move_columns(spark, awkward_dir, tmp_path):
+    sales = read_star(spark, awkward_dir).sales
+    sales.withColumn("anio", F.year("fecha")).write.partitionBy("anio", "cantidad").parquet(
+        f"{tmp_path}/{SALES.name}.parquet"
+    )
+    stored = read_star(spark, str(tmp_path)).sales
+    assert stored.dtypes == sales.dtypes
+    assert_same_rows(stored, sales)
+
+
 def test_csv_round_trip_loses_only_empty_text(spark, awkward_dir, tmp_path):
     star = read_star(spark, awkward_dir)
     star = star.with_column("agents", "gerente", F.concat("gerente", F.lit('\r\n#\\"\r')))
@@ -141,7 +151,8 @@ def test_database_round_trip_replaces_an_earlier_load(spark, awkward_dir, tmp_pa
     jdbc.write_jdbc(star.with_column("sales", "estado", F.lit("earlier")), database)
     jdbc.write_jdbc(star, database)
     assert_same_star(jdbc.read_jdbc(spark, database), star)
-    assert jdbc.read_jdbc(spark, database).sales.rdd.getNumPartitions() == database.connections
+    for name in ["sales", "customers", "products", "agents"]:
+        assert jdbc.read_jdbc(spark, database).table(name).rdd.getNumPartitions() == database.connections
     slices = ['"cantidad" > 1', '"cantidad" <= 1 OR "cantidad" IS NULL']
     assert_same_rows(jdbc.read_jdbc(spark, database, slices).sales, star.sales)
 

@@ -7,11 +7,12 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starkpi.plans.preparation.jobs import sales_fact_build
 from starkpi.registry import equivalent_sql
-from starkpi.schema import AGENTS, COMPLETED, SALE_CHANGES, SALES
+from starkpi.schema import AGENTS, COMPLETED, ORDER_LINES, SALE_CHANGES, SALES
 from starkpi.sources.parquet import publish, read_table
 from starkpi.sources.versioned import VersionedTable
-from starkpi.streaming import corrections, jobs, targets, totals
+from starkpi.streaming import corrections, jobs, orders, targets, totals
 from starkpi.streaming.feeds import read_feed, replay
 from starkpi.streaming.sinks import AppendedTable, KeyedTable
 from tests.support import assert_same_rows, frame, run_sql
@@ -67,6 +68,15 @@ def test_job_picks_up_the_files_that_arrive_between_runs(spark, awkward_dir, emp
     assert_same_rows(days, run_sql(awkward_dir, equivalent_sql(jobs.stream_daily_zone_sales))[1])
 
 
+def test_lines_resent_on_another_day_are_priced_or_held_back_once(spark, awkward_dir, tmp_path):
+    for day in (1, 2):
+        read_table(spark, awkward_dir, ORDER_LINES).write.parquet(f"{tmp_path}/in/dia={day}")
+        jobs.stream_order_pricing(spark, awkward_dir, f"{tmp_path}/job", feed=f"{tmp_path}/in")
+    built, held_back = sales_fact_build(spark, awkward_dir), orders.quarantine_table(spark, f"{tmp_path}/job").read()
+    assert_same_rows(read_table(spark, f"{tmp_path}/job", SALES), built.where("monto_total IS NOT NULL"))
+    assert_same_rows(held_back.select(*SALES.columns), built.where("monto_total IS NULL"))
+
+
 def test_late_sales_move_and_withdraw_a_reached_target(spark, tmp_path):
     agents = frame(spark, AGENTS, [{"id_agente": "a", "target_mensual": 100}])
 
