@@ -22,6 +22,11 @@ def _broadcast_limit(frame: DataFrame) -> int:
     return frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def allows_broadcasts(frame: DataFrame) -> bool:
+    """Whether the session of `frame` has left broadcast joins switched on."""
+    return _broadcast_limit(frame) >= 0
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's size estimate of `frame` is within the session's broadcast threshold."""
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= _broadcast_limit(frame)

@@ -3,6 +3,7 @@
 A day's changes are often too many to broadcast and still a tiny share of the sales. A Bloom filter of
 their keys has a bounded size, so it can be broadcast whatever their number. Only the rows that pass it go
 on to the exact join. An overfull filter passes more rows, which costs time and never changes the result.
+A session that has switched broadcasts off gets the plain join.
 """
 
 from __future__ import annotations
@@ -11,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkpi.functions.bitsets import singleton
-from starkpi.operators.joins import fits_broadcast
+from starkpi.operators.joins import allows_broadcasts, fits_broadcast
 
-# The filter is a table of 64-bit words, and each key sets a few bits in one of them.
+# The filter is a table of 64-bit words, 32 MB of them at most, and each key sets a few bits in one of them.
 MAX_FILTER_WORDS = 2**22
 _KEYS_PER_WORD = 4
 _BITS_PER_KEY = 4
@@ -25,7 +26,7 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     count, lowest, highest = keys.agg(F.count(key), F.min(key), F.max(key)).first()
     # The literal bounds let the scan skip the files that hold none of the keys.
     rows = rows.where(F.col(key).between(lowest, highest))
-    if not fits_broadcast(keys):
+    if _worth_sifting(keys):
         rows = _sift(rows, keys, key, count)[0]
     return rows.join(keys, key, "left_semi").select(*rows.columns)
 
@@ -33,12 +34,16 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
 def rows_without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The `rows` whose `key` does not occur in `keys`, which is read several times and should be stored."""
     keys = keys.select(key)
-    if fits_broadcast(keys):
+    if not _worth_sifting(keys):
         return rows.join(keys, key, "left_anti").select(*rows.columns)
     suspected, cleared = _sift(rows, keys, key, keys.count())
     return cleared.unionByName(suspected.join(keys, key, "left_anti"))
 
 
+def _worth_sifting(keys: DataFrame) -> bool:
+    return allows_broadcasts(keys) and not fits_broadcast(keys)
+
+
 def _sift(rows: DataFrame, keys: DataFrame, key: str, count: int) -> tuple[DataFrame, DataFrame]:
     """Split `rows` into those whose key may be among the `count` keys, and those whose key is not."""
     hashed = F.xxhash64(key)

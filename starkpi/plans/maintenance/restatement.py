@@ -54,4 +54,5 @@ def revenue_restatement(sales: DataFrame, changes: DataFrame) -> DataFrame:
         .agg(F.sum("monto_total").alias("amount"))
         .groupBy(month_label("month").alias("anio_mes"))
         .agg(*map(total, [_OPENING, *causes]), money(F.sum("amount")).alias("ventas_despues"))
+        .orderBy("anio_mes")
     )

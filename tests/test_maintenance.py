@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from starkpi.plans.maintenance import jobs, sales_store, summaries, upserts
@@ -8,7 +9,8 @@ from starkpi.registry import equivalent_sql
 from starkpi.schema import AGENTS, CSV_LINES, CUSTOMERS, SALE_CHANGES, SALES
 from starkpi.sources.parquet import read_table
 from starkpi.sources.versioned import VersionedTable
-from tests.support import assert_same_rows, frame, rows, run_sql, small_star
+from starkpi.streaming.jobs import stream_corrected_monthly_sales
+from tests.support import assert_same_rows, frame, rows, run_sql, settings, small_star
 
 FOUR_MONTHS = [{"fecha": f"2023-0{month}-15", "monto_total": month} for month in range(1, 5)]
 MOVE_AND_DELETE = [
@@ -42,6 +44,20 @@ def test_merge_gives_the_same_sales_in_any_order_of_deliveries(spark, awkward_di
     assert_same_rows(sales_store.stored_sales(table), run_sql(awkward_dir, equivalent_sql(jobs.sales_change_merge))[1])
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.sales_change_merge,
+        jobs.monthly_summary_incremental_refresh,
+        jobs.revenue_restatement,
+        stream_corrected_monthly_sales,
+    ],
+)
+def test_changes_too_many_to_broadcast_find_their_sales(spark, awkward_dir, job):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        assert_same_rows(job(spark, awkward_dir), run_sql(awkward_dir, equivalent_sql(job))[1])
+
+
 def test_summary_refresh_leaves_other_months_alone_and_drops_emptied_ones(spark, tmp_path):
     table, sales = VersionedTable(spark, str(tmp_path)), small_star(spark, FOUR_MONTHS).sales
     summaries.store_summary(table, sales)

@@ -108,12 +108,14 @@ def test_broadcast_follows_the_session_threshold(spark):
 
 
 @pytest.mark.parametrize("count, words", [(0, 8), (3000, 1), (3000, membership.MAX_FILTER_WORDS)])
-def test_rows_with_and_without_keys_whatever_the_filter_holds(spark, monkeypatch, count, words):
+@pytest.mark.parametrize("threshold", ["1", "-1"])
+def test_rows_with_and_without_keys_whatever_the_filter_holds(spark, monkeypatch, count, words, threshold):
     monkeypatch.setattr(membership, "MAX_FILTER_WORDS", words)
     table = spark.range(10_000).select("id", F.when(F.col("id") > 5, F.hex(F.col("id") % 9000)).alias("key"))
     keys = spark.range(count).select(F.hex(F.col("id") % 2000 * 7).alias("key"))
     for find, how in [(membership.rows_with_keys, "left_semi"), (membership.rows_without_keys, "left_anti")]:
-        assert_same_rows(find(table, keys, "key"), table.join(keys, "key", how).select("id", "key"))
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+            assert_same_rows(find(table, keys, "key"), table.join(keys, "key", how).select("id", "key"))
 
 
 def test_null_safe_join(spark):
