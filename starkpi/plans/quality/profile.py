@@ -24,18 +24,18 @@ def column_profile(star: Star) -> DataFrame:
 
 
 def _profile(table: Table, column: str) -> Column:
-    width, blank = table.widths.get(column), F.lit(None)
-    is_text, length = width is not None, F.length(column)
-    padded = F.col(column).startswith(" ") | F.col(column).endswith(" ")
-    return F.struct(
-        F.lit(table.name).alias("tabla"),
-        F.lit(column).alias("columna"),
-        F.lit(table.declared[column]).alias("tipo"),
-        F.count("*").alias("filas"),
-        (F.count("*") - F.count(column)).alias("nulos"),
-        (blank if is_text else F.min(column)).cast("string").alias("minimo"),
-        (blank if is_text else F.max(column)).cast("string").alias("maximo"),
-        (F.max(length) if is_text else blank).cast("int").alias("largo_maximo"),
-        (F.count_if(length > width) if is_text else blank).cast("bigint").alias("excedidos"),
-        (F.count_if(padded) if is_text else blank).cast("bigint").alias("con_espacios"),
+    lowest = highest = longest = too_long = padded = "NULL"
+    if column in table.widths:
+        longest = f"max(length({column}))"
+        too_long = f"count_if(length({column}) > {table.widths[column]})"
+        padded = f"count_if(startswith({column}, ' ') OR endswith({column}, ' '))"
+    else:
+        lowest, highest = f"min({column})", f"max({column})"
+    return F.expr(
+        f"""struct(
+            '{table.name}' AS tabla, '{column}' AS columna, '{table.declared[column]}' AS tipo,
+            count(*) AS filas, count(*) - count({column}) AS nulos,
+            string({lowest}) AS minimo, string({highest}) AS maximo,
+            int({longest}) AS largo_maximo, bigint({too_long}) AS excedidos, bigint({padded}) AS con_espacios
+        )"""
     )
