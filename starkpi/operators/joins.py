@@ -73,8 +73,10 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, list[str]]:
 def _salted_join(rows: DataFrame, dimension: DataFrame, key: str, hot: list[str], how: str) -> DataFrame:
     salts = parallelism(rows.sparkSession)
     is_hot = F.col(key).isNull() | F.col(key).cast("string").isin(hot)
-    # Unlike a random number, the partition number is the same when a lost task is run again.
-    spread = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    # Unlike a random number, this is the same when a lost task is run again. The partition number parts equal rows.
+    hashable = [rows[f"`{name}`"] for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *hashable), F.lit(salts))
+    spread = rows.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))
     copies = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return spread.join(copies, [key, _SALT], how).drop(_SALT)
 

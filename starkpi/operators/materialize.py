@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
 from starkpi.sources.files import resolve
 from starkpi.workspace import new_folder, shared_folder
 
+_Folders = list[tuple[JavaObject, JavaObject]]
+_staged_in_block: ContextVar[_Folders | None] = ContextVar("staged_in_block", default=None)
+
 
 def pin(frame: DataFrame) -> DataFrame:
     """Compute `frame` now and cut its lineage, so that every later use reads the same partitions."""
@@ -15,14 +23,42 @@ def pin(frame: DataFrame) -> DataFrame:
 
 
 def stage(frame: DataFrame) -> DataFrame:
-    """Compute `frame` now into a new Parquet table, which is removed when the application ends.
+    """Compute `frame` now into a new Parquet table.
 
     This costs more than `pin`, but later uses read only the columns they need, and Spark knows the
-    table's true size when it decides whether to broadcast it.
+    table's true size when it decides whether to broadcast it. The table is removed at the end of the
+    enclosing `scratch_tables` block, or else when the application ends.
     """
+    return _write(frame, _staged_in_block.get())
+
+
+def stage_result(build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what `build` returns, and remove at once the tables that it staged on the way."""
+    enclosing = _staged_in_block.get()
+    with scratch_tables():
+        return _write(build(), enclosing)
+
+
+@contextmanager
+def scratch_tables() -> Iterator[None]:
+    """Remove the tables staged within the block when it ends. Write or collect the results inside it."""
+    folders: _Folders = []
+    token = _staged_in_block.set(folders)
+    try:
+        yield
+    finally:
+        _staged_in_block.reset(token)
+        for file_system, staged in folders:
+            file_system.delete(staged, True)
+            file_system.cancelDeleteOnExit(staged)
+
+
+def _write(frame: DataFrame, block: _Folders | None) -> DataFrame:
     spark = frame.sparkSession
     folder = new_folder(spark, "stage")
     frame.write.mode("errorifexists").parquet(folder)
     file_system, just_written = resolve(spark, folder)
     file_system.deleteOnExit(just_written)
+    if block is not None:
+        block.append((file_system, just_written))
     return spark.read.schema(frame.schema).parquet(folder)

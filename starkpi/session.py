@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -59,5 +60,5 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def in_parallel(spark: SparkSession, action: Callable[[T], R], items: Iterable[T], width: int = 6) -> list[R]:
     """Run independent Spark actions side by side, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(width) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
