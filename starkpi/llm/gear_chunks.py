@@ -33,7 +33,7 @@ class GearChunker:
 
     @property
     def margin(self) -> int:
-        """No more words than this, at either end of a repeated passage, lie outside the chunks that its copies share."""
+        """The most words, at either end of a repeated passage, that lie outside the chunks that its copies share."""
         return self.max_words + MEMORY - 1
 
     def shared_words(self, passage_words: int) -> int:

@@ -3,17 +3,32 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starkpi.llm import decontamination, near_duplicates, quality, repeated_passages
+from starkpi.llm import decontamination, language_model, near_duplicates, quality, repeated_passages
 from starkpi.llm.chat_formatting import rotate_perspectives
+from starkpi.llm.license_model import train_license_model
+from starkpi.llm.license_notices import standard_notices
+from starkpi.llm.license_scan import ordinary_paragraphs, scan_licenses
 from starkpi.llm.packing import pack_sequences
+from starkpi.llm.page_labels import label_pages
 from starkpi.llm.tables import read, trusted_documents
 from starkpi.llm.token_counts import count_tokens
+from starkpi.llm.unigram_scores import unigram_scores
+from starkpi.llm.url_filters import ALLOW, BLOCK, UrlRule, judge_urls
 
 COUNTING_TOKENIZER = "word_bpe_49k.json"
+MODELLING_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+URL_RULES = (
+    UrlRule(ALLOW, "com", "/"),
+    UrlRule(BLOCK, "example.com", "/en/"),
+    UrlRule(ALLOW, "www.example.com", "/en/"),
+    UrlRule(BLOCK, "net", "/es/"),
+    UrlRule(BLOCK, "net", "/fr/"),
+)
 
 
 def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
@@ -69,3 +84,27 @@ def deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     shortened = repeated_passages.remove_passages(documents, passages, listed_as="removed_passages")
     removed = F.aggregate("removed_passages.n_words", F.lit(0).cast("long"), lambda total, words: total + words)
     return shortened.withColumns({"n_removed_words": removed, "has_repeats": removed > 0})
+
+
+def url_verdicts(spark: SparkSession, data_dir: str, rules: Sequence[UrlRule] = URL_RULES) -> DataFrame:
+    """Allow or block every page: by `rules`, or else by how bad the pages under its path template look."""
+    pages = read(spark, data_dir, "pages")
+    return judge_urls(pages, label_pages(pages), rules)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's log10 probability under an attention model and a unigram one, learned from nine tenths."""
+    documents, vocabulary = read(spark, data_dir, "documents"), tokenizer_path(MODELLING_VOCABULARY, tokenizer_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    encoded = language_model.encode_documents(documents, vocabulary)
+    model = language_model.train_language_model(encoded.where(~held_out), vocabulary)
+    baseline = unigram_scores(documents, documents.where(~held_out))
+    both = baseline.join(language_model.score_documents(encoded, model), "doc_id")
+    return both.select("doc_id", held_out.alias("held_out"), *baseline.columns[1:], "score", "n_subwords")
+
+
+def license_findings(spark: SparkSession, data_dir: str, max_training_paragraphs: int = 2000) -> DataFrame:
+    """The licences that every document states. Ordinary prose is learned from a bounded sample of its paragraphs."""
+    documents = read(spark, data_dir, "documents")
+    model = train_license_model(spark, standard_notices(), ordinary_paragraphs(documents, max_training_paragraphs))
+    return scan_licenses(documents, model)

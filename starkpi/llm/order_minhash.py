@@ -1,4 +1,4 @@
-"""Order MinHash sketches of one text (Marçais, DeBlasio, Pandey and Kingsford, 2019), and the exact test of a pair."""
+"""Order MinHash sketches of one text (Marçais et al., Bioinformatics 2019), and the exact test of a pair."""
 
 from __future__ import annotations
 

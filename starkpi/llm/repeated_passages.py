@@ -95,8 +95,8 @@ def _chunks(corpus: DataFrame, chunker: GearChunker) -> DataFrame:
             all_again.append(again)
         return [batch["doc_id"], all_bounds, all_digests, all_again]
 
-    stored = stage(map_batches(corpus, cut, "doc_id long, bounds array<int>, digests array<long>, again array<boolean>"))
-    index = F.col("index")
+    columns = "doc_id long, bounds array<int>, digests array<long>, again array<boolean>"
+    stored, index = stage(map_batches(corpus, cut, columns)), F.col("index")
     return stored.select("*", F.posexplode("digests").alias("index", "digest")).select(
         "doc_id",
         "digest",

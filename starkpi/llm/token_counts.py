@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from starkpi.llm.text import spread, texts
 from starkpi.llm.transducer import CHUNK, Transducer
 from starkpi.llm.word_bpe import START, WordBpe, check_supported
-from starkpi.llm.workers import map_batches, slices
+from starkpi.llm.workers import map_batches
 
 _BYTES_AT_ONCE = 1 << 20
 
@@ -32,11 +32,11 @@ def count_tokens(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(source)
 
     def count(batch: pa.RecordBatch) -> list:
-        counter = _counter(shared.value)
-        counts = [counter.count(part.to_pylist()) for part in slices(batch["text"], _BYTES_AT_ONCE)]
-        return [batch["doc_id"], pc.binary_length(batch["text"]).to_numpy(), np.concatenate(counts)]
+        counts = _counter(shared.value).count(batch["text"].to_pylist())
+        return [batch["doc_id"], pc.binary_length(batch["text"]).to_numpy(), counts]
 
-    return map_batches(spread(texts(documents)), count, "doc_id long, n_bytes long, n_tokens long")
+    columns = "doc_id long, n_bytes long, n_tokens long"
+    return map_batches(spread(texts(documents)), count, columns, ("text", _BYTES_AT_ONCE))
 
 
 class TokenCounter:

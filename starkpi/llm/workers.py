@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -42,25 +43,33 @@ def ship_code(spark: SparkSession) -> None:
     context.addPyFile(path.toString())
 
 
-def map_batches(frame: DataFrame, columns_of: Callable[[pa.RecordBatch], Sequence], schema: str) -> DataFrame:
-    """Turn each Arrow batch of `frame` into the columns of `schema`, given as lists, NumPy or Arrow arrays."""
+def map_batches(
+    frame: DataFrame,
+    columns_of: Callable[[pa.RecordBatch], Sequence],
+    schema: str,
+    limit: tuple[str, int] | None = None,
+) -> DataFrame:
+    """Turn each Arrow batch of `frame` into the columns of `schema`, given as lists, NumPy or Arrow arrays.
+
+    `limit` names a column, and about how many of its bytes a batch may hold.
+    """
     ship_code(frame.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                columns = [pa.array(values, field.type) for values, field in zip(columns_of(batch), arrow_schema)]
-                yield pa.RecordBatch.from_arrays(columns, schema=arrow_schema)
+        for batch in resized(batches, *limit) if limit else filter(len, batches):
+            columns = [pa.array(values, field.type) for values, field in zip(columns_of(batch), arrow_schema)]
+            yield pa.RecordBatch.from_arrays(columns, schema=arrow_schema)
 
     return frame.mapInArrow(convert, schema)
 
 
-def slices(values: pa.Array, size: int) -> Iterator[pa.Array]:
-    """Consecutive slices of strings or bytes, each of about `size` bytes or of a single longer value."""
-    group = np.cumsum(pc.binary_length(values).to_numpy(), dtype=np.int64) // size
-    edges = [0, *(np.flatnonzero(np.diff(group)) + 1), len(values)]
-    return (values[start:end] for start, end in zip(edges, edges[1:]))
+def resized(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that are not empty, and hold at most `size` bytes of `column` beyond their first row."""
+    for batch in filter(len, batches):
+        group = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64) // size
+        for start, end in pairwise([0, *(np.flatnonzero(np.diff(group)) + 1), len(batch)]):
+            yield batch[start:end]
 
 
 def word_hashes(words: Sequence[str]) -> np.ndarray:
