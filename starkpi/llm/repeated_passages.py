@@ -33,6 +33,9 @@ def find_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFra
     in the same document, so the first copy is never listed. It has `n_words` and the 0-based, half-open character
     range `start` to `end`. Words compare exactly, and the white space between them does not count. Null and empty
     texts have no passages, texts of any length are read whole, and a repeated row is not a copy of itself.
+
+    A passage's ends are found against the first occurrence of its chunks. Where that is a mere fragment of it, up
+    to `GearChunker.margin` words at each end go unnoticed, and with them a passage that is only just long enough.
     """
     chunker = GearChunker.for_passages(min_words)
 
@@ -146,8 +149,8 @@ def _passages(affected: DataFrame, min_words: int) -> DataFrame:
         found = []
         for value, edges in zip(batch["text"], batch["edges"]):
             text = value.as_py()
-            ranges = _extended_runs(word_hashes(text.split()), edges.as_py())
-            long = [(first, last) for first, last in ranges if last - first >= min_words]
+            runs = _extended_runs(word_hashes(text.split()), edges.as_py())
+            long = _merged((first, last) for first, last in runs if last - first >= min_words)
             words = list(_WORD.finditer(text)) if long else []
             found.append([(words[first].start(), words[last - 1].end(), last - first) for first, last in long])
         return [batch["doc_id"], found]
@@ -155,16 +158,22 @@ def _passages(affected: DataFrame, min_words: int) -> DataFrame:
     return map_batches(affected, delimit, f"doc_id long, passages {_PASSAGES}").where(F.size("passages") > 0)
 
 
-def _extended_runs(words: np.ndarray, edges: Iterable[Mapping]) -> list[list[int]]:
-    """The word ranges of the runs, grown as far as they agree with the first occurrences, and merged."""
-    grown = []
+def _extended_runs(words: np.ndarray, edges: Iterable[Mapping]) -> Iterable[tuple[int, int]]:
+    """The word ranges of the runs, grown as far as they agree with the first occurrences."""
+    grown: dict[int, tuple[int, int]] = {}
     for edge in edges:
         before, after = (np.frombuffer(edge[side], np.uint64) for side in ("before", "after"))
-        start = edge["start"] - _agreeing(words[: edge["start"]][::-1], before[::-1])
-        end = edge["end"] + _agreeing(words[edge["end"] :], after)
-        grown.append([min(start, edge["run_start"]), max(end, edge["run_end"])])
+        start, end = grown.get(edge["run_start"], (edge["run_start"], edge["run_end"]))
+        grown[edge["run_start"]] = (
+            min(start, edge["start"] - _agreeing(words[: edge["start"]][::-1], before[::-1])),
+            max(end, edge["end"] + _agreeing(words[edge["end"] :], after)),
+        )
+    return grown.values()
+
+
+def _merged(ranges: Iterable[tuple[int, int]]) -> list[list[int]]:
     merged: list[list[int]] = []
-    for start, end in sorted(grown):
+    for start, end in sorted(ranges):
         if merged and start <= merged[-1][1]:
             merged[-1][1] = max(merged[-1][1], end)
         else:
