@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ SAMPLE_FRACTION = 0.01
 
 _BYTES_PER_NARROW_ROW = 64
 _SALT = "_salt"
+_known_hot_keys: WeakKeyDictionary[DataFrame, dict[str, list[str]]] = WeakKeyDictionary()
 
 
 def _broadcast_limit(frame: DataFrame) -> int:
@@ -27,9 +30,14 @@ def allows_broadcasts(frame: DataFrame) -> bool:
     return _broadcast_limit(frame) >= 0
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's estimate of the size of `frame`. It is far too high where Spark has nothing to go by."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's size estimate of `frame` is within the session's broadcast threshold."""
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= _broadcast_limit(frame)
+    return estimated_bytes(frame) <= _broadcast_limit(frame)
 
 
 def broadcast_if_few(frame: DataFrame, rows: int) -> DataFrame:
@@ -49,10 +57,14 @@ def lookup(
     the rows of the most frequent keys and of the null key spread over all partitions. `how` is 'left'
     to keep rows without a match, or 'inner' to drop them. The frequent keys are found in a sample of
     `rows`; if those are costly to compute, give a cheaper table whose keys are distributed `like` them.
+    One table is sampled only once for each key, however often it is given.
     """
     columns = rows.columns + [c for key, table in dimensions.items() for c in table.columns if c != key]
     large = [key for key, table in dimensions.items() if not fits_broadcast(table)]
-    hot = _hot_keys(rows if like is None else like, large) if large else {}
+    sampled = rows if like is None else like
+    hot = _known_hot_keys.setdefault(sampled, {})
+    if unknown := [key for key in large if key not in hot]:
+        hot.update(_hot_keys(sampled, unknown))
     for key, table in dimensions.items():
         if key not in large:
             rows = rows.join(F.broadcast(table), key, how)
@@ -81,6 +93,23 @@ def _salted_join(rows: DataFrame, dimension: DataFrame, key: str, hot: list[str]
     return spread.join(copies, [key, _SALT], how).drop(_SALT)
 
 
+def all_combinations(left: DataFrame, right: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Each row of `left` with each row of `right` that has the same filled `within` columns.
+
+    This is only for results that consist of those combinations. Both sides are cut into blocks, and each pair of
+    blocks is a key of an equi-join, so the work is spread over all tasks and neither side has to be small.
+    """
+    tasks = parallelism(left.sparkSession)
+    blocks, grid = math.isqrt(tasks) + 1, ["_left_block", "_right_block"]
+
+    def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
+        rows = rows.withColumn(own, F.pmod(F.hash(*rows.columns), F.lit(blocks)))
+        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        return rows.repartition(tasks, *within, *grid)
+
+    return placed(left, *grid).join(placed(right, *reversed(grid)), [*within, *grid]).drop(*grid)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name, with null in the columns that a frame lacks."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from starkpi.functions.bitsets import singleton
 from starkpi.operators.joins import allows_broadcasts, fits_broadcast
 
-# The filter is a table of 64-bit words, 32 MB of them at most, and each key sets a few bits in one of them.
-MAX_FILTER_WORDS = 2**22
+# The filter is a table of 64-bit words, and each key sets a few bits in one of them. With its hash table,
+# a broadcast of this many takes about 64 MB.
+MAX_FILTER_WORDS = 2**20
 _KEYS_PER_WORD = 4
 _BITS_PER_KEY = 4
 

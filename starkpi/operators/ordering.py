@@ -57,8 +57,12 @@ def with_running_totals(
     )
 
 
-def with_row_number(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number the rows from 1 without gaps, with a single shuffle. `order` must have no ties."""
+def with_row_number(
+    frame: DataFrame, order: Sequence[Column | str], name: str, within: Sequence[str] = ()
+) -> DataFrame:
+    """Number the rows of each group from 1 without gaps, with a single shuffle. `order` must have no ties."""
+    if within:
+        return _with_row_number_in_groups(frame, order, name, within)
     sliced = _numbered_slices(frame, order)
     sizes = sliced.groupBy(_SLICE).agg(F.count("*").alias("rows"), F.min("_id").alias("first_id"))
     before = zero_if_blank(F.sum("rows").over(_earlier_slices([])))
@@ -67,6 +71,31 @@ def with_row_number(frame: DataFrame, order: Sequence[Column | str], name: str)
     return numbered.select(*frame.columns, (F.col("_id") + F.col("_shift")).alias(name))
 
 
+def _with_row_number_in_groups(
+    frame: DataFrame, order: Sequence[Column | str], name: str, within: Sequence[str]
+) -> DataFrame:
+    sliced = _numbered_slices(frame, [*within, *order])
+    sizes = sliced.groupBy(_SLICE, *within).agg(F.count("*").alias("_rows"))
+    carry = sizes.select(_SLICE, *within, F.sum("_rows").over(_earlier_slices(within)).alias("_before"))
+    local = sliced.withColumn("_place", F.row_number().over(Window.partitionBy(_SLICE, *within).orderBy("_id")))
+    numbered = join_null_safe(local, F.broadcast(carry.dropna(subset="_before")), [_SLICE, *within], "left")
+    return numbered.select(*frame.columns, (zero_if_blank("_before") + F.col("_place")).alias(name))
+
+
+def with_previous(
+    frame: DataFrame, value: str, name: str, within: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """Add, as `name`, the `value` of the group's row before this one, or null. `order` must have no ties."""
+    sliced, group = _numbered_slices(frame, [*within, *order]), F.struct(*within)
+    row = F.struct(group.alias("group"), F.col(value).alias("value"))
+    lasts = sliced.groupBy(_SLICE).agg(F.max_by(row, "_id").alias("_last"))
+    carry = lasts.select(_SLICE, F.lag("_last").over(_slice_order([])).alias("_carried"))
+    local = sliced.withColumn("_local", F.lag(row).over(Window.partitionBy(_SLICE, *within).orderBy("_id")))
+    before = F.coalesce("_local", "_carried")
+    previous = F.when(before["group"] == group, before["value"]).alias(name)
+    return local.join(F.broadcast(carry), _SLICE).select(*frame.columns, previous)
+
+
 def _numbered_slices(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sorted slices whose rows have an `_id` that is consecutive within the slice."""
     in_order = _slices(frame, order).sortWithinPartitions(*order)

@@ -40,7 +40,8 @@ def import_deliveries(lines: DataFrame, output: str) -> DataFrame:
     return reduce(DataFrame.union, outcomes).groupBy("archivo", "tabla", "resultado").agg(F.count("*").alias("filas"))
 
 
-def _import_table(lines: DataFrame, table: Table, output: str) -> DataFrame:
+def judge_lines(lines: DataFrame, table: Table) -> DataFrame:
+    """The lines of `table` with their typed values and their outcome (`resultado`)."""
     parsed = stage(parse_records(lines, table))
     # Only keys and line numbers are shuffled. Repeated keys are normally few enough to broadcast back.
     per_key = parsed.where(F.col("motivo").isNull()).groupBy(table.key)
@@ -49,9 +50,19 @@ def _import_table(lines: DataFrame, table: Table, output: str) -> DataFrame:
 
     superseded = F.when(F.col("id_linea") < F.col("last_line"), SUPERSEDED)
     outcome = F.coalesce("motivo", superseded, F.lit(LOADED))
-    judged = lookup(parsed, {table.key: repeated}).withColumn("resultado", outcome)
+    return lookup(parsed, {table.key: repeated}).withColumn("resultado", outcome)
+
+
+def split_loaded(judged: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
+    """The typed records to load, and the lines to hold back."""
     loaded = F.col("resultado") == LOADED
     held_back = judged.where(~loaded).select(*CSV_LINES.columns, "resultado", "columna")
-    publish(judged.where(loaded).select(*table.columns), output, table.name)
+    return judged.where(loaded).select(*table.columns), held_back
+
+
+def _import_table(lines: DataFrame, table: Table, output: str) -> DataFrame:
+    judged = judge_lines(lines, table)
+    records, held_back = split_loaded(judged, table)
+    publish(records, output, table.name)
     publish(held_back, f"{output}/cuarentena", table.name)
     return judged.select("archivo", "tabla", "resultado")

@@ -2,16 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from functools import reduce
-from itertools import groupby
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkpi.functions.dates import month_label
-from starkpi.operators.membership import rows_without_keys
 from starkpi.operators.ordering import latest_by_key
 from starkpi.schema import SALES
 
@@ -28,32 +22,10 @@ def deciding_messages(changes: DataFrame) -> DataFrame:
     return latest_by_key(changes, [SALES.key], MESSAGE_ORDER)
 
 
-def is_deletion() -> Column:
-    return F.col("operacion").eqNullSafe(DELETION)
-
-
-def apply_messages(sales: DataFrame, deciding: DataFrame) -> DataFrame:
-    """The sales after their `deciding_messages`, which should be stored."""
-    untouched = rows_without_keys(sales, deciding, SALES.key)
-    return untouched.unionByName(deciding.where(~is_deletion()).select(*sales.columns))
+def is_deletion(operation: str = "operacion") -> Column:
+    return F.col(operation).eqNullSafe(DELETION)
 
 
 def storage_month() -> Column:
     """The month under which a sale is stored."""
     return F.coalesce(month_label("fecha"), F.lit(UNDATED))
-
-
-def in_months(months: Collection[str]) -> Column:
-    """Whether a sale is stored under one of `months`, as date ranges by which a scan can skip files."""
-    dated = sorted(month for month in months if month != UNDATED)
-    tests = [F.col("fecha").isNull()] if UNDATED in months else []
-    # Consecutive months keep the same distance between their number and their position, and form one range.
-    for _, run in groupby(enumerate(dated), lambda entry: _month_number(entry[1]) - entry[0]):
-        starts = [F.lit(f"{month}-01").cast("date") for _, month in run]
-        tests.append(F.col("fecha").between(starts[0], F.last_day(starts[-1])))
-    return reduce(or_, tests, F.lit(False))
-
-
-def _month_number(label: str) -> int:
-    year, _, month = label.rpartition("-")
-    return int(year) * 12 + int(month)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from starkpi.plans.maintenance.sales_store import stored_sales
+from starkpi.plans.maintenance.sales_store import SalesStore
 from starkpi.schema import STAR_TABLES
 from starkpi.sources.parquet import read_star
 from starkpi.sources.versioned import VersionedTable
@@ -17,5 +17,5 @@ def read_maintained_star(spark: SparkSession, data_dir: str, output: str) -> Sta
     for name, table in STAR_TABLES.items():
         stored = VersionedTable(spark, f"{output}/{table.name}")
         if stored.exists():
-            maintained[name] = stored_sales(stored) if name == "sales" else stored.read().select(*table.columns)
+            maintained[name] = SalesStore(stored).sales() if name == "sales" else stored.read().select(*table.columns)
     return read_star(spark, data_dir).replace(**maintained)

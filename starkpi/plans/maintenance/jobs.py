@@ -11,22 +11,67 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starkpi.operators.materialize import stage
+from starkpi.operators.materialize import scratch_tables
 from starkpi.plans import defaults
-from starkpi.plans.maintenance import restatement, sales_store, summaries, upserts
-from starkpi.plans.maintenance.changes import apply_messages, deciding_messages
-from starkpi.schema import CSV_LINES, CUSTOMERS, SALE_CHANGES, SALES
-from starkpi.sources.parquet import read_table
+from starkpi.plans.maintenance import deliveries, history, incremental_load, restatement, summaries, upserts
+from starkpi.plans.maintenance.sales_store import SalesStore
+from starkpi.schema import CSV_LINES, CUSTOMERS, ORDER_LINES, SALE_CHANGES, SALES
+from starkpi.sources.parquet import read_star, read_table, read_unseen
 from starkpi.sources.versioned import VersionedTable
 from starkpi.workspace import output_folder
 
 
+def _merge_unseen(store: SalesStore, data_dir: str) -> None:
+    """Merge the files of change messages that `store` has not taken in yet."""
+    seen = store.table.current().notes.get("files", [])
+    messages, files = read_unseen(store.table.spark, data_dir, SALE_CHANGES, seen)
+    if files != seen:
+        store.merge(messages, files=files)
+
+
 def sales_change_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the change messages into the stored sales, copied from `data_dir` on the first run."""
-    table = VersionedTable(spark, f"{output_folder(spark, data_dir, output)}/{SALES.name}")
-    sales_store.open_store(table, read_table(spark, data_dir, SALES))
-    sales_store.merge_changes(table, read_table(spark, data_dir, SALE_CHANGES))
-    return sales_store.stored_sales(table)
+    store = SalesStore(VersionedTable(spark, f"{output_folder(spark, data_dir, output)}/{SALES.name}"))
+    store.open(read_table(spark, data_dir, SALES))
+    _merge_unseen(store, data_dir)
+    return store.sales()
+
+
+def sales_change_merge_in_deliveries(
+    spark: SparkSession, data_dir: str, output: str | None = None, runs: int = 4
+) -> DataFrame:
+    """Merge the change messages in several runs, out of order, and tell what each run did.
+
+    The messages are dealt out by the remainder of their number, and the highest remainder comes first.
+    """
+    output, changes = output_folder(spark, data_dir, output), read_table(spark, data_dir, SALE_CHANGES)
+    store = SalesStore(VersionedTable(spark, f"{output}/{SALES.name}"))
+    account = VersionedTable(spark, f"{output}/entregas")
+    store.open(read_table(spark, data_dir, SALES))
+    for run in range(1, runs + 1):
+        deliveries.merge_delivery(store, account, run, changes.where(F.pmod("id_novedad", F.lit(runs)) == runs - run))
+    return account.read()
+
+
+def sale_version_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store every version that each sale has had, with the time from which and until which it held."""
+    table = VersionedTable(spark, f"{output_folder(spark, data_dir, output)}/historial_ventas")
+    sales, changes = read_table(spark, data_dir, SALES), read_table(spark, data_dir, SALE_CHANGES)
+    with scratch_tables():
+        table.replace(history.version_history(sales, changes))
+    return table.read()
+
+
+def star_incremental_load(
+    spark: SparkSession, data_dir: str, output: str | None = None, feeds: str | None = None
+) -> DataFrame:
+    """Update the whole star from delivered files, order lines and change messages, and return its control totals.
+
+    The three feeds are read from the folder `feeds`, or else from `data_dir`.
+    """
+    stored = incremental_load.PublishedStar(spark, output_folder(spark, data_dir, output))
+    inputs = [read_table(spark, feeds or data_dir, table) for table in (CSV_LINES, ORDER_LINES, SALE_CHANGES)]
+    return incremental_load.totals_by_origin(incremental_load.update_star(stored, read_star(spark, data_dir), *inputs))
 
 
 def customer_dimension_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -41,15 +86,18 @@ def monthly_summary_incremental_refresh(
 ) -> DataFrame:
     """Refresh the month-by-zone summary for the changes made from `since` on.
 
-    On the first run, the summary is first stored as it stood before that day.
+    On the first run, the summary is first stored as it stood before that day. The merged sales are kept beside
+    it, so a later run reads only new files of messages, however late, and only the months that they touch.
     """
-    changes = read_table(spark, data_dir, SALE_CHANGES)
-    recent = F.col("emitida") >= F.lit(since).cast("timestamp_ntz")
-    before = apply_messages(read_table(spark, data_dir, SALES), stage(deciding_messages(changes.where(~recent))))
-    table = VersionedTable(spark, f"{output_folder(spark, data_dir, output)}/resumen_mensual")
-    if not table.exists():
-        summaries.store_summary(table, before)
-    return summaries.refresh_summary(table, before, changes.where(recent))
+    output = output_folder(spark, data_dir, output)
+    store = SalesStore(VersionedTable(spark, f"{output}/ventas_del_resumen"), cutoff=since)
+    summary = VersionedTable(spark, f"{output}/resumen_mensual")
+    earlier = read_table(spark, data_dir, SALE_CHANGES).where(~store.is_after_cutoff())
+    store.open(read_table(spark, data_dir, SALES), earlier)
+    summaries.refresh_summary(summary, store)
+    _merge_unseen(store, data_dir)
+    summaries.refresh_summary(summary, store)
+    return summaries.read_summary(summary)
 
 
 def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:

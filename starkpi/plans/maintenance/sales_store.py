@@ -1,58 +1,129 @@
-"""A stored fact table into which change messages are merged."""
+"""A stored fact table into which change messages are merged.
+
+Sales lie in a part for each month and hash bucket of their key, each with the message that last changed it.
+A delivery reads only the buckets of its keys, and rewrites only the parts that a changed sale leaves or enters.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from dataclasses import dataclass
+from datetime import date
+from typing import Any
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starkpi.operators.materialize import stage
-from starkpi.operators.membership import rows_with_keys, rows_without_keys
-from starkpi.plans.maintenance.changes import MESSAGE_ORDER, deciding_messages, is_deletion, storage_month
+from starkpi.operators.materialize import scratch_tables, stage
+from starkpi.operators.membership import rows_without_keys
+from starkpi.plans.maintenance.changes import MESSAGE_ORDER, is_deletion, storage_month
 from starkpi.schema import SALE_CHANGES, SALES
+from starkpi.sources.bucketed import BucketedTable, bucket_count, group_of
 from starkpi.sources.versioned import VersionedTable
 
-# The sales are stored by month, each with the message that last changed it. Deleted ones are remembered
-# in a part of their own, so that an older message in a later delivery cannot bring them back.
-_DELETED = "bajas"
-
-
-def _part() -> Column:
-    return F.when(is_deletion(), _DELETED).otherwise(storage_month())
-
-
-def _gathered_by_part(rows: DataFrame) -> DataFrame:
-    """Bring each part's rows together to avoid small files, but split a part too large for one task."""
-    return rows.withColumn("part", _part()).hint("rebalance", "part").select(*SALE_CHANGES.columns)
-
-
-def open_store(table: VersionedTable, sales: DataFrame) -> None:
-    """Store `sales` as the starting state, unless the table already has one."""
-    if table.exists():
-        return
-    no_message = {c: F.lit(None).cast(kind) for c, kind in SALE_CHANGES.types.items() if c not in SALES.columns}
-    table.replace(_gathered_by_part(sales.withColumns(no_message)), _part())
-
-
-def stored_sales(table: VersionedTable) -> DataFrame:
-    """The sales as they stand."""
-    return table.read(set(table.current().parts) - {_DELETED}).select(*SALES.columns)
-
-
-def merge_changes(table: VersionedTable, changes: DataFrame) -> list[str]:
-    """Apply the messages that are newer than what the table holds, and return the months rewritten.
-
-    Only months that a changed sale leaves or enters are rewritten, and all at once. Deliveries may
-    overlap, repeat or come out of order.
-    """
-    deciding = stage(deciding_messages(changes))
-    held = rows_with_keys(table.read(), deciding, SALES.key)
-    held = held.select(SALES.key, F.struct(*MESSAGE_ORDER).alias("applied"), _part().alias("old_part"))
-    is_newer = F.col("applied").isNull() | (F.struct(*MESSAGE_ORDER) > F.col("applied"))
-    news = stage(deciding.join(held, SALES.key, "left").where(is_newer))
-
-    parts = news.select(F.explode(F.array("old_part", _part())).alias("part")).dropna().distinct()
-    touched = sorted(row.part for row in parts.collect())
-    if touched:
-        kept = rows_without_keys(table.read(touched), news, SALES.key)
-        table.replace(kept.unionByName(_gathered_by_part(news)), _part(), replacing=touched)
-    return [part for part in touched if part != _DELETED]
+# Deleted sales are remembered under this month, so that an older message in a later delivery cannot bring them back.
+DELETED = "bajas"
+# What a delivery can do to a sale: add it, change it, delete it, or nothing because its message is not the newest.
+OUTCOMES = ["altas", "cambios", "bajas", "obsoletas"]
+# In a store with a cutoff: the message that had last changed the sale by then, and the `month` it left it in.
+AT_CUTOFF = "al_corte"
+
+
+def sales_buckets(sales: DataFrame) -> int:
+    """The buckets with which two years of `sales` make parts of about a gigabyte."""
+    return bucket_count(sales, 24 << 30, fewest=4)
+
+
+def stored_month() -> Column:
+    return F.when(is_deletion(), DELETED).otherwise(storage_month())
+
+
+@dataclass(frozen=True)
+class Merge:
+    """What a delivery did: the number of sales with each of `OUTCOMES`, and the months rewritten."""
+
+    counts: dict[str, int]
+    months: list[str]
+
+
+@dataclass(frozen=True)
+class SalesStore:
+    """The sales kept in `table`. With a `cutoff`, each also remembers its month just before that day."""
+
+    table: VersionedTable
+    cutoff: date | None = None
+
+    @property
+    def layout(self) -> BucketedTable:
+        return BucketedTable(self.table, (SALES.key,))
+
+    def open(self, sales: DataFrame, applied: DataFrame | None = None, buckets: int | None = None) -> None:
+        """Store `sales` as the starting state, unless there is one. `applied` messages precede any cutoff."""
+        if self.table.exists():
+            if (cutoff := self.table.current().notes["cutoff"]) != str(self.cutoff):
+                raise ValueError(f"{self.table.location} was begun with the cutoff {cutoff}")
+            return
+        no_message = {c: F.lit(None).cast(kind) for c, kind in SALE_CHANGES.types.items() if c not in SALES.columns}
+        rows = self._marked(sales.withColumns(no_message))
+        with scratch_tables():
+            if applied is not None:
+                deciding = stage(self._deciding(self._marked(applied)))
+                rows = rows_without_keys(rows, deciding, SALES.key).unionByName(deciding)
+            self.layout.fill(rows, stored_month(), buckets or sales_buckets(sales), cutoff=str(self.cutoff))
+
+    def sales(self, months: Collection[str] | None = None) -> DataFrame:
+        """The sales as they stand, of all months or of the given ones."""
+        months = map(group_of, self.table.current().parts) if months is None else months
+        return self.layout.read(set(months) - {DELETED}).select(*SALES.columns)
+
+    def merge(self, changes: DataFrame, **notes: Any) -> Merge:
+        """Apply, in one step, the messages that are newer than what the store holds.
+
+        Deliveries may overlap, repeat or come out of order. The counts and `notes` are stored in the same step.
+        """
+        with scratch_tables():
+            delivered = stage(self._deciding(self._marked(changes)))
+            whole_row = F.struct(*delivered.columns)
+            held = self.layout.find(delivered).select(SALES.key, whole_row.alias("old"))
+            paired = delivered.select(SALES.key, whole_row.alias("new")).join(held, SALES.key, "left")
+            judged = stage(paired.select("old", _outcome().alias("outcome"), self._successor().alias("new")))
+            counts = dict.fromkeys(OUTCOMES, 0) | dict(judged.groupBy("outcome").count().collect())
+
+            changed = judged.where(~F.col("new").eqNullSafe(F.col("old")))
+            old, new = changed.dropna(subset="old").select("old.*"), changed.select("new.*")
+            notes = {**notes, "counts": counts} if notes else {}
+            touched = self.layout.exchange(old, new, stored_month(), **notes)
+        return Merge(counts, sorted(set(map(group_of, touched)) - {DELETED}))
+
+    def is_after_cutoff(self) -> Column:
+        return F.coalesce(F.col("emitida") >= F.lit(self.cutoff).cast("timestamp_ntz"), F.lit(False))
+
+    def _marked(self, messages: DataFrame) -> DataFrame:
+        rows = messages.select(*SALE_CHANGES.columns)
+        if self.cutoff is None:
+            return rows
+        standing = F.struct(*MESSAGE_ORDER, stored_month().alias("month"))
+        return rows.withColumn(AT_CUTOFF, F.when(~self.is_after_cutoff(), standing))
+
+    def _deciding(self, rows: DataFrame) -> DataFrame:
+        latest = F.max_by(F.struct(*rows.columns), F.struct(*MESSAGE_ORDER))
+        latest = latest.withField(AT_CUTOFF, F.max(AT_CUTOFF)) if self.cutoff else latest
+        return rows.groupBy(SALES.key).agg(latest.alias("latest")).select("latest.*")
+
+    def _successor(self) -> Column:
+        """The row to store for a sale. Even an outdated message may change how the sale stood at the cutoff."""
+        latest = F.when(_is_outdated(), F.col("old")).otherwise(F.col("new"))
+        at_cutoff = F.greatest(f"old.{AT_CUTOFF}", f"new.{AT_CUTOFF}")
+        return latest.withField(AT_CUTOFF, at_cutoff) if self.cutoff else latest
+
+
+def _is_outdated() -> Column:
+    new, old = (F.struct(*[f"{side}.{column}" for column in MESSAGE_ORDER]) for side in ("new", "old"))
+    return new <= old
+
+
+def _outcome() -> Column:
+    added, changed, deleted, outdated = OUTCOMES
+    is_stored = F.col("old").isNotNull() & ~is_deletion("old.operacion")
+    outcome = F.when(_is_outdated(), outdated).when(is_deletion("new.operacion"), deleted)
+    return outcome.when(is_stored, changed).otherwise(added)

@@ -2,24 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkpi.functions.dates import month_label, month_start
 from starkpi.functions.numbers import money
-from starkpi.operators.materialize import stage
-from starkpi.operators.membership import rows_with_keys
-from starkpi.plans.maintenance.changes import (
-    UNDATED,
-    apply_messages,
-    deciding_messages,
-    in_months,
-    is_deletion,
-    storage_month,
-)
-from starkpi.schema import SALES
+from starkpi.plans.maintenance.changes import UNDATED
+from starkpi.plans.maintenance.sales_store import AT_CUTOFF, SalesStore, stored_month
 from starkpi.sources.versioned import VersionedTable
 from starkpi.star import completed
 
@@ -42,24 +31,32 @@ def _summary_month() -> Column:
     return F.coalesce("anio_mes", F.lit(UNDATED))
 
 
-def store_summary(table: VersionedTable, sales: DataFrame, months: Collection[str] | None = None) -> None:
-    """Recompute the given months of the summary, or all of it. Rows that have lost their sales go.
-
-    A count of customers cannot be adjusted by differences, so a month is always recomputed whole.
-    """
-    affected = sales if months is None else sales.where(in_months(months))
-    table.replace(monthly_summary(affected), _summary_month(), replacing=months)
-
-
-def refresh_summary(table: VersionedTable, sales: DataFrame, changes: DataFrame) -> DataFrame:
-    """Bring a summary of `sales` up to date with `changes`, and return it with a `recalculado` flag.
+def refresh_summary(summary: VersionedTable, store: SalesStore) -> list[str]:
+    """Recompute the months in which `store` has changed since `summary` was last refreshed, and return them.
 
-    The months recomputed are those in which a changed sale lies, before or after its change.
+    Only those months' parts are read. A count of customers cannot be adjusted by differences, so a month is
+    recomputed whole, and rows that have lost their sales go. The summary notes which version of the store it
+    shows, so a stop between a merge and its refresh loses nothing.
     """
-    deciding = stage(deciding_messages(changes))
-    before = rows_with_keys(sales, deciding, SALES.key).select("fecha")
-    after = deciding.where(~is_deletion()).select("fecha")
-    months = [row.month for row in before.union(after).select(storage_month().alias("month")).distinct().collect()]
-    if months:
-        store_summary(table, apply_messages(sales, deciding), months)
-    return table.read().withColumn("recalculado", _summary_month().isin(months))
+    notes = summary.current().notes
+    months = store.layout.groups_changed_since(notes.get("sales_version", 0))
+    if months or not summary.exists():
+        reach = {month: found for month, found in notes.get("reach", {}).items() if month not in months}
+        notes = {"sales_version": store.table.current().number, "reach": reach | _reach_of_recent(store, months)}
+        summary.replace(monthly_summary(store.sales(months)), _summary_month(), replacing=months, **notes)
+    return months
+
+
+def read_summary(summary: VersionedTable) -> DataFrame:
+    """The summary, with whether a sale changed since the store's cutoff lies in the month or did (`recalculado`)."""
+    reached = {month for found in summary.current().notes["reach"].values() for month in found}
+    return summary.read().withColumn("recalculado", _summary_month().isin(sorted(reached)))
+
+
+def _reach_of_recent(store: SalesStore, months: list[str]) -> dict[str, list[str]]:
+    """For each of `months` that holds sales changed since the cutoff: itself, and the months they lay in then."""
+    if store.cutoff is None:
+        return {}
+    recent = store.layout.read(months).where(store.is_after_cutoff())
+    moves = recent.groupBy(stored_month()).agg(F.collect_set(f"{AT_CUTOFF}.month")).collect()
+    return {month: sorted({month, *earlier}) for month, earlier in moves}

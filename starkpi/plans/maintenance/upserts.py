@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from starkpi.schema import Table
 from starkpi.sources.csv_lines import conform_records, latest_records
-from starkpi.sources.parquet import publish
+from starkpi.sources.files import exists
+from starkpi.sources.parquet import table_path
 from starkpi.sources.versioned import VersionedTable
 
 
@@ -28,16 +29,24 @@ def upsert_deliveries(opening: DataFrame, lines: DataFrame, table: Table, output
     """Update the dimension stored at `output` with each key's last valid line, and return it.
 
     The first run starts from the `opening` members, and a later one from what is stored. The dimension is
-    switched over in one step. This run's invalid lines go under `<output>/cuarentena`.
+    switched over in one step. Invalid lines join those of earlier runs under `<output>/cuarentena`.
     """
     valid, rejects = conform_records(lines, table)
-    publish(rejects, f"{output}/cuarentena", table.name)
+    quarantine(rejects, output, table)
     stored = VersionedTable(opening.sparkSession, f"{output}/{table.name}")
     members = stored.read() if stored.exists() else opening.withColumn("id_linea", F.lit(None).cast("bigint"))
     stored.replace(upsert(members, latest_records(valid, table), table))
     return stored.read().drop("id_linea")
 
 
+def quarantine(rejects: DataFrame, output: str, table: Table) -> None:
+    """Add to the table's quarantine under `output` those `rejects` whose `id_linea` it does not hold yet."""
+    spark, path = rejects.sparkSession, table_path(f"{output}/cuarentena", table.name)
+    if exists(spark, path):
+        rejects = rejects.join(spark.read.schema(rejects.schema).parquet(path), "id_linea", "left_anti")
+    rejects.write.parquet(path, mode="append")
+
+
 def compared_with(members: DataFrame, opening: DataFrame, table: Table) -> DataFrame:
     """Add whether each member is new ('nuevo'), changed ('modificado') or as in `opening` ('igual')."""
     whole_row = F.struct(*table.columns)

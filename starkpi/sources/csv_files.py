@@ -6,47 +6,74 @@ import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starkpi.schema import STAR_TABLES
 from starkpi.session import in_parallel
-from starkpi.sources.files import replacing_writer
+from starkpi.sources.files import is_file, replacing_writer
+from starkpi.sources.single_file import write_as_one_file
 from starkpi.star import Star
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # A file whose fields may hold line breaks is read by a single task, so files are kept to a modest size.
 RECORDS_PER_FILE = 2_000_000
 
-_DIALECT = {"header": True, "escape": '"', "dateFormat": "yyyy-MM-dd", "encoding": "UTF-8"}
+# The names, without the extension, under which existing dashboards open the five tables.
+DASHBOARD_NAMES = {
+    "calendar": "DimCalendario",
+    "customers": "DimCliente",
+    "products": "DimProducto",
+    "agents": "DimAgente",
+    "sales": "FactVentas",
+}
+
+_DIALECT = {"escape": '"', "dateFormat": "yyyy-MM-dd", "encoding": "UTF-8"}
+_VERBATIM = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "emptyValue": ""}
 
 log = logging.getLogger(__name__)
 
+# Other file names, without the extension, for any of 'sales', 'calendar' and so on.
+Names = Mapping[str, str] | None
+
+
+def csv_path(folder: str, table: str, names: Names = None) -> str:
+    return f"{folder}/{(names or {}).get(table, STAR_TABLES[table].name)}.csv"
 
-def export_csv(star: Star, folder: str, bom: bool = True) -> None:
-    """Replace `<folder>/<table>.csv` for each table. Spreadsheets need the `bom` to recognise UTF-8."""
+
+def export_csv(star: Star, folder: str, bom: bool = True, names: Names = None, single_files: bool = False) -> None:
+    """Replace `<folder>/<name>.csv` for each table: a folder of files, or with `single_files` one plain file.
+
+    The rows are formatted in parallel either way. Spreadsheets need the `bom` to recognise UTF-8.
+    """
     tables = star.tables()
 
     def export(name: str) -> None:
         first, *others = tables[name].columns
         # Spark has no encoding that writes the mark, but every file begins with the first column's name.
         marked = tables[name].toDF(BYTE_ORDER_MARK + first if bom else first, *others)
-        path = f"{folder}/{STAR_TABLES[name].name}.csv"
-        replacing_writer(marked, path).option("maxRecordsPerFile", RECORDS_PER_FILE).csv(
-            path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, emptyValue="", **_DIALECT
-        )
+        path = csv_path(folder, name, names)
+        if single_files:
+            header, writer = ",".join(marked.columns) + "\n", marked.write.options(**_DIALECT, **_VERBATIM)
+            write_as_one_file(marked.sparkSession, path, header.encode(), writer.csv)
+        else:
+            writer = replacing_writer(marked, path).option("maxRecordsPerFile", RECORDS_PER_FILE)
+            writer.csv(path, header=True, **_DIALECT, **_VERBATIM)
 
     in_parallel(star.sales.sparkSession, export, tables)
     log.info("exported the star to %s", folder)
 
 
-def read_csv(spark: SparkSession, folder: str, names: Mapping[str, str] | None = None) -> Star:
+def read_csv(spark: SparkSession, folder: str, names: Names = None) -> Star:
     """Read the star from CSV with its declared types. A wrong header or a bad record fails the job.
 
-    `names` gives other file names, without the extension, for any of 'sales', 'calendar' and so on.
+    The files of a folder are read side by side. A single file is split among tasks, unless a first pass finds
+    a line break inside quotes: then its records can be told apart only from the start.
     """
 
     def read(name: str) -> DataFrame:
-        table = STAR_TABLES[name]
-        path = f"{folder}/{(names or {}).get(name, table.name)}.csv"
-        return spark.read.csv(path, table.ddl, multiLine=True, enforceSchema=False, mode="FAILFAST", **_DIALECT)
+        path, open_quote = csv_path(folder, name, names), F.regexp_count("value", F.lit('"')) % 2 == 1
+        splits = is_file(spark, path) and spark.read.text(path).where(open_quote).isEmpty()
+        options = {"header": True, "enforceSchema": False, "mode": "FAILFAST", **_DIALECT}
+        return spark.read.csv(path, STAR_TABLES[name].ddl, multiLine=not splits, **options)
 
     return Star(read)

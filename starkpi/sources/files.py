@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from urllib.parse import unquote, urlsplit
 
@@ -26,6 +27,22 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    file_system, path = resolve(spark, location)
+    return file_system.isFile(path)
+
+
+def fingerprints(table: DataFrame) -> dict[str, str]:
+    """The files of a stored table, each under a digest of its place, size and time of writing."""
+    spark, found = table.sparkSession, {}
+    for location in map(unquote, table.inputFiles()):
+        file_system, path = resolve(spark, location)
+        status = file_system.getFileStatus(path)
+        identity = f"{location} {status.getLen()} {status.getModificationTime()}"
+        found[hashlib.blake2b(identity.encode(), digest_size=12).hexdigest()] = location
+    return found
+
+
 def replacing_writer(frame: DataFrame, location: str) -> DataFrameWriter:
     """A writer that replaces the table at `location`, unless `frame` still has to read it."""
     spark = frame.sparkSession
@@ -57,6 +74,16 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
+def read_first_line(spark: SparkSession, location: str) -> str:
+    """The first line of a UTF-8 file of any size, without its ending."""
+    file_system, path = resolve(spark, location)
+    reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(file_system.open(path), "UTF-8"))
+    try:
+        return reader.readLine() or ""
+    finally:
+        reader.close()
+
+
 def create_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small UTF-8 file that appears whole or not at all. An existing file is never replaced."""
     file_system, path = resolve(spark, location)

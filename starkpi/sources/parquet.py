@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starkpi.schema import DIMENSIONS, SALES, STAR_TABLES, Table
 from starkpi.session import in_parallel
-from starkpi.sources.files import list_names, replacing_writer
+from starkpi.sources.files import fingerprints, list_names, replacing_writer
 from starkpi.star import ROLE, Star
 
 log = logging.getLogger(__name__)
@@ -25,6 +25,17 @@ def read_table(spark: SparkSession, location: str, table: Table) -> DataFrame:
     return spark.read.schema(table.ddl).parquet(table_path(location, table.name)).select(*table.columns)
 
 
+def read_unseen(spark: SparkSession, location: str, table: Table, seen: Collection[str]) -> tuple[DataFrame, list[str]]:
+    """The rows of the table's files that are new or rewritten, and what to give as `seen` the next time."""
+    whole = read_table(spark, location, table)
+    files = fingerprints(whole)
+    unseen = [files[fingerprint] for fingerprint in sorted(files.keys() - set(seen))]
+    if len(unseen) in (0, len(files)):
+        return whole if unseen else whole.limit(0), sorted(files)
+    reader = spark.read.schema(table.ddl).option("basePath", table_path(location, table.name))
+    return reader.parquet(*unseen).select(*table.columns), sorted(files)
+
+
 def read_star(spark: SparkSession, location: str) -> Star:
     """The star stored at `location`."""
     return Star(lambda name: read_table(spark, location, STAR_TABLES[name]))

@@ -11,27 +11,32 @@ import json
 import logging
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starkpi.session import default_settings
 from starkpi.sources.files import create_text, exists, list_names, read_text
 
 _PART = "part"
+# Listing this many folders takes less time than the job that Spark would start for it.
+_LISTED_DIRECTLY = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "256"}
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Version:
-    """A state of a table: the folder of each part, and the last stream batch that it includes."""
+    """A state of a table: the folder of each part, the last stream batch that it includes, and its writer's notes."""
 
     number: int = 0
     schema: str = ""
     parts: dict[str, str] = field(default_factory=dict)
     batch: int = -1
+    notes: dict[str, Any] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -50,18 +55,27 @@ class VersionedTable:
         beyond = 1
         while not self._lacks(beyond):
             beyond *= 2
-        latest = bisect_left(range(1, beyond), True, key=self._lacks)
-        return Version(**json.loads(read_text(self.spark, self._version_file(latest)))) if latest else Version()
+        return self.version(bisect_left(range(1, beyond), True, key=self._lacks))
 
-    def read(self, parts: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all parts or of the named ones."""
-        version = self.current()
+    def version(self, number: int) -> Version:
+        return Version(**json.loads(read_text(self.spark, self._version_file(number)))) if number else Version()
+
+    def read(self, parts: Collection[str] | None = None, number: int | None = None) -> DataFrame:
+        """The rows of all parts or of the named ones, in the current version or in that of the given `number`."""
+        version = self.current() if number is None else self.version(number)
         if not version.number:
             raise FileNotFoundError(f"nothing has been stored in {self.location}")
-        folders = [f"{self.location}/{f}" for name, f in version.parts.items() if parts is None or name in parts]
-        if not folders:
-            return self.spark.createDataFrame([], version.schema)
-        return self.spark.read.schema(version.schema).parquet(*folders)
+        chosen = version.parts if parts is None else sorted(version.parts.keys() & set(parts))
+        if not chosen:
+            return self.spark.createDataFrame([], version.schema).limit(0)
+        with default_settings(self.spark, _LISTED_DIRECTLY):
+            folders = [f"{self.location}/{version.parts[name]}" for name in chosen]
+            return self.spark.read.schema(version.schema).parquet(*folders)
+
+    def declare(self, like: DataFrame, **notes: Any) -> None:
+        """Make the table exist, empty and with the columns of `like`, unless it does already."""
+        if not self.exists():
+            self._follow(Version(), schema=_schema_of(like), notes=notes)
 
     def replace(
         self,
@@ -69,23 +83,43 @@ class VersionedTable:
         part: Column | str = "all",
         replacing: Collection[str] | None = None,
         batch: int | None = None,
+        order: Sequence[str] = (),
+        **notes: Any,
     ) -> None:
-        """Store `rows` in place of the parts named in `replacing`, or of the whole table.
+        """Store `rows` in place of the parts named in `replacing`, or of the whole table, and update `notes`.
 
         `part` names the part that each row goes to. A part that receives rows is always replaced, and a
-        part in `replacing` that receives none disappears.
+        part in `replacing` that receives none disappears. With an `order`, each part's rows are brought
+        together and sorted, in as many tasks as its size needs.
         """
         before = self.current()
-        folder = f"data/{uuid.uuid4().hex}"
-        rows.withColumn(_PART, F.lit(part)).write.partitionBy(_PART).parquet(f"{self.location}/{folder}")
+        folder, placed = f"data/{uuid.uuid4().hex}", rows.withColumn(_PART, F.lit(part))
+        if order:
+            placed = placed.hint("rebalance", _PART).sortWithinPartitions(_PART, *order)
+        placed.write.partitionBy(_PART).parquet(f"{self.location}/{folder}")
 
         names = [name for name in list_names(self.spark, f"{self.location}/{folder}") if name.startswith(_PART)]
         written = {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in names}
-        kept = {} if replacing is None else {name: f for name, f in before.parts.items() if name not in replacing}
-        schema = ", ".join(f"`{column}` {sql_type}" for column, sql_type in rows.dtypes)
-        after = Version(before.number + 1, schema, kept | written, before.batch if batch is None else batch)
-        create_text(self.spark, self._version_file(after.number), json.dumps(asdict(after)))
-        log.info("%s is at version %d, with %d parts rewritten", self.location, after.number, len(written))
+        gone = set(before.parts if replacing is None else replacing)
+        self._follow(
+            before,
+            schema=_schema_of(rows),
+            parts={name: kept for name, kept in before.parts.items() if name not in gone} | written,
+            batch=before.batch if batch is None else batch,
+            notes=before.notes | notes,
+        )
+        log.info("%s is at version %d, with %d parts rewritten", self.location, before.number + 1, len(written))
+
+    def note(self, **notes: Any) -> None:
+        """Update the notes and leave the rows."""
+        before = self.current()
+        if before.notes | notes != before.notes:
+            self._follow(before, notes=before.notes | notes)
+
+    def restore(self, number: int) -> None:
+        """Make the state of an earlier version the current one."""
+        if (latest := self.current().number) != number:
+            self._follow(replace(self.version(number), number=latest))
 
     def superseded_folders(self) -> list[str]:
         """The data folders that the current version does not use, for the owner's retention policy."""
@@ -93,8 +127,16 @@ class VersionedTable:
         data = f"{self.location}/data"
         return [f"{data}/{name}" for name in list_names(self.spark, data) if name not in used]
 
+    def _follow(self, before: Version, **changes: Any) -> None:
+        after = replace(before, number=before.number + 1, **changes)
+        create_text(self.spark, self._version_file(after.number), json.dumps(asdict(after)))
+
     def _version_file(self, number: int) -> str:
         return f"{self.location}/versions/{number:010d}.json"
 
     def _lacks(self, number: int) -> bool:
         return not exists(self.spark, self._version_file(number))
+
+
+def _schema_of(rows: DataFrame) -> str:
+    return ", ".join(f"`{column}` {sql_type}" for column, sql_type in rows.dtypes)

@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starkpi.functions.dates import month_label, month_start
 from starkpi.functions.numbers import money
-from starkpi.operators.membership import rows_with_keys
 from starkpi.plans.maintenance.changes import MESSAGE_ORDER, deciding_messages, is_deletion
 from starkpi.schema import SALE_CHANGES, SALES
+from starkpi.sources.bucketed import BucketedTable, bucket_count
 from starkpi.sources.versioned import VersionedTable
 from starkpi.star import completed
 from starkpi.streaming.sinks import UNTIL_CAUGHT_UP, KeyedTable, Trigger, start
@@ -20,6 +20,8 @@ _VERSION = [SALES.key, "fecha", "zona", "cantidad", "monto_total", "estado"]
 # What the stream reads of a message.
 CORRECTIONS_INPUT = SALE_CHANGES.only(*MESSAGE_ORDER, "operacion", *_VERSION)
 
+_BUCKET_BYTES, _FEWEST_BUCKETS = 64 << 20, 16
+
 
 def _totals_table(spark: SparkSession, location: str) -> VersionedTable:
     return VersionedTable(spark, f"{location}/ventas_mensuales")
@@ -39,23 +41,29 @@ def corrected_totals(spark: SparkSession, location: str) -> DataFrame:
 def track_corrections(
     opening: DataFrame, changes: DataFrame, location: str, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Keep `corrected_totals` current, starting from the `opening` sales, which must not change.
+    """Keep `corrected_totals` current, starting from the `opening` sales, which only the first run reads.
 
     The stream's state is each changed sale's deciding message. For the sales that a batch touches, the
     totals lose the version counted so far and gain the deciding one. If a late or repeated message
-    decides nothing, the two are the same.
+    decides nothing, the two are the same. The versions counted are stored in hash buckets of their key, and a
+    batch reads only the buckets of its own sales.
     """
     spark = changes.sparkSession
     totals = _totals_table(spark, location)
     counted = KeyedTable(VersionedTable(spark, f"{location}/versiones"), [SALES.key])
+    originals = BucketedTable(VersionedTable(spark, f"{location}/apertura"), (SALES.key,))
     if not totals.exists():
-        totals.replace(_add_up(_entries(opening, 1)))
+        narrow = completed(opening).select(*_VERSION)
+        buckets = bucket_count(narrow, _BUCKET_BYTES, _FEWEST_BUCKETS)
+        originals.fill(narrow, F.lit("apertura"), buckets)
+        counted.declare(narrow, buckets)
+        totals.replace(_add_up(_entries(originals.table.read(), 1)))
 
     def store(versions: DataFrame, batch: int) -> None:
         new = counted.append(versions, batch)
         # A batch that is run again after a stop may be in the totals already.
         if totals.current().batch < batch:
-            old = _replaced_versions(new, counted.before(batch, new), opening)
+            old = _replaced_versions(counted.before(batch, new), originals.find(new))
             totals.replace(_add_up(totals.read().union(_entries(new, 1)).union(_entries(old, -1))), batch=batch)
         counted.merge_if_due()
 
@@ -65,9 +73,8 @@ def track_corrections(
     return start(versions, location, store, trigger)
 
 
-def _replaced_versions(new: DataFrame, changed_before: DataFrame, opening: DataFrame) -> DataFrame:
-    """What was counted for the sales in `new`: their last changed version, or else their opening one."""
-    original = rows_with_keys(opening, new, SALES.key)
+def _replaced_versions(changed_before: DataFrame, original: DataFrame) -> DataFrame:
+    """What was counted for some sales: their last changed version, or else their opening one."""
     return changed_before.unionByName(original.join(changed_before, SALES.key, "left_anti").select(*_VERSION))
 
 

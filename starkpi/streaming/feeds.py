@@ -7,30 +7,30 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from starkpi.schema import Table
-from starkpi.sources.files import create_text, exists
+from starkpi.sources.files import is_file
 from starkpi.sources.parquet import read_table, table_path
 
-_SPLIT_DONE = "_SPLIT"
-
 
 def read_feed(spark: SparkSession, folder: str, table: Table, files_per_batch: int = 1000) -> DataFrame:
-    """A stream of the Parquet files that arrive in `folder`, with exactly `table`'s declared columns."""
+    """A stream of the Parquet files that arrive in `folder`, with exactly `table`'s declared columns.
+
+    Each file is read once, so it must not change after it has arrived.
+    """
     reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder).select(*table.columns)
+    # Spark streams a single file only if its name is given as a pattern.
+    source = f"{folder[:-1]}[{folder[-1]}]" if is_file(spark, folder) else folder
+    return reader.parquet(source).select(*table.columns)
 
 
 def replay(spark: SparkSession, data_dir: str, table: Table, location: str, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of about `batches` batches, to backfill the job kept at `location`.
+    """A stored table as a stream of about `batches` batches, for the job kept at `location`.
 
-    A batch is made of whole files. A table with enough files is read in place; otherwise the columns that
-    `table` declares are split into files under `location`, once, so that a restarted job finds the same ones.
+    A batch is made of whole files, and the table may be a single one. So every call first takes in the files that
+    it has not seen, exactly once, and stores the columns that `table` declares in files small enough.
     """
-    stored, copy_dir = read_table(spark, data_dir, table), f"{location}/feed"
-    marker = f"{copy_dir}/{_SPLIT_DONE}"
-    if len(stored.inputFiles()) < max(batches, 2) and not exists(spark, marker):
-        writer = stored.write.option("maxRecordsPerFile", math.ceil(stored.count() / batches))
-        writer.parquet(table_path(copy_dir, table.name), mode="overwrite")
-        create_text(spark, marker, "")
-    source = copy_dir if exists(spark, marker) else data_dir
-    files = len(read_table(spark, source, table).inputFiles())
-    return read_feed(spark, table_path(source, table.name), table, max(1, files // batches))
+    intake, records = f"{location}/feed", math.ceil(read_table(spark, data_dir, table).count() / batches)
+    writer = read_feed(spark, table_path(data_dir, table.name), table).writeStream.trigger(availableNow=True)
+    options = {"checkpointLocation": f"{intake}/progress", "maxRecordsPerFile": records}
+    writer.start(table_path(intake, table.name), "parquet", **options).awaitTermination()
+    files = len(read_table(spark, intake, table).inputFiles())
+    return read_feed(spark, table_path(intake, table.name), table, max(1, files // batches))

@@ -7,25 +7,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starkpi.plans.preparation.sales import price_lines
-from starkpi.schema import SALES
+from starkpi.schema import ORDER_LINES, SALES, Table
 from starkpi.sources.parquet import table_path
 from starkpi.streaming.sinks import UNTIL_CAUGHT_UP, AppendedTable, Trigger, start
 
+_HELD_BACK = Table("cuarentena", {**ORDER_LINES.declared, **SALES.declared})
+
 
 def priced_table(spark: SparkSession, location: str) -> AppendedTable:
     """The priced sales, with the twelve columns of the fact."""
-    return AppendedTable(spark, table_path(location, SALES.name))
+    return AppendedTable(spark, table_path(location, SALES.name), SALES.ddl)
 
 
 def quarantine_table(spark: SparkSession, location: str) -> AppendedTable:
     """The lines that got no amount, with all that is needed to price them later."""
-    return AppendedTable(spark, table_path(location, "cuarentena"))
+    return AppendedTable(spark, table_path(location, _HELD_BACK.name), _HELD_BACK.ddl)
 
 
 def price_orders(
     lines: DataFrame, products: DataFrame, agents: DataFrame, location: str, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Append each sale once, to `priced_table` or else to `quarantine_table`."""
+    """Append each sale once, to `priced_table` or else to `quarantine_table`. Resends are exact copies."""
     spark, has_amount = lines.sparkSession, F.col("monto_total").isNotNull()
 
     def store(new_lines: DataFrame, batch: int) -> None:
@@ -36,14 +38,4 @@ def price_orders(
         finally:
             new_lines.unpersist()
 
-    return start(_first_arrivals(lines), location, store, trigger)
-
-
-def _first_arrivals(lines: DataFrame) -> DataFrame:
-    """Each line in the batch in which it first arrives.
-
-    A stream's `dropDuplicates` would send every copy of a line to one task, whereas an aggregate merges
-    them before the shuffle. In a stream the current time is the batch's, also when the batch runs again.
-    """
-    sightings = lines.withColumn("arrived", F.current_timestamp()).groupBy(*lines.columns)
-    return sightings.agg((F.min("arrived") == F.max("arrived")).alias("is_new")).where("is_new").drop("is_new")
+    return start(lines.dropDuplicates([SALES.key]), location, store, trigger)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -12,7 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starkpi.operators.ordering import latest_by_key
 from starkpi.session import default_settings, parallelism
-from starkpi.sources.files import replacing_writer
+from starkpi.sources.bucketed import BucketedTable, bucket_of
+from starkpi.sources.files import exists, replacing_writer
 from starkpi.sources.versioned import VersionedTable
 
 # Arguments of `DataStreamWriter.trigger`. The default works off what has arrived and then stops.
@@ -52,50 +54,70 @@ class AppendedTable:
 
     spark: SparkSession
     location: str
+    schema: str
 
     def append(self, rows: DataFrame, batch: int) -> None:
         folder = f"{self.location}/lote={batch}"
         replacing_writer(rows, folder).parquet(folder)
 
     def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return self.spark.read.parquet(self.location).drop("lote")
+        """The rows of all batches, if there have been any."""
+        if not exists(self.spark, self.location):
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.location).drop("lote")
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one current row per key, to which a batch writes only the rows that it changed.
 
-    Reading takes each key's row from the latest batch. Every `merge_every` batches the parts are merged,
-    which bounds that work. Storing a batch again changes nothing.
+    Reading takes each key's row from the latest batch. The keys are hashed into `buckets`, and a bucket that has
+    gathered more than `merge_every` parts is merged, which bounds that work. Storing a batch again changes nothing.
     """
 
     table: VersionedTable
     keys: Sequence[str]
     merge_every: int = 16
 
+    def declare(self, like: DataFrame, buckets: int = 1) -> KeyedTable:
+        """Make the table exist with the columns of `like`, so that it can be read before the first batch."""
+        self.table.declare(_of_batch(like, 0), buckets=buckets)
+        return self
+
     def upsert(self, rows: DataFrame, batch: int) -> None:
         self.append(rows, batch)
         self.merge_if_due()
 
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store a batch's rows, and return them as stored."""
-        numbered = rows.withColumn(_BATCH, F.lit(batch).cast("bigint"))
-        self.table.replace(numbered, str(batch), replacing=[], batch=batch)
-        return self.table.read([str(batch)]).drop(_BATCH)
+        self.declare(rows)._store(_of_batch(rows, batch), str(batch), replacing=[], batch=batch)
+        return self._layout.read([str(batch)]).drop(_BATCH)
 
     def merge_if_due(self) -> None:
-        if len(self.table.current().parts) > self.merge_every:
-            self.table.replace(self._latest(self.table.read()), "merged")
+        parts = self.table.current().parts
+        sizes = Counter(map(bucket_of, parts))
+        if crowded := [part for part in parts if sizes[bucket_of(part)] > self.merge_every]:
+            self._store(self._latest(self.table.read(crowded)), "merged", replacing=crowded)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
         return self._latest(self.table.read()).drop(_BATCH)
 
     def before(self, batch: int, keys: DataFrame) -> DataFrame:
-        """The rows that `keys` had before a batch that has not been merged yet."""
-        earlier = self.table.read().where(F.col(_BATCH) < batch)
-        return self._latest(earlier.join(keys, list(self.keys), "left_semi")).drop(_BATCH)
+        """The rows that `keys` had before a batch that has not been merged yet. Only their buckets are read."""
+        return self._latest(self._layout.find(keys).where(F.col(_BATCH) < batch)).drop(_BATCH)
+
+    @property
+    def _layout(self) -> BucketedTable:
+        return BucketedTable(self.table, tuple(self.keys))
+
+    def _store(self, rows: DataFrame, group: str, replacing: list[str], batch: int | None = None) -> None:
+        order = self.keys if self.table.current().notes["buckets"] > 1 else ()
+        self.table.replace(rows, self._layout.part(F.lit(group)), replacing, batch=batch, order=order)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_by_key(rows, self.keys, [_BATCH])
+
+
+def _of_batch(rows: DataFrame, batch: int) -> DataFrame:
+    return rows.withColumn(_BATCH, F.lit(batch).cast("bigint"))

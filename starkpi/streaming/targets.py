@@ -45,7 +45,7 @@ def track_targets(
     to_date = [F.sum(F.when(F.col("day") <= day, F.col("cents")).otherwise(0)) for day in _DAYS_OF_MONTH]
     months = dated.groupBy("id_agente", "month").agg(F.array(*to_date).alias("to_date"))
     targets = agents.where(F.col("target_mensual") > 0).select("id_agente", "target_mensual")
-    table = _table(sales.sparkSession, location)
+    table = _table(sales.sparkSession, location).declare(_verdicts(months, targets))
     return start(months, location, lambda changed, batch: table.upsert(_verdicts(changed, targets), batch), trigger)
 
 

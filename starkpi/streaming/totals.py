@@ -32,7 +32,8 @@ def track_daily_zone_sales(sales: DataFrame, location: str, trigger: Trigger = U
         F.count_if(F.col("estado") == CANCELLED).alias("anuladas"),
         F.count("*").alias("filas"),
     )
-    return start(days, location, daily_zone_table(sales.sparkSession, location).upsert, trigger, small_state=True)
+    table = daily_zone_table(sales.sparkSession, location).declare(days)
+    return start(days, location, table.upsert, trigger, small_state=True)
 
 
 def customer_activity_table(spark: SparkSession, location: str) -> KeyedTable:
@@ -48,4 +49,5 @@ def track_customer_activity(sales: DataFrame, location: str, trigger: Trigger =
         F.max("fecha").alias("ultima_compra"),
         F.size(F.collect_set(month_number("fecha"))).alias("meses_activos"),
     )
-    return start(customers, location, customer_activity_table(sales.sparkSession, location).upsert, trigger)
+    table = customer_activity_table(sales.sparkSession, location).declare(customers)
+    return start(customers, location, table.upsert, trigger)

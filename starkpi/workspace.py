@@ -1,19 +1,28 @@
-"""Where jobs put what they write."""
+"""Where jobs put what they write, and how their code gets to the executors."""
 
 from __future__ import annotations
 
+import io
 import tempfile
+import threading
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from starkpi.sources.files import qualified
+from starkpi.sources.files import qualified, resolve
+
+_PACKAGE = Path(__file__).resolve().parent
+_ARCHIVE = "starkpi-code.zip"
+_shipping = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`.
 
-    Only a session that runs on a single machine may leave it unset; it then gets a temporary folder.
+    Only a session that runs on a single machine may leave it unset; it then gets a temporary folder,
+    which is removed when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -21,6 +30,8 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="starkpi-")
+        file_system, just_made = resolve(spark, folder)
+        file_system.deleteOnExit(just_made)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -38,3 +49,24 @@ def output_folder(spark: SparkSession, data_dir: str, output: str | None) -> str
     if qualified(spark, output) == qualified(spark, data_dir):
         raise ValueError("the output folder must differ from the input folder")
     return output
+
+
+def ship_code(spark: SparkSession) -> None:
+    """Make this package importable on the executors, once per application, by way of the shared folder."""
+    context = spark.sparkContext
+    with _shipping:
+        came_in_an_archive = not _PACKAGE.is_dir()
+        if came_in_an_archive or any(name.endswith(_ARCHIVE) for name in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for module in sorted(_PACKAGE.rglob("*.py")):
+                archive.write(module, module.relative_to(_PACKAGE.parent))
+        file_system, path = resolve(spark, f"{new_folder(spark, 'code')}/{_ARCHIVE}")
+        stream = file_system.create(path, False)
+        try:
+            stream.write(content.getvalue())
+        finally:
+            stream.close()
+        file_system.deleteOnExit(path.getParent())
+        context.addPyFile(path.toString())

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from starkpi.schema import CALENDAR
 from starkpi.session import build_session
+from starkpi.sources.versioned import VersionedTable
 from tests import awkward_tables
 from tests.support import AS_IF_LARGE, settings
 
@@ -35,6 +36,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -59,3 +62,17 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     with settings(spark, AS_IF_LARGE):
         yield
+
+
+@pytest.fixture
+def files_read(monkeypatch: pytest.MonkeyPatch) -> set[str]:
+    """The files of versioned tables that the test has opened so far."""
+    opened, read = set(), VersionedTable.read
+
+    def noted(*arguments, **options):
+        rows = read(*arguments, **options)
+        opened.update(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(VersionedTable, "read", noted)
+    return opened

@@ -29,6 +29,7 @@ ALL_TABLES = [
 ]
 # Settings that force the paths meant for large data: nothing fits a broadcast, and partitions stay apart.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+_SPARK_NAMES = {"INTEGER": "int", "TIMESTAMP": "timestamp_ntz", "VARCHAR": "string"}
 _ARROW_NAMES = {
     "tinyint": "int8",
     "smallint": "int16",
@@ -104,15 +105,22 @@ def small_star(
     )
 
 
-def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows of a DuckDB statement over the tables in `data_dir`."""
+def message(number: int, emitted: str | datetime, sale: str, operation: str = "cambio", **values: Any) -> dict:
+    """A change message, after which the sale is completed unless it says otherwise."""
+    heading = {"id_novedad": number, "emitida": emitted, "operacion": operation}
+    return {**heading, "id_venta": sale, "estado": schema.COMPLETED, **values}
+
+
+def run_sql(data_dir: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The columns, as Spark's `dtypes` would list them, and the rows of a DuckDB statement over `data_dir`."""
     with duckdb.connect() as connection:
         for table in ALL_TABLES:
             path = Path(data_dir) / f"{table.name}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table.name} AS FROM read_parquet('{files}')")
         result = connection.sql(statement)
-        return list(result.columns), result.fetchall()
+        types = [_SPARK_NAMES.get(str(kind), str(kind).lower()) for kind in result.types]
+        return list(zip(result.columns, types)), result.fetchall()
 
 
 def rows(result: DataFrame | Iterable[Sequence]) -> list[tuple]:

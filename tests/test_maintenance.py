@@ -1,16 +1,23 @@
 from __future__ import annotations
 
+import shutil
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
-from starkpi.plans.maintenance import jobs, sales_store, summaries, upserts
+from starkpi.plans.maintenance import incremental_load, jobs, summaries, upserts
 from starkpi.plans.maintenance.current import read_maintained_star
+from starkpi.plans.maintenance.deliveries import merge_delivery
+from starkpi.plans.maintenance.history import sales_as_of, version_history
+from starkpi.plans.maintenance.incremental_load import PublishedStar, totals_by_origin, update_star
+from starkpi.plans.maintenance.sales_store import SalesStore
 from starkpi.registry import equivalent_sql
-from starkpi.schema import AGENTS, CSV_LINES, CUSTOMERS, SALE_CHANGES, SALES
+from starkpi.schema import AGENTS, COMPLETED, CSV_LINES, CUSTOMERS, ORDER_LINES, SALE_CHANGES, SALES
+from starkpi.sources.csv_lines import conform_records
 from starkpi.sources.parquet import read_table
 from starkpi.sources.versioned import VersionedTable
-from starkpi.streaming.jobs import stream_corrected_monthly_sales
-from tests.support import assert_same_rows, frame, rows, run_sql, settings, small_star
+from tests.support import assert_same_rows, frame, message, rows, run_sql, settings, small_star
 
 FOUR_MONTHS = [{"fecha": f"2023-0{month}-15", "monto_total": month} for month in range(1, 5)]
 MOVE_AND_DELETE = [
@@ -20,28 +27,52 @@ MOVE_AND_DELETE = [
 
 
 def unchanged(before, after):
-    return {name for name, folder in before.parts.items() if after.parts.get(name) == folder}
+    """The months with a part that has stayed where it was."""
+    return {name.split(".")[0] for name, folder in before.parts.items() if after.parts.get(name) == folder}
+
+
+def store_of(spark, folder, sales, **options):
+    store = SalesStore(VersionedTable(spark, f"{folder}/sales"))
+    store.open(sales, **options)
+    return store
 
 
 def test_merge_rewrites_only_the_touched_months(spark, tmp_path):
-    table, changes = VersionedTable(spark, str(tmp_path)), frame(spark, SALE_CHANGES, MOVE_AND_DELETE)
-    sales_store.open_store(table, small_star(spark, FOUR_MONTHS).sales)
-    before = table.current()
-    assert sales_store.merge_changes(table, changes) == ["2023-01", "2023-03", "sin_fecha"]
-    after = table.current()
+    store = store_of(spark, tmp_path, small_star(spark, FOUR_MONTHS).sales)
+    changes, before = frame(spark, SALE_CHANGES, MOVE_AND_DELETE), store.table.current()
+    assert store.merge(changes).months == ["2023-01", "2023-03", "sin_fecha"]
+    after = store.table.current()
     assert unchanged(before, after) == {"2023-02", "2023-04"}
-    assert_same_rows(
-        sales_store.stored_sales(table).select("id_venta", "monto_total"), [("s1", None), ("s2", 2), ("s4", 4)]
-    )
-    assert sales_store.merge_changes(table, changes) == [] and table.current() == after
+    assert_same_rows(store.sales().select("id_venta", "monto_total"), [("s1", None), ("s2", 2), ("s4", 4)])
+    assert store.merge(changes).months == [] and store.table.current() == after
+
+
+def test_one_message_reads_one_bucket_and_rewrites_one_part(spark, tmp_path, files_read):
+    store = store_of(spark, tmp_path, small_star(spark, FOUR_MONTHS * 100).sales, buckets=8)
+    before = store.table.current()
+    store.merge(frame(spark, SALE_CHANGES, [message(1, "2024-01-01", "s2", fecha="2023-02-01", monto_total=9)]))
+    assert len(before.parts) == 32 and len(files_read) == 4
+    assert len(before.parts.items() - store.table.current().parts.items()) == 1
+    assert store.sales().agg(F.count("*"), F.sum("monto_total")).first() == (400, 1007)
 
 
 def test_merge_gives_the_same_sales_in_any_order_of_deliveries(spark, awkward_dir, tmp_path):
-    table, changes = VersionedTable(spark, str(tmp_path)), read_table(spark, awkward_dir, SALE_CHANGES)
-    sales_store.open_store(table, read_table(spark, awkward_dir, SALES))
+    store = store_of(spark, tmp_path, read_table(spark, awkward_dir, SALES))
     for remainder in (2, 0, 2, 1):
-        sales_store.merge_changes(table, changes.where(F.col("id_novedad") % 3 == remainder))
-    assert_same_rows(sales_store.stored_sales(table), run_sql(awkward_dir, equivalent_sql(jobs.sales_change_merge))[1])
+        store.merge(read_table(spark, awkward_dir, SALE_CHANGES).where(F.col("id_novedad") % 3 == remainder))
+    assert_same_rows(store.sales(), run_sql(awkward_dir, equivalent_sql(jobs.sales_change_merge))[1])
+
+
+def test_older_message_in_a_later_delivery_restores_no_sale_even_one_never_stored(spark, tmp_path):
+    store = store_of(spark, tmp_path, small_star(spark, FOUR_MONTHS).sales)
+    account = VersionedTable(spark, f"{tmp_path}/account")
+    first = [message(3, "2024-02-01", "ghost", "baja"), message(4, "2024-02-01", "s1", monto_total=10)]
+    second = [message(1, "2024-01-01", "ghost", monto_total=100), message(2, "2024-01-01", "new", monto_total=1000)]
+    # As if the first run had been stopped between its merge and its entry in the account.
+    store.merge(frame(spark, SALE_CHANGES, first), delivery=1)
+    for number, messages in [(1, first), (2, second), (1, first)]:
+        merge_delivery(store, account, number, frame(spark, SALE_CHANGES, messages))
+    assert_same_rows(account.read(), [(1, 0, 1, 1, 0, 4, 19), (2, 1, 0, 0, 1, 5, 1019)])
 
 
 @pytest.mark.parametrize(
@@ -58,17 +89,90 @@ def test_changes_too_many_to_broadcast_find_their_sales(spark, awkward_dir, job)
         assert_same_rows(job(spark, awkward_dir), run_sql(awkward_dir, equivalent_sql(job))[1])
 
 
-def test_summary_refresh_leaves_other_months_alone_and_drops_emptied_ones(spark, tmp_path):
-    table, sales = VersionedTable(spark, str(tmp_path)), small_star(spark, FOUR_MONTHS).sales
-    summaries.store_summary(table, sales)
-    before = table.current()
-    for _ in range(2):
-        refreshed = summaries.refresh_summary(table, sales, frame(spark, SALE_CHANGES, MOVE_AND_DELETE))
-        assert_same_rows(
-            refreshed.select("anio_mes", "total_ventas", "recalculado"),
-            [("2023-02", 2, False), ("2023-04", 4, False), (None, None, True)],
-        )
-    assert unchanged(before, table.current()) == {"2023-02", "2023-04"}
+def test_summary_refresh_leaves_other_months_alone_and_drops_emptied_ones(spark, tmp_path, files_read):
+    store = store_of(spark, tmp_path, small_star(spark, FOUR_MONTHS).sales)
+    summary = VersionedTable(spark, f"{tmp_path}/summary")
+    summaries.refresh_summary(summary, store)
+    before = summary.current()
+    store.merge(frame(spark, SALE_CHANGES, MOVE_AND_DELETE))
+    files_read.clear()
+    assert summaries.refresh_summary(summary, store) == ["2023-01", "2023-03", "bajas", "sin_fecha"]
+    assert files_read and all("sin_fecha" in file for file in files_read)
+    assert summaries.refresh_summary(summary, store) == []
+    assert_same_rows(summary.read().select("anio_mes", "total_ventas"), [("2023-02", 2), ("2023-04", 4), (None, None)])
+    assert unchanged(before, summary.current()) == {"2023-02", "2023-04"}
+
+
+def test_summary_after_late_deliveries_equals_a_fresh_one(spark, awkward_dir, tmp_path, monkeypatch):
+    shutil.copy(f"{awkward_dir}/{SALES.name}.parquet", tmp_path)
+    merged, merge = [], SalesStore.merge
+    monkeypatch.setattr(SalesStore, "merge", lambda s, new, **notes: merged.append(rows(new)) or merge(s, new, **notes))
+    changes, recent = read_table(spark, awkward_dir, SALE_CHANGES), "emitida >= '2024-12-01' OR id_novedad % 3 = 0"
+    deliveries = [changes.where(recent), changes.where(f"NOT ({recent})")]
+    for delivery in deliveries:
+        delivery.write.parquet(f"{tmp_path}/{SALE_CHANGES.name}.parquet", mode="append")
+        jobs.monthly_summary_incremental_refresh(spark, str(tmp_path), f"{tmp_path}/job")
+    again = jobs.monthly_summary_incremental_refresh(spark, str(tmp_path), f"{tmp_path}/job")
+    assert_same_rows(again, run_sql(awkward_dir, equivalent_sql(jobs.monthly_summary_incremental_refresh))[1])
+    assert merged == [rows(delivery) for delivery in deliveries]
+
+
+def test_versions_skip_idle_messages_and_leave_a_gap_for_a_deletion(spark):
+    day = [datetime(2024, 1, number + 1) for number in range(6)]
+    messages = [
+        message(1, day[1], "s1", monto_total=1),
+        message(2, day[2], "s1", monto_total=7),
+        message(3, day[2], "s1", monto_total=2),
+        message(4, day[3], "s1", "baja"),
+        message(5, day[4], "s1", "baja"),
+        *[message(6, day[5], "s1", monto_total=2)] * 2,
+    ]
+    sales = small_star(spark, [{"monto_total": 1}, {"monto_total": 50}]).sales
+    history = version_history(sales, frame(spark, SALE_CHANGES, messages))
+    assert_same_rows(
+        history.select("id_venta", "monto_total", "version", "id_novedad", "desde", "hasta"),
+        [
+            ("s1", 1, 1, None, None, day[2]),
+            ("s1", 2, 2, 3, day[2], day[3]),
+            ("s1", 2, 3, 6, day[5], None),
+            ("s2", 50, 1, None, None, None),
+        ],
+    )
+    assert [sales_as_of(history, day[n]).agg(F.sum("monto_total")).first()[0] for n in (1, 2, 3)] == [51, 52, 50]
+
+
+def test_incremental_load_shows_no_table_early_and_can_be_repeated(spark, tmp_path, monkeypatch):
+    product = {"id_producto": "p", "precio_lista": 10, "costo": 1}
+    opening, stored = small_star(spark, FOUR_MONTHS[:3], products=[product]), PublishedStar(spark, str(tmp_path))
+    # The second line is broken on purpose for the test.
+    texts = [("dim_producto", "p,,,,20,3"), ("dim_producto", "q,,,,x,"), ("fact_ventas", "c,,who,,,,,,,5,,Completada")]
+    lines = [{"id_linea": n, "tabla": table, "nro_linea": 2, "texto": text} for n, (table, text) in enumerate(texts)]
+    feeds = [
+        frame(spark, CSV_LINES, lines),
+        frame(spark, ORDER_LINES, [{"id_venta": "s1", "id_producto": "p", "cantidad": 2, "estado": COMPLETED}]),
+        frame(spark, SALE_CHANGES, [message(1, "2024-01-01", "s2", "baja")]),
+    ]
+
+    def stop(tables):
+        raise RuntimeError("stopped by the test")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(incremental_load, "check_keys", stop)
+        update_star(stored, opening, *feeds)
+    assert_same_rows(stored.read().products, opening.products)
+    assert_same_rows(stored.read().sales.drop("origen"), opening.sales)
+
+    update_star(stored, opening, *feeds)
+    assert_same_rows(
+        totals_by_origin(update_star(stored, opening, *feeds)),
+        [
+            ("fact_ventas", "2023-03", 1, 0, 3, None),
+            ("lineas_csv", None, 1, 1, 5, None),
+            ("lineas_pedido", None, 1, 0, 40, 6),
+        ],
+    )
+    held = spark.read.parquet(f"{tmp_path}/estrella/cuarentena/dim_producto.parquet")
+    assert_same_rows(held.select("texto", "resultado"), [("q,,,,x,", "tipo")])
 
 
 def test_upsert_can_be_repeated_and_quarantines_with_the_text(spark, awkward_dir, tmp_path):
@@ -86,6 +190,8 @@ def test_upsert_keeps_earlier_deliveries_in_any_order(spark, awkward_dir, tmp_pa
         stored = upserts.upsert_deliveries(customers, delivery, CUSTOMERS, str(tmp_path))
     _, expected = run_sql(awkward_dir, equivalent_sql(jobs.customer_dimension_upsert))
     assert_same_rows(upserts.compared_with(stored, customers, CUSTOMERS), expected)
+    held = spark.read.parquet(f"{tmp_path}/cuarentena/dim_cliente.parquet")
+    assert_same_rows(held, conform_records(lines, CUSTOMERS)[1])
 
 
 def test_maintained_star_has_the_updated_tables_and_the_untouched_ones(spark, awkward_dir, tmp_path):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -15,7 +16,7 @@ from starkpi.sources.versioned import VersionedTable
 from starkpi.streaming import corrections, jobs, orders, targets, totals
 from starkpi.streaming.feeds import read_feed, replay
 from starkpi.streaming.sinks import AppendedTable, KeyedTable
-from tests.support import assert_same_rows, frame, run_sql
+from tests.support import assert_same_rows, frame, message, run_sql, small_star
 
 
 @pytest.mark.parametrize(
@@ -68,6 +69,38 @@ def test_job_picks_up_the_files_that_arrive_between_runs(spark, awkward_dir, emp
     assert_same_rows(days, run_sql(awkward_dir, equivalent_sql(jobs.stream_daily_zone_sales))[1])
 
 
+@pytest.mark.parametrize("files", [1, 2, 3])
+def test_backfill_takes_in_files_added_to_a_table_of_any_size(spark, awkward_dir, tmp_path, files):
+    sales, folder = pq.read_table(f"{awkward_dir}/{SALES.name}.parquet"), tmp_path / f"{SALES.name}.parquet"
+    folder.mkdir()
+    for number in range(files):
+        pq.write_table(sales.slice(100 * number, 100), folder / f"{number}.parquet")
+    first = jobs.stream_daily_zone_sales(spark, str(tmp_path), f"{tmp_path}/job")
+    assert sum(row.filas for row in first.collect()) == 100 * files
+    pq.write_table(sales.slice(100 * files), folder / "added.parquet")
+    again = jobs.stream_daily_zone_sales(spark, str(tmp_path), f"{tmp_path}/job")
+    assert_same_rows(again, run_sql(awkward_dir, equivalent_sql(jobs.stream_daily_zone_sales))[1])
+
+
+@pytest.mark.parametrize("job", [job for name, job in vars(jobs).items() if name.startswith("stream_")])
+def test_a_feed_in_which_nothing_has_arrived_gives_an_empty_typed_table(spark, empty_dir, tmp_path, job):
+    result = job(spark, empty_dir, feed=str(tmp_path))
+    assert (result.dtypes, result.collect()) == run_sql(empty_dir, equivalent_sql(job))
+
+
+def test_a_batch_of_one_correction_reads_one_bucket_of_the_opening_sales(spark, tmp_path, files_read):
+    opening, location = small_star(spark, [{"fecha": "2024-03-01", "monto_total": 1}] * 200).sales, f"{tmp_path}/job"
+    for number in (1, 2):
+        files_read.clear()
+        deletion = frame(spark, SALE_CHANGES, [message(number, "2024-05-01", f"s{number}", "baja")])
+        deletion.write.parquet(f"{tmp_path}/in", mode="append")
+        changes = read_feed(spark, f"{tmp_path}/in", SALE_CHANGES)
+        corrections.track_corrections(opening, changes, location).awaitTermination()
+    assert len(VersionedTable(spark, f"{location}/apertura").current().parts) == 16
+    assert sum("/apertura/" in file for file in files_read) == 1
+    assert_same_rows(corrections.corrected_totals(spark, location), [("2024-03", None, 198, None, 198)])
+
+
 def test_lines_resent_on_another_day_are_priced_or_held_back_once(spark, awkward_dir, tmp_path):
     for day in (1, 2):
         read_table(spark, awkward_dir, ORDER_LINES).write.parquet(f"{tmp_path}/in/dia={day}")
