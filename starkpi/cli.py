@@ -19,13 +19,13 @@ from starkpi.measures.catalog import BUILT_IN
 from starkpi.plans.dashboard.jobs import adhoc_measure_evaluation
 from starkpi.plans.quality.totals import control_totals
 from starkpi.registry import Job, all_jobs
-from starkpi.roles import ROLE_ZONES, for_role
-from starkpi.schema import STAR_TABLES
+from starkpi.roles import ROLE_ZONES, for_role, for_user
+from starkpi.schema import ROLE_GRANTS, STAR_TABLES
 from starkpi.session import build_session
 from starkpi.sources.catalog import create_views
 from starkpi.sources.csv_files import read_csv
 from starkpi.sources.jdbc import Database
-from starkpi.sources.parquet import read_star, write_star
+from starkpi.sources.parquet import read_star, read_table, write_star
 
 # The job parameters that have an option of their own.
 _OPTIONS = {
@@ -34,9 +34,10 @@ _OPTIONS = {
     "database": "--database",
     "filters": "--filter",
     "role": "--role",
+    "user": "--user",
 }
 # How `--set` reads a value, by the type of the job's parameter.
-_READERS = {"int": int, "date": date.fromisoformat, "str": str}
+_READERS = {"int": int, "date": date.fromisoformat, "str": str, "Sequence[str]": lambda text: text.split(",")}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -100,7 +101,7 @@ def _run(arguments: argparse.Namespace) -> DataFrame:
 
 
 def _evaluate(arguments: argparse.Namespace) -> DataFrame:
-    choices = [arguments.measures, arguments.by, _filters(arguments), arguments.role, arguments.totals]
+    choices = [arguments.measures, arguments.by, _filters(arguments), arguments.role, arguments.totals, arguments.user]
     cells = adhoc_measure_evaluation(_session(arguments), arguments.data_dir, *choices)
     cells = cells.orderBy(*cells.columns)
     return format_measures(cells) if arguments.formatted else cells
@@ -109,6 +110,8 @@ def _evaluate(arguments: argparse.Namespace) -> DataFrame:
 def _sql(arguments: argparse.Namespace) -> DataFrame:
     spark = _session(arguments)
     star = read_star(spark, arguments.data_dir)
+    if arguments.user:
+        star = for_user(star, read_table(spark, arguments.data_dir, ROLE_GRANTS), arguments.user)
     create_views(for_role(star, arguments.role) if arguments.role else star, dict(arguments.name))
     return spark.sql(arguments.statement)
 
@@ -148,6 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     data.add_argument("--data", dest="data_dir", required=True, metavar="FOLDER", help="where the tables are")
     slicers.add_argument("--filter", type=_slicer, action="append", default=[], help="COLUMN=A,B or COLUMN=LOW..HIGH")
     role.add_argument("--role", choices=ROLE_ZONES, help="see only this role's sales")
+    role.add_argument("--user", metavar="ADDRESS", help="see only the sales of this user's roles")
     names.add_argument("--name", type=_table_name, action="append", default=[], help="such as sales=Ventas")
 
     parser = argparse.ArgumentParser(prog="starkpi", description="Sales analytics on Spark.")

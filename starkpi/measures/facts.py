@@ -138,7 +138,7 @@ def sales_rows(context: Context, measures: Sequence[Sum | DistinctCount], day: C
     kept_to_the_end = {*counted, *[key.column for key in context.keys_of("sales")]}
     large = sorted(_too_large(dimensions), key=lambda name: keys[name] in kept_to_the_end)
 
-    rows = scanned = _scan(context, measures, [*counted, *keys.values()], day)
+    rows = _scan(context, measures, [*counted, *keys.values()], day)
     for name in [*[name for name in dimensions if name not in large], *large]:
         key, how = keys[name], "inner" if context.slices(name) else "left"
         if name not in large:
@@ -146,7 +146,7 @@ def sales_rows(context: Context, measures: Sequence[Sum | DistinctCount], day: C
         elif name == large[-1] and not kept_to_the_end & (_GROWING_KEYS - {key}):
             rows = condense(rows, measures).join(dimensions[name], key, how)
         else:
-            rows = lookup(rows, {key: dimensions[name]}, how, like=scanned)
+            rows = lookup(rows, {key: dimensions[name]}, how, like=context.star.sales)
         rows = _multiplied(context, rows, {m: field for m, field in weights.items() if field.table == name})
         rows = rows if key in counted else rows.drop(key)
     return rows

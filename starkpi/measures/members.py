@@ -3,38 +3,65 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starkpi.measures.context import LEVEL, Context, Field
+from starkpi.measures.context import ANY, LEVEL, STATUS, Context, Field, passes
 from starkpi.measures.definitions import DimensionAggregate
-from starkpi.operators.joins import join_null_safe
+from starkpi.operators.joins import all_combinations, join_null_safe, stack
 from starkpi.schema import DIMENSIONS
-from starkpi.star import ROLE
 
 
-def all_cells(context: Context) -> DataFrame | None:
-    """Every cell of the grouping, with or without sales.
+def all_cells(context: Context) -> DataFrame:
+    """Every cell of the grouping, with or without sales, each at least once.
 
-    This exists for groupings over the calendar and at most one other dimension. Pairing the members of
-    two growing tables would not scale, so other groupings have only the cells in which sales occur.
+    Grouped by several tables, these are all combinations of the tables' members. Only a measure that has a value
+    without sales, such as a target or a rank, needs them, and each is then a row of the result.
     """
-    tables = {key.table for key in context.keys} - {"calendar"}
-    if len(tables) > 1 or "sales" in tables:
-        return None
-    one_row = context.star.sales.sparkSession.range(1, numPartitions=1).select()
-    cells = one_row
-    for table in tables:
-        cells = context.visible(table).select(*[key.select() for key in context.keys_of(table)])
-    if keys := context.keys_of("calendar"):
-        periods = context.visible("calendar").agg(F.collect_set(F.struct(*[key.select() for key in keys])))
-        cells = cells.withColumn("_periods", periods.scalar()).select(*cells.columns, F.inline("_periods"))
-    cells = context.at_each_level(cells)
-    if context.level_columns and frozenset() in context.levels:
-        total = one_row.withColumn(LEVEL, F.lit(context.level_id(frozenset())))
-        cells = cells.unionByName(total, allowMissingColumns=True)
-    return cells.withColumn(ROLE, F.explode(F.lit(list(context.star.roles)))) if context.star.roles else cells
+    tables = list(dict.fromkeys(key.table for key in context.keys))
+    if not tables:
+        return _for_each_role(context, _one_row(context))
+    if len(tables) == 1:
+        return _members(context, tables[0], with_blank=False)
+    within = [*context.star.scope, *context.level_columns]
+    members = [_members(context, table, with_blank=True).distinct() for table in tables]
+    return reduce(lambda left, right: all_combinations(left, right, within), members)
+
+
+def _members(context: Context, table: str, with_blank: bool) -> DataFrame:
+    """A table's visible values of its grouping columns at each level; one null row where a level has none of them."""
+    scope, keys = context.star.scope, context.keys_of(table)
+    if table == "sales":
+        shown = context.visible(table).where(passes(F.col(STATUS.column), context.filters.get(STATUS, ANY)))
+        members = shown.select(*scope, *[key.select() for key in keys]).distinct()
+    else:
+        members = _for_each_role(context, context.visible(table).select(*[key.select() for key in keys]))
+        if with_blank and not context.slices(table):
+            members = stack([members, _blank_member(context, table)])
+    members = context.at_each_level(members)
+    if without := [context.level_id(level) for level in context.levels if level.isdisjoint(keys)]:
+        levels = [F.explode(F.lit(without)).alias(LEVEL)] if context.level_columns else []
+        members = stack([members, _for_each_role(context, _one_row(context).select(*levels))])
+    return members
+
+
+def _blank_member(context: Context, table: str) -> DataFrame:
+    """A row without values, for each role, if any sale has no member in the dimension."""
+    scope, key = context.star.scope, DIMENSIONS[table].key
+    unknown = context.star.sales.select(*scope, key).distinct().join(context.star.table(table), key, "left_anti")
+    return unknown.groupBy(*scope).count().where(F.col("count") > 0).drop("count")
+
+
+def _for_each_role(context: Context, rows: DataFrame) -> DataFrame:
+    if context.star.roles is None:
+        return rows
+    return all_combinations(rows, context.star.roles) if rows.columns else context.star.roles
+
+
+def _one_row(context: Context) -> DataFrame:
+    return context.star.sales.sparkSession.range(1, numPartitions=1).select()
 
 
 def with_dimension_aggregates(

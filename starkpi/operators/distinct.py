@@ -14,8 +14,14 @@ from operator import or_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starkpi.operators.joins import stack
+from starkpi.operators.materialize import stage
+
 Level = frozenset[str]
 
+# A value that is in more groups than this is not sorted in one task, but counted by aggregation.
+MAX_SORTED_ROWS = 10_000
+
 
 def count_first_sightings(
     rows: DataFrame, value: Sequence[str], by: Sequence[str], levels: Mapping[str, Collection[str]]
@@ -26,12 +32,36 @@ def count_first_sightings(
     column is the group's distinct count, null being a value. Columns that depend on the counted one, such
     as a customer's segment, can be listed in `value` too, which saves sorts.
 
-    A value is first reduced to one row per group, so a frequent one has no more rows than the result.
+    A value is first reduced to one row per group. No task sorts more than `MAX_SORTED_ROWS` rows of one value.
     """
     varying = {name: frozenset(level) - set(value) for name, level in levels.items()}
-    flags = {level: f"_first_{position}" for position, level in enumerate(dict.fromkeys(varying.values()))}
+    rows = stage(rows.select(*dict.fromkeys([*value, *by])).distinct()).withColumn("_hash", F.xxhash64(*value))
+    crowded = stage(rows.groupBy("_hash").count().where(F.col("count") > MAX_SORTED_ROWS).select("_hash"))
+    if crowded.isEmpty():
+        firsts = _firsts_by_sorting(rows, value, by, varying)
+    else:
+        ordinary, frequent = (rows.join(crowded, "_hash", how) for how in ("left_anti", "left_semi"))
+        firsts = _firsts_by_sorting(ordinary, value, by, varying)
+        firsts = stack([firsts, _firsts_by_minimum(frequent, value, by, varying)])
+    return firsts.groupBy(*by).agg(*[F.count_if(name).alias(name) for name in varying])
 
-    rows = rows.select(*dict.fromkeys([*value, *by])).distinct()
+
+def _firsts_by_minimum(
+    rows: DataFrame, value: Sequence[str], by: Sequence[str], varying: Mapping[str, Level]
+) -> DataFrame:
+    """The least row of each value in each group of each level, flagged for that level."""
+    level = F.col("_level")
+    group = [F.when(level.isin([name for name in varying if column in varying[name]]), F.col(column)) for column in by]
+    groups = rows.withColumn("_level", F.explode(F.lit(list(varying)))).groupBy(level, *value, *group)
+    least = groups.agg(F.min(F.struct(*by)).alias("_least"))
+    return least.select("_least.*", *[(level == name).alias(name) for name in varying])
+
+
+def _firsts_by_sorting(
+    rows: DataFrame, value: Sequence[str], by: Sequence[str], varying: Mapping[str, Level]
+) -> DataFrame:
+    """Every row, with a flag for each level at which it is the first of its value in its group."""
+    flags = {level: f"_first_{position}" for position, level in enumerate(dict.fromkeys(varying.values()))}
     for hierarchy in _hierarchies(flags):
         order = list(dict.fromkeys(column for level in hierarchy for column in sorted(level))) or value
         rows = rows.withColumn("_before", F.lag(F.struct(*order)).over(Window.partitionBy(*value).orderBy(*order)))
@@ -39,7 +69,7 @@ def count_first_sightings(
         changed = {column: ~before[column].eqNullSafe(F.col(column)) for column in order}
         is_first = {flags[level]: reduce(or_, map(changed.get, sorted(level)), before.isNull()) for level in hierarchy}
         rows = rows.withColumns(is_first).drop("_before")
-    return rows.groupBy(*by).agg(*[F.count_if(flags[level]).alias(name) for name, level in varying.items()])
+    return rows.select(*by, *[F.col(flags[level]).alias(name) for name, level in varying.items()])
 
 
 def _hierarchies(levels: Iterable[Level]) -> list[list[Level]]:

@@ -4,14 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starkpi.functions.bitsets import bitset, overlap
-from starkpi.functions.numbers import MONEY, blank_if_zero, money, zero_if_blank
+from starkpi.functions.numbers import money, zero_if_blank
 from starkpi.measures import catalog as m
 from starkpi.measures import evaluate
-from starkpi.roles import ROLE_ZONES, RoleRules, split_by_role, user_id, visible_to
+from starkpi.operators.joins import lookup, stack
+from starkpi.operators.materialize import stage
+from starkpi.roles import (
+    AREA,
+    AUDIENCE,
+    ROLE_ZONES,
+    RoleRules,
+    area,
+    audience_areas,
+    by_role,
+    split_by_role,
+    user_audiences,
+    user_id,
+)
 from starkpi.schema import COMPLETED, SALES
 from starkpi.sources.parquet import publish_by_role
 from starkpi.star import Star
@@ -21,8 +33,8 @@ def write_role_extracts(
     star: Star, output: str, roles: Sequence[str] | None = None, rules: RoleRules = ROLE_ZONES
 ) -> DataFrame:
     """Replace the extracts under `output` with one folder of sales per role, and return them all."""
-    split = split_by_role(star, roles, rules)
-    return publish_by_role(split.sales, output, SALES.name, split.roles)
+    roles = list(rules if roles is None else roles)
+    return publish_by_role(split_by_role(star, roles, rules).sales, output, SALES.name, roles)
 
 
 def role_agent_attainment(star: Star, rules: RoleRules = ROLE_ZONES) -> DataFrame:
@@ -34,25 +46,19 @@ def role_agent_attainment(star: Star, rules: RoleRules = ROLE_ZONES) -> DataFram
 def user_visible_kpis(star: Star, grants: DataFrame, rules: RoleRules = ROLE_ZONES) -> DataFrame:
     """Each user's known roles, and the rows, revenue and customers visible through any of them.
 
-    Users and sales never meet. Both are reduced to sets of roles, and each user adds up the totals of the
-    sets that share a role with theirs. The number of sets depends on the rules alone.
+    Users and sales never meet. Both are reduced to sets of areas, and each audience adds up the totals of the
+    sets that share an area with its own.
     """
-    users = _roles_held(grants, rules)
-    audiences = _totals_by_audience(star, rules).agg(F.collect_list(F.struct("*"))).scalar()
-    visible = F.filter("audiences", lambda totals: overlap(totals.audience, F.col("held")))
-
-    def total(field: str, sql_type: str) -> Column:
-        def add(so_far: Column, totals: Column) -> Column:
-            return F.coalesce(so_far + totals[field], so_far, totals[field]).cast(sql_type)
-
-        return F.aggregate(visible, F.lit(None).cast(sql_type), add)
-
-    return users.withColumn("audiences", audiences).select(
+    users, figures = stage(user_audiences(grants, rules)), ["rows", "revenue", "customers"]
+    totals = stage(_totals_by_areas(star, rules).withColumn(AREA, F.explode("areas")))
+    visible = lookup(totals, {AREA: audience_areas(users)}, "inner").drop(AREA).distinct()
+    sums = stage(visible.groupBy(AUDIENCE).agg(*[F.sum(figure).alias(figure) for figure in figures]))
+    return lookup(users, {AUDIENCE: sums}).select(
         "usuario",
-        F.bit_count("held").alias("roles"),
-        zero_if_blank(total("rows", "bigint")).alias("filas_visibles"),
-        total("revenue", MONEY).alias("total_ventas"),
-        blank_if_zero(total("customers", "bigint")).alias("clientes_unicos"),
+        F.size("held").alias("roles"),
+        zero_if_blank("rows").alias("filas_visibles"),
+        money("revenue").alias("total_ventas"),
+        F.col("customers").alias("clientes_unicos"),
     )
 
 
@@ -66,44 +72,22 @@ def audit_grants(grants: DataFrame, rules: RoleRules = ROLE_ZONES) -> DataFrame:
     def is_wider(other: str, role: str) -> bool:
         return rules[role] is not None and (rules[other] is None or set(rules[other]) > set(rules[role]))
 
-    wider = F.coalesce(
-        *[F.when(F.col("rol") == role, bitset([F.lit(is_wider(other, role)) for other in rules])) for role in rules]
-    )
+    wider = by_role({role: [other for other in rules if is_wider(other, role)] for role in rules}, "string")
     finding = (
         F.when(wider.isNull(), "desconocido")
-        .when(overlap(wider, F.col("held")), "redundante")
+        .when(F.arrays_overlap(wider, "held"), "redundante")
         .when(F.col("filas") > 1, "repetido")
     )
     granted = grants.groupBy(user_id(F.col("usuario")).alias("usuario"), "rol").agg(F.count("*").alias("filas"))
-    judged = granted.join(_roles_held(grants, rules), "usuario").select(*granted.columns, finding.alias("hallazgo"))
+    judged = granted.join(user_audiences(grants, rules), "usuario").select(*granted.columns, finding.alias("hallazgo"))
     return judged.dropna(subset="hallazgo")
 
 
-def _roles_held(grants: DataFrame, rules: RoleRules) -> DataFrame:
-    """Each user with the set of known roles that they have been granted (`held`)."""
-    held = F.bit_or(bitset([F.col("rol") == role for role in rules])).alias("held")
-    return grants.groupBy(user_id(F.col("usuario")).alias("usuario")).agg(held)
-
-
-def _totals_by_audience(star: Star, rules: RoleRules) -> DataFrame:
-    """Per set of roles: the rows and revenue, and the customers, that exactly those roles see."""
-    is_completed = F.col("estado") == COMPLETED
-    seen_by = bitset([visible_to(role, rules) for role in rules])
-    sales = star.sales.select(
-        "id_cliente",
-        seen_by.alias("seen_by"),
-        F.when(is_completed, seen_by).alias("buyer_seen_by"),
-        F.when(is_completed, F.col("monto_total")).alias("amount"),
-    )
-    is_customer = F.grouping("id_cliente") == 0
-    parts = sales.groupingSets([[F.col("seen_by")], [F.col("id_cliente")]], "seen_by", "id_cliente").agg(
-        F.when(is_customer, F.bit_or("buyer_seen_by")).otherwise(F.col("seen_by")).alias("audience"),
-        F.when(~is_customer, F.count("*")).alias("rows"),
-        F.when(~is_customer, F.sum("amount")).alias("revenue"),
-        is_customer.alias("is_customer"),
-    )
-    return parts.groupBy("audience").agg(
-        F.sum("rows").alias("rows"),
-        money(F.sum("revenue")).alias("revenue"),
-        F.count_if("is_customer").alias("customers"),
-    )
+def _totals_by_areas(star: Star, rules: RoleRules) -> DataFrame:
+    """The rows and revenue of each single area, and the customers who have bought in exactly each set of `areas`."""
+    revenue = F.sum(F.when(F.col("estado") == COMPLETED, F.col("monto_total"))).alias("revenue")
+    sold = star.sales.groupBy(area(rules)).agg(F.count("*").alias("rows"), revenue)
+    visits = star.completed().select("id_cliente", area(rules)).distinct()
+    buyers = visits.groupBy("id_cliente").agg(F.sort_array(F.collect_list(AREA)).alias("areas"))
+    counted = buyers.groupBy("areas").agg(F.count("*").alias("customers"))
+    return stack([sold.select(F.array(AREA).alias("areas"), "rows", "revenue"), counted])

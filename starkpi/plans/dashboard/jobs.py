@@ -1,6 +1,6 @@
 """Entry points of the dashboard's tables.
 
-Each reads the tables stored in `data_dir`. The page datasets also take slicers and the viewer's role.
+Each reads the tables stored in `data_dir`. The page datasets also take slicers, and a role or a user to view as.
 """
 
 from __future__ import annotations
@@ -14,113 +14,145 @@ from starkpi.measures import Measure, evaluate
 from starkpi.measures.catalog import BUILT_IN
 from starkpi.measures.context import Filters
 from starkpi.plans import defaults
-from starkpi.plans.dashboard import access, drilldowns, pages, refresh, saved_views
-from starkpi.roles import for_role
+from starkpi.plans.dashboard import access, drilldowns, pages, refresh, saved_views, user_pages
+from starkpi.roles import for_role, for_user
 from starkpi.schema import ROLE_GRANTS, SAVED_VIEWS
 from starkpi.sources.parquet import read_star, read_table
 from starkpi.star import Star
 from starkpi.workspace import output_folder
 
 
-def _as_seen_by(spark: SparkSession, data_dir: str, role: str | None) -> Star:
+def _as_seen_by(spark: SparkSession, data_dir: str, role: str | None, user: str | None) -> Star:
     star = read_star(spark, data_dir)
+    if user is not None:
+        star = for_user(star, read_table(spark, data_dir, ROLE_GRANTS), user)
     return star if role is None else for_role(star, role)
 
 
-def executive_kpis(spark: SparkSession, data_dir: str, filters: Filters = None, role: str | None = None) -> DataFrame:
+def executive_kpis(
+    spark: SparkSession, data_dir: str, filters: Filters = None, role: str | None = None, user: str | None = None
+) -> DataFrame:
     """Summary page: revenue, transactions, average sale, margin and customers."""
-    return pages.executive_kpis(_as_seen_by(spark, data_dir, role), filters)
+    return pages.executive_kpis(_as_seen_by(spark, data_dir, role, user), filters)
 
 
-def sales_trend(spark: SparkSession, data_dir: str, filters: Filters = None, role: str | None = None) -> DataFrame:
+def sales_trend(
+    spark: SparkSession, data_dir: str, filters: Filters = None, role: str | None = None, user: str | None = None
+) -> DataFrame:
     """Summary page: each month's revenue next to that of a year before."""
-    return pages.sales_trend(_as_seen_by(spark, data_dir, role), filters)
+    return pages.sales_trend(_as_seen_by(spark, data_dir, role, user), filters)
 
 
 def sales_by_category(
-    spark: SparkSession, data_dir: str, filters: Filters = None, role: str | None = None
+    spark: SparkSession, data_dir: str, filters: Filters = None, role: str | None = None, user: str | None = None
 ) -> DataFrame:
     """Summary page: what each product category earns, largest first."""
-    return pages.sales_by_category(_as_seen_by(spark, data_dir, role), filters)
+    return pages.sales_by_category(_as_seen_by(spark, data_dir, role, user), filters)
 
 
-def sales_by_zone(spark: SparkSession, data_dir: str, filters: Filters = None, role: str | None = None) -> DataFrame:
+def sales_by_zone(
+    spark: SparkSession, data_dir: str, filters: Filters = None, role: str | None = None, user: str | None = None
+) -> DataFrame:
     """Summary page: what the agents now in each zone have sold."""
-    return pages.sales_by_zone(_as_seen_by(spark, data_dir, role), filters)
+    return pages.sales_by_zone(_as_seen_by(spark, data_dir, role, user), filters)
 
 
-def yearly_summary(spark: SparkSession, data_dir: str, filters: Filters = None, role: str | None = None) -> DataFrame:
+def yearly_summary(
+    spark: SparkSession, data_dir: str, filters: Filters = None, role: str | None = None, user: str | None = None
+) -> DataFrame:
     """Summary page: each year's revenue, growth and margin."""
-    return pages.yearly_summary(_as_seen_by(spark, data_dir, role), filters)
+    return pages.yearly_summary(_as_seen_by(spark, data_dir, role, user), filters)
 
 
-def agent_scorecard(spark: SparkSession, data_dir: str, filters: Filters = None, role: str | None = None) -> DataFrame:
+def agent_scorecard(
+    spark: SparkSession, data_dir: str, filters: Filters = None, role: str | None = None, user: str | None = None
+) -> DataFrame:
     """Agents page: revenue, target, colour band and rank by name and zone, with subtotals."""
-    return pages.agent_scorecard(_as_seen_by(spark, data_dir, role), filters)
+    return pages.agent_scorecard(_as_seen_by(spark, data_dir, role, user), filters)
 
 
 def agent_sales_vs_target(
-    spark: SparkSession, data_dir: str, filters: Filters = None, role: str | None = None
+    spark: SparkSession, data_dir: str, filters: Filters = None, role: str | None = None, user: str | None = None
 ) -> DataFrame:
     """Agents page: each name's revenue against the mean target."""
-    return pages.agent_sales_vs_target(_as_seen_by(spark, data_dir, role), filters)
+    return pages.agent_sales_vs_target(_as_seen_by(spark, data_dir, role, user), filters)
 
 
-def attainment_gauge(spark: SparkSession, data_dir: str, filters: Filters = None, role: str | None = None) -> DataFrame:
+def attainment_gauge(
+    spark: SparkSession, data_dir: str, filters: Filters = None, role: str | None = None, user: str | None = None
+) -> DataFrame:
     """Agents page: target attainment of the company and of each manager's team."""
-    return pages.attainment_gauge(_as_seen_by(spark, data_dir, role), filters)
+    return pages.attainment_gauge(_as_seen_by(spark, data_dir, role, user), filters)
 
 
-def product_mix(spark: SparkSession, data_dir: str, filters: Filters = None, role: str | None = None) -> DataFrame:
+def product_mix(
+    spark: SparkSession, data_dir: str, filters: Filters = None, role: str | None = None, user: str | None = None
+) -> DataFrame:
     """Products page: revenue by category and subcategory, with subtotals."""
-    return pages.product_mix(_as_seen_by(spark, data_dir, role), filters)
+    return pages.product_mix(_as_seen_by(spark, data_dir, role, user), filters)
 
 
-def price_vs_margin(spark: SparkSession, data_dir: str, filters: Filters = None, role: str | None = None) -> DataFrame:
+def price_vs_margin(
+    spark: SparkSession, data_dir: str, filters: Filters = None, role: str | None = None, user: str | None = None
+) -> DataFrame:
     """Products page: list price against margin for every product sold."""
-    return pages.price_vs_margin(_as_seen_by(spark, data_dir, role), filters)
+    return pages.price_vs_margin(_as_seen_by(spark, data_dir, role, user), filters)
 
 
-def best_sellers(spark: SparkSession, data_dir: str, filters: Filters = None, role: str | None = None) -> DataFrame:
+def best_sellers(
+    spark: SparkSession, data_dir: str, filters: Filters = None, role: str | None = None, user: str | None = None
+) -> DataFrame:
     """Products page: the ten product names that earn most."""
-    return pages.best_sellers(_as_seen_by(spark, data_dir, role), filters)
+    return pages.best_sellers(_as_seen_by(spark, data_dir, role, user), filters)
 
 
-def customer_kpis(spark: SparkSession, data_dir: str, filters: Filters = None, role: str | None = None) -> DataFrame:
+def customer_kpis(
+    spark: SparkSession, data_dir: str, filters: Filters = None, role: str | None = None, user: str | None = None
+) -> DataFrame:
     """Customers page: buyers, revenue per buyer and cancellation rate."""
-    return pages.customer_kpis(_as_seen_by(spark, data_dir, role), filters)
+    return pages.customer_kpis(_as_seen_by(spark, data_dir, role, user), filters)
 
 
-def sales_by_segment(spark: SparkSession, data_dir: str, filters: Filters = None, role: str | None = None) -> DataFrame:
+def sales_by_segment(
+    spark: SparkSession, data_dir: str, filters: Filters = None, role: str | None = None, user: str | None = None
+) -> DataFrame:
     """Customers page: revenue and buyers of each segment."""
-    return pages.sales_by_segment(_as_seen_by(spark, data_dir, role), filters)
+    return pages.sales_by_segment(_as_seen_by(spark, data_dir, role, user), filters)
 
 
-def sales_by_region(spark: SparkSession, data_dir: str, filters: Filters = None, role: str | None = None) -> DataFrame:
+def sales_by_region(
+    spark: SparkSession, data_dir: str, filters: Filters = None, role: str | None = None, user: str | None = None
+) -> DataFrame:
     """Customers page: revenue of each customer region."""
-    return pages.sales_by_region(_as_seen_by(spark, data_dir, role), filters)
+    return pages.sales_by_region(_as_seen_by(spark, data_dir, role, user), filters)
 
 
 def segment_region_detail(
-    spark: SparkSession, data_dir: str, filters: Filters = None, role: str | None = None
+    spark: SparkSession, data_dir: str, filters: Filters = None, role: str | None = None, user: str | None = None
 ) -> DataFrame:
     """Customers page: revenue, buyers and average sale by segment and region."""
-    return pages.segment_region_detail(_as_seen_by(spark, data_dir, role), filters)
+    return pages.segment_region_detail(_as_seen_by(spark, data_dir, role, user), filters)
 
 
-def ytd_curve(spark: SparkSession, data_dir: str, filters: Filters = None, role: str | None = None) -> DataFrame:
+def ytd_curve(
+    spark: SparkSession, data_dir: str, filters: Filters = None, role: str | None = None, user: str | None = None
+) -> DataFrame:
     """Trends page: how revenue builds up over each year and over the year before."""
-    return pages.ytd_curve(_as_seen_by(spark, data_dir, role), filters)
+    return pages.ytd_curve(_as_seen_by(spark, data_dir, role, user), filters)
 
 
-def mom_trend(spark: SparkSession, data_dir: str, filters: Filters = None, role: str | None = None) -> DataFrame:
+def mom_trend(
+    spark: SparkSession, data_dir: str, filters: Filters = None, role: str | None = None, user: str | None = None
+) -> DataFrame:
     """Trends page: growth from month to month, with the falls flagged."""
-    return pages.mom_trend(_as_seen_by(spark, data_dir, role), filters)
+    return pages.mom_trend(_as_seen_by(spark, data_dir, role, user), filters)
 
 
-def trend_kpis(spark: SparkSession, data_dir: str, filters: Filters = None, role: str | None = None) -> DataFrame:
+def trend_kpis(
+    spark: SparkSession, data_dir: str, filters: Filters = None, role: str | None = None, user: str | None = None
+) -> DataFrame:
     """Trends page: year-to-date revenue and the three growth rates of each year."""
-    return pages.trend_kpis(_as_seen_by(spark, data_dir, role), filters)
+    return pages.trend_kpis(_as_seen_by(spark, data_dir, role, user), filters)
 
 
 def daily_period_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,9 +210,10 @@ def adhoc_measure_evaluation(
     filters: Filters = None,
     role: str | None = None,
     totals: bool | Sequence[Sequence[str]] = True,
+    user: str | None = None,
 ) -> DataFrame:
     """Any measures under any grouping, slicers and role; by default all 25 by year, quarter and agent."""
-    return evaluate(_as_seen_by(spark, data_dir, role), measures, by, filters, totals)
+    return evaluate(_as_seen_by(spark, data_dir, role, user), measures, by, filters, totals)
 
 
 def saved_view_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,6 +221,11 @@ def saved_view_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_views.saved_view_kpis(read_star(spark, data_dir), read_table(spark, data_dir, SAVED_VIEWS))
 
 
+def sliced_period_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """To-date revenue and comparisons with earlier periods, month by month, as each saved view shows them."""
+    return saved_views.sliced_period_measures(read_star(spark, data_dir), read_table(spark, data_dir, SAVED_VIEWS))
+
+
 def role_sales_extracts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write each role's sales to a folder of its own, and list the sales in every extract."""
     extracts = access.write_role_extracts(read_star(spark, data_dir), output_folder(spark, data_dir, output))
@@ -204,6 +242,14 @@ def user_visible_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return access.user_visible_kpis(read_star(spark, data_dir), read_table(spark, data_dir, ROLE_GRANTS))
 
 
+def page_viewed_as_user(
+    spark: SparkSession, data_dir: str, page: str = "customers", users: Sequence[str] | None = None
+) -> DataFrame:
+    """A whole dashboard page as each user, or each of `users`, sees it under all their roles together."""
+    grants = read_table(spark, data_dir, ROLE_GRANTS)
+    return user_pages.page_for_users(read_star(spark, data_dir), grants, page, users)
+
+
 def role_grant_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The role grants that are unknown, covered by a wider role of the same user, or repeated."""
     return access.audit_grants(read_table(spark, data_dir, ROLE_GRANTS))

@@ -1,4 +1,4 @@
-"""Headline figures under every saved combination of role and slicers.
+"""Headline figures and period measures under every saved combination of role and slicers.
 
 Joining the sales to the views would multiply them by the number of views. Instead, every day, agent
 and product is marked with the set of views that it passes. A sale is visible in the intersection of its
@@ -7,14 +7,18 @@ sets, so one pass over the sales serves as many views as a set can hold.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkpi.functions.bitsets import CAPACITY, positions_where
+from starkpi.functions.dates import month_start
 from starkpi.functions.numbers import blank_if_zero, money, ratio
+from starkpi.measures import catalog as m
 from starkpi.operators.joins import lookup, stack
 from starkpi.operators.materialize import pin
-from starkpi.roles import ROLE_ZONES, RoleRules, visible_to
+from starkpi.roles import ROLE_ZONES, RoleRules, area, roles_by_area
 from starkpi.schema import DIMENSIONS
 from starkpi.star import Star
 
@@ -45,10 +49,7 @@ _PASSES = {"calendar": _day_passes, "agents": _agent_passes, "products": _produc
 
 def saved_view_kpis(star: Star, views: DataFrame, rules: RoleRules = ROLE_ZONES) -> DataFrame:
     """Revenue, customers, monthly mean, target and attainment of each view. An unknown role sees no sales."""
-    totals = []
-    for start in range(0, max(views.count(), 1), CAPACITY):
-        block = views.orderBy("id_vista").offset(start).limit(CAPACITY)
-        totals.append(_block_totals(star, pin(block.agg(F.collect_list(F.struct("*")).alias("block"))), rules))
+    totals = [_block_totals(star, block, rules) for block in _blocks(views)]
     monthly, target = ratio("revenue", "months"), ratio("target_sum", "targets")
     return stack(totals).select(
         "id_vista",
@@ -60,12 +61,68 @@ def saved_view_kpis(star: Star, views: DataFrame, rules: RoleRules = ROLE_ZONES)
     )
 
 
+def sliced_period_measures(star: Star, views: DataFrame, rules: RoleRules = ROLE_ZONES) -> DataFrame:
+    """The period measures of each view, for each month that it shows and, with a null month, for all together.
+
+    The calendar slicers only choose the cells, and always whole months. A period reaches the months that they hide.
+    """
+    cells = stack(_cells_with_monthly_revenue(star, block, rules) for block in _blocks(views))
+    month, first, last = F.col("month"), F.array_min("shown"), F.array_max("shown")
+    a_year_on = F.add_months(month, 12)
+    periods = {
+        m.TOTAL_SALES: F.array_contains("shown", month),
+        m.SALES_MTD: month == last,
+        m.SALES_QTD: month.between(F.trunc(last, "quarter"), last),
+        m.SALES_YTD: month.between(F.trunc(last, "year"), last),
+        m.SALES_PREVIOUS_MONTH: F.add_months(month, 1) == first,
+        m.SALES_LAST_YEAR: F.array_contains("shown", a_year_on),
+        m.SALES_YTD_LAST_YEAR: a_year_on.between(F.trunc(last, "year"), last),
+    }
+    sums = [money(F.sum(F.when(feeds, F.col("revenue")))).alias(measure.name) for measure, feeds in periods.items()]
+    growth = {
+        measure.name: measure.function(*[F.col(part.name) for part in measure.inputs])
+        for measure in (m.MOM_GROWTH, m.YOY_GROWTH, m.YTD_GROWTH)
+    }
+    return cells.groupBy("id_vista", "anio_mes").agg(*sums).withColumns(growth)
+
+
+def _blocks(views: DataFrame) -> Iterator[DataFrame]:
+    """The views in one-row tables, each with as many in its `block` as a set can hold."""
+    for start in range(0, max(views.count(), 1), CAPACITY):
+        block = views.orderBy("id_vista").offset(start).limit(CAPACITY)
+        yield pin(block.agg(F.collect_list(F.struct("*")).alias("block")))
+
+
+def _marked(star: Star, block: DataFrame, name: str) -> DataFrame:
+    """A dimension with the set of `views` that each member passes."""
+    members = star.table(name).withColumn("block", block.scalar())
+    return members.withColumn("views", positions_where("block", _PASSES[name]))
+
+
+def _for_each_view(rows: DataFrame, block: DataFrame) -> DataFrame:
+    """Repeat each row for every `id_vista` in its set of `views`."""
+    numbered = F.posexplode("block.id_vista").alias("position", "id_vista")
+    return rows.withColumn("block", block.scalar()).select("*", numbered).where(F.bit_get("views", "position") == 1)
+
+
+def _cells_with_monthly_revenue(star: Star, block: DataFrame, rules: RoleRules) -> DataFrame:
+    """Each cell with the months `shown` in it, once for every `month` in which its view has `revenue`."""
+    marked = {name: _marked(star, block, name) for name in ("agents", "products")}
+    dated = _visible_sales(star, block, marked, rules).join(F.broadcast(star.calendar), "fecha", "left_semi")
+    revenue = dated.groupBy(F.col("seen").alias("views"), month_start("fecha").alias("month"))
+    revenue = _for_each_view(revenue.agg(F.sum("monto_total").alias("revenue")), block)
+    revenue = revenue.groupBy("id_vista", "month").agg(F.sum("revenue").alias("revenue"))
+
+    months = _marked(star, block, "calendar").select("views", "anio_mes", month_start("fecha").alias("month"))
+    months = _for_each_view(months.distinct(), block).select("id_vista", "anio_mes", "month")
+    every_view = block.select(F.explode("block.id_vista").alias("id_vista"))
+    cells = stack([months, months.drop("anio_mes"), every_view]).groupBy("id_vista", "anio_mes")
+    return cells.agg(F.collect_list("month").alias("shown")).join(revenue, "id_vista", "left")
+
+
 def _block_totals(star: Star, block: DataFrame, rules: RoleRules) -> DataFrame:
     """Per view of a block, the sums that its figures are made of. They are first taken per set of `views`."""
-    marked = {
-        name: star.table(name).withColumn("block", block.scalar()).withColumn("views", positions_where("block", test))
-        for name, test in _PASSES.items()
-    }
+    marked = {name: _marked(star, block, name) for name in _PASSES}
     is_customer = F.grouping("id_cliente") == 0
     parts = [
         _visible_sales(star, block, marked, rules)
@@ -84,31 +141,25 @@ def _block_totals(star: Star, block: DataFrame, rules: RoleRules) -> DataFrame:
         block.select(F.lit(-1).cast("bigint").alias("views")),
     ]
     sums = [F.sum(name).alias(name) for name in _SUMS]
-    return (
-        stack(parts)
-        .groupBy("views")
-        .agg(*sums)
-        .withColumn("block", block.scalar())
-        .select("*", F.posexplode("block.id_vista").alias("position", "id_vista"))
-        .where(F.bit_get("views", "position") == 1)
-        .groupBy("id_vista")
-        .agg(*sums)
-    )
+    return _for_each_view(stack(parts).groupBy("views").agg(*sums), block).groupBy("id_vista").agg(*sums)
 
 
 def _visible_sales(star: Star, block: DataFrame, marked: dict[str, DataFrame], rules: RoleRules) -> DataFrame:
-    """Each completed sale's customer and amount, with the set of views in which it is `seen`."""
+    """Each completed sale's day, customer and amount, and the views whose role and `marked` slicers it passes."""
     keys = {name: DIMENSIONS[name].key for name in marked}
     sales = lookup(
-        star.completed().select(*keys.values(), "zona", "id_cliente", "monto_total"),
+        star.completed().select("fecha", "id_agente", "id_producto", "zona", "id_cliente", "monto_total"),
         {keys[name]: members.select(keys[name], F.col("views").alias(name)) for name, members in marked.items()},
+        like=star.sales,
     )
-    per_role = F.transform(F.lit(list(rules)), lambda role: positions_where("block", lambda view: view.rol == role))
-    per_role = block.select(per_role).scalar()
-    seen = sum(F.when(visible_to(role, rules), per_role[i]).otherwise(0) for i, role in enumerate(rules))
-    for name, test in _PASSES.items():
+
+    def views_of(roles: Column) -> Column:
+        return positions_where("block", lambda view: F.array_contains(roles, view.rol))
+
+    seen = F.get(block.select(F.transform(roles_by_area(rules), views_of)).scalar(), area(rules))
+    for name in marked:
         # A sale without a row in a dimension is treated like one whose row is all null.
         nulls = {column: F.lit(None).cast(sql_type) for column, sql_type in DIMENSIONS[name].types.items()}
-        unmatched = block.withColumns(nulls).select(positions_where("block", test)).scalar()
+        unmatched = block.withColumns(nulls).select(positions_where("block", _PASSES[name])).scalar()
         seen = seen.bitwiseAND(F.coalesce(name, unmatched))
-    return sales.select("id_cliente", "monto_total", seen.alias("seen"))
+    return sales.select("fecha", "id_cliente", "monto_total", seen.alias("seen"))

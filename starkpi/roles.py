@@ -7,15 +7,20 @@ files from someone who can read them.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starkpi.operators.joins import lookup
+from starkpi.operators.materialize import stage
 from starkpi.star import ROLE, Star
 
 RoleRules = Mapping[str, Sequence[str] | None]
 
+AREA, AUDIENCE = "area", "audience"
+
 # The zones that each role sees. None stands for every sale, whatever its zone.
 ROLE_ZONES: RoleRules = {
     "AMBA": ("AMBA",),
@@ -48,10 +53,9 @@ def for_user(star: Star, grants: DataFrame, user: str, rules: RoleRules = ROLE_Z
     """The star as a user sees it: each sale that any of their roles sees, and none without a role."""
     own = grants.where((user_id(F.col("usuario")) == user_id(F.lit(user))) & F.col("rol").isin(list(rules)))
     # At most one row per rule is fetched, and the resulting condition reaches the scan.
-    condition = F.lit(False)
-    for grant in own.select("rol").distinct().collect():
-        condition |= visible_to(grant.rol, rules)
-    return star.replace(sales=star.sales.where(condition))
+    held = [rules[grant.rol] for grant in own.select("rol").distinct().collect()]
+    united = None if None in held else sorted({zone for zones in held for zone in zones})
+    return for_role(star, user, {user: united})
 
 
 def split_by_role(star: Star, roles: Sequence[str] | None = None, rules: RoleRules = ROLE_ZONES) -> Star:
@@ -64,4 +68,54 @@ def split_by_role(star: Star, roles: Sequence[str] | None = None, rules: RoleRul
         raise ValueError("name at least one role")
     viewers = F.array(*[F.when(visible_to(role, rules), role) for role in roles])
     sales = star.sales.withColumn(ROLE, F.explode(viewers)).where(F.col(ROLE).isNotNull())
-    return Star(star.replace(sales=sales).table, roles)
+    listed = sales.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(roles))).alias(ROLE))
+    return Star(star.replace(sales=sales).table, listed)
+
+
+def by_role(values: Mapping[str, list], element_type: str) -> Column:
+    """The list that `values` has for the row's `rol`, or null if it has none."""
+    return F.try_element_at(F.from_json(F.lit(json.dumps(values)), f"map<string,array<{element_type}>>"), F.col(ROLE))
+
+
+def area(rules: RoleRules) -> Column:
+    """A sale's area: the number of its zone among those that `rules` name, or 0 for any other zone and for none."""
+    named = F.lit(_named_zones(rules)).cast("array<string>")
+    return F.coalesce(F.array_position(named, F.col("zona")), F.lit(0)).cast("int").alias(AREA)
+
+
+def roles_by_area(rules: RoleRules) -> Column:
+    """A list, for each area in turn, of the roles that see it."""
+    areas = [None, *_named_zones(rules)]
+    seeing = [[role for role, zones in rules.items() if zones is None or zone in zones] for zone in areas]
+    return F.from_json(F.lit(json.dumps(seeing)), "array<array<string>>")
+
+
+def user_audiences(grants: DataFrame, rules: RoleRules = ROLE_ZONES) -> DataFrame:
+    """Each `usuario` with their known roles (`held`), and their `AUDIENCE`: a text that lists the areas they see.
+
+    Users of one audience see the same sales, whichever roles give them that. Any number of roles is allowed.
+    """
+    numbers = {zone: number for number, zone in enumerate([None, *_named_zones(rules)])}
+    areas = {role: [numbers[zone] for zone in (numbers if zones is None else zones)] for role, zones in rules.items()}
+    granted = grants.select(user_id(F.col("usuario")).alias("usuario"), ROLE, by_role(areas, "int").alias("areas"))
+    seen = F.sort_array(F.array_distinct(F.flatten(F.collect_set("areas"))))
+    return granted.groupBy("usuario").agg(
+        F.sort_array(F.collect_set(F.when(F.col("areas").isNotNull(), F.col(ROLE)))).alias("held"),
+        F.to_json(seen).alias(AUDIENCE),
+    )
+
+
+def audience_areas(users: DataFrame) -> DataFrame:
+    """One row for each audience among `user_audiences` and each `AREA` that it sees."""
+    areas = F.explode(F.from_json(AUDIENCE, "array<int>")).alias(AREA)
+    return stage(users.select(AUDIENCE).distinct().select(AUDIENCE, areas))
+
+
+def split_by_audience(star: Star, users: DataFrame, rules: RoleRules = ROLE_ZONES) -> Star:
+    """What `for_user` gives, for all of `user_audiences` at once. Each audience takes the place of a role."""
+    sales = lookup(star.sales.select("*", area(rules)), {AREA: audience_areas(users).toDF(ROLE, AREA)}, "inner")
+    return Star(star.replace(sales=sales.drop(AREA)).table, users.select(F.col(AUDIENCE).alias(ROLE)).distinct())
+
+
+def _named_zones(rules: RoleRules) -> list[str]:
+    return sorted({zone for zones in rules.values() for zone in zones or ()})

@@ -24,10 +24,10 @@ class Star:
     A table is opened when it is first used and then kept, so a job lists only the files it needs
     and sees the same files throughout. A star is never changed; methods return a new one.
 
-    `roles` is set on a star whose sales are split by role (see `starkpi.roles.split_by_role`).
+    `roles` is set on a star whose sales are split by role (see `starkpi.roles`), and has a row for each `rol`.
     """
 
-    def __init__(self, open_table: Callable[[str], DataFrame], roles: tuple[str, ...] = ()):
+    def __init__(self, open_table: Callable[[str], DataFrame], roles: DataFrame | None = None):
         self._open_table = cache(open_table)
         self.roles = roles
 
@@ -77,7 +77,7 @@ class Star:
     @property
     def scope(self) -> list[str]:
         """The columns that every result over this star is grouped by: the role, if it is split by role."""
-        return [ROLE] if self.roles else []
+        return [] if self.roles is None else [ROLE]
 
     def completed(self, *filled: str) -> DataFrame:
         """The completed sales that have a value in each of the `filled` columns."""

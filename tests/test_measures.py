@@ -16,8 +16,6 @@ from tests.brute_force import BruteForce
 from tests.support import assert_same_rows, small_star
 
 ALL = list(m.BUILT_IN)
-UNRANKED = [name for name in ALL if name != "ranking"]
-NEED_SALES = [name for name in UNRANKED if name != "target_mensual"]
 NO_PERIODS = [x.name for folder in ["sales", "margins", "customers"] for x in m.FOLDERS[folder]]
 BOTH_YEARS = {"calendar.anio": [2023, 2024]}
 
@@ -41,19 +39,22 @@ CASES = {
     ),
     "slicers that exclude each other": (ALL, [], {"calendar.anio": [2023], "calendar.anio_mes": ["2024-01"]}, single),
     "calendar hierarchy": (ALL, ["calendar.anio", "calendar.trimestre", "calendar.mes"], {}, rollup),
-    "scattered days": (UNRANKED, ["calendar.dia_semana", "calendar.anio"], {"calendar.trimestre": [1, 4]}, cube),
+    "scattered days": (ALL, ["calendar.dia_semana", "calendar.anio"], {"calendar.trimestre": [1, 4]}, cube),
     "single days": (ALL, ["calendar.fecha"], {"calendar.fecha": Between(date(2024, 2, 20), date(2024, 4, 3))}, single),
     "agent matrix": (ALL, ["agents.nombre", "agents.zona"], {"calendar.anio": [2024]}, rollup),
     "ranked names under a name slicer": (
         ALL, ["calendar.anio", "agents.nombre"], {**BOTH_YEARS, "agents.nombre": ["Ana", ""]}, cube
     ),
-    "two dimensions": (NEED_SALES, ["products.categoria", "customers.segmento", "calendar.anio"], {}, cube),
-    "two dimensions without periods": (NO_PERIODS, ["agents.zona", "sales.zona"], {"calendar.anio": [2024]}, cube),
-    "three dimensions": (NO_PERIODS, ["customers.segmento", "agents.gerente"], {"products.costo": Between(1)}, cube),
-    "status as a grouping": (NEED_SALES, ["sales.estado", "calendar.anio"], {}, cube),
-    "status grouped and sliced": (NO_PERIODS, ["sales.estado"], {"sales.estado": ["Anulada", None]}, rollup),
-    "the counted column as a grouping": (NO_PERIODS, ["sales.id_cliente"], {"products.costo": Between(1)}, rollup),
-    "the sale's own date": (NEED_SALES, ["sales.fecha", "calendar.anio"], BOTH_YEARS, rollup),
+    "two dimensions": (ALL, ["products.categoria", "customers.segmento", "calendar.anio"], {}, cube),
+    "a dimension and the sales": (ALL, ["agents.zona", "sales.zona"], {"calendar.anio": [2024]}, cube),
+    "without periods": (NO_PERIODS, ["agents.zona", "sales.zona"], {"calendar.anio": [2024]}, cube),
+    "ranked names beside a dimension": (ALL, ["agents.nombre", "products.categoria"], {}, cube),
+    "ranked names beside the sales": (ALL, ["agents.nombre", "sales.zona", "calendar.anio"], {}, single),
+    "three dimensions": (ALL, ["customers.segmento", "agents.gerente"], {"products.costo": Between(1)}, cube),
+    "status as a grouping": (ALL, ["sales.estado", "calendar.anio"], {}, cube),
+    "status grouped and sliced": (ALL, ["sales.estado"], {"sales.estado": ["Anulada", None]}, rollup),
+    "the counted column as a grouping": (ALL, ["sales.id_cliente"], {"products.costo": Between(1)}, rollup),
+    "the sale's own date": (ALL, ["sales.fecha", "calendar.anio"], BOTH_YEARS, rollup),
 }
 
 
@@ -73,15 +74,26 @@ def test_matches_brute_force_without_broadcasts(spark, awkward_dir, as_if_large,
     compare_with_brute_force(spark, awkward_dir, case)
 
 
+@pytest.mark.parametrize("beside", ["products.categoria", "sales.zona"])
+def test_idle_agent_keeps_its_target_and_rank_beside_another_table(spark, beside):
+    sales = [{"id_agente": a, "id_producto": "p", "zona": "x", "monto_total": n} for a, n in [("a", 100), ("c", -5)]]
+    agents = [{"id_agente": name, "nombre": name, "target_mensual": 7} for name in "abc"]
+    star = small_star(spark, sales, products=[{"id_producto": "p", "categoria": "x"}], agents=agents)
+    assert_same_rows(
+        evaluate(star, ["total_ventas", "target_mensual", "ranking"], ["agents.nombre", beside]),
+        [("a", "x", 100, 7.0, 1), ("b", "x", None, 7.0, 2), ("c", "x", -5, 7.0, 3)],
+    )
+
+
 def test_there_are_25_built_in_measures():
     assert len(m.BUILT_IN) == 25
 
 
 def test_adhoc_job_applies_role_and_grouping(spark, awkward_dir):
     by = ["calendar.anio", "products.categoria"]
-    result = adhoc_measure_evaluation(spark, awkward_dir, NEED_SALES, by, role="NOA_NEA")
+    result = adhoc_measure_evaluation(spark, awkward_dir, ALL, by, role="NOA_NEA")
     assert_same_rows(
-        result, BruteForce(awkward_dir).evaluate(NEED_SALES, by, {"sales.zona": ["NOA", "NEA"]}, rollup(by))
+        result, BruteForce(awkward_dir).evaluate(ALL, by, {"sales.zona": ["NOA", "NEA"]}, rollup(by))
     )
 
 
