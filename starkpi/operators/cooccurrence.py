@@ -1,31 +1,37 @@
 """Exact counts of the item pairs that share at least a given number of baskets.
 
-A small basket is counted directly, at a bounded cost per item. A large one is not simply paired up, as
-that is quadratic in its size. An item that needs n shared baskets first sets aside its n - 1 largest large
-ones: a frequent pair still meets in the smallest basket it shares, so no pair is lost, and a few huge
-baskets produce no pairs at all. This is the prefix filter of Chaudhuri, Ganti and Kaushik (ICDE 2006). What
-was set aside is then looked up only for the pairs that met and can still become frequent.
+A small basket is counted directly, at a bounded cost per item. The pairs of a large one never become rows.
+Items are hashed into groups, and one task adds up, in a matrix, how often the items of two groups meet in all
+large baskets. Only the frequent pairs leave it, each once. Items that are in too few large baskets to be frequent
+through those alone stay out, so a few huge baskets cost no more than their rows; their baskets are looked up
+only for the pairs that have met in a small one.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from starkpi.functions.bitsets import CAPACITY, singleton
-from starkpi.operators.materialize import pin, stage
-from starkpi.operators.ordering import with_row_number
+from starkpi.operators.joins import lookup
+from starkpi.operators.materialize import stage
 from starkpi.session import parallelism
+from starkpi.workspace import ship_code
 
-# The rows up to which a basket is small, and the size of the blocks that a larger one is cut into.
+# The rows up to which a basket is small.
 BLOCK = 64
-# An item sets aside fewer baskets than this, so each task can pick its candidates before the shuffle.
-# Any further baskets are paired up, which gives the same counts.
-_ASIDE_LIMIT = 1000
+# About the most items, and the most rows of large baskets, in one group. They bound a task's memory.
+GROUP_ITEMS, GROUP_ROWS = 2048, 2_000_000
+
+# A basket that fills more of a matrix than this is added by a matrix product, together with so many others.
+_DENSE_SHARE, _DENSE_AT_ONCE = 1 / 64, 1024
 
 
 @dataclass(frozen=True)
@@ -34,12 +40,11 @@ class Baskets:
 
     Attributes:
         small: A row per small basket, with its sorted `items`.
-        large: A row per large `basket`, numbered by rising `size`, and `item`; None if there are none.
+        large: A row per large `basket` and `item`; None if there are none.
     """
 
     small: DataFrame
     large: DataFrame | None
-    block: int
 
     @classmethod
     def of(cls, rows: DataFrame, basket: Sequence[str], item: str, block: int = BLOCK) -> Baskets:
@@ -50,15 +55,15 @@ class Baskets:
         crowded = stage(rows.groupBy("_hash").count().where(F.col("count") > block).select("_hash"))
         large = None
         if not crowded.isEmpty():
-            contents = stage(rows.join(crowded, "_hash", "left_semi").drop("_hash").distinct())
-            sizes = contents.groupBy(*basket).agg(F.count("*").alias("size"))
-            numbered = stage(with_row_number(sizes, ["size", *basket], "_number"))
-            large = stage(contents.join(numbered, basket).select(F.col("_number").alias("basket"), "size", "item"))
+            contents = rows.join(crowded, "_hash", "left_semi").select(F.struct(*basket).alias("key"), "item")
+            contents = stage(contents.distinct())
+            numbered = stage(contents.select("key").distinct().withColumn("basket", F.monotonically_increasing_id()))
+            large = stage(lookup(contents, {"key": numbered}).drop("key"))
             rows = rows.join(crowded, "_hash", "left_anti")
         # What is left hardly shrinks and has no hot key, so it is shuffled as rows and not as partial lists.
         by_basket = rows.repartition("_hash").groupBy("_hash", *basket)
         lists = by_basket.agg(F.sort_array(F.collect_set("item")).alias("items"))
-        return cls(stage(lists.select("items")), large, block)
+        return cls(stage(lists.select("items")), large)
 
     def total(self) -> Column:
         """The number of baskets, as a scalar subquery."""
@@ -74,43 +79,29 @@ class Baskets:
             items = items.union(self.large.select("item"))
         return items.groupBy("item").agg(F.count("*").alias("baskets"))
 
-    def frequent_pairs(self, min_support: int, min_share: Decimal = Decimal(0)) -> DataFrame:
-        """The pairs `a` < `b` that share at least `min_support` baskets, and `min_share` of the baskets of each.
+    def frequent_pairs(
+        self, min_support: int, min_share: Decimal = Decimal(0), min_confidence: Decimal = Decimal(0)
+    ) -> DataFrame:
+        """The pairs `a` < `b` that share `min_support` baskets, `min_share` of each's and `min_confidence` of either's.
 
         They come with the baskets that hold both (`together`) and each (`baskets_a`, `baskets_b`).
         """
-
-        def needed(baskets: Column) -> Column:
-            return F.greatest(F.ceil(baskets * min_share), F.lit(min_support))
-
-        items = self.item_counts()
-        if self.large is None:
-            pairs = _count(_pairs_within(self.small))
-        else:
-            items = stage(items)
-            pairs = self._candidates(items.select("item", needed(F.col("baskets")).alias("needed")))
+        needs = self.item_counts().withColumns(
+            {
+                "needed": F.greatest(F.ceil(F.col("baskets") * min_share), F.lit(max(min_support, 1))).cast("bigint"),
+                "confident": F.ceil(F.col("baskets") * min_confidence).cast("bigint"),
+            }
+        )
+        pairs = _pairs_within(self.small).groupBy("a", "b").agg(F.count("*").alias("together"))
+        if self.large is not None:
+            needs = stage(needs)
+            pairs = _with_large_baskets(stage(pairs), self.large, needs)
 
         pairs = pairs.where(F.col("together") >= min_support)
         for side in "ab":
-            pairs = pairs.join(items.toDF(side, f"baskets_{side}"), side)
-        frequent = pairs.where(F.col("together") >= needed(F.greatest("baskets_a", "baskets_b")))
-        return frequent.select("a", "b", "together", "baskets_a", "baskets_b")
-
-    def _candidates(self, needs: DataFrame) -> DataFrame:
-        """The counts of some pairs, among them all that share as many baskets as each item has `needed`."""
-        place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("basket")))
-        largest = self.large.withColumn("place", place).where(F.col("place") < _ASIDE_LIMIT)
-        aside = stage(largest.join(needs, "item").where(F.col("place") < F.col("needed")).select("basket", "item"))
-
-        remaining = self.large.join(aside, ["basket", "item"], "left_anti")
-        met = _count(_pairs_within(self.small).union(_pairs_by_block(remaining, self.block)))
-        hopeful = stage(_within_reach(met, aside, needs))
-        counts = hopeful.select("a", "b", "together").union(_meetings_set_aside(hopeful, aside, self.large))
-        return counts.groupBy("a", "b").agg(F.sum("together").alias("together"))
-
-
-def _count(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("a", "b").agg(F.count("*").alias("together"))
+            pairs = pairs.join(needs.toDF(side, *[f"{column}_{side}" for column in needs.columns[1:]]), side)
+        frequent = F.col("together") >= F.greatest("needed_a", "needed_b", F.least("confident_a", "confident_b"))
+        return pairs.where(frequent).select("a", "b", "together", "baskets_a", "baskets_b")
 
 
 def _pairs_within(lists: DataFrame) -> DataFrame:
@@ -118,54 +109,98 @@ def _pairs_within(lists: DataFrame) -> DataFrame:
     return firsts.select("a", F.explode(F.slice("items", F.col("position") + 2, F.size("items"))).alias("b"))
 
 
-def _pairs_by_block(contents: DataFrame, block: int) -> DataFrame:
-    """The pairs left in large baskets, in units of two blocks that are spread over all tasks."""
-    cut = contents.withColumn("block", F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / block)))
-    lists = pin(cut.groupBy("basket", "block").agg(F.sort_array(F.collect_list("item")).alias("items")))
-    later = lists.where(F.col("block") > 0).select(
-        "basket",
-        F.col("items").alias("others"),
-        F.col("block").alias("other_block"),
-        F.explode(F.sequence(F.lit(0), F.col("block") - 1)).alias("block"),
-    )
-    across = (
-        later.join(lists, ["basket", "block"])
-        .repartition(parallelism(contents.sparkSession), "basket", "block", "other_block")
-        .select("others", F.explode("items").alias("item"))
-        .select("item", F.explode("others").alias("other"))
-        .select(F.least("item", "other").alias("a"), F.greatest("item", "other").alias("b"))
-    )
-    return _pairs_within(lists).union(across)
-
-
-def _within_reach(met: DataFrame, aside: DataFrame, needs: DataFrame) -> DataFrame:
-    """The pairs that the baskets set aside could make frequent, each with the `item` whose baskets to look in.
-
-    Both items set aside their largest baskets, so the one that went down to the smaller basket has set
-    aside every shared basket that is still uncounted.
-    """
-    held_back = aside.groupBy("item").agg(F.min("basket").alias("smallest"), F.count("*").alias("aside"))
-    items = needs.join(held_back, "item", "left").fillna({"aside": 0})
-    items = stage(items.select("item", F.struct("needed", "smallest", "aside").alias("standing")))
-    pairs = met.join(items.toDF("a", "of_a"), "a").join(items.toDF("b", "of_b"), "b")
-
-    a_went_lower = F.col("of_b.smallest").isNull() | (F.col("of_a.smallest") <= F.col("of_b.smallest"))
-    at_most = F.col("together") + F.when(a_went_lower, F.col("of_a.aside")).otherwise(F.col("of_b.aside"))
-    return pairs.where(at_most >= F.greatest("of_a.needed", "of_b.needed")).select(
-        "a", "b", "together", F.when(a_went_lower, F.col("a")).otherwise(F.col("b")).alias("item")
-    )
+def _with_large_baskets(met: DataFrame, large: DataFrame, needs: DataFrame) -> DataFrame:
+    """The whole counts of some pairs, among them all frequent ones, given those that `met` in small baskets."""
+    in_large = stage(large.groupBy("item").count().join(needs, "item"))
+    recurring = stage(in_large.where(F.col("count") >= F.col("needed")))
+    for side in "ab":
+        met = met.join(recurring.select(F.col("item").alias(side), F.lit(True).alias(f"recurs_{side}")), side, "left")
+    rare = F.when(F.col("recurs_a").isNull(), F.col("a")).when(F.col("recurs_b").isNull(), F.col("b"))
+    met = stage(met.select("a", "b", "together", rare.alias("item")))
+    by_matrix = _counted_in_matrices(met.where(F.col("item").isNull()).drop("item"), large, recurring)
+    return by_matrix.unionByName(_looked_up(met.dropna(subset="item"), large))
 
 
-def _meetings_set_aside(pairs: DataFrame, aside: DataFrame, contents: DataFrame) -> DataFrame:
-    """Partial counts, per pair, of the baskets that its `item` set aside and that hold the other item too."""
+def _looked_up(met: DataFrame, large: DataFrame) -> DataFrame:
+    """Add to each pair the large baskets of its rare `item` that hold the other one too."""
     partner = F.when(F.col("item") == F.col("a"), F.col("b")).otherwise(F.col("a"))
-    wanted = pairs.join(_as_bitsets(aside, "aside"), "item").select("a", "b", "word", "aside", partner.alias("item"))
-    found = wanted.join(_as_bitsets(contents, "held"), ["item", "word"])
-    shared = found.select("a", "b", F.bit_count(F.col("aside").bitwiseAND(F.col("held"))).alias("together"))
-    return shared.where(F.col("together") > 0)
-
-
-def _as_bitsets(contents: DataFrame, name: str) -> DataFrame:
-    """Each item's baskets as bits, in a row per `word` of consecutive basket numbers."""
-    word, position = F.expr(f"basket div {CAPACITY}").alias("word"), F.col("basket") % CAPACITY
-    return stage(contents.groupBy("item", word).agg(F.bit_or(singleton(position)).alias(name)))
+    wanted = met.join(large, "item").select("a", "b", "basket", partner.alias("item"))
+    found = wanted.join(large, ["basket", "item"], "left_semi").select("a", "b", F.lit(1))
+    return met.select("a", "b", "together").union(found).groupBy("a", "b").agg(F.sum("together").alias("together"))
+
+
+def _counted_in_matrices(met: DataFrame, large: DataFrame, recurring: DataFrame) -> DataFrame:
+    ship_code(large.sparkSession)
+    items, rows = recurring.agg(F.count("*"), F.sum("count")).fillna(0).first()
+    enough_tasks, dense = math.isqrt(2 * parallelism(large.sparkSession)), _DENSE_SHARE
+    groups = max(math.ceil(items / GROUP_ITEMS), math.ceil(rows / GROUP_ROWS), enough_tasks)
+
+    def group(item: str) -> Column:
+        return F.pmod(F.xxhash64(item), F.lit(groups))
+
+    def by_matrix(frame: DataFrame, one: Column, other: Column) -> GroupedData:
+        placed = frame.withColumns({"rows": F.least(one, other), "columns": F.greatest(one, other)})
+        return placed.repartition(parallelism(frame.sparkSession), "rows", "columns").groupBy("rows", "columns")
+
+    contents = lookup(large, {"item": recurring}, "inner").groupBy("basket", group("item").alias("group"))
+    lists = stage(contents.agg(F.collect_list(F.struct("item", "needed", "confident")).alias("items")))
+    present = stage(lists.groupBy("basket").agg(F.collect_list("group").alias("present")))
+    # A basket's list for one group goes only to the matrices whose other group the basket holds too.
+    sent = lookup(lists, {"basket": present}).select(*lists.columns, F.explode("present").alias("other"))
+    matrices = by_matrix(sent, F.col("group"), F.col("other")).cogroup(by_matrix(met, group("a"), group("b")))
+    pairs = matrices.applyInArrow(lambda key, held, small: _frequent_in_matrix(key, held, small, dense), met.schema)
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "together")
+
+
+def _frequent_in_matrix(groups: tuple[pa.Scalar, ...], lists: pa.Table, met: pa.Table, dense_share: float) -> pa.Table:
+    """The frequent pairs of two groups of items, from the large baskets' `lists` and the small ones' counts."""
+    left, right = (_Axis(lists.filter(pc.equal(lists["group"], group))) for group in groups)
+    counts = np.zeros((len(left.items), len(right.items)), np.int64)
+    is_dense = left.sizes * right.sizes > dense_share * counts.size
+    for basket in np.flatnonzero(~is_dense):
+        counts[left.held_by(basket)[:, None], right.held_by(basket)] += 1
+    dense = np.flatnonzero(is_dense)
+    for first in range(0, len(dense), _DENSE_AT_ONCE):
+        baskets = dense[first : first + _DENSE_AT_ONCE]
+        counts += (left.incidence(baskets).T @ right.incidence(baskets)).astype(np.int64)
+
+    entered = np.zeros(len(met), bool)
+    for one, other in ("ab", "ba"):
+        row, column = left.places_of(met[one]), right.places_of(met[other])
+        inside = (row >= 0) & (column >= 0)
+        counts[row[inside], column[inside]] += met["together"].to_numpy()[inside]
+        entered |= inside
+    row, column = np.nonzero((counts >= left.needed[:, None]) & (counts >= right.needed))
+    kept = counts[row, column] >= np.minimum(left.confident[row], right.confident[column])
+    if groups[0] == groups[1]:
+        kept &= row < column
+    row, column = row[kept], column[kept]
+    found = pa.table({"a": left.items.take(row), "b": right.items.take(column), "together": counts[row, column]})
+    # A pair with an item that the matrix lacks shares no large basket, so its count is whole already.
+    return pa.concat_tables([found, met.select(found.column_names).filter(~entered).cast(found.schema)])
+
+
+class _Axis:
+    """One side of a matrix: its distinct `items`, and which of them each basket holds, in the baskets' order."""
+
+    def __init__(self, lists: pa.Table) -> None:
+        by_basket = lists.sort_by("basket")["items"].combine_chunks()
+        entries = by_basket.flatten()
+        indexed = entries.field("item").dictionary_encode()
+        self.items, self._places = indexed.dictionary, indexed.indices.to_numpy().astype(np.intp)
+        self.sizes = pc.list_value_length(by_basket).to_numpy().astype(np.int64)
+        self._ends = np.cumsum(self.sizes)
+        self.needed, self.confident = np.empty((2, len(self.items)), np.int64)
+        self.needed[self._places], self.confident[self._places] = entries.field("needed"), entries.field("confident")
+
+    def held_by(self, basket: int) -> np.ndarray:
+        return self._places[self._ends[basket] - self.sizes[basket] : self._ends[basket]]
+
+    def incidence(self, baskets: np.ndarray) -> np.ndarray:
+        matrix = np.zeros((len(baskets), len(self.items)), np.float32)
+        for row, basket in enumerate(baskets):
+            matrix[row, self.held_by(basket)] = 1
+        return matrix
+
+    def places_of(self, items: pa.ChunkedArray) -> np.ndarray:
+        return pc.index_in(items, self.items).fill_null(-1).to_numpy()

@@ -34,8 +34,9 @@ def cancellation_risk(star: Star, cutoff: date = defaults.SECOND_HALF_START) ->
     later = _settled_sales(star, ~is_past).withColumn("fold", F.lit(_FOLDS))
 
     effects = stage(_label_effects(past))
+    # Stored apart, each table has its own size, and the small ones are broadcast however many agents there are.
     per_label = {
-        label: effects.where(F.col("label") == position).select("value", "effects").toDF(label, f"{label}_effects")
+        label: stage(effects.where(F.col("label") == position).drop("label").toDF(label, f"{label}_effects"))
         for position, label in enumerate(_LABELS)
     }
     amount = F.abs(F.col("monto_total").cast("double"))

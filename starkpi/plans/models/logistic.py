@@ -9,10 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starkpi.operators.materialize import pin
-
-# Features are log-scaled or flags. For training they are rounded to a grid this fine.
-RESOLUTION = 0.2
+from starkpi.operators.materialize import scratch_tables, stage
 
 
 def learn_probability(
@@ -20,18 +17,16 @@ def learn_probability(
 ) -> Column:
     """Fit `outcome` on `features`, and return the probability for any row that has those features.
 
-    The examples are read once and counted per grid point, so the iterations of the fit do not grow with
-    them. A missing feature counts as 0. Without examples of both outcomes there is nothing to tell apart,
-    and the result is their smoothed rate.
+    The fit is on all examples and their exact features, which are computed once. A missing feature counts as 0.
+    Without examples of both outcomes there is nothing to tell apart, and the result is their smoothed rate.
     """
     values = [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features]
-    grid = {f"x{i}": F.rint(value / RESOLUTION) * RESOLUTION for i, value in enumerate(values)}
-    counted = examples.withColumns({**grid, "label": outcome.cast("double")}).groupBy(*grid, "label").count()
-    training = pin(counted.select(array_to_vector(F.array(*grid)).alias("features"), "label", "count"))
-    seen = dict(training.groupBy("label").agg(F.sum("count")).collect())
-    if len(seen) < 2:
-        return F.lit((seen.get(1, 0) + 1) / (sum(seen.values()) + 2))
-
-    model = LogisticRegression(weightCol="count", regParam=penalty, tol=1e-5).fit(training)
+    with scratch_tables():
+        training = stage(examples.select(F.array(*values).alias("features"), outcome.cast("double").alias("label")))
+        seen = dict(training.groupBy("label").count().collect())
+        if len(seen) < 2:
+            return F.lit((seen.get(1, 0) + 1) / (sum(seen.values()) + 2))
+        vectors = training.withColumn("features", array_to_vector("features"))
+        model = LogisticRegression(regParam=penalty, tol=1e-5).fit(vectors)
     terms = [float(weight) * value for weight, value in zip(model.coefficients, values)]
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

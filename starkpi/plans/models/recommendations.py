@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from starkpi.star import Star
 
 # A rule "who buys this also buys that" needs so many shared baskets, and this share of the first's baskets.
 MIN_BASKETS = 3
-MIN_CONFIDENCE = 0.05
+MIN_CONFIDENCE = Decimal("0.05")
 
 _PURCHASE = ["id_cliente", "id_producto"]
 
@@ -80,9 +81,9 @@ def _rules(history: Star, popular: DataFrame) -> DataFrame:
         )
         for start, end in ["ab", "ba"]
     ]
-    rules = pair_counts(sales_baskets(history), MIN_BASKETS).select(F.inline(F.array(*directions)))
+    rules = pair_counts(sales_baskets(history), MIN_BASKETS, MIN_CONFIDENCE).select(F.inline(F.array(*directions)))
     shares = popular.select(F.col("id_producto").alias("leads_to"), "share")
-    return rules.where(F.col("confidence") >= MIN_CONFIDENCE).join(shares, "leads_to")
+    return rules.where(F.col("confidence") >= float(MIN_CONFIDENCE)).join(shares, "leads_to")
 
 
 def _most_popular_lacking(bought: DataFrame, customers: DataFrame, popular: DataFrame, n: int) -> DataFrame:

@@ -22,9 +22,10 @@ def sales_baskets(star: Star) -> Baskets:
     return Baskets.of(star.completed(*BASKET, "id_producto"), BASKET, "id_producto")
 
 
-def pair_counts(baskets: Baskets, min_baskets: int) -> DataFrame:
-    """The product pairs that share `min_baskets` or more, with the baskets holding both and each."""
-    return baskets.frequent_pairs(min_baskets).toDF("producto_a", "producto_b", "canastas", "canastas_a", "canastas_b")
+def pair_counts(baskets: Baskets, min_baskets: int, min_confidence: Decimal = Decimal(0)) -> DataFrame:
+    """The pairs that share `min_baskets`, and `min_confidence` of either's, with the baskets of both and each."""
+    pairs = baskets.frequent_pairs(min_baskets, min_confidence=min_confidence)
+    return pairs.toDF("producto_a", "producto_b", "canastas", "canastas_a", "canastas_b")
 
 
 def bought_together(star: Star, min_baskets: int = 3) -> DataFrame:

@@ -11,38 +11,50 @@ from starkpi.operators.materialize import stage
 from starkpi.star import Star
 
 _HOLDING = ["id_cliente", "id_producto"]
+_DAY = [*_HOLDING, "fecha"]
 
 
 def match_returns(star: Star) -> DataFrame:
-    """One row per customer, product and day with completed returns, set against the purchases up to that day.
+    """One row per completed return, set against the customer's purchases of the product up to its day.
 
-    `ultima_compra` is the customer's latest purchase of the product on or before the day. `saldo` is all
-    units bought less all units returned by then, and `sin_respaldo` marks a negative one: more came back
-    than was ever sold to that customer.
+    `ultima_compra` is the latest of those purchases, and `saldo` all units bought less all units returned by the
+    end of that day. `sin_respaldo` marks a return that nothing covers, and `motivo` says why: it names no
+    customer, product or date ('sin_cliente', 'sin_producto', 'sin_fecha'), nothing was bought ('sin_compra'),
+    or more came back than was sold ('excede_compras').
     """
-    quantity = F.col("cantidad")
-    sales = star.completed(*_HOLDING, "fecha", "cantidad")
-    sales = sales.select(*_HOLDING, "fecha", "cantidad", "monto_total", F.xxhash64(*_HOLDING).alias("hash"))
-    # Returns are rare, so only the histories that have one are gathered.
-    with_returns = stage(sales.where(quantity < 0).select("hash").distinct())
-    days = (
-        lookup(sales, {"hash": with_returns}, "inner")
-        .groupBy(*_HOLDING, "fecha")
-        .agg(
-            F.sum(F.greatest(quantity, F.lit(0))).alias("bought"),
-            F.sum(-F.least(quantity, F.lit(0))).alias("unidades_devueltas"),
-            money(F.sum(F.when(quantity < 0, -F.col("monto_total")))).alias("monto_devuelto"),
-        )
+    returns = star.completed().where(F.col("cantidad") < 0)
+    returns = stage(returns.select("id_venta", *_DAY, "cantidad", "monto_total", F.struct(*_DAY).alias("day")))
+    reason = (
+        F.when(F.col("id_cliente").isNull(), "sin_cliente")
+        .when(F.col("id_producto").isNull(), "sin_producto")
+        .when(F.col("fecha").isNull(), "sin_fecha")
+        .when(F.col("ultima_compra").isNull(), "sin_compra")
+        .when(F.col("saldo") < 0, "excede_compras")
+    )
+    return lookup(returns, {"day": stage(_standings(star, returns))}).select(
+        "id_venta",
+        *_DAY,
+        (-F.col("cantidad").cast("bigint")).alias("unidades_devueltas"),
+        money(-F.col("monto_total")).alias("monto_devuelto"),
+        "ultima_compra",
+        "saldo",
+        F.datediff("fecha", "ultima_compra").alias("dias_desde_compra"),
+        reason.isNotNull().alias("sin_respaldo"),
+        reason.alias("motivo"),
     )
+
+
+def _standings(star: Star, returns: DataFrame) -> DataFrame:
+    """The last purchase and the balance at the end of each `day` on which a customer returned a product."""
+    quantity, holding = F.col("cantidad"), F.xxhash64(*_HOLDING).alias("hash")
+    # Returns are rare, so only the histories that have one are gathered.
+    sales = star.completed(*_DAY, "cantidad").select(*_DAY, "cantidad", holding)
+    days = lookup(sales, {"hash": stage(returns.select(holding).distinct())}, "inner").groupBy(*_DAY)
+    days = days.agg(F.sum(quantity).alias("net"), F.max(quantity).alias("most"), F.min(quantity).alias("least"))
     # A history has one row per day here, however often the product changes hands.
     so_far = Window.partitionBy(*_HOLDING).orderBy("fecha")
     standing = {
-        "ultima_compra": F.max(F.when(F.col("bought") > 0, F.col("fecha"))).over(so_far),
-        "saldo": F.sum(F.col("bought") - F.col("unidades_devueltas")).over(so_far),
+        "ultima_compra": F.max(F.when(F.col("most") > 0, F.col("fecha"))).over(so_far),
+        "saldo": F.sum("net").over(so_far),
     }
-    return (
-        days.withColumns(standing)
-        .where(F.col("unidades_devueltas") > 0)
-        .withColumns({"dias_desde_compra": F.datediff("fecha", "ultima_compra"), "sin_respaldo": F.col("saldo") < 0})
-        .drop("bought")
-    )
+    return days.withColumns(standing).where(F.col("least") < 0).select(F.struct(*_DAY).alias("day"), *standing)

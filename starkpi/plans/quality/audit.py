@@ -11,7 +11,7 @@ from starkpi.functions.numbers import money
 from starkpi.functions.pricing import VOLUME_TIERS, Tiers, volume_discount
 from starkpi.operators.joins import lookup
 from starkpi.operators.materialize import stage
-from starkpi.schema import SALES
+from starkpi.schema import COMPLETED, SALES
 from starkpi.star import Star
 
 # How far an agreed price may lie from the discounted list price, as a fraction of it.
@@ -47,9 +47,11 @@ def pricing_audit(star: Star, tiers: Tiers = VOLUME_TIERS, leeway: Decimal = PRI
 def duplicate_sales(star: Star) -> DataFrame:
     """One row per group of sales that are equal in everything but their key, nulls being equal.
 
-    It has the group's first and last key, its size, and the amount booked beyond one sale (`exceso`).
+    It has the group's first and last key, its size, and the revenue booked beyond one sale (`exceso`). Only
+    completed sales are revenue, so for any other group that is 0.
     """
     content = [column for column in SALES.columns if column != SALES.key]
+    revenue = F.when(F.col("estado") == COMPLETED, F.col("monto_total")).otherwise(0)
     # Nearly all sales are unique. Finding the repeated hashes first spares them a shuffle of whole rows.
     hashed = star.sales.withColumn("hash", F.xxhash64(*content))
     suspects = stage(hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
@@ -59,5 +61,5 @@ def duplicate_sales(star: Star) -> DataFrame:
         .agg(F.min(SALES.key).alias("primera"), F.max(SALES.key).alias("ultima"), F.count("*").alias("copias"))
         .where(F.col("copias") > 1)
         .select("primera", "ultima", "copias", *content)
-        .withColumn("exceso", money((F.col("copias") - 1) * F.col("monto_total")))
+        .withColumn("exceso", money((F.col("copias") - 1) * revenue))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starkpi.functions.numbers import zero_if_blank
+from starkpi.operators.joins import join_null_safe
 from starkpi.operators.materialize import pin
 from starkpi.star import Star
 
@@ -16,10 +17,11 @@ def unusual_days(star: Star, weeks: int = 7, deviations: int = 5, min_change: fl
     `habitual` is the median of the same weekday in the `weeks` before, so one odd day does not disturb the
     next. A day is out of line if it is off by more than `min_change` of that, and by more than `deviations`
     times the noise of such a count, which is its square root. Earlier days than that are not judged.
+    Sales without a zone are judged like a zone of their own.
     """
     if weeks < 1:
         raise ValueError("at least one week of history is needed")
-    sold = pin(star.sales.dropna(subset="zona").groupBy("zona", "fecha").agg(F.count("*").alias("filas")))
+    sold = pin(star.sales.groupBy("zona", "fecha").agg(F.count("*").alias("filas")))
     all_days = star.calendar.agg(F.collect_list("fecha")).scalar()
     grid = sold.select("zona").distinct().withColumn("days", all_days).select("zona", F.explode("days").alias("fecha"))
 
@@ -27,7 +29,7 @@ def unusual_days(star: Star, weeks: int = 7, deviations: int = 5, min_change: fl
     median = (F.get("history", (weeks - 1) // 2) + F.get("history", weeks // 2)) / 2
     usual, change = F.col("habitual"), F.col("filas") - F.col("habitual")
     return (
-        grid.join(sold, ["zona", "fecha"], "left")
+        join_null_safe(grid, sold, ["zona", "fecha"], "left")
         .withColumn("filas", zero_if_blank("filas"))
         .withColumn("history", F.sort_array(F.collect_list("filas").over(weeks_before)))
         .where(F.size("history") == weeks)

@@ -16,9 +16,10 @@ from starkpi.operators.ordering import with_row_number
 from starkpi.operators.sampling import weighted_sample
 from starkpi.plans.dashboard import drilldowns, pages
 from starkpi.plans.loading.snapshots import wide_sales
+from starkpi.plans.models.cancellations import cancellation_risk
 from starkpi.plans.quality.links import orphans
 from starkpi.plans.reports.publication import standing_reports
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, settings, small_star
 
 DATASETS = [
     *[dataset for page in pages.PAGES.values() for dataset in page],
@@ -75,6 +76,17 @@ def test_top_n_is_cut_before_the_shuffle(star, plan):
     assert re.search(r"WindowGroupLimit\n.*\nArguments: .*, 10, Partial", plan(pages.best_sellers(star)))
 
 
+def test_small_label_tables_are_broadcast_when_only_the_agents_are_many(spark, plan):
+    sales = [
+        {"fecha": f"2024-{n % 12 + 1:02d}-01", "id_agente": f"{n * 7919 % 10**6:x}", "tipo_pago": f"p{n % 4}"}
+        | ({"estado": "Anulada"} if n % 7 == 0 else {})
+        for n in range(6000)
+    ]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        shuffled_by = set(re.findall(r"hashpartitioning\((\w+)", plan(cancellation_risk(small_star(spark, sales)))))
+    assert "id_agente" in shuffled_by and not shuffled_by & {"pago", "segmento", "categoria"}
+
+
 def test_orphans_are_found_without_shuffling_the_sales(star, plan):
     assert ") Exchange" not in plan(orphans(star))
 

@@ -29,12 +29,17 @@ def test_returns_are_covered_only_by_purchases_up_to_their_day(spark):
         {"id_cliente": "c", "id_producto": "p", "fecha": date(2023, 3, day), "cantidad": n, "monto_total": 10 * n}
         for day, n in moves
     ]
+    incomplete = [{**sales[2], column: None} for column in ("id_cliente", "id_producto", "fecha")]
     assert_same_rows(
-        match_returns(small_star(spark, sales)).drop("id_cliente", "id_producto"),
+        match_returns(small_star(spark, [*sales, sales[3], *incomplete])).drop("id_cliente", "id_producto", "fecha"),
         [
-            (date(2023, 3, 1), 1, 10, None, -1, None, True),
-            (date(2023, 3, 5), 2, 20, date(2023, 3, 5), 1, 0, False),
-            (date(2023, 3, 9), 2, 20, date(2023, 3, 5), -1, 4, True),
+            ("s1", 1, 10, None, -1, None, True, "sin_compra"),
+            ("s3", 2, 20, date(2023, 3, 5), 1, 0, False, None),
+            ("s4", 2, 20, date(2023, 3, 5), -3, 4, True, "excede_compras"),
+            ("s6", 2, 20, date(2023, 3, 5), -3, 4, True, "excede_compras"),
+            ("s7", 2, 20, None, None, None, True, "sin_cliente"),
+            ("s8", 2, 20, None, None, None, True, "sin_producto"),
+            ("s9", 2, 20, None, None, None, True, "sin_fecha"),
         ],
     )
 

@@ -12,20 +12,22 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starkpi.measures import cube
-from starkpi.operators import cooccurrence, membership
+from starkpi.operators import cooccurrence, distinct, membership
 from starkpi.operators.components import connected_components
 from starkpi.operators.cooccurrence import Baskets
 from starkpi.operators.distinct import count_first_sightings
-from starkpi.operators.joins import fits_broadcast, join_null_safe, lookup
-from starkpi.operators.materialize import pin, stage
+from starkpi.operators.joins import all_combinations, fits_broadcast, join_null_safe, lookup
+from starkpi.operators.materialize import pin, scratch_tables, stage, stage_result
 from starkpi.operators.ordering import (
     latest_by_key,
     top_n,
+    with_previous,
     with_ranks,
     with_row_number,
     with_running_totals,
     with_tiles,
 )
+from starkpi.sources.files import exists
 from tests.support import assert_same_rows, settings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -64,6 +66,14 @@ def test_row_numbers_and_running_totals(spark, size):
     )
 
 
+@pytest.mark.parametrize("size", [0, 400])
+def test_row_numbers_and_previous_values_within_groups(spark, size):
+    data, order = scored(spark, size), [F.desc("key")]
+    window = Window.partitionBy("grp").orderBy(*order)
+    assert_same_rows(with_row_number(data, order, "n", ["grp"]), data.select("*", F.row_number().over(window)))
+    assert_same_rows(with_previous(data, "score", "p", ["grp"], order), data.select("*", F.lag("score").over(window)))
+
+
 @pytest.mark.parametrize("size, tiles", [(0, 4), (1, 4), (3, 4), (10, 4), (403, 4), (403, 10)])
 def test_tiles(spark, size, tiles):
     data = scored(spark, size)
@@ -87,11 +97,11 @@ def test_latest_by_key_keeps_the_nulls_of_the_last_row(spark):
     assert_same_rows(latest_by_key(data, ["key"], ["a", "b"]), [("x", 2, 2, None)])
 
 
-@pytest.mark.parametrize("how", ["left", "inner"])
+@pytest.mark.parametrize("how, splits", [("left", 16), ("inner", 16), ("left", 1)])
 @pytest.mark.parametrize("hot_key", [7, None])
-def test_lookup_spreads_a_hot_key_and_changes_no_row(spark, how, hot_key):
+def test_lookup_spreads_a_hot_key_and_changes_no_row(spark, how, splits, hot_key):
     key = F.when(F.col("id") % 2 == 0, F.lit(hot_key)).otherwise(F.col("id") % 5003)
-    facts = spark.range(40_000, numPartitions=16).select("id", key.alias("key"))
+    facts = spark.range(40_000, numPartitions=splits).select("id", key.alias("key"))
     members = spark.range(5000).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value"))
     joined = lookup(facts, {"key": members}, how)
     assert_same_rows(joined, facts.join(members, "key", how).select("id", "key", "value"))
@@ -130,8 +140,42 @@ def test_intermediate_tables_go_to_the_configured_folder(spark, tmp_path):
             assert all(str(tmp_path) in file for file in stage(spark.range(3)).inputFiles())
 
 
+def test_staged_tables_are_removed_when_their_block_ends(spark):
+    on_the_way = []
+
+    def build():
+        on_the_way.append(stage(spark.range(3)))
+        return on_the_way[0].where("id > 0")
+
+    with scratch_tables():
+        result = stage_result(build)
+        assert result.count() == 2 and not exists(spark, on_the_way[0].inputFiles()[0])
+    assert not exists(spark, result.inputFiles()[0])
+
+
+def test_all_combinations_are_spread_over_the_tasks(spark):
+    combined = all_combinations(spark.range(300).toDF("a"), spark.range(200).toDF("b"))
+    assert_same_rows(combined, [(a, b) for a in range(300) for b in range(200)])
+    assert combined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 30_000
+
+
+def test_a_value_in_very_many_groups_is_not_sorted_in_one_task(spark, monkeypatch):
+    largest, by_sorting = [], distinct._firsts_by_sorting
+
+    def measured(rows, *rest):
+        largest.append(rows.groupBy("customer").count().agg(F.max("count")).first()[0])
+        return by_sorting(rows, *rest)
+
+    monkeypatch.setattr(distinct, "_firsts_by_sorting", measured)
+    sales = spark.range(60_000).selectExpr("if(id % 3 = 0, -1, id div 30) AS customer", "id AS day", "id % 2 AS year")
+    counted = count_first_sightings(sales, ["customer"], ["year", "day"], {"all": [], "yearly": ["year"]})
+    assert counted.agg(F.sum("all"), F.sum("yearly")).first() == (2001, 4002) and largest == [20]
+
+
+@pytest.mark.parametrize("most_sorted", [20, 10_000])
 @pytest.mark.parametrize("value", [["score"], ["score", "sign"]])
-def test_first_sightings_add_up_to_distinct_counts_at_every_level(spark, value):
+def test_first_sightings_add_up_to_distinct_counts_at_every_level(spark, monkeypatch, value, most_sorted):
+    monkeypatch.setattr(distinct, "MAX_SORTED_ROWS", most_sorted)
     data = scored(spark, 400).withColumns({"digit": F.right("key", F.lit(1)), "sign": F.col("score") > 0})
     by = ["grp", "digit", "sign"]
     levels = {f"level_{number}": level for number, level in enumerate(cube(by))}
@@ -145,17 +189,19 @@ def test_first_sightings_add_up_to_distinct_counts_at_every_level(spark, value):
 
 
 @pytest.mark.parametrize(
-    "min_support, block, min_share, aside_limit",
+    "min_support, block, min_share, min_confidence, dense_share",
     [
-        *[(min_support, block, "0", 1000) for min_support, block in [(1, 3), (2, 3), (3, 2), (3, 5), (3, 64)]],
-        (2, 2, "0.6", 1000),
-        (3, 5, "0.5", 1000),
-        (1, 3, "0.5", 3),
-        (3, 64, "0.5", 1000),
+        *[(min_support, block, "0", "0", 0.02) for min_support, block in [(1, 3), (2, 3), (3, 2), (3, 5), (3, 64)]],
+        (2, 2, "0.6", "0", 0.3),
+        (3, 5, "0.5", "0", 1),
+        (1, 3, "0.5", "0", 0),
+        (3, 64, "0.5", "0", 0.3),
+        (6, 12, "0", "0", 0.3),
+        (2, 5, "0", "0.8", 0.3),
     ],
 )
-def test_frequent_pairs(spark, monkeypatch, min_support, block, min_share, aside_limit):
-    monkeypatch.setattr(cooccurrence, "_ASIDE_LIMIT", aside_limit)
+def test_frequent_pairs(spark, monkeypatch, min_support, block, min_share, min_confidence, dense_share):
+    monkeypatch.setattr(cooccurrence, "_DENSE_SHARE", dense_share)
     draw = random.Random(block)
     baskets = [draw.sample(range(30), draw.choice([1, 2, 2, 3, 3, 4, 6, 9, 25])) for _ in range(45)]
     contents = pin(
@@ -167,10 +213,11 @@ def test_frequent_pairs(spark, monkeypatch, min_support, block, min_share, aside
         (a, b, count, held[a], held[b])
         for (a, b), count in together.items()
         if count >= max(min_support, Decimal(min_share) * max(held[a], held[b]))
+        and count >= Decimal(min_confidence) * min(held[a], held[b])
     ]
     assert expected
     gathered = Baskets.of(contents.union(contents.where("sku < 3")), ["basket"], "sku", block)
-    assert_same_rows(gathered.frequent_pairs(min_support, Decimal(min_share)), expected)
+    assert_same_rows(gathered.frequent_pairs(min_support, Decimal(min_share), Decimal(min_confidence)), expected)
     assert_same_rows(gathered.item_counts(), held.items())
     assert spark.range(1).select(gathered.total()).first()[0] == len(baskets)
 
