@@ -25,7 +25,7 @@ class Architecture:
     window: int = 16
     width: int = 16
     hidden: int = 32
-    grid: int = 24
+    grid: int = 16
     embedded: int = 2048
 
     def shapes(self) -> dict[str, tuple[int, int]]:

@@ -13,7 +13,7 @@ import tiktoken
 # The token that closes every text. No word is empty, so it cannot be mistaken for one.
 END = ""
 ID_TYPE = np.dtype("<u2")
-TEXT_BYTES_AT_ONCE = 8 << 20
+TEXT_BYTES_AT_ONCE = 16 << 20
 
 # Each word is encoded with a space before it, and a very long one in pieces, which keeps the merging linear.
 _PIECE = r" ?[^ ]{1,48}| "
@@ -55,9 +55,9 @@ class Subwords:
 
         sizes = np.diff(ends, prepend=0).take(running)
         running_ends = np.cumsum(sizes)
-        places = np.repeat(ends.take(running) - running_ends, sizes)
-        places += np.arange(len(places))
-        return [part.tobytes() for part in np.split(ids.take(places), running_ends[text_starts[1:-1] - 1])]
+        places = np.repeat((ends.take(running) - running_ends).astype(np.int32), sizes)
+        places += np.arange(len(places), dtype=np.int32)
+        return [part.tobytes() for part in np.split(ids[places], running_ends[text_starts[1:-1] - 1])]
 
 
 @lru_cache(maxsize=1)

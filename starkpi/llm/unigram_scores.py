@@ -36,7 +36,7 @@ def unigram_scores(documents: DataFrame, training: DataFrame, frequent_words: in
         distinct, running, _ = split_words(batch["text"])
         return [distinct, np.bincount(running)]
 
-    partial = map_batches(spread(texts(training)), count, "word string, count long", ("text", 2 * TEXT_BYTES_AT_ONCE))
+    partial = map_batches(spread(texts(training)), count, "word string, count long", ("text", TEXT_BYTES_AT_ONCE))
     counts = stage(partial.groupBy("word").agg(F.sum("count").alias("count")))
     total, distinct_words = counts.agg(F.sum("count"), F.count("*")).fillna(0).first()
     frequent = documents.sparkSession.sparkContext.broadcast(_most_frequent(counts, frequent_words))
@@ -52,7 +52,7 @@ def unigram_scores(documents: DataFrame, training: DataFrame, frequent_words: in
         return [batch["doc_id"], np.diff(starts), np.add.reduceat(logs.take(running), starts[:-1]), rare_words]
 
     columns = "doc_id long, n_tokens long, logs double, rare array<string>"
-    scored = stage(map_batches(spread(texts(documents)), score_frequent, columns, ("text", 2 * TEXT_BYTES_AT_ONCE)))
+    scored = stage(map_batches(spread(texts(documents)), score_frequent, columns, ("text", TEXT_BYTES_AT_ONCE)))
     of_frequent = scored.select("doc_id", "n_tokens", (F.col("n_tokens") - F.size("rare")).alias("n_known"), "logs")
     of_rare = scored.select("doc_id", F.explode("rare").alias("word")).join(counts, "word", "left").select(
         "doc_id", F.lit(0), F.col("count").isNotNull().cast("long"), F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)
