@@ -13,8 +13,10 @@ from typing import NamedTuple
 
 import numpy as np
 
-# Logits are held within this, so that no exponential overflows.
-_LOGIT_LIMIT = 20.0
+# Attention scores are held within this, so that no exponential overflows.
+_SCORE_LIMIT = 20.0
+# An output logit this far below the highest counts as that far, which avoids slow subnormal numbers.
+_LOGIT_FLOOR = -30.0
 _DECAY_PER_TOKEN = 0.25
 
 
@@ -99,7 +101,7 @@ class AttentionModel:
         """The gradient, by all weights, of the summed negative log probability of the targets that are `counted`."""
         matrices, result = self._matrices, np.empty_like(self.weights)
         by = self.sizes.unpack(result)
-        slots, tokens, queries, attention, gathered, mixed, active, state = self._encode(inputs, inputs.shape[1])
+        slots, tokens, queries, scores, attention, gathered, mixed, active, state = self._encode(inputs, inputs.shape[1])
         _, powers, across, normaliser = self._softmax(state)
 
         rows, columns = np.split(powers, 2)
@@ -123,6 +125,7 @@ class AttentionModel:
         by_scores = by_gathered @ tokens.swapaxes(1, 2)
         by_scores -= self._summed(by_scores * attention)
         by_scores *= attention
+        by_scores[np.abs(scores) == _SCORE_LIMIT] = 0
         by_queries = _flat(by_scores @ tokens)
         by["query_key"][:] = _flat(tokens).T @ by_queries
         by_state += by_queries @ matrices["query_key"].T
@@ -141,8 +144,8 @@ class AttentionModel:
         tokens = matrices["embedding"].take(slots, axis=0)
         asking = _flat(tokens[:, -last:])
         queries = (asking @ matrices["query_key"]).reshape(len(inputs), last, -1)
-        attention = queries @ tokens.swapaxes(1, 2)
-        np.exp(attention.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=attention), out=attention)
+        scores = queries @ tokens.swapaxes(1, 2)
+        attention = np.exp(scores.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=scores))
         attention *= self._causal_mask[-last:]
         attention /= self._summed(attention)
         gathered = _flat(attention @ tokens)
@@ -152,13 +155,15 @@ class AttentionModel:
         active.clip(0, np.inf, out=active)
         state = active @ matrices["contract"]
         state += mixed
-        return slots, tokens, queries, attention, gathered, mixed, active, state
+        return slots, tokens, queries, scores, attention, gathered, mixed, active, state
 
     def _softmax(self, state: np.ndarray) -> tuple[np.ndarray, ...]:
         """Row and column logits, their exponentials, each row's weighted sum over its columns, and the normaliser."""
         logits = self._matrices["output"] @ state.T
-        powers = np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits))
-        rows, columns = np.split(powers, 2)
+        for half in np.split(logits, 2):
+            half -= half.max(axis=0)
+        powers = logits.clip(_LOGIT_FLOOR, 0)
+        rows, columns = np.split(np.exp(powers, out=powers), 2)
         across = self._cells @ columns
         return logits, powers, across, np.einsum("rn,rn->n", rows, across)
 

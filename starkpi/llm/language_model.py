@@ -63,7 +63,7 @@ def train_language_model(
     sizes: Architecture = Architecture(),
     epochs: int = 1,
     rounds: int = 3,
-    rate: float = 0.02,
+    rate: float = 0.01,
 ) -> LanguageModel:
     """Fit a model to all rows of `encoded`. The learning `rate` falls from round to round.
 
