@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 from importlib import import_module, resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -28,9 +29,13 @@ SUBJECTS = [
 def all_jobs() -> dict[str, Job]:
     """Every entry point: the public functions of each subject's `jobs` module."""
     modules = [import_module(f"starkpi.{subject}.jobs") for subject in SUBJECTS]
+    return {name: job for module in modules for name, job in jobs_of(module).items()}
+
+
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The public functions that `module` defines."""
     return {
         name: member
-        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
