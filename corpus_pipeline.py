@@ -11,12 +11,11 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starkpi.llm import decontamination, near_duplicates, quality, repeated_passages
-from starkpi.llm.jobs import COUNTING_TOKENIZER, tokenizer_path
+from starkpi.llm.jobs import COUNTING_TOKENIZER
 from starkpi.llm.packing import pack_sequences
-from starkpi.llm.tables import read, trusted_documents
+from starkpi.llm.tables import read, tokenizer_path, trusted_documents
 from starkpi.llm.token_counts import count_tokens
 from starkpi.operators.materialize import scratch_tables, stage_result
 from starkpi.session import build_session
