@@ -54,7 +54,7 @@ class Architecture:
 
 
 class Vocabulary(NamedTuple):
-    """What counting fixes about each token: its `log_share`, its `embedding`, and its `row` and `column` in the grid."""
+    """What counting fixes about each token: `log_share`, `embedding`, and its `row` and `column` in the grid."""
 
     log_share: np.ndarray
     embedding: np.ndarray
@@ -101,7 +101,7 @@ class AttentionModel:
         """The gradient, by all weights, of the summed negative log probability of the targets that are `counted`."""
         matrices, result = self._matrices, np.empty_like(self.weights)
         by = self.sizes.unpack(result)
-        slots, tokens, queries, scores, attention, gathered, mixed, active, state = self._encode(inputs, inputs.shape[1])
+        slots, tokens, queries, scores, attention, gathered, mixed, active, state = self._encode(inputs)
         _, powers, across, normaliser = self._softmax(state)
 
         rows, columns = np.split(powers, 2)
@@ -135,12 +135,12 @@ class AttentionModel:
             by["embedding"][:, feature] = np.bincount(slots.ravel(), values, self.sizes.embedded)
         return result
 
-    def _encode(self, inputs: np.ndarray, last: int) -> tuple[np.ndarray, ...]:
-        """The activations on the way to the state after each of the `last` positions of each window.
+    def _encode(self, inputs: np.ndarray, last: int | None = None) -> tuple[np.ndarray, ...]:
+        """The activations on the way to the state after each position of each window, or each of the `last`.
 
         With a single head, the query and key projections are one matrix, and the value projection can follow the sum.
         """
-        matrices, slots = self._matrices, self.vocabulary.embedding.take(inputs)
+        matrices, slots, last = self._matrices, self.vocabulary.embedding.take(inputs), last or self.sizes.window
         tokens = matrices["embedding"].take(slots, axis=0)
         asking = _flat(tokens[:, -last:])
         queries = (asking @ matrices["query_key"]).reshape(len(inputs), last, -1)

@@ -1,7 +1,9 @@
-"""The tables of a corpus folder. Each is stored as `<name>.parquet`, a file or a folder."""
+"""Finding the inputs: a corpus folder's tables, each `<name>.parquet` as a file or a folder, and tokenizer files."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,3 +18,10 @@ def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `doc_id` of each document that `labels` calls good and does not call toxic."""
     labels = read(spark, data_dir, "labels")
     return labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)).select("doc_id")
+
+
+def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
+    """The tokenizer file `name` in `tokenizer_dir`, or else in the folder that TOKENIZER_DIR names."""
+    if not (folder := tokenizer_dir or os.environ.get("TOKENIZER_DIR")):
+        raise ValueError(f"give the folder that holds {name}, or set TOKENIZER_DIR")
+    return os.path.join(folder, name)

@@ -56,11 +56,8 @@ def test_each_of_three_speakers_becomes_the_assistant(spark):
 
 def test_nulls_ties_repeats_and_a_dialogue_with_most_of_the_turns(spark, either_join):
     # Turns made up for the test.
-    draw, speakers = random.Random(1), ["system", "ana", "bo", "assistant", "", None]
-    rows = [
-        (draw.choice([1, 1, None, n % 30]), draw.choice([None, 5, n]), draw.choice(speakers), draw.choice([None, "", "a"]))
-        for n in range(300)
-    ]
+    pick, speakers = random.Random(1).choice, ["system", "ana", "bo", "assistant", "", None]
+    rows = [(pick([1, 1, None, n % 30]), pick([None, 5, n]), pick(speakers), pick([None, "", "a"])) for n in range(300)]
     rows += [(50, 0, "system", "alone"), (51, 0, "ana", prose(50_000, "long")), *[(1, 5, "bo", "again")] * 40]
     views = rotate_perspectives(table(spark, rows, TURNS), turns_per_part=16)
     assert_same_rows(comparable(views), rendered(rows, 16))

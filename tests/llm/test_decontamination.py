@@ -43,8 +43,9 @@ def test_matches_brute_force(spark, either_join, containment):
     draw, long = random.Random(1), words(25, "item")
     items = [(1, " ".join(long)), (1, " ".join(long)), (10, " ".join(long[5:17])), (2, "Élan, VITAL!"), (3, "solo")]
     items += [(4, None), (5, "?!"), (None, "no id here"), (6, "x " * 12), (7, " ".join(draw.choices("xy", k=14)))]
-    texts = [*BLANK_TEXTS, " ".join(long[:9]), " ".join(long[:10]).upper(), "-\n".join(long[3:]), "Élan vital", "élan vital"]
-    texts += ["a solo", "solos", "so no id here", " ".join([*long[:7], "other", *long[8:15]]), "x " * 30]
+    texts = [*BLANK_TEXTS, " ".join(long[:9]), " ".join(long[:10]).upper(), "-\n".join(long[3:])]
+    texts += ["Élan vital", "élan vital", "a solo", "solos", "so no id here"]
+    texts += [" ".join([*long[:7], "other", *long[8:15]]), "x " * 30]
     texts += [" ".join(draw.choices("xxy", k=draw.randrange(60))) for _ in range(30)]
     corpus = documents(spark, texts, repeated=[4])
     occurrences = find_occurrences(corpus, table(spark, items, ITEMS), containment=containment)

@@ -66,7 +66,8 @@ def test_gradient_equals_finite_differences(tiny):
     def loss(weights):
         return -AttentionModel(SIZES, tiny.vocabulary, weights).log_probabilities(inputs, targets)[counted].sum()
 
-    slopes = [(loss(tiny.weights + step) - loss(tiny.weights - step)) / 2e-6 for step in np.eye(len(tiny.weights)) * 1e-6]
+    steps = np.eye(len(tiny.weights)) * 1e-6
+    slopes = [(loss(tiny.weights + step) - loss(tiny.weights - step)) / 2e-6 for step in steps]
     assert tiny.network().gradient(inputs, targets, counted) == pytest.approx(slopes, abs=1e-5)
 
 
@@ -86,7 +87,7 @@ def test_batched_scores_equal_scoring_token_by_token(spark, tiny):
         inputs = np.array([padded[place - place % stride :][: SIZES.window]])
         return tiny.network().log_probabilities(inputs, np.full((1, stride), ids[place]))[0, place % stride]
 
-    encoded = table(spark, [(n, np.array(ids, ID_TYPE).tobytes()) for n, ids in enumerate(texts)], "doc_id long, ids binary")
+    encoded = table(spark, enumerate(np.array(ids, ID_TYPE).tobytes() for ids in texts), "doc_id long, ids binary")
     totals = [float(sum(log_probability(ids, place) for place in range(len(ids)))) for ids in texts]
     expected = [(n, len(ids), total / math.log(10)) for n, (ids, total) in enumerate(zip(texts, totals))]
     assert_same_rows(score_documents(encoded, tiny, overlap), expected)
@@ -95,8 +96,8 @@ def test_batched_scores_equal_scoring_token_by_token(spark, tiny):
 def test_subword_ids_spell_the_words_again(rank_file):
     source = Path(rank_file).read_bytes()
     spelling = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, source.splitlines())}
-    texts, subwords = ["", " \n", "Hello,\tWORLD! hello,", "É 😀\xa0中 \0", "x" * 50_000, "<|endoftext|>"], Subwords(source)
-    for text, packed in zip(texts, subwords.encode(pa.array(["skipped", *texts])[1:]), strict=True):
+    texts = ["", " \n", "Hello,\tWORLD! hello,", "É 😀\xa0中 \0", "x" * 50_000, "<|endoftext|>"]
+    for text, packed in zip(texts, Subwords(source).encode(pa.array(["skipped", *texts])[1:]), strict=True):
         *ids, last = np.frombuffer(packed, ID_TYPE)
         assert last == subwords.end_id
         assert b"".join(map(spelling.get, ids)) == b"".join(b" " + word for word in text.encode().lower().split())

@@ -40,7 +40,8 @@ def test_every_token_has_one_place_whatever_the_partitioning(spark):
 
     sequences, documents = defaultdict(list), defaultdict(list)
     for piece in pieces:
-        sequences[piece.sequence_id, piece.sequence_tokens, piece.capacity].append((piece.sequence_offset, piece.n_tokens))
+        sequence = piece.sequence_id, piece.sequence_tokens, piece.capacity
+        sequences[sequence].append((piece.sequence_offset, piece.n_tokens))
         documents[piece.doc_id].append((piece.token_start, piece.n_tokens))
     tiled = [(total, spans) for (_, total, _), spans in sequences.items()] + [(n, documents[i]) for i, n in rows]
     for total, spans in tiled:

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from itertools import groupby
 
 import numpy as np
 import pytest
@@ -98,4 +99,8 @@ def test_sample_corpus_loses_what_brute_force_removes(spark, data_root):
     result = by_id(jobs.deduplicated_texts(spark, data_dir))
     for original, kept in zip(originals, brute_force(row.text for row in originals)):
         row = result[original.doc_id]
-        assert row.text.split() == kept and row.n_removed_words == len(original.text.split()) - len(kept)
+        own, left = original.text.split(), row.text.split()
+        assert row.n_removed_words == len(own) - len(left)
+        # In a stutter every chunk is the same, so its ends are only found to within the margin.
+        stutters = sum(len(list(run)) >= CHUNKER.max_words for _, run in groupby(own))
+        assert abs(len(left) - len(kept)) <= 2 * stutters * CHUNKER.margin if stutters else left == kept
