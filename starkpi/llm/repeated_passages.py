@@ -19,6 +19,7 @@ from starkpi.llm.gear_chunks import GearChunker
 from starkpi.llm.storage import store
 from starkpi.llm.text import spread, texts
 from starkpi.llm.workers import map_batches, word_hashes
+from starkpi.operators.joins import lookup
 from starkpi.operators.materialize import stage, stage_result
 
 _WORD = re.compile(r"\S+")
@@ -34,8 +35,9 @@ def find_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFra
     range `start` to `end`. Words compare exactly, and the white space between them does not count. Null and empty
     texts have no passages, texts of any length are read whole, and a repeated row is not a copy of itself.
 
-    A passage's ends are found against the first occurrence of its chunks. Where that is a mere fragment of it, up
-    to `GearChunker.margin` words at each end go unnoticed, and with them a passage that is only just long enough.
+    A passage's ends are found against the first occurrence of its chunks. Where that is a mere fragment of it, or
+    the text is one word over and over, up to `GearChunker.margin` words at each end go unnoticed, and with them a
+    passage that is only just long enough.
     """
     chunker = GearChunker.for_passages(min_words)
 
@@ -43,13 +45,14 @@ def find_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFra
         corpus = texts(documents)
         chunks = _chunks(spread(corpus), chunker)
         firsts = chunks.groupBy("digest").agg(F.min("doc_id").alias("owner"), F.count("*").alias("copies"))
-        shared = store(firsts.where(F.col("copies") > 1).drop("copies")).attach_to(chunks, "digest")
+        shared = lookup(chunks, {"digest": stage(firsts.where(F.col("copies") > 1).drop("copies"))}, "inner")
         repeats = shared.where((F.col("owner") < F.col("doc_id")) | F.col("again"))
         edges = stage(_run_edges(repeats, chunker.shared_words(min_words)))
 
-        edges = store(_surroundings(corpus, edges, chunker)).attach_to(edges, "digest")
-        by_document = store(edges.groupBy("doc_id").agg(F.collect_list(F.struct(*_EDGE)).alias("edges")))
-        return _passages(corpus.join(by_document.side, "doc_id"), min_words).distinct()
+        affected = store(edges.select("doc_id").distinct()).select_from(corpus, "doc_id")
+        edges = lookup(edges, {"digest": stage(_surroundings(corpus, edges, chunker))}, "inner")
+        by_document = edges.groupBy("doc_id").agg(F.collect_list(F.struct(*_EDGE)).alias("edges"))
+        return _passages(affected.join(by_document, "doc_id"), min_words).distinct()
 
     return stage_result(build)
 

@@ -1,4 +1,8 @@
-"""Intermediate tables whose size is measured as they are written, so that joins can be planned on facts."""
+"""Intermediate tables whose size is measured as they are written, so that joins can be planned on facts.
+
+This is for models and narrow lists of ids. Tables that hold a share of the text itself are joined by
+`operators.joins.lookup`, under the session's own broadcast threshold.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +14,7 @@ from pyspark.sql import types as T
 
 from starkpi.operators.joins import allows_broadcasts, lookup
 from starkpi.operators.materialize import stage
+from starkpi.operators.membership import rows_with_keys
 
 # The most that is broadcast, uncompressed. It is above Spark's default because the other side is a corpus.
 BROADCAST_BYTES = 32 << 20
@@ -35,12 +40,13 @@ class Stored:
         """The table as one side of a join on a key without skew: broadcast if it is small, else shuffled."""
         return F.broadcast(self.frame) if self.is_small else self.frame
 
-    def attach_to(self, rows: DataFrame, key: str, how: str = "inner", like: DataFrame | None = None) -> DataFrame:
-        """Join to `rows`, many of which may share a key: broadcast if small, else with frequent keys salted.
+    def attach_to(self, rows: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        """Join to `rows`, many of which may share a key: broadcast if small, else with frequent keys salted."""
+        return rows.join(self.side, key, how) if self.is_small else lookup(rows, {key: self.frame}, how)
 
-        If `rows` are costly, give a cheaper table whose keys are distributed `like` them.
-        """
-        return rows.join(self.side, key, how) if self.is_small else lookup(rows, {key: self.frame}, how, like)
+    def select_from(self, rows: DataFrame, key: str) -> DataFrame:
+        """The `rows` whose `key` is in this table. If that is large, a Bloom filter spares most others the shuffle."""
+        return rows.join(self.side, key, "left_semi") if self.is_small else rows_with_keys(rows, self.frame, key)
 
     def exclude_from(self, rows: DataFrame, key: str) -> DataFrame:
         """The `rows` whose `key` is not in this table, with their columns as they are."""

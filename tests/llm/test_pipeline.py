@@ -30,7 +30,7 @@ DROPPED = [{"null", "empty", "junk"}, {"exact copy", "near copy"}, set(), {"leak
 def write_corpus(spark, folder, texts, repeated=()):
     corpus = documents(spark, texts, repeated).withColumn("n_chars", F.length("text").cast("long"))
     publish(corpus, folder, "documents")
-    publish(table(spark, [(n, 1, None) for n in range(6)], "doc_id long, quality int, toxic int"), folder, "labels")
+    publish(table(spark, [(n, 1, None) for n in range(13)], "doc_id long, quality int, toxic int"), folder, "labels")
     publish(table(spark, [(1, LEAK)], "item_id long, text string"), folder, "benchmark")
     return folder
 
