@@ -30,8 +30,7 @@ BLOCK = 64
 # About the most items, and the most rows of large baskets, in one group. They bound a task's memory.
 GROUP_ITEMS, GROUP_ROWS = 2048, 2_000_000
 
-# A basket that fills more of a matrix than this is added by a matrix product, together with so many others.
-_DENSE_SHARE, _DENSE_AT_ONCE = 1 / 64, 1024
+_DENSE_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -41,10 +40,12 @@ class Baskets:
     Attributes:
         small: A row per small basket, with its sorted `items`.
         large: A row per large `basket` and `item`; None if there are none.
+        dense_share: Baskets that fill more of a matrix than this are added by a matrix product, many at once.
     """
 
     small: DataFrame
     large: DataFrame | None
+    dense_share: float = 1 / 64
 
     @classmethod
     def of(cls, rows: DataFrame, basket: Sequence[str], item: str, block: int = BLOCK) -> Baskets:
@@ -95,7 +96,7 @@ class Baskets:
         pairs = _pairs_within(self.small).groupBy("a", "b").agg(F.count("*").alias("together"))
         if self.large is not None:
             needs = stage(needs)
-            pairs = _with_large_baskets(stage(pairs), self.large, needs)
+            pairs = _with_large_baskets(stage(pairs), self.large, needs, self.dense_share)
 
         pairs = pairs.where(F.col("together") >= min_support)
         for side in "ab":
@@ -109,7 +110,7 @@ def _pairs_within(lists: DataFrame) -> DataFrame:
     return firsts.select("a", F.explode(F.slice("items", F.col("position") + 2, F.size("items"))).alias("b"))
 
 
-def _with_large_baskets(met: DataFrame, large: DataFrame, needs: DataFrame) -> DataFrame:
+def _with_large_baskets(met: DataFrame, large: DataFrame, needs: DataFrame, dense_share: float) -> DataFrame:
     """The whole counts of some pairs, among them all frequent ones, given those that `met` in small baskets."""
     in_large = stage(large.groupBy("item").count().join(needs, "item"))
     recurring = stage(in_large.where(F.col("count") >= F.col("needed")))
@@ -117,7 +118,7 @@ def _with_large_baskets(met: DataFrame, large: DataFrame, needs: DataFrame) -> D
         met = met.join(recurring.select(F.col("item").alias(side), F.lit(True).alias(f"recurs_{side}")), side, "left")
     rare = F.when(F.col("recurs_a").isNull(), F.col("a")).when(F.col("recurs_b").isNull(), F.col("b"))
     met = stage(met.select("a", "b", "together", rare.alias("item")))
-    by_matrix = _counted_in_matrices(met.where(F.col("item").isNull()).drop("item"), large, recurring)
+    by_matrix = _counted_in_matrices(met.where(F.col("item").isNull()).drop("item"), large, recurring, dense_share)
     return by_matrix.unionByName(_looked_up(met.dropna(subset="item"), large))
 
 
@@ -129,10 +130,10 @@ def _looked_up(met: DataFrame, large: DataFrame) -> DataFrame:
     return met.select("a", "b", "together").union(found).groupBy("a", "b").agg(F.sum("together").alias("together"))
 
 
-def _counted_in_matrices(met: DataFrame, large: DataFrame, recurring: DataFrame) -> DataFrame:
+def _counted_in_matrices(met: DataFrame, large: DataFrame, recurring: DataFrame, dense: float) -> DataFrame:
     ship_code(large.sparkSession)
     items, rows = recurring.agg(F.count("*"), F.sum("count")).fillna(0).first()
-    enough_tasks, dense = math.isqrt(2 * parallelism(large.sparkSession)), _DENSE_SHARE
+    enough_tasks = math.isqrt(2 * parallelism(large.sparkSession))
     groups = max(math.ceil(items / GROUP_ITEMS), math.ceil(rows / GROUP_ROWS), enough_tasks)
 
     def group(item: str) -> Column:

@@ -10,10 +10,18 @@ from pyspark.sql import SparkSession
 from starkpi.schema import CALENDAR
 from starkpi.session import build_session
 from starkpi.sources.versioned import VersionedTable
-from tests import awkward_tables
+from tests import awkward_tables, side_by_side
 from tests.support import AS_IF_LARGE, settings
 
 
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    if outcome := side_by_side.outcome_of(pyfuncitem):
+        outcome.result()
+        return True
+    return None
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A session that tries a failed task twice, in a JVM tuned for many short queries."""
@@ -64,6 +72,13 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture(params=[{}, {"spark.sql.autoBroadcastJoinThreshold": "-1"}], ids=["broadcast", "shuffled"])
+def either_join(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
+    """Run a test once with small tables broadcast, and once as if none were small."""
+    with settings(spark, request.param):
+        yield
+
+
 @pytest.fixture
 def files_read(monkeypatch: pytest.MonkeyPatch) -> set[str]:
     """The files of versioned tables that the test has opened so far."""

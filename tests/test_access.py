@@ -13,6 +13,8 @@ from starkpi.schema import CANCELLED, ROLE_GRANTS, SAVED_VIEWS
 from tests import awkward_tables
 from tests.support import assert_same_rows, frame, small_star
 
+pytestmark = pytest.mark.side_by_side
+
 SALES = [
     {"zona": "AMBA", "id_cliente": "c", "monto_total": 100},
     {"zona": "NOA", "id_cliente": "c", "monto_total": 20},

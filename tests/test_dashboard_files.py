@@ -10,6 +10,8 @@ from starkpi.sources.csv_files import DASHBOARD_NAMES, export_csv, read_csv
 from starkpi.sources.single_file import write_as_one_file
 from tests.support import assert_same_rows, settings, small_star
 
+pytestmark = pytest.mark.side_by_side
+
 
 def test_five_plain_files_replace_earlier_ones_and_read_back_in_splits(spark, data_root, tmp_path):
     star = read_star(spark, str(data_root / "sf0.001"))

@@ -17,8 +17,11 @@ from starkpi.schema import AGENTS, COMPLETED, CSV_LINES, CUSTOMERS, ORDER_LINES,
 from starkpi.sources.csv_lines import conform_records
 from starkpi.sources.parquet import read_table
 from starkpi.sources.versioned import VersionedTable
+from starkpi.streaming.jobs import stream_corrected_monthly_sales
 from tests.support import assert_same_rows, frame, message, rows, run_sql, settings, small_star
 
+pytestmark = pytest.mark.side_by_side
+
 FOUR_MONTHS = [{"fecha": f"2023-0{month}-15", "monto_total": month} for month in range(1, 5)]
 MOVE_AND_DELETE = [
     {"id_novedad": 1, "emitida": "2024-01-01", "operacion": "cambio", "id_venta": "s1", "estado": "Completada"},

@@ -15,6 +15,8 @@ from starkpi.roles import ROLE_ZONES, split_by_role
 from tests.brute_force import BruteForce
 from tests.support import assert_same_rows, small_star
 
+pytestmark = pytest.mark.side_by_side
+
 ALL = list(m.BUILT_IN)
 NO_PERIODS = [x.name for folder in ["sales", "margins", "customers"] for x in m.FOLDERS[folder]]
 BOTH_YEARS = {"calendar.anio": [2023, 2024]}

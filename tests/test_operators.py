@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from dataclasses import replace
 from decimal import Decimal
 from itertools import combinations
 
@@ -12,7 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starkpi.measures import cube
-from starkpi.operators import cooccurrence, distinct, membership
+from starkpi.operators import distinct, membership
 from starkpi.operators.components import connected_components
 from starkpi.operators.cooccurrence import Baskets
 from starkpi.operators.distinct import count_first_sightings
@@ -30,7 +31,7 @@ from starkpi.operators.ordering import (
 from starkpi.sources.files import exists
 from tests.support import assert_same_rows, settings
 
-pytestmark = pytest.mark.usefixtures("as_if_large")
+pytestmark = [pytest.mark.side_by_side, pytest.mark.usefixtures("as_if_large")]
 
 
 def scored(spark, size, seed=0):
@@ -200,8 +201,7 @@ def test_first_sightings_add_up_to_distinct_counts_at_every_level(spark, monkeyp
         (2, 5, "0", "0.8", 0.3),
     ],
 )
-def test_frequent_pairs(spark, monkeypatch, min_support, block, min_share, min_confidence, dense_share):
-    monkeypatch.setattr(cooccurrence, "_DENSE_SHARE", dense_share)
+def test_frequent_pairs(spark, min_support, block, min_share, min_confidence, dense_share):
     draw = random.Random(block)
     baskets = [draw.sample(range(30), draw.choice([1, 2, 2, 3, 3, 4, 6, 9, 25])) for _ in range(45)]
     contents = pin(
@@ -217,6 +217,7 @@ def test_frequent_pairs(spark, monkeypatch, min_support, block, min_share, min_c
     ]
     assert expected
     gathered = Baskets.of(contents.union(contents.where("sku < 3")), ["basket"], "sku", block)
+    gathered = replace(gathered, dense_share=dense_share)
     assert_same_rows(gathered.frequent_pairs(min_support, Decimal(min_share), Decimal(min_confidence)), expected)
     assert_same_rows(gathered.item_counts(), held.items())
     assert spark.range(1).select(gathered.total()).first()[0] == len(baskets)

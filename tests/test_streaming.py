@@ -18,6 +18,8 @@ from starkpi.streaming.feeds import read_feed, replay
 from starkpi.streaming.sinks import AppendedTable, KeyedTable
 from tests.support import assert_same_rows, frame, message, run_sql, small_star
 
+pytestmark = pytest.mark.side_by_side
+
 
 @pytest.mark.parametrize(
     "job, writes_before_stop",
