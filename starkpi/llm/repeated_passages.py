@@ -36,7 +36,7 @@ def find_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFra
     texts have no passages, texts of any length are read whole, and a repeated row is not a copy of itself.
 
     A passage's ends are found against the first occurrence of its chunks. Where that is a mere fragment of it, or
-    the text is one word over and over, up to `GearChunker.margin` words at each end go unnoticed, and with them a
+    a text repeats itself back to back, up to `GearChunker.margin` words at each end go unnoticed, and with them a
     passage that is only just long enough.
     """
     chunker = GearChunker.for_passages(min_words)

@@ -5,18 +5,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 
-from tests.support import settings
 
-
-@pytest.fixture(params=["broadcast", "shuffled"])
-def either_join(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
-    """Run a test once with small tables broadcast, and once as if none were small."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"} if request.param == "shuffled" else {}):
-        yield
-
-
-@pytest.fixture
-def jvm_only(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> None:
+@pytest.fixture(scope="module")
+def jvm_only(spark: SparkSession) -> Iterator[None]:
     """Fail a test in which any plan that is written or collected runs Python on the executors, or a cross join."""
 
     def watch(owner: type, method: str, frame_of) -> None:
@@ -29,5 +20,7 @@ def jvm_only(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> None:
 
         monkeypatch.setattr(owner, method, checked)
 
-    watch(DataFrameWriter, "parquet", lambda writer: writer._df)
-    watch(type(spark.range(0)), "collect", lambda frame: frame)
+    with pytest.MonkeyPatch.context() as monkeypatch:
+        watch(DataFrameWriter, "parquet", lambda writer: writer._df)
+        watch(type(spark.range(0)), "collect", lambda frame: frame)
+        yield

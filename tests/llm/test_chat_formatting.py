@@ -10,7 +10,7 @@ from starkpi.llm.tables import read
 from tests.llm.corpora import prose, table
 from tests.support import assert_same_rows
 
-pytestmark = pytest.mark.usefixtures("jvm_only")
+pytestmark = [pytest.mark.side_by_side, pytest.mark.usefixtures("jvm_only")]
 
 TURNS = "conv_id long, turn long, role string, text string"
 

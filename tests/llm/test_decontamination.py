@@ -13,7 +13,7 @@ from starkpi.registry import equivalent_sql
 from tests.llm.corpora import BLANK_TEXTS, by_id, documents, prose, table, words
 from tests.support import assert_same_rows
 
-pytestmark = pytest.mark.usefixtures("jvm_only")
+pytestmark = [pytest.mark.side_by_side, pytest.mark.usefixtures("jvm_only")]
 
 ITEMS = "item_id long, text string"
 

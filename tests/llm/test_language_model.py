@@ -20,6 +20,8 @@ from starkpi.llm.unigram_scores import unigram_scores
 from tests.llm.corpora import BLANK_TEXTS, by_id, documents, prose, table
 from tests.support import assert_same_rows
 
+pytestmark = pytest.mark.side_by_side
+
 SIZES, TOKENS = Architecture(window=6, width=4, hidden=5, grid=4, embedded=12), 30
 
 
@@ -99,7 +101,7 @@ def test_subword_ids_spell_the_words_again(rank_file):
     texts = ["", " \n", "Hello,\tWORLD! hello,", "É 😀\xa0中 \0", "x" * 50_000, "<|endoftext|>"]
     for text, packed in zip(texts, Subwords(source).encode(pa.array(["skipped", *texts])[1:]), strict=True):
         *ids, last = np.frombuffer(packed, ID_TYPE)
-        assert last == subwords.end_id
+        assert last == len(spelling)
         assert b"".join(map(spelling.get, ids)) == b"".join(b" " + word for word in text.encode().lower().split())
 
 

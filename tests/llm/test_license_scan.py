@@ -10,7 +10,7 @@ from starkpi.llm.license_scan import ordinary_paragraphs, scan_licenses
 from starkpi.llm.tables import read
 from tests.llm.corpora import BLANK_TEXTS, by_id, documents, prose
 
-pytestmark = pytest.mark.usefixtures("jvm_only")
+pytestmark = [pytest.mark.side_by_side, pytest.mark.usefixtures("jvm_only")]
 
 # Statements made up for the test. None of them is among the training notices.
 HELD_OUT = {

@@ -14,7 +14,7 @@ from starkpi.llm.tables import read
 from tests.llm.corpora import BLANK_TEXTS, by_id, documents, prose, table
 from tests.support import assert_same_rows
 
-pytestmark = pytest.mark.usefixtures("jvm_only")
+pytestmark = [pytest.mark.side_by_side, pytest.mark.usefixtures("jvm_only")]
 
 
 def statistics(text):

@@ -1,7 +1,6 @@
 from __future__ import annotations
 
 import random
-from itertools import groupby
 
 import numpy as np
 import pytest
@@ -14,6 +13,8 @@ from starkpi.llm.tables import read
 from starkpi.llm.workers import word_hashes
 from tests.llm.corpora import BLANK_TEXTS, by_id, documents, prose, words
 
+pytestmark = pytest.mark.side_by_side
+
 CHUNKER = GearChunker.for_passages(50)
 
 
@@ -101,6 +102,8 @@ def test_sample_corpus_loses_what_brute_force_removes(spark, data_root):
         row = result[original.doc_id]
         own, left = original.text.split(), row.text.split()
         assert row.n_removed_words == len(own) - len(left)
-        # In a stutter every chunk is the same, so its ends are only found to within the margin.
-        stutters = sum(len(list(run)) >= CHUNKER.max_words for _, run in groupby(own))
-        assert abs(len(left) - len(kept)) <= 2 * stutters * CHUNKER.margin if stutters else left == kept
+        assert row.has_repeats == (kept != own)
+        # Where a text repeats itself back to back, the ends are only promised to within the margin.
+        windows = [tuple(own[start : start + CHUNKER.max_words]) for start in range(len(own))]
+        repeats_itself = len(set(windows)) < len(windows)
+        assert abs(len(left) - len(kept)) <= 2 * CHUNKER.margin if repeats_itself else left == kept

@@ -14,6 +14,8 @@ from starkpi.llm.transducer import CHUNK, Transducer
 from tests.llm.corpora import BLANK_TEXTS, documents, prose
 from tests.support import assert_same_rows
 
+pytestmark = pytest.mark.side_by_side
+
 # Contractions, digits, marks that compose, letters with odd lower cases, unusual spaces, and special tokens.
 AWKWARD_PIECES = [*"aabelrstvmd'''  \n!.-=01ééßİΣ中😀\x1c\x85\xa0\0", "ing", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
@@ -29,7 +31,7 @@ def counted_by_library(tokenizer_file):
     return lambda text: len(library.encode(text or "", add_special_tokens=False))
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture
 def counter(tokenizer_file):
     return TokenCounter(Path(tokenizer_file).read_text(encoding="utf-8"))
 
@@ -48,9 +50,9 @@ def test_words_glued_from_tokens_count_as_in_the_library(counter, counted_by_lib
     assert counter.count(texts).tolist() == [counted_by_library(text) for text in texts]
 
 
-@pytest.mark.parametrize("unit", ["a", "!", "-", "ha", "abc", "😂"])
-def test_one_word_over_many_chunks(counter, counted_by_library, unit):
-    texts = [lead + unit * size for lead in ("", "x ") for size in (CHUNK - 1, CHUNK, CHUNK + 1, 20_001)]
+def test_one_word_over_many_chunks(counter, counted_by_library):
+    units, sizes = ["a", "!", "-", "ha", "abc", "😂"], [CHUNK - 1, CHUNK, CHUNK + 1, 20_001]
+    texts = [lead + unit * size for lead in ("", "x ") for unit in units for size in sizes]
     assert counter.count(texts).tolist() == [counted_by_library(text) for text in texts]
 
 

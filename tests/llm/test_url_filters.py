@@ -10,7 +10,7 @@ from starkpi.llm.url_filters import TemplateTree, judge_urls
 from tests.llm.corpora import by_id, table, words
 from tests.support import assert_same_rows
 
-pytestmark = pytest.mark.usefixtures("jvm_only")
+pytestmark = [pytest.mark.side_by_side, pytest.mark.usefixtures("jvm_only")]
 
 PAGES, LABELS = "page_id long, url string", "page_id long, bad boolean"
 RULED = [
