@@ -23,6 +23,7 @@ from starkpi.llm.storage import Stored, store
 from starkpi.llm.text import spread, texts
 from starkpi.llm.workers import map_batches
 from starkpi.operators.components import connected_components
+from starkpi.operators.joins import lookup
 from starkpi.operators.materialize import stage, stage_result
 
 # How many members of a group are worked off in the first round, and in any round. Spark finds up to a thousand
@@ -63,28 +64,28 @@ def drop_duplicates(documents: DataFrame, classes: DataFrame) -> DataFrame:
 
 def _sketches(corpus: DataFrame, sketch: OrderMinHash) -> DataFrame:
     def describe(batch: pa.RecordBatch) -> list:
-        digests, keys = [], []
+        digests, sizes, keys = [], [], []
         for text in batch["text"]:
             words = sketch.words(text.as_py())
             digests.append(xxhash.xxh3_128_digest(words))
-            keys.append(sketch.keys(sketch.shingles(words)))
-        return [batch["doc_id"], digests, keys]
+            sizes.append(len(shingles := sketch.shingles(words)))
+            keys.append(sketch.keys(shingles))
+        return [batch["doc_id"], digests, sizes, keys]
 
-    return map_batches(corpus, describe, "doc_id long, digest binary, keys array<long>")
+    return map_batches(corpus, describe, "doc_id long, digest binary, size int, keys array<long>")
 
 
 def _link(corpus: DataFrame, sketches: DataFrame, sketch: OrderMinHash) -> Stored:
     """The `component` of each `node` that has a near copy among the distinct texts of `sketches`."""
-    entries = sketches.select(F.col("doc_id").alias("node"), F.explode("keys").alias("key"))
-    buckets = entries.groupBy("key").agg(F.min("node").alias("first"), F.count("*").alias("size"))
-    entries = stage(store(buckets.where(F.col("size") > 1)).attach_to(entries, "key"))
+    entries = sketches.select(F.col("doc_id").alias("node"), "size", F.explode("keys").alias("key"))
+    buckets = entries.groupBy("key").agg(F.count("*").alias("members")).where(F.col("members") > 1)
+    entries = stage(store(buckets).attach_to(entries, "key"))
     candidates = stage(_only(corpus.withColumnRenamed("doc_id", "node"), entries))
 
-    with_first = entries.where(F.col("node") != F.col("first")).select("first", "node").distinct()
-    links = _verified(stage(with_first.toDF("a", "b")), candidates, sketch).frame
+    links = _verified(_pairs_with_firsts(entries, sketch), candidates, sketch).frame
     classes = _classes(links)
 
-    labelled = _with_class(entries.where(F.col("size") > 2), classes)
+    labelled = _with_class(entries.where(F.col("members") > 2), classes)
     unsettled = store(_mixed_groups(labelled, "key")).attach_to(entries, "key")
     groups, pivots = _prefix_groups(_only(candidates, unsettled), sketch), _FIRST_PIVOTS
     while groups.rows:
@@ -96,8 +97,16 @@ def _link(corpus: DataFrame, sketches: DataFrame, sketch: OrderMinHash) -> Store
     return classes
 
 
+def _pairs_with_firsts(entries: DataFrame, sketch: OrderMinHash) -> DataFrame:
+    """Each bucket's first text with each other one whose size allows it to be a near copy."""
+    firsts = store(entries.groupBy("key").agg(F.min("node").alias("a"), F.min_by("size", "node").alias("size_of_a")))
+    alike = F.least("size", "size_of_a") >= (sketch.min_jaccard - ROUNDING) * F.greatest("size", "size_of_a")
+    pairs = firsts.attach_to(entries, "key").where((F.col("node") != F.col("a")) & alike)
+    return stage(pairs.select("a", F.col("node").alias("b")).distinct())
+
+
 def _only(table: DataFrame, wanted: DataFrame) -> DataFrame:
-    return table.join(store(wanted.select("node").distinct()).side, "node", "left_semi")
+    return store(wanted.select("node").distinct()).select_from(table, "node")
 
 
 def _classes(links: DataFrame) -> Stored:
@@ -115,8 +124,8 @@ def _mixed_groups(labelled: DataFrame, group: str) -> DataFrame:
 
 def _verified(pairs: DataFrame, candidates: DataFrame, sketch: OrderMinHash) -> Stored:
     """The pairs (`a`, `b`) that are near copies. One `a` may be in very many pairs, a `b` only in few."""
-    lefts = store(_only(candidates, pairs.select(F.col("a").alias("node"))).toDF("a", "left"))
-    both = lefts.attach_to(pairs.join(candidates.toDF("b", "right"), "b"), "a", like=pairs)
+    lefts, rights = (_only(candidates, pairs.select(F.col(end).alias("node"))) for end in "ab")
+    both = lookup(pairs.join(rights.toDF("b", "right"), "b"), {"a": lefts.toDF("a", "left")}, "inner", like=pairs)
 
     def compare(batch: pa.RecordBatch) -> list:
         sides = [(sketch.words(text.as_py()) for text in batch[side]) for side in ("left", "right")]
@@ -137,7 +146,8 @@ def _prefix_groups(candidates: DataFrame, sketch: OrderMinHash) -> Stored:
 
     sets = stage(map_batches(candidates.dropDuplicates(["node"]), list_shingles, "node long, shingles array<long>"))
     shingles = sets.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    shared = store(shingles.groupBy("shingle").count().where(F.col("count") > 1)).attach_to(shingles, "shingle")
+    counts = stage(shingles.groupBy("shingle").count().where(F.col("count") > 1))
+    shared = lookup(shingles, {"shingle": counts}, "inner")
     remaining = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle"))
     reach = F.floor(remaining * (1 + 1 / sketch.min_jaccard + ROUNDING)) - F.col("size")
     in_prefix = F.col("reach") >= (sketch.min_jaccard - ROUNDING) * F.col("size")
