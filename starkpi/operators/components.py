@@ -3,6 +3,9 @@
 In every pass each node moves to whichever of itself and its neighbours has the lowest hash, and the
 links move with it. That removes a constant share of the nodes, so even a long chain needs only a
 logarithmic number of passes, each smaller than the one before. No neighbour list is ever gathered.
+
+Each order of the nodes serves two passes, which is enough to close a star of any size. The first order is that of
+the nodes themselves, since links often lead to a group's smallest member.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = pin(links.select("a", "b").where(F.col("a") != F.col("b")))
     passes: list[tuple[DataFrame, int]] = []
     while (most_nodes := 2 * links.count()) or not passes:
-        moves = pin(_moves(links, salt=len(passes)))
+        moves = pin(_moves(links, salt=len(passes) // 2))
         links = pin(_contract(links, broadcast_if_few(moves, most_nodes)))
         passes.append((moves, most_nodes))
 
@@ -35,7 +38,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _moves(links: DataFrame, salt: int) -> DataFrame:
     def ticket(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(salt), end).alias("hash"), F.col(end).alias("node"))
+        drawn = F.xxhash64(F.lit(salt), end) if salt else F.lit(0)
+        return F.struct(drawn.alias("hash"), F.col(end).alias("node"))
 
     offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(ticket("a"), ticket("b")).alias("best"))
     return offers.groupBy("node").agg(F.min("best")["node"].alias("leader"))
