@@ -52,7 +52,7 @@ def evaluate(
             passes, and all slicers must hold. None and an empty list leave a slicer unset.
         totals: True for subtotals along `by`, or the subsets of `by` to return. Every measure is
             computed anew at each level. The column `agrupacion` tells the levels apart.
-        keep_empty: Keep the rows in which every measure is null.
+        keep_empty: Return a row for every combination of members, even if all its measures are null.
 
     Returns:
         The role if the star is split by role, the level if there are totals, the `by` columns and the

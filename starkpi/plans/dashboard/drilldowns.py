@@ -62,7 +62,8 @@ def slicer_cube(star: Star) -> DataFrame:
         m.GROSS_MARGIN,
         m.CANCELLATION_RATE,
     ]
-    return evaluate(star, values, slicers, totals=cube(slicers), keep_empty=True)
+    # Counting the rows keeps every cell that has a sale, even if all its measures are empty.
+    return evaluate(star, [*values, m.VISIBLE_ROWS], slicers, totals=cube(slicers)).drop(m.VISIBLE_ROWS.name)
 
 
 def status_slicer(star: Star) -> DataFrame:
@@ -89,7 +90,8 @@ def discounts_given(star: Star) -> DataFrame:
     given_away = Formula("descuento_cedido", [at_list_price, m.TOTAL_SALES], m.amount_change)
     effective = Formula("descuento_efectivo", [given_away, at_list_price], ratio)
     values = [m.TOTAL_SALES, at_list_price, given_away, effective]
-    return evaluate(star, values, ["sales.tramo", "products.categoria"], keep_empty=True)
+    # Counting the transactions keeps a cell whose completed sales have no amounts.
+    return evaluate(star, [*values, m.TRANSACTIONS], ["sales.tramo", "products.categoria"]).drop(m.TRANSACTIONS.name)
 
 
 def formatted_months(star: Star) -> DataFrame:
