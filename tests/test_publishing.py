@@ -30,7 +30,7 @@ def test_report_run_stores_each_report(spark, awkward_dir, empty_dir, tmp_path):
         for name, (_, control) in standing_reports().items():
             columns, expected = run_sql(data_dir, equivalent_sql(all_jobs()[name]))
             assert_same_rows(spark.read.parquet(f"{tmp_path}/{name}.parquet"), expected)
-            values = [value for row in expected if (value := row[columns.index(control)]) is not None]
+            values = [value for row in expected if (value := row[list(dict(columns)).index(control)]) is not None]
             assert returned[name] == (len(expected), sum(values) if values else None)
 
 
