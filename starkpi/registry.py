@@ -43,5 +43,7 @@ def jobs_of(module: ModuleType) -> dict[str, Job]:
 
 def equivalent_sql(job: Job) -> str | None:
     """The DuckDB statement that gives the job's result with its default settings, if there is one."""
-    statement = resources.files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+    if not (package := job.__module__.rpartition(".")[0]):
+        return None
+    statement = resources.files(package) / "sql" / f"{job.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
