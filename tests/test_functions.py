@@ -8,7 +8,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from starkpi.functions.bitsets import CAPACITY, bitset
+from starkpi.functions.bitsets import CAPACITY, positions_where
 from starkpi.functions.dates import whole_months_between
 from starkpi.functions.numbers import difference, rounded_ratio
 from starkpi.functions.pricing import line_prices, volume_discount, volume_tier
@@ -78,7 +78,7 @@ def test_calendar_is_the_same_in_any_time_zone(spark, zone):
         assert_same_rows(built, [day.values() for day in awkward_tables.calendar()])
 
 
-def test_bitset_holds_its_capacity_and_no_more(spark):
-    assert spark.range(1).select(bitset([F.lit(True)] * CAPACITY)).first()[0] == 2**CAPACITY - 1
-    with pytest.raises(ValueError):
-        bitset([F.lit(True)] * (CAPACITY + 1))
+def test_bitset_holds_its_capacity(spark):
+    positions = F.sequence(F.lit(0), F.lit(CAPACITY - 1))
+    sets = [positions_where(positions, test) for test in (lambda n: n >= 0, lambda n: n.isin(1, CAPACITY - 1))]
+    assert spark.range(1).select(*sets).first() == (2**CAPACITY - 1, 2 ** (CAPACITY - 1) + 2)
