@@ -30,6 +30,10 @@ class Architecture:
     grid: int = 16
     embedded: int = 2048
 
+    def __post_init__(self) -> None:
+        if self.width % 2 or self.grid % 2:
+            raise ValueError("the width and the grid must be even")
+
     def shapes(self) -> dict[str, tuple[int, int]]:
         return {
             "embedding": (self.embedded, self.width),
@@ -84,7 +88,9 @@ class AttentionModel:
 
     def __init__(self, sizes: Architecture, vocabulary: Vocabulary, weights: np.ndarray) -> None:
         self.sizes, self.vocabulary, self.weights = sizes, vocabulary, weights.copy()
-        self._matrices = sizes.unpack(self.weights)
+        self._gradient = np.empty_like(weights)
+        self._matrices, self._gradients = sizes.unpack(self.weights), sizes.unpack(self._gradient)
+        self._pair_places = np.arange(sizes.embedded * sizes.width // 2).reshape(sizes.embedded, -1)
         self._cells = vocabulary.cell_shares.astype(weights.dtype)
         distance = np.subtract.outer(np.arange(sizes.window), np.arange(sizes.window))
         self._causal_mask = np.tril(np.exp(-_DECAY_PER_TOKEN * np.abs(distance))).astype(weights.dtype)
@@ -99,12 +105,11 @@ class AttentionModel:
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """The gradient, by all weights, of the summed negative log probability of the targets that are `counted`."""
-        matrices, result = self._matrices, np.empty_like(self.weights)
-        by = self.sizes.unpack(result)
+        matrices, by = self._matrices, self._gradients
         slots, tokens, queries, scores, attention, gathered, mixed, active, state = self._encode(inputs)
         _, powers, across, normaliser = self._softmax(state)
 
-        rows, columns = np.split(powers, 2)
+        rows, columns = _halves(powers)
         columns *= self._cells.T @ rows
         rows *= across
         weight = counted.ravel().astype(powers.dtype)
@@ -131,9 +136,11 @@ class AttentionModel:
         by_state += by_queries @ matrices["query_key"].T
         by_state += _flat(attention.swapaxes(1, 2) @ by_gathered)
         by_state += _flat(by_scores.swapaxes(1, 2) @ queries)
-        for feature, values in enumerate(by_state.T.astype(np.float64, order="C")):
-            by["embedding"][:, feature] = np.bincount(slots.ravel(), values, self.sizes.embedded)
-        return result
+        # Scattered additions cost by the element, so two features go as one complex number.
+        pair, places = np.result_type(by_state, np.complex64), self._pair_places.take(slots, axis=0).ravel()
+        by["embedding"].fill(0)
+        np.add.at(by["embedding"].view(pair).ravel(), places, by_state.view(pair).ravel())
+        return self._gradient.copy()
 
     def _encode(self, inputs: np.ndarray, last: int | None = None) -> tuple[np.ndarray, ...]:
         """The activations on the way to the state after each position of each window, or each of the `last`.
@@ -160,10 +167,10 @@ class AttentionModel:
     def _softmax(self, state: np.ndarray) -> tuple[np.ndarray, ...]:
         """Row and column logits, their exponentials, each row's weighted sum over its columns, and the normaliser."""
         logits = self._matrices["output"] @ state.T
-        for half in np.split(logits, 2):
+        for half in _halves(logits):
             half -= half.max(axis=0)
         powers = logits.clip(_LOGIT_FLOOR, 0)
-        rows, columns = np.split(np.exp(powers, out=powers), 2)
+        rows, columns = _halves(np.exp(powers, out=powers))
         across = self._cells @ columns
         return logits, powers, across, np.einsum("rn,rn->n", rows, across)
 
@@ -195,5 +202,9 @@ class Adam:
         self._weights -= rate * self._mean / (np.sqrt(self._square) + 1e-4)
 
 
+def _halves(logits: np.ndarray) -> np.ndarray:
+    return logits.reshape(2, -1, logits.shape[1])
+
+
 def _flat(windows: np.ndarray) -> np.ndarray:
     return windows.reshape(-1, windows.shape[-1])

@@ -25,7 +25,7 @@ from starkpi.llm.workers import map_batches, resized
 from starkpi.operators.materialize import stage
 
 _ID_BYTES_AT_ONCE = 4 << 20
-_WINDOWS_AT_ONCE = 256
+_WINDOWS_PER_STEP, _WINDOWS_SCORED_AT_ONCE = 256, 1024
 # Little text is learned in smaller batches, so that it still makes about this many steps.
 _FEWEST_STEPS = 64
 
@@ -93,8 +93,8 @@ def score_documents(encoded: DataFrame, model: LanguageModel, overlap: int = 4)
     def score(batch: pa.RecordBatch) -> list:
         network, windows = shared.value.network(), Windows(batch["ids"], shared.value, overlap)
         sums = []
-        for first in range(0, len(windows), _WINDOWS_AT_ONCE):
-            inputs, targets, counted = windows[first : first + _WINDOWS_AT_ONCE]
+        for first in range(0, len(windows), _WINDOWS_SCORED_AT_ONCE):
+            inputs, targets, counted = windows[first : first + _WINDOWS_SCORED_AT_ONCE]
             sums.append(np.einsum("wt,wt->w", network.log_probabilities(inputs, targets), counted))
         return [batch["doc_id"], windows.lengths, np.bincount(windows.document, np.concatenate(sums)) / math.log(10)]
 
@@ -146,7 +146,7 @@ def _train_round(model: LanguageModel, encoded: DataFrame, rate: float) -> Langu
         optimiser, random = Adam(network.weights, rate), np.random.default_rng(0)
         for batch in resized(batches, "ids", _ID_BYTES_AT_ONCE):
             windows = Windows(batch["ids"], shared.value, overlap=0)
-            steps = max(math.ceil(len(windows) / _WINDOWS_AT_ONCE), min(_FEWEST_STEPS, len(windows) // 8))
+            steps = max(math.ceil(len(windows) / _WINDOWS_PER_STEP), min(_FEWEST_STEPS, len(windows) // 8))
             for chosen in np.array_split(random.permutation(len(windows)), steps):
                 optimiser.step(network.gradient(*windows[chosen]))
             tokens += int(windows.lengths.sum())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +25,10 @@ def split_words(batch: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and then `END`.
     """
-    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(batch))
+    batch = pc.ascii_trim_whitespace(pc.ascii_lower(batch))
     end, space = pa.scalar(END, batch.type), pa.scalar(" ", batch.type)
-    closed = pc.if_else(pc.equal(trimmed, end), trimmed, pc.binary_join_element_wise(trimmed, end, space))
-    tokens = pc.ascii_split_whitespace(closed)
+    batch = pc.binary_join_element_wise(batch, end, pc.if_else(pc.equal(batch, end), end, space))
+    tokens = pc.ascii_split_whitespace(batch)
     indexed = tokens.flatten().dictionary_encode()
     return indexed.dictionary, indexed.indices.to_numpy(), tokens.offsets.to_numpy()
 
@@ -53,11 +54,12 @@ class Subwords:
         ends = np.searchsorted(np.cumsum(self._lengths[ids]), np.cumsum(word_bytes + 1)) + 1
         ids[ends[word_bytes == 0] - 1] = self.end_id
 
-        sizes = np.diff(ends, prepend=0).take(running)
-        running_ends = np.cumsum(sizes)
-        places = np.repeat((ends.take(running) - running_ends).astype(np.int32), sizes)
-        places += np.arange(len(places), dtype=np.int32)
-        return [part.tobytes() for part in np.split(ids[places], running_ends[text_starts[1:-1] - 1])]
+        sizes, packed = np.diff(ends, prepend=0), []
+        for start, end in pairwise(text_starts.tolist()):
+            own_sizes = sizes.take(running[start:end])
+            places = np.repeat(ends.take(running[start:end]) - own_sizes.cumsum(), own_sizes)
+            packed.append(ids.take(places + np.arange(len(places))).tobytes())
+        return packed
 
 
 @lru_cache(maxsize=1)

@@ -33,6 +33,8 @@ def map_batches(
         for batch in resized(batches, *limit) if limit else filter(len, batches):
             columns = [pa.array(values, field.type) for values, field in zip(columns_of(batch), arrow_schema)]
             yield pa.RecordBatch.from_arrays(columns, schema=arrow_schema)
+        # A worker outlives its task, and the next one may need its memory for NumPy instead.
+        pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(convert, schema)
 
