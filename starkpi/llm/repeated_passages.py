@@ -2,16 +2,18 @@
 
 Only digests are shuffled. A chunk whose digest occurred earlier is a repeat, and repeats in a row form a
 run. A passage seldom begins or ends at a cut, so each run is then extended word by word for as long as
-it agrees with the first occurrence of its outermost chunks.
+it agrees with the first occurrence of its outermost chunks, or with an earlier part of its own text.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Mapping
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,9 +37,9 @@ def find_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFra
     range `start` to `end`. Words compare exactly, and the white space between them does not count. Null and empty
     texts have no passages, texts of any length are read whole, and a repeated row is not a copy of itself.
 
-    A passage's ends are found against the first occurrence of its chunks. Where that is a mere fragment of it, or
-    a text repeats itself back to back, up to `GearChunker.margin` words at each end go unnoticed, and with them a
-    passage that is only just long enough.
+    What a text repeats of itself is found to the word. The ends of a passage from another text are found against the
+    first occurrence of its chunks. Where that is a mere fragment of it, up to `GearChunker.margin` words at each end
+    go unnoticed, and with them a passage that is only just long enough.
     """
     chunker = GearChunker.for_passages(min_words)
 
@@ -152,7 +154,8 @@ def _passages(affected: DataFrame, min_words: int) -> DataFrame:
         found = []
         for value, edges in zip(batch["text"], batch["edges"]):
             text = value.as_py()
-            runs = _extended_runs(word_hashes(text.split()), edges.as_py())
+            hashes = word_hashes(text.split())
+            runs = [*_extended_runs(hashes, edges.as_py()), *_own_repeats(hashes, min_words)]
             long = _merged((first, last) for first, last in runs if last - first >= min_words)
             words = list(_WORD.finditer(text)) if long else []
             found.append([(words[first].start(), words[last - 1].end(), last - first) for first, last in long])
@@ -174,6 +177,26 @@ def _extended_runs(words: np.ndarray, edges: Iterable[Mapping]) -> Iterable[tupl
     return grown.values()
 
 
+def _own_repeats(words: np.ndarray, size: int) -> list[tuple[int, int]]:
+    """The word ranges covered by windows of `size` words that the same text has had before.
+
+    Where a text repeats itself back to back, a chunk's first occurrence need not be the one that lines up with it.
+    """
+    if len(words) <= size:
+        return []
+    windows = sliding_window_view(words, size) @ _place_weights(size)
+    repeated = np.ones(len(windows), bool)
+    repeated[np.unique(windows, return_index=True)[1]] = False
+    stretches = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2)
+    return [(start, end + size - 1) for start, end in stretches.tolist()]
+
+
+@cache
+def _place_weights(size: int) -> np.ndarray:
+    """An odd factor for each place in a window, so that a window's hash depends on the order of its words."""
+    return word_hashes([str(place) for place in range(size)]) | np.uint64(1)
+
+
 def _merged(ranges: Iterable[tuple[int, int]]) -> list[list[int]]:
     merged: list[list[int]] = []
     for start, end in sorted(ranges):

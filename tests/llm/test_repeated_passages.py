@@ -84,6 +84,15 @@ def test_one_word_many_times_over_is_cut_down_but_not_away(spark):
     assert 0 < len(remove_passages(corpus, find_repeated_passages(corpus)).first().text.split()) < 50
 
 
+def test_texts_that_repeat_themselves_back_to_back_are_cut_to_the_word(spark):
+    shapes = [(period, period + extra) for period in (1, 2, 3, 7, 16, 23, 60) for extra in (50, 51, 77, 200)]
+    loops = {shape: (words(shape[0], shape) * shape[1])[: shape[1]] for shape in shapes}
+    texts = [" ".join([*words(9, (shape, "a")), *loop, *words(9, (shape, "z"))]) for shape, loop in loops.items()]
+    corpus = documents(spark, texts)
+    result = by_id(remove_passages(corpus, find_repeated_passages(corpus)))
+    assert [result[number].text.split() for number in range(len(texts))] == brute_force(texts)
+
+
 def test_empty_table(spark):
     corpus = documents(spark, [])
     assert remove_passages(corpus, find_repeated_passages(corpus)).collect() == []
@@ -103,7 +112,4 @@ def test_sample_corpus_loses_what_brute_force_removes(spark, data_root):
         own, left = original.text.split(), row.text.split()
         assert row.n_removed_words == len(own) - len(left)
         assert row.has_repeats == (kept != own)
-        # Where a text repeats itself back to back, the ends are only promised to within the margin.
-        windows = [tuple(own[start : start + CHUNKER.max_words]) for start in range(len(own))]
-        repeats_itself = len(set(windows)) < len(windows)
-        assert abs(len(left) - len(kept)) <= 2 * CHUNKER.margin if repeats_itself else left == kept
+        assert left == kept
