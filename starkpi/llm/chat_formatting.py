@@ -1,6 +1,7 @@
 """Rendering a dialogue once for each participant, with that participant as the assistant.
 
-Long dialogues are rendered in parts of a bounded number of turns, so no task ever holds a whole one.
+The text of an ordinary dialogue is shuffled once, and its participants are read off its gathered turns. Long
+dialogues are rendered in parts of a bounded number of turns, so no task ever holds a whole one.
 """
 
 from __future__ import annotations
@@ -40,10 +41,10 @@ def rotate_perspectives(conversations: DataFrame, speaker: str = "role", turns_p
         F.coalesce(F.nullif(name, F.lit("")), F.lit(UNNAMED)).alias("speaker"),
         _defused(F.coalesce("text", F.lit(""))).alias("text"),
     )
-    parts = _with_parts(turns, turns_per_part).groupBy("dialogue", "part")
-    parts = parts.agg(F.sort_array(F.collect_list(F.struct(*_ORDER))).alias("turns"))
-    participants = turns.where(F.col("speaker") != SYSTEM).select("dialogue", F.col("speaker").alias("assistant"))
-    views = parts.join(participants.distinct(), "dialogue", "left")
+    long = store(turns.groupBy("dialogue").count().where(F.col("count") > turns_per_part).select("dialogue"))
+    views = _views_of_whole(long.exclude_from(turns, "dialogue"))
+    if long.rows:
+        views = views.unionByName(_views_of_parts(turns.join(long.side, "dialogue", "left_semi"), turns_per_part))
     views = computed_once(views, messages=F.transform("turns", _message))
     return views.select(
         "dialogue.conv_id",
@@ -59,19 +60,26 @@ def _defused(text: Column) -> Column:
     return F.regexp_replace(text, r"<\|(?=\w+\|>)", "< |")
 
 
-def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add `part`. Only the turns of long dialogues need numbering, which is done in ordered slices."""
-    sizes = turns.groupBy("dialogue").count()
-    long = store(sizes.where(F.col("count") > turns_per_part).select("dialogue"))
-    whole = turns.join(long.side, "dialogue", "left_anti").withColumn("part", F.lit(0).cast("long"))
-    if not long.rows:
-        return whole
+def _gathered(turns: DataFrame, part: Column) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct(*_ORDER)))
+    return turns.groupBy("dialogue", part.cast("long").alias("part")).agg(in_order.alias("turns"))
+
+
+def _views_of_whole(turns: DataFrame) -> DataFrame:
+    """The `turns` of each dialogue as one `part`, once for each `assistant`."""
+    participants = F.array_remove(F.array_distinct("turns.speaker"), SYSTEM)
+    return _gathered(turns, F.lit(0)).withColumn("assistant", F.explode_outer(participants))
+
+
+def _views_of_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """The same for long dialogues, numbered in ordered slices. A participant gets the parts it is silent in too."""
     # Equal rows may take their numbers in any order. The row id only lets a slice end among them.
-    to_cut = turns.join(long.side, "dialogue", "left_semi").withColumn("row", F.monotonically_increasing_id())
+    to_cut = turns.withColumn("row", F.monotonically_increasing_id())
     numbered = with_row_number(to_cut, ["dialogue", *_ORDER, "row"], "number")
     firsts = store(numbered.groupBy("dialogue").agg(F.min("number").alias("first")))
-    part = F.expr(f"(number - first) div {int(turns_per_part)}").alias("part")
-    return whole.unionByName(firsts.attach_to(numbered, "dialogue").select(*turns.columns, part))
+    parts = _gathered(firsts.attach_to(numbered, "dialogue"), F.expr(f"(number - first) div {int(turns_per_part)}"))
+    participants = turns.where(F.col("speaker") != SYSTEM).select("dialogue", F.col("speaker").alias("assistant"))
+    return store(participants.distinct()).attach_to(parts, "dialogue", "left")
 
 
 def _message(turn: Column) -> Column:

@@ -70,6 +70,11 @@ def test_markers_in_a_text_or_a_name_cannot_pose_as_turns(spark):
     assert [(view.text.count("<|im_start|>"), view.text.count("<|im_end|>")) for view in views] == [(2, 2), (2, 2)]
 
 
+def test_ordinary_dialogues_are_shuffled_once(spark, sample_dir):
+    plan = jobs.chat_perspectives(spark, sample_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_empty_table(spark):
     assert rotate_perspectives(table(spark, [], TURNS)).collect() == []
 
