@@ -11,7 +11,7 @@ from starkpi.functions.numbers import blank_if_zero
 from starkpi.measures.context import ANY, STATUS, Context, Field, passes
 from starkpi.measures.definitions import DistinctCount, Sum
 from starkpi.operators.distinct import count_first_sightings
-from starkpi.operators.joins import fits_broadcast, lookup
+from starkpi.operators.joins import all_combinations, fits_broadcast, lookup, stack
 from starkpi.operators.materialize import stage
 from starkpi.schema import DIMENSIONS, STAR_TABLES
 from starkpi.star import ROW_COUNT
@@ -109,18 +109,21 @@ def spread_over_cells(context: Context, rows: DataFrame) -> DataFrame:
     """Repeat each of `sales_rows` for every cell that it may count in.
 
     When the cells are grouped by status, that is every status shown: a measure with a status of its
-    own has the same value under each of them.
+    own has the same value under each of them. The statuses travel as one array only if they fit a broadcast.
     """
     rows = context.at_each_level(rows)
     if STATUS not in context.keys:
         return rows
     shown = context.visible("sales").where(passes(F.col(STATUS.column), context.filters.get(STATUS, ANY)))
     scope = context.star.scope
-    statuses = shown.select(*scope, STATUS.select()).distinct().groupBy(*scope)
-    statuses = statuses.agg(F.collect_list(F.struct(STATUS.id)).alias("_statuses"))
+    statuses, by_status = stage(shown.select(*scope, STATUS.select()).distinct()), context.grouped_by(STATUS)
+    if not fits_broadcast(statuses):
+        rows = stage(rows)
+        return stack([all_combinations(rows.where(by_status), statuses, scope), rows.where(~by_status)])
+    statuses = statuses.groupBy(*scope).agg(F.collect_list(F.struct(STATUS.id)).alias("_statuses"))
     rows = rows.join(statuses, scope, "left") if scope else rows.withColumn("_statuses", statuses.scalar())
     subtotal = F.array(F.struct(F.lit(None).cast("string").alias(STATUS.id)))
-    choices = F.when(context.grouped_by(STATUS), F.col("_statuses")).otherwise(subtotal)
+    choices = F.when(by_status, F.col("_statuses")).otherwise(subtotal)
     return rows.select("*", F.inline(choices)).drop("_statuses")
 
 

@@ -76,6 +76,11 @@ def test_matches_brute_force_without_broadcasts(spark, awkward_dir, as_if_large,
     compare_with_brute_force(spark, awkward_dir, case)
 
 
+@pytest.mark.parametrize("case", ["status as a grouping", "status grouped and sliced"])
+def test_statuses_too_many_to_broadcast_give_the_same_cells(spark, awkward_dir, as_if_large, case):
+    compare_with_brute_force(spark, awkward_dir, case)
+
+
 @pytest.mark.parametrize("beside", ["products.categoria", "sales.zona"])
 def test_idle_agent_keeps_its_target_and_rank_beside_another_table(spark, beside):
     sales = [{"id_agente": a, "id_producto": "p", "zona": "x", "monto_total": n} for a, n in [("a", 100), ("c", -5)]]
