@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 
 from starkpi.operators.joins import stack
 from starkpi.operators.materialize import stage
+from starkpi.session import tasks_for
 
 Level = frozenset[str]
 
 # A value that is in more groups than this is not sorted in one task, but counted by aggregation.
 MAX_SORTED_ROWS = 10_000
+# A task holds its rows once for each hierarchy, which Spark does not allow for when it sizes tasks by shuffled bytes.
+ROWS_PER_TASK = 100_000
 
 
 def count_first_sightings(
@@ -32,16 +35,18 @@ def count_first_sightings(
     column is the group's distinct count, null being a value. Columns that depend on the counted one, such
     as a customer's segment, can be listed in `value` too, which saves sorts.
 
-    A value is first reduced to one row per group. No task sorts more than `MAX_SORTED_ROWS` rows of one value.
+    A value is first reduced to one row per group. No task sorts more than `MAX_SORTED_ROWS` rows of one value,
+    and more rows make more tasks, not larger ones.
     """
     varying = {name: frozenset(level) - set(value) for name, level in levels.items()}
     rows = stage(rows.select(*dict.fromkeys([*value, *by])).distinct()).withColumn("_hash", F.xxhash64(*value))
     crowded = stage(rows.groupBy("_hash").count().where(F.col("count") > MAX_SORTED_ROWS).select("_hash"))
+    tasks = tasks_for(rows, ROWS_PER_TASK)
     if crowded.isEmpty():
-        firsts = _firsts_by_sorting(rows, value, by, varying)
+        firsts = _firsts_by_sorting(rows.repartition(tasks, *value), value, by, varying)
     else:
         ordinary, frequent = (rows.join(crowded, "_hash", how) for how in ("left_anti", "left_semi"))
-        firsts = _firsts_by_sorting(ordinary, value, by, varying)
+        firsts = _firsts_by_sorting(ordinary.repartition(tasks, *value), value, by, varying)
         firsts = stack([firsts, _firsts_by_minimum(frequent, value, by, varying)])
     return firsts.groupBy(*by).agg(*[F.count_if(name).alias(name) for name in varying])
 

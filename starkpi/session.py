@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -9,7 +10,7 @@ from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 R = TypeVar("R")
@@ -44,6 +45,11 @@ def parallelism(spark: SparkSession) -> int:
     return max(context.defaultParallelism, floor)
 
 
+def tasks_for(stored: DataFrame, rows_per_task: int) -> int:
+    """How many tasks leave each about `rows_per_task` rows of a stored table at most. Never below `parallelism`."""
+    return max(parallelism(stored.sparkSession), math.ceil(stored.count() / rows_per_task))
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the duration of the block, those `settings` that the session has not set itself."""

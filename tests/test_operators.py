@@ -173,6 +173,23 @@ def test_a_value_in_very_many_groups_is_not_sorted_in_one_task(spark, monkeypatc
     assert counted.agg(F.sum("all"), F.sum("yearly")).first() == (2001, 4002) and largest == [20]
 
 
+@pytest.mark.parametrize("size", [10_000, 30_000])
+def test_more_values_are_sorted_in_more_tasks_and_not_in_larger_ones(spark, monkeypatch, size):
+    largest, by_sorting = [], distinct._firsts_by_sorting
+
+    def measured(*arguments):
+        firsts = by_sorting(*arguments)
+        per_task = firsts.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.count_if("yearly"))
+        largest.append(max(task.rows for task in per_task.collect()))
+        return firsts
+
+    monkeypatch.setattr(distinct, "_firsts_by_sorting", measured)
+    monkeypatch.setattr(distinct, "ROWS_PER_TASK", 500, raising=False)
+    sales = spark.range(size).selectExpr("id div 2 AS customer", "id % 2 AS year")
+    counted = count_first_sightings(sales, ["customer"], ["year"], {"all": [], "yearly": ["year"]})
+    assert counted.agg(F.sum("all"), F.sum("yearly")).first() == (size // 2, size) and largest[0] < 750
+
+
 @pytest.mark.parametrize("most_sorted", [20, 10_000])
 @pytest.mark.parametrize("value", [["score"], ["score", "sign"]])
 def test_first_sightings_add_up_to_distinct_counts_at_every_level(spark, monkeypatch, value, most_sorted):
