@@ -87,6 +87,13 @@ def test_small_label_tables_are_broadcast_when_only_the_agents_are_many(spark, p
     assert "id_agente" in shuffled_by and not shuffled_by & {"pago", "segmento", "categoria"}
 
 
+def test_sales_are_shuffled_to_many_customers_before_the_other_attributes_widen_them(spark, star, plan):
+    labels = [F.col("id").cast("string").alias(c) for c in ["id_cliente", "nombre", "segmento", "ciudad", "region"]]
+    text = plan(wide_sales(star.replace(customers=spark.range(10**7).select(*labels))))
+    (shuffled,) = re.findall(r"\) Exchange\nInput .*id_venta.*", text)
+    assert not re.search("anio_mes|categoria|gerente", shuffled)
+
+
 def test_orphans_are_found_without_shuffling_the_sales(star, plan):
     assert ") Exchange" not in plan(orphans(star))
 
