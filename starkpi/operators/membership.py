@@ -34,11 +34,18 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
 
 def rows_without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The `rows` whose `key` does not occur in `keys`, which is read several times and should be stored."""
+    in_place, shuffled = split_without_keys(rows, keys, key)
+    return in_place.unionByName(shuffled)
+
+
+def split_without_keys(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The `rows_without_keys` in two frames: those that stay in the task that read them, and those that do not."""
     keys = keys.select(key)
     if not _worth_sifting(keys):
-        return rows.join(keys, key, "left_anti").select(*rows.columns)
+        kept = rows.join(keys, key, "left_anti").select(*rows.columns)
+        return (kept, rows.limit(0)) if fits_broadcast(keys) else (rows.limit(0), kept)
     suspected, cleared = _sift(rows, keys, key, keys.count())
-    return cleared.unionByName(suspected.join(keys, key, "left_anti"))
+    return cleared, suspected.join(keys, key, "left_anti").select(*rows.columns)
 
 
 def _worth_sifting(keys: DataFrame) -> bool:

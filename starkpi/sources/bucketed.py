@@ -11,10 +11,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkpi.operators.joins import estimated_bytes
-from starkpi.operators.membership import rows_with_keys, rows_without_keys
+from starkpi.operators.membership import rows_with_keys, split_without_keys
+from starkpi.session import default_settings
+from starkpi.sources.files import COMPACT_FILES
 from starkpi.sources.versioned import VersionedTable
 
+# Each change may add a file to a part. After so many changes, the next one brings the part's rows together again.
+MAX_ADDITIONS = 8
+
 _MOST_BUCKETS = 1 << 16
+# A task sorts the rows that it copies, so it reads no more than it can hold unpacked.
+_COPYING = {**COMPACT_FILES, "spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.openCostInBytes": "1m"}
 
 
 def bucket_count(rows: DataFrame, bucket_bytes: int, fewest: int) -> int:
@@ -35,7 +42,7 @@ def group_of(part: str) -> str:
 class BucketedTable:
     """A table with a part `<group>.<bucket>` for each group of rows, such as a month, and hash bucket of `keys`.
 
-    Parts are sorted by the keys. The number of buckets is fixed when the table is filled.
+    Each file of a part is sorted by the keys. The number of buckets is fixed when the table is filled.
     """
 
     table: VersionedTable
@@ -43,7 +50,9 @@ class BucketedTable:
 
     def fill(self, rows: DataFrame, group: Column, buckets: int, **notes: Any) -> None:
         """Make `rows` the whole content."""
-        self.table.replace(rows, self._part(group, buckets), order=self.keys, buckets=buckets, **notes)
+        notes = {**notes, "buckets": buckets, "additions": {}}
+        with default_settings(self.table.spark, COMPACT_FILES):
+            self.table.replace(rows, self._part(group, buckets), order=self.keys, **notes)
 
     def part(self, group: Column) -> Column:
         """The name of the part that a row belongs in."""
@@ -62,13 +71,23 @@ class BucketedTable:
         return sorted(row[0] for row in rows.select(self.part(group)).distinct().collect())
 
     def exchange(self, old: DataFrame, new: DataFrame, group: Column, **notes: Any) -> list[str]:
-        """Take out the `old` rows that `find` gave and put in the `new`, in one step. Returns the parts rewritten."""
+        """Take out the `old` rows that `find` gave and put in the `new`, in one step. Returns the parts rewritten.
+
+        The other rows of those parts are together already, so they are copied without a shuffle.
+        """
         touched = self.parts_of(old.unionByName(new), group)
-        if touched:
-            rows = rows_without_keys(self.table.read(touched), old, *self.keys).unionByName(new)
-            self.table.replace(rows, self.part(group), touched, order=self.keys, **notes)
-        else:
+        if not touched:
             self.table.note(**notes)
+            return touched
+        additions = self.table.current().notes.get("additions", {})
+        scattered = {part for part in touched if additions.get(part, 0) >= MAX_ADDITIONS}
+        additions |= {part: 0 if part in scattered else additions.get(part, 0) + 1 for part in touched}
+        copied, shuffled = split_without_keys(self.table.read(touched), old, *self.keys)
+        rows, part = shuffled.unionByName(new), self.part(group)
+        if scattered:
+            rows, copied = rows.unionByName(copied.where(part.isin(scattered))), copied.where(~part.isin(scattered))
+        with default_settings(self.table.spark, _COPYING):
+            self.table.replace(rows, part, touched, order=self.keys, copied=copied, additions=additions, **notes)
         return touched
 
     def groups_changed_since(self, number: int) -> list[str]:

@@ -84,18 +84,24 @@ class VersionedTable:
         replacing: Collection[str] | None = None,
         batch: int | None = None,
         order: Sequence[str] = (),
+        copied: DataFrame | None = None,
         **notes: Any,
     ) -> None:
         """Store `rows` in place of the parts named in `replacing`, or of the whole table, and update `notes`.
 
         `part` names the part that each row goes to. A part that receives rows is always replaced, and a
         part in `replacing` that receives none disappears. With an `order`, each part's rows are brought
-        together and sorted, in as many tasks as its size needs.
+        together and sorted, in as many tasks as its size needs. `copied` are further rows that are read part
+        by part already; they are not shuffled, and get files of their own.
         """
         before = self.current()
         folder, placed = f"data/{uuid.uuid4().hex}", rows.withColumn(_PART, F.lit(part))
         if order:
-            placed = placed.hint("rebalance", _PART).sortWithinPartitions(_PART, *order)
+            placed = placed.hint("rebalance", _PART)
+        if copied is not None:
+            placed = placed.unionByName(copied.withColumn(_PART, F.lit(part)))
+        if order:
+            placed = placed.sortWithinPartitions(_PART, *order)
         placed.write.partitionBy(_PART).parquet(f"{self.location}/{folder}")
 
         names = [name for name in list_names(self.spark, f"{self.location}/{folder}") if name.startswith(_PART)]

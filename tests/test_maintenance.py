@@ -14,6 +14,7 @@ from starkpi.plans.maintenance.incremental_load import PublishedStar, totals_by_
 from starkpi.plans.maintenance.sales_store import SalesStore
 from starkpi.registry import equivalent_sql
 from starkpi.schema import AGENTS, COMPLETED, CSV_LINES, CUSTOMERS, ORDER_LINES, SALE_CHANGES, SALES
+from starkpi.sources import bucketed
 from starkpi.sources.csv_lines import conform_records
 from starkpi.sources.parquet import read_table
 from starkpi.sources.versioned import VersionedTable
@@ -59,6 +60,27 @@ def test_one_message_reads_one_bucket_and_rewrites_one_part(spark, tmp_path, fil
     assert store.sales().agg(F.count("*"), F.sum("monto_total")).first() == (400, 1007)
 
 
+@pytest.mark.parametrize("threshold", ["10m", "1"])
+def test_merge_that_touches_every_part_does_not_shuffle_the_unchanged_sales(spark, tmp_path, monkeypatch, threshold):
+    sales = small_star(spark, FOUR_MONTHS * 500).sales
+    store, gathered, hint = store_of(spark, tmp_path, sales, buckets=1), [], type(sales).hint
+    monkeypatch.setattr(type(sales), "hint", lambda placed, *how: gathered.append(placed.count()) or hint(placed, *how))
+    changes = [message(n, "2024-01-01", f"s{n}", fecha="2023-01-15", monto_total=0) for n in range(1, 41)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert len(store.merge(frame(spark, SALE_CHANGES, changes)).months) == 4
+    assert 40 <= sum(gathered) < 100
+    assert store.sales().agg(F.count("*"), F.sum("monto_total")).first() == (2000, 4900)
+
+
+def test_files_that_merges_add_to_a_part_are_brought_together_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(bucketed, "MAX_ADDITIONS", 1)
+    store, files = store_of(spark, tmp_path, small_star(spark, FOUR_MONTHS).sales, buckets=1), []
+    for number, days in enumerate([["2023-01-01"], ["2023-01-02", "2023-02-02"]]):
+        store.merge(frame(spark, SALE_CHANGES, [message(number, "2024-01-01", day, fecha=day) for day in days]))
+        files.append([len(store.sales([month]).inputFiles()) for month in ("2023-01", "2023-02")])
+    assert files == [[2, 1], [1, 2]] and store.sales().count() == 7
+
+
 def test_merge_gives_the_same_sales_in_any_order_of_deliveries(spark, awkward_dir, tmp_path):
     store = store_of(spark, tmp_path, read_table(spark, awkward_dir, SALES))
     for remainder in (2, 0, 2, 1):
