@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Collection, Sequence
@@ -102,9 +103,8 @@ class VersionedTable:
             placed = placed.unionByName(copied.withColumn(_PART, F.lit(part)))
         if order:
             placed = placed.sortWithinPartitions(_PART, *order)
-        placed.write.partitionBy(_PART).parquet(f"{self.location}/{folder}")
 
-        names = [name for name in list_names(self.spark, f"{self.location}/{folder}") if name.startswith(_PART)]
+        names = self._write(placed, part, f"{self.location}/{folder}")
         written = {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in names}
         gone = set(before.parts if replacing is None else replacing)
         self._follow(
@@ -133,6 +133,16 @@ class VersionedTable:
         data = f"{self.location}/data"
         return [f"{data}/{name}" for name in list_names(self.spark, data) if name not in used]
 
+    def _write(self, placed: DataFrame, part: Column | str, folder: str) -> list[str]:
+        """Write each part to a folder within `folder`, and return the names of those that received rows."""
+        if isinstance(part, str) and re.fullmatch(r"[\w.-]+", part):
+            # A partitioned write would have every task sort all its rows, even though they go to the same part.
+            name, rows = f"{_PART}={part}", placed.drop(_PART)
+            rows.write.parquet(f"{folder}/{name}")
+            return [] if self.spark.read.schema(rows.schema).parquet(f"{folder}/{name}").isEmpty() else [name]
+        placed.write.partitionBy(_PART).parquet(folder)
+        return [name for name in list_names(self.spark, folder) if name.startswith(_PART)]
+
     def _follow(self, before: Version, **changes: Any) -> None:
         after = replace(before, number=before.number + 1, **changes)
         create_text(self.spark, self._version_file(after.number), json.dumps(asdict(after)))

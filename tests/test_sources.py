@@ -202,3 +202,14 @@ def test_tables_are_not_replaced_while_they_are_the_input(spark, awkward_dir, tm
 def test_output_may_not_be_the_input(spark, tmp_path):
     with pytest.raises(ValueError, match="must differ"):
         output_folder(spark, str(tmp_path), f"file:{tmp_path}/")
+
+
+def test_single_part_is_written_without_the_sort_of_a_partitioned_write(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("pyspark.sql.DataFrameWriter.partitionBy", lambda *_: pytest.fail("sorted by a constant"))
+    table = VersionedTable(spark, f"{tmp_path}/numbers")
+    table.replace(spark.range(2).union(spark.range(2, 3)))
+    table.replace(spark.range(0), replacing=[])
+    assert list(table.current().parts) == ["all"]
+    assert_same_rows(table.read(), [(0,), (1,), (2,)])
+    table.replace(spark.range(0))
+    assert table.current().parts == {} and table.read().isEmpty()
