@@ -14,13 +14,18 @@ from starkpi.operators.materialize import stage
 from starkpi.operators.ordering import with_row_number
 from starkpi.plans import defaults
 from starkpi.plans.products.baskets import pair_counts, sales_baskets
+from starkpi.session import tasks_for
 from starkpi.star import Star
 
 # A rule "who buys this also buys that" needs so many shared baskets, and this share of the first's baskets.
 MIN_BASKETS = 3
 MIN_CONFIDENCE = Decimal("0.05")
+# A customer with more purchases than this is not scored in one task, but spread over all of them by product.
+MAX_GATHERED_ROWS = 10_000
 
 _PURCHASE = ["id_cliente", "id_producto"]
+_PURCHASES_PER_TASK = 200_000
+_RULES_PER_LIST = 64
 
 
 def recommend(star: Star, cutoff: date = defaults.LAST_QUARTER_START, n: int = 5) -> DataFrame:
@@ -34,28 +39,42 @@ def recommend(star: Star, cutoff: date = defaults.LAST_QUARTER_START, n: int = 5
     sales = star.completed("fecha", *_PURCHASE)
     history = star.replace(sales=sales.where(F.col("fecha") < cutoff))
     bought = stage(history.sales.groupBy(*_PURCHASE).agg(F.count("*").alias("times")))
-    customers = stage(bought.groupBy("id_cliente").agg(F.count("*").alias("owned"), F.sum("times").alias("purchases")))
+    later = sales.where(F.col("fecha") >= cutoff).select(*_PURCHASE, F.lit(True).alias("taken"))
+    sizes = [F.count("times").alias("owned"), F.sum("times").alias("purchases"), F.count("*").alias("rows")]
+    customers = stage(stack([bought, later]).groupBy("id_cliente").agg(*sizes))
+    crowded = stage(customers.where(F.col("rows") > MAX_GATHERED_ROWS).select("id_cliente"))
+    customers = customers.where(F.col("owned") > 0).drop("rows")
     popular = stage(_popularity(bought))
     bought = stage(lookup(bought, {"id_cliente": customers, "id_producto": popular.drop("share")}))
-
-    # Suggestions, past purchases and later ones meet in one aggregation instead of a chain of joins.
-    evidence = [
-        lookup(bought, {"id_producto": stage(_rules(history, popular))}, "inner").select(
-            "id_cliente",
-            F.col("leads_to").alias("id_producto"),
-            "share",
-            (F.col("confidence") * F.col("times") / F.col("purchases")).alias("pull"),
-        ),
-        _most_popular_lacking(bought, customers, popular, n),
-        bought.select(*_PURCHASE, F.lit(True).alias("has")),
-        sales.where(F.col("fecha") >= cutoff).select(*_PURCHASE, F.lit(True).alias("taken")),
-    ]
+    rules = stage(_in_lists(_rules(history, popular)))
+
+    def evidence(how: str) -> DataFrame:
+        """Suggestions, past purchases and later ones, which meet in one aggregation instead of a chain of joins."""
+        buyers, past, taken = (rows.join(crowded, "id_cliente", how) for rows in (customers, bought, later))
+        with_rules = lookup(past, {"id_producto": rules}, like=bought).withColumn("has", F.lit(True))
+        return stack([with_rules, _most_popular_lacking(past, buyers, popular, n), taken])
+
+    # Rules become rows only once a customer's purchases are in one task, so those many rows are never shuffled.
+    offers = _best(evidence("left_anti").repartition(tasks_for(bought, _PURCHASES_PER_TASK), "id_cliente"), n)
+    return offers if crowded.isEmpty() else offers.unionByName(_best(evidence("left_semi"), n))
+
+
+def _best(evidence: DataFrame, n: int) -> DataFrame:
+    """Each customer's `n` best offers. A row of `evidence` speaks of its own product and of those of its `rules`."""
+    rule = F.col("rule")
+    unpacked = evidence.withColumn("rule", F.explode_outer(F.concat("rules", F.array(F.lit(None))))).select(
+        "id_cliente",
+        F.coalesce(rule["leads_to"], "id_producto").alias("id_producto"),
+        F.coalesce(rule["share"], "share").alias("share"),
+        (rule["confidence"] * F.col("times") / F.col("purchases")).alias("pull"),
+        F.when(rule.isNull(), F.col("has")).alias("has"),
+        "taken",
+    )
     # Rounding keeps the order of a floating-point sum from deciding between equal scores.
     score = F.round(F.max("share") + zero_if_blank(F.sum("pull")), 12)
     best_first = Window.partitionBy("id_cliente").orderBy(F.desc("puntaje"), "id_producto")
     return (
-        stack(evidence)
-        .groupBy(*_PURCHASE)
+        unpacked.groupBy(*_PURCHASE)
         .agg(score.alias("puntaje"), F.max("has").alias("has"), F.max("taken").isNotNull().alias("acierto"))
         .where(F.col("puntaje").isNotNull() & F.col("has").isNull())
         .withColumn("posicion", F.row_number().over(best_first))
@@ -86,6 +105,13 @@ def _rules(history: Star, popular: DataFrame) -> DataFrame:
     return rules.where(F.col("confidence") >= float(MIN_CONFIDENCE)).join(shares, "leads_to")
 
 
+def _in_lists(rules: DataFrame) -> DataFrame:
+    """Each product's `rules` as a list, or as several if they are many."""
+    position = F.row_number().over(Window.partitionBy("id_producto").orderBy("leads_to"))
+    lists = rules.withColumn("list", F.ceil(position / _RULES_PER_LIST)).groupBy("id_producto", "list")
+    return lists.agg(F.collect_list(F.struct("leads_to", "confidence", "share")).alias("rules")).drop("list")
+
+
 def _most_popular_lacking(bought: DataFrame, customers: DataFrame, popular: DataFrame, n: int) -> DataFrame:
     """A few products per customer, among which are the `n` most popular that they have not bought.
 

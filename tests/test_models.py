@@ -179,3 +179,22 @@ def test_later_outcomes_do_not_move_a_score(spark, sample_dir, model, first_hidd
         "sales", "estado", F.when(F.col("fecha") >= first_hidden_day, opposite).otherwise(status)
     )
     assert_same_rows(model(flipped).drop(outcome), model(star).drop(outcome))
+
+
+@pytest.mark.parametrize("most_gathered", [2, 10_000])
+def test_offers_are_the_same_gathered_or_spread_and_gathered_ones_stay_put(spark, monkeypatch, capsys, most_gathered):
+    monkeypatch.setattr(recommendations, "MAX_GATHERED_ROWS", most_gathered, raising=False)
+    past, later = {"c1": "ab", "c2": "ab", "c3": "abc", "c4": "a", "c5": "ad"}, {"c5": "b", "c6": "abc"}
+    sales = [
+        {"id_cliente": customer, "id_producto": product, "id_agente": "g", "fecha": day}
+        for day, baskets in [("2024-01-01", past), ("2024-11-01", later)]
+        for customer, products in baskets.items()
+        for product in products
+    ]
+    offers = recommendations.recommend(small_star(spark, sales), n=1)
+    offers.explain()
+    after_unpacking = capsys.readouterr().out.partition("Generate explode")[0]
+    assert "Window" in after_unpacking and "Exchange" not in after_unpacking
+    by_rule = [("c4", 1, "b", 0.3 + 0.6, False), ("c5", 1, "b", 0.3 + 0.6 / 2, True)]
+    by_share = [("c1", 1, "c", 0.1, False), ("c2", 1, "c", 0.1, False), ("c3", 1, "d", 0.1, False)]
+    assert_same_rows(offers, by_rule + by_share)
