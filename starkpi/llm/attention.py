@@ -18,6 +18,12 @@ _SCORE_LIMIT = 20.0
 # An output logit this far below the highest counts as that far, which avoids slow subnormal numbers.
 _LOGIT_FLOOR = -30.0
 _DECAY_PER_TOKEN = 0.25
+# Beyond this many multiplications OpenBLAS first repacks the factors, which takes about as long as a thin product.
+_SMALL_PRODUCT = 1_000_000
+_ROWS_PER_PRODUCT, _TERMS_PER_SUM = 1024, 448
+# Scoring holds the activations of only this many positions at a time.
+_POSITIONS_PER_BLOCK = 4128
+_HEAP_BYTES = 24 << 20
 
 
 @dataclass(frozen=True)
@@ -95,84 +101,129 @@ class AttentionModel:
         distance = np.subtract.outer(np.arange(sizes.window), np.arange(sizes.window))
         self._causal_mask = np.tril(np.exp(-_DECAY_PER_TOKEN * np.abs(distance))).astype(weights.dtype)
         self._row_sums = np.ones((sizes.window, sizes.window), weights.dtype)
+        self._block_masks: dict[int, np.ndarray] = {}
+        _keep_freed_memory()
 
     def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural log of each target's probability. `targets` may cover just the last positions of the windows."""
-        logits, _, _, normaliser = self._softmax(self._encode(inputs, targets.shape[1])[-1])
-        in_row, in_column = self._places(targets)
-        chosen = logits.take(in_row) + logits.take(in_column) - np.log(normaliser)
-        return self.vocabulary.log_share.take(targets) + chosen.reshape(targets.shape)
+        logs, size = self.vocabulary.log_share.take(targets), _windows_per_block(targets.shape[1])
+        for first in range(0, len(targets), size):
+            block = slice(first, first + size)
+            logs[block] += self._log_gains(inputs[block], targets[block])
+        return logs
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """The gradient, by all weights, of the summed negative log probability of the targets that are `counted`."""
         matrices, by = self._matrices, self._gradients
-        slots, tokens, queries, scores, attention, gathered, mixed, active, state = self._encode(inputs)
-        _, powers, across, normaliser = self._softmax(state)
-
-        rows, columns = _halves(powers)
-        columns *= self._cells.T @ rows
-        rows *= across
-        weight = counted.ravel().astype(powers.dtype)
-        by_logits = np.multiply(powers, weight / normaliser, out=powers)
+        slots, tokens, keys, queries, limited, attention, gathered, mixed, active, state = self._encode(inputs)
+        by_logits, row_totals, normaliser = self._softmax(self._logits(state))
+
+        rows, columns = _halves(by_logits)
+        weight = counted.ravel().astype(by_logits.dtype)
+        scale = weight / normaliser
+        columns *= _times(rows.T, self._cells, order="F").T
+        columns *= scale
+        np.multiply(row_totals, scale, out=rows)
         for place in self._places(targets):
-            by_logits.ravel()[place] -= weight
-
-        by["output"][:] = by_logits @ state
-        by_state = by_logits.T @ matrices["output"]
-        by["contract"][:] = active.T @ by_state
-        by_active = by_state @ matrices["contract"].T
-        by_active *= active > 0
-        by["expand"][:] = mixed.T @ by_active
-        by_state += by_active @ matrices["expand"].T
-        by["value"][:] = gathered.T @ by_state
-        by_gathered = (by_state @ matrices["value"].T).reshape(tokens.shape)
-
-        by_scores = by_gathered @ tokens.swapaxes(1, 2)
+            np.subtract.at(by_logits.ravel(), place, weight)
+
+        # Once an activation has served, its array takes a gradient, being still in the cache.
+        by["output"][:] = _outer_sum(by_logits.T, state)
+        by_state = _times(by_logits.T, matrices["output"], out=state)
+        by["contract"][:] = _outer_sum(active, by_state)
+        is_active = active > 0
+        by_active = _times(by_state, matrices["contract"].T, out=active)
+        by_active *= is_active
+        by["expand"][:] = _outer_sum(mixed, by_active)
+        spare = mixed.reshape(tokens.shape)
+        by_state += _times(by_active, matrices["expand"].T, out=_flat(spare))
+        by["value"][:] = _outer_sum(gathered, by_state)
+        by_gathered = _times(by_state, matrices["value"].T, out=gathered).reshape(tokens.shape)
+
+        by_scores = by_gathered @ keys
         by_scores -= self._summed(by_scores * attention)
         by_scores *= attention
-        by_scores[np.abs(scores) == _SCORE_LIMIT] = 0
-        by_queries = _flat(by_scores @ tokens)
-        by["query_key"][:] = _flat(tokens).T @ by_queries
-        by_state += by_queries @ matrices["query_key"].T
-        by_state += _flat(attention.swapaxes(1, 2) @ by_gathered)
-        by_state += _flat(by_scores.swapaxes(1, 2) @ queries)
+        by_scores.put(limited, 0)
+        by_queries = _flat(np.matmul(by_scores, tokens, out=keys.reshape(tokens.shape)))
+        by["query_key"][:] = _outer_sum(_flat(tokens), by_queries)
+        by_state += _times(by_queries, matrices["query_key"].T, out=_flat(spare))
+        by_state += _flat(np.matmul(attention.swapaxes(1, 2), by_gathered, out=spare))
+        by_state += _flat(np.matmul(by_scores.swapaxes(1, 2), queries, out=spare))
         # Scattered additions cost by the element, so two features go as one complex number.
         pair, places = np.result_type(by_state, np.complex64), self._pair_places.take(slots, axis=0).ravel()
         by["embedding"].fill(0)
         np.add.at(by["embedding"].view(pair).ravel(), places, by_state.view(pair).ravel())
         return self._gradient.copy()
 
-    def _encode(self, inputs: np.ndarray, last: int | None = None) -> tuple[np.ndarray, ...]:
-        """The activations on the way to the state after each position of each window, or each of the `last`.
+    def _log_gains(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """The log of each target's probability over its share of the corpus."""
+        logits = self._logits(self._last_states(inputs, targets.shape[1]))
+        in_row, in_column = self._places(targets)
+        chosen = logits.take(in_row) + logits.take(in_column)
+        return (chosen - np.log(self._softmax(logits)[-1])).reshape(targets.shape)
+
+    def _last_states(self, inputs: np.ndarray, last: int) -> np.ndarray:
+        """The states that `_encode` gives after the `last` positions of each window, when no gradient is to follow.
+
+        Each feature's values lie together here, which makes sums over keys and transposed products cheap.
+        """
+        matrices, windows = self._matrices, len(inputs)
+        tokens = matrices["embedding"].take(self.vocabulary.embedding.take(inputs), axis=0)
+        state = tokens[:, -last:].transpose(2, 0, 1).copy().reshape(self.sizes.width, -1).T
+        spare = _times(state, matrices["query_key"], order="F")
+        attention = np.empty((len(state), self.sizes.window), state.dtype, "F")
+        np.matmul(tokens, _columns(spare, windows), out=_columns(attention, windows))
+        np.exp(attention.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=attention), out=attention)
+        if last not in self._block_masks:
+            self._block_masks[last] = np.tile(self._causal_mask[-last:].T.copy(), _windows_per_block(last)).T
+        attention *= self._block_masks[last][: len(state)]
+        attention /= attention.sum(axis=1, keepdims=True)
+        np.matmul(tokens.swapaxes(1, 2), _columns(attention, windows), out=_columns(spare, windows))
+        del tokens, attention
+        state += _times(spare, matrices["value"], order="F")
+        state += _times(_rectified(_times(state, matrices["expand"], order="F")), matrices["contract"], out=spare)
+        return state
+
+    def _encode(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The activations on the way to the state after each position of each window.
 
         With a single head, the query and key projections are one matrix, and the value projection can follow the sum.
         """
-        matrices, slots, last = self._matrices, self.vocabulary.embedding.take(inputs), last or self.sizes.window
+        matrices, slots = self._matrices, self.vocabulary.embedding.take(inputs)
         tokens = matrices["embedding"].take(slots, axis=0)
-        asking = _flat(tokens[:, -last:])
-        queries = (asking @ matrices["query_key"]).reshape(len(inputs), last, -1)
-        scores = queries @ tokens.swapaxes(1, 2)
-        attention = np.exp(scores.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=scores))
-        attention *= self._causal_mask[-last:]
+        # Many small products are far quicker with a transposed copy than with a transposed view.
+        asking, keys = _flat(tokens), tokens.swapaxes(1, 2).copy()
+        queries = _times(asking, matrices["query_key"]).reshape(tokens.shape)
+        scores = queries @ keys
+        limited = np.flatnonzero((scores >= _SCORE_LIMIT) | (scores <= -_SCORE_LIMIT))
+        scores.put(limited, np.copysign(_SCORE_LIMIT, scores.take(limited)))
+        attention = np.exp(scores, out=scores)
+        attention *= self._causal_mask
         attention /= self._summed(attention)
         gathered = _flat(attention @ tokens)
-        mixed = gathered @ matrices["value"]
+        mixed = _times(gathered, matrices["value"])
         mixed += asking
-        active = mixed @ matrices["expand"]
-        active.clip(0, np.inf, out=active)
-        state = active @ matrices["contract"]
+        active = _rectified(_times(mixed, matrices["expand"]))
+        state = _times(active, matrices["contract"])
         state += mixed
-        return slots, tokens, queries, scores, attention, gathered, mixed, active, state
+        return slots, tokens, keys, queries, limited, attention, gathered, mixed, active, state
 
-    def _softmax(self, state: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Row and column logits, their exponentials, each row's weighted sum over its columns, and the normaliser."""
-        logits = self._matrices["output"] @ state.T
+    def _logits(self, state: np.ndarray) -> np.ndarray:
+        """The row logits above the column logits, each less the highest of its half, with a column for each state."""
+        logits = _times(state, self._matrices["output"].T, order="F").T
         for half in _halves(logits):
             half -= half.max(axis=0)
-        powers = logits.clip(_LOGIT_FLOOR, 0)
-        rows, columns = _halves(np.exp(powers, out=powers))
-        across = self._cells @ columns
-        return logits, powers, across, np.einsum("rn,rn->n", rows, across)
+        return logits
+
+    def _softmax(self, logits: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The exponentials, which overwrite `logits`, the total weight of each row of the grid, and the normaliser."""
+        if logits.min() < _LOGIT_FLOOR:
+            logits.clip(_LOGIT_FLOOR, 0, out=logits)
+        powers = np.exp(logits, out=logits)
+        rows, columns = _halves(powers)
+        row_totals = _times(columns.T, self._cells.T, order="F").T
+        row_totals *= rows
+        return powers, row_totals, row_totals.sum(axis=0)
 
     def _places(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each target's row logit and column logit lie in the flattened logits."""
@@ -182,7 +233,7 @@ class AttentionModel:
 
     def _summed(self, by_key: np.ndarray) -> np.ndarray:
         """Each position's sum over its keys, repeated for every key. A product is far quicker than `sum` here."""
-        return (_flat(by_key) @ self._row_sums).reshape(by_key.shape)
+        return _times(_flat(by_key), self._row_sums).reshape(by_key.shape)
 
 
 class Adam:
@@ -190,16 +241,68 @@ class Adam:
 
     def __init__(self, weights: np.ndarray, rate: float) -> None:
         self._weights, self._rate, self._steps = weights, rate, 0
-        self._mean, self._square = np.zeros_like(weights), np.zeros_like(weights)
+        self._mean, self._square, *self._spare = np.zeros((4, *weights.shape), weights.dtype)
 
     def step(self, gradient: np.ndarray) -> None:
         self._steps += 1
+        first, second = self._spare
         # The tiny addition keeps the moments of unused embeddings from decaying into slow subnormal numbers.
-        gradient = gradient + 1e-12
-        self._mean += 0.1 * (gradient - self._mean)
-        self._square += 0.01 * (gradient * gradient - self._square)
+        np.square(np.add(gradient, 1e-12, out=first), out=second)
+        for moment, newest, share in [(self._mean, first, 0.1), (self._square, second, 0.01)]:
+            newest -= moment
+            newest *= share
+            moment += newest
         rate = self._rate * (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
-        self._weights -= rate * self._mean / (np.sqrt(self._square) + 1e-4)
+        change, spread = np.multiply(self._mean, rate, out=first), np.sqrt(self._square, out=second)
+        spread += 1e-4
+        change /= spread
+        self._weights -= change
+
+
+def _times(rows: np.ndarray, matrix: np.ndarray, out: np.ndarray | None = None, order: str = "C") -> np.ndarray:
+    """`rows @ matrix` in pieces, written to `out` or else to a new array with the memory layout `order`."""
+    if out is None:
+        out = np.empty((len(rows), matrix.shape[1]), rows.dtype, order)
+    matrix, rest = np.ascontiguousarray(matrix), len(rows) - len(rows) % _ROWS_PER_PRODUCT
+    if rest:
+        stacked = rest // _ROWS_PER_PRODUCT, _ROWS_PER_PRODUCT, -1
+        np.matmul(rows[:rest].reshape(stacked), matrix, out=out[:rest].reshape(stacked))
+    if rest < len(rows):
+        np.matmul(rows[rest:], matrix, out=out[rest:])
+    return out
+
+
+def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """`left.T @ right` in pieces. The last two are about equal, as in OpenBLAS's own sum, so that both round alike."""
+    full = (len(left) - 1) // _TERMS_PER_SUM - 1
+    if full < 1 or left.size * right.shape[1] <= _SMALL_PRODUCT:
+        return left.T @ right
+    rest = full * _TERMS_PER_SUM
+    middle = rest + (len(left) - rest + 31) // 32 * 16
+    stacked = full, _TERMS_PER_SUM, -1
+    total = (left[:rest].reshape(stacked).swapaxes(1, 2) @ right[:rest].reshape(stacked)).sum(axis=0)
+    return total + left[rest:middle].T @ right[rest:middle] + left[middle:].T @ right[middle:]
+
+
+def _keep_freed_memory() -> None:
+    """Spare each step the page faults of new arrays: glibc keeps up to twice the largest block that it has freed."""
+    np.empty(_HEAP_BYTES, np.uint8)
+
+
+def _rectified(values: np.ndarray) -> np.ndarray:
+    """Contiguous `values` with the negative ones zeroed in place. A row of zeros is quicker than a single zero."""
+    wide = values.ravel("K").reshape(-1, len(values))
+    np.maximum(wide, np.zeros(len(values), values.dtype), out=wide)
+    return values
+
+
+def _windows_per_block(positions: int) -> int:
+    return max(_POSITIONS_PER_BLOCK // positions, 1)
+
+
+def _columns(rows: np.ndarray, windows: int) -> np.ndarray:
+    """A view with a matrix for each window, in which its rows stand as columns."""
+    return rows.reshape(windows, -1, rows.shape[1]).swapaxes(1, 2)
 
 
 def _halves(logits: np.ndarray) -> np.ndarray:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import base64
 from functools import lru_cache
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +17,12 @@ TEXT_BYTES_AT_ONCE = 16 << 20
 
 # Each word is encoded with a space before it, and a very long one in pieces, which keeps the merging linear.
 _PIECE = r" ?[^ ]{1,48}| "
+# Given no special token, `tiktoken` stops at every byte to look for one. This one occurs in no word.
+_UNUSED_SPECIAL = "\n"
 
 
-def split_words(batch: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct tokens of the texts, the index of each running token among them, and where each text begins.
+def running_words(batch: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The tokens of the texts one after the other, and where each text begins.
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and then `END`.
     """
@@ -29,8 +30,14 @@ def split_words(batch: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     end, space = pa.scalar(END, batch.type), pa.scalar(" ", batch.type)
     batch = pc.binary_join_element_wise(batch, end, pc.if_else(pc.equal(batch, end), end, space))
     tokens = pc.ascii_split_whitespace(batch)
-    indexed = tokens.flatten().dictionary_encode()
-    return indexed.dictionary, indexed.indices.to_numpy(), tokens.offsets.to_numpy()
+    return tokens.flatten(), tokens.offsets.to_numpy()
+
+
+def split_words(batch: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct tokens of the texts, the index of each running token among them, and where each text begins."""
+    words, starts = running_words(batch)
+    indexed = words.dictionary_encode()
+    return indexed.dictionary, indexed.indices.to_numpy(), starts
 
 
 class Subwords:
@@ -41,7 +48,8 @@ class Subwords:
         self.end_id = max(ranks.values()) + 1
         if self.end_id > np.iinfo(ID_TYPE).max:
             raise ValueError("the vocabulary must have fewer than 65,536 tokens")
-        self._encoding = tiktoken.Encoding("subwords", pat_str=_PIECE, mergeable_ranks=ranks, special_tokens={})
+        special = {_UNUSED_SPECIAL: self.end_id}
+        self._encoding = tiktoken.Encoding("subwords", pat_str=_PIECE, mergeable_ranks=ranks, special_tokens=special)
         self._lengths, self.begins_word = np.zeros(self.end_id + 1, np.int64), np.ones(self.end_id + 1, bool)
         self._lengths[list(ranks.values())] = list(map(len, ranks))
         self.begins_word[list(ranks.values())] = [token.startswith(b" ") for token in ranks]
@@ -49,17 +57,16 @@ class Subwords:
     def encode(self, batch: pa.Array) -> list[bytes]:
         """The ids of each text's tokens, packed as `ID_TYPE`. Each distinct word is merged only once."""
         distinct, running, text_starts = split_words(batch)
-        ids = self._encoding.encode_to_numpy(" " + " ".join(distinct.to_pylist())).astype(ID_TYPE)
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(distinct)], distinct), pa.scalar(" ", distinct.type))
+        ids = self._encoding.encode_to_numpy(" " + joined[0].as_py(), disallowed_special=()).astype(ID_TYPE)
         word_bytes = pc.binary_length(distinct).to_numpy()
         ends = np.searchsorted(np.cumsum(self._lengths[ids]), np.cumsum(word_bytes + 1)) + 1
         ids[ends[word_bytes == 0] - 1] = self.end_id
 
-        sizes, packed = np.diff(ends, prepend=0), []
-        for start, end in pairwise(text_starts.tolist()):
-            own_sizes = sizes.take(running[start:end])
-            places = np.repeat(ends.take(running[start:end]) - own_sizes.cumsum(), own_sizes)
-            packed.append(ids.take(places + np.arange(len(places))).tobytes())
-        return packed
+        offsets = pa.py_buffer(np.append(0, ends).astype(np.int64) * ID_TYPE.itemsize)
+        packed = pa.Array.from_buffers(pa.large_binary(), len(distinct), [None, offsets, pa.py_buffer(ids)])
+        by_text = pa.ListArray.from_arrays(text_starts, packed.take(running))
+        return pc.binary_join(by_text, pa.scalar(b"", packed.type)).to_pylist()
 
 
 @lru_cache(maxsize=1)

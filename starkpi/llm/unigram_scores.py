@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starkpi.llm.subwords import TEXT_BYTES_AT_ONCE, split_words
+from starkpi.llm.subwords import TEXT_BYTES_AT_ONCE, running_words, split_words
 from starkpi.llm.text import spread, texts
 from starkpi.llm.workers import map_batches
 from starkpi.operators.materialize import stage
@@ -42,14 +42,13 @@ def unigram_scores(documents: DataFrame, training: DataFrame, frequent_words: in
     frequent = documents.sparkSession.sparkContext.broadcast(_most_frequent(counts, frequent_words))
 
     def score_frequent(batch: pa.RecordBatch) -> list:
-        distinct, running, starts = split_words(batch["text"])
-        listed = frequent.value["count"].take(pc.index_in(distinct, frequent.value["word"].cast(distinct.type)))
-        listed = listed.fill_null(0).to_numpy()
-        logs = np.where(listed > 0, np.log10(listed + SMOOTHING), 0.0)
-        rare = np.flatnonzero((listed == 0).take(running))
+        (words, starts), listed = running_words(batch["text"]), frequent.value
+        places = pc.index_in(words, listed["word"].cast(words.type)).fill_null(len(listed)).to_numpy()
+        logs = np.append(np.log10(listed["count"].to_numpy() + SMOOTHING), 0.0)
+        rare = np.flatnonzero(places == len(listed))
         rare_starts = np.searchsorted(rare, starts).astype(np.int32)
-        rare_words = pa.ListArray.from_arrays(rare_starts, distinct.take(running[rare]))
-        return [batch["doc_id"], np.diff(starts), np.add.reduceat(logs.take(running), starts[:-1]), rare_words]
+        rare_words = pa.ListArray.from_arrays(rare_starts, words.take(rare))
+        return [batch["doc_id"], np.diff(starts), np.add.reduceat(logs.take(places), starts[:-1]), rare_words]
 
     columns = "doc_id long, n_tokens long, logs double, rare array<string>"
     scored = stage(map_batches(spread(texts(documents)), score_frequent, columns, ("text", TEXT_BYTES_AT_ONCE)))

@@ -3,6 +3,7 @@ from __future__ import annotations
 import base64
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -12,7 +13,7 @@ import pyarrow as pa
 import pytest
 
 from starkpi.llm import jobs
-from starkpi.llm.attention import Architecture, AttentionModel, Vocabulary
+from starkpi.llm.attention import Adam, Architecture, AttentionModel, Vocabulary
 from starkpi.llm.language_model import LanguageModel, Windows, encode_documents, score_documents, train_language_model
 from starkpi.llm.subwords import ID_TYPE, Subwords
 from starkpi.llm.tables import read
@@ -38,6 +39,28 @@ def tiny():
     return LanguageModel(SIZES, vocabulary, draw.normal(0, 0.5, len(SIZES.initial_weights())))
 
 
+@pytest.fixture
+def full_size():
+    """A network of the default sizes with random weights in double precision. Its tests run alone."""
+    draw, sizes = np.random.default_rng(1), Architecture()
+    vocabulary = Vocabulary.from_counts(draw.integers(0, 50, TOKENS), draw.random(TOKENS) < 0.5, sizes)
+    return AttentionModel(sizes, vocabulary, draw.normal(0, 0.3, len(sizes.initial_weights())))
+
+
+@pytest.fixture
+def with_peak_bytes():
+    """Gives the result of an action, and the most memory that it held. Its tests run alone."""
+
+    def measure(action):
+        tracemalloc.start()
+        try:
+            return action(), tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    return measure
+
+
 def unigram_rows(numbered_texts, training):
     def tokens(text):
         return [*(text or "").encode().lower().split(), None]
@@ -73,6 +96,38 @@ def test_gradient_equals_finite_differences(tiny):
     assert tiny.network().gradient(inputs, targets, counted) == pytest.approx(slopes, abs=1e-5)
 
 
+def test_scoring_holds_the_activations_of_only_a_few_windows(full_size, with_peak_bytes):
+    inputs, targets = np.random.default_rng(5).integers(0, TOKENS, (2, 4000, full_size.sizes.window))
+    logs, peak = with_peak_bytes(lambda: full_size.log_probabilities(inputs, targets))
+    assert peak < 12 << 20
+    apart = [full_size.log_probabilities(inputs[n : n + 10], targets[n : n + 10]) for n in range(0, 4000, 10)]
+    np.testing.assert_allclose(logs, np.concatenate(apart), rtol=1e-12, atol=1e-12)
+
+
+@pytest.mark.parametrize("windows", [123, 252, 255, 256])
+def test_gradient_of_many_windows_is_the_sum_of_their_own(full_size, windows):
+    draw, shape = np.random.default_rng(6), (windows, full_size.sizes.window)
+    batch = *draw.integers(0, TOKENS, (2, *shape)), draw.random(shape) < 0.8
+    apart = sum(full_size.gradient(*[part[[n]] for part in batch]) for n in range(windows))
+    np.testing.assert_allclose(full_size.gradient(*batch), apart, rtol=1e-9, atol=1e-9)
+
+
+def test_attention_scores_beyond_the_limit_pass_no_gradient(tiny):
+    weights = tiny.weights.copy()
+    SIZES.unpack(weights)["query_key"] *= 1e9
+    inputs, targets = np.random.default_rng(7).integers(0, TOKENS, (2, 5, SIZES.window))
+    gradient = AttentionModel(SIZES, tiny.vocabulary, weights).gradient(inputs, targets, np.ones(inputs.shape, bool))
+    assert np.isfinite(gradient).all() and not SIZES.unpack(gradient)["query_key"].any()
+
+
+def test_optimiser_steps_by_its_rate_without_new_arrays(with_peak_bytes):
+    weights, gradient = np.zeros(100_000), np.tile([3.0, -5.0], 50_000)
+    optimiser = Adam(weights, rate=0.01)
+    _, peak = with_peak_bytes(lambda: [optimiser.step(gradient) for _ in range(3)])
+    assert peak < weights.nbytes
+    np.testing.assert_allclose(weights, -0.03 * np.sign(gradient), rtol=1e-3)
+
+
 @pytest.mark.parametrize("overlap", [0, 2, 5])
 def test_windows_hold_every_token_as_a_target_once(tiny, overlap):
     texts = [np.arange(size, dtype=ID_TYPE) for size in (1, 4, 6, 7, 25)]
