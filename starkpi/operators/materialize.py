Read the sales half as often in sales_change_merge_in_deliveries

Symptom: every delivery scanned the stored sales four times, built two Bloom filters and reread its staged messages for each small count.
Evidence: on 3.6 million sales the job read 68.4 million rows in 74 scans and 111 stages; the four scans were the search, the filter's false positives, the copy and the totals.
Fix: reuse what a pass has produced: search and copy share one filter, held in fewer rows so that copying needs no more memory, and counts and totals are observed while the rows are written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2709 -> 2619 s, shuffle 3.08 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 9.46 -> 8.54 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 11734 -> 10766 s, shuffle 21.02 -> 19.90 GB, spill 0.00 -> 0.00 GB, read 77.85 -> 49.41 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 2554 -> 2533 s, shuffle 3.07 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 9.41 -> 8.49 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 
 from starkpi.sources.files import resolve
 from starkpi.workspace import new_folder, shared_folder
@@ -32,6 +33,13 @@ def stage(frame: DataFrame) -> DataFrame:
     return _write(frame, _staged_in_block.get())
 
 
+def stage_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Stage `frame`, and compute the aggregates `measures` while it is written instead of reading it again."""
+    measured = Observation()
+    staged = stage(frame.observe(measured, *[measure.alias(name) for name, measure in measures.items()]))
+    return staged, measured.get
+
+
 def stage_result(build: Callable[[], DataFrame]) -> DataFrame:
     """Stage what `build` returns, and remove at once the tables that it staged on the way."""
     enclosing = _staged_in_block.get()

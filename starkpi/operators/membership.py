@@ -8,25 +8,55 @@ A session that has switched broadcasts off gets the plain join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from dataclasses import dataclass
+from functools import reduce
+from operator import and_
+from typing import Any
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkpi.functions.bitsets import singleton
 from starkpi.operators.joins import allows_broadcasts, fits_broadcast
+from starkpi.operators.materialize import stage
 
-# The filter is a table of 64-bit words, and each key sets a few bits in one of them. With its hash table,
-# a broadcast of this many takes about 64 MB.
+# The filter is a table with a block of 64-bit words in each row, and a key sets one bit in each word of its block.
+# With its hash table, a broadcast of this many words takes about 20 MB.
 MAX_FILTER_WORDS = 2**20
 _KEYS_PER_WORD = 4
 _BITS_PER_KEY = 4
 
 
-def rows_with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+@dataclass(frozen=True)
+class Sieve:
+    """What several passes over a table share: the number and bounds of some keys, and their filter if they need one.
+
+    Given a sieve, `rows_with_keys` and `split_without_keys` take every row that passes its filter as having a key.
+    They still divide the table between them, but neither joins, and the caller has to tell those rows apart.
+    """
+
+    count: int
+    bounds: tuple[Any, Any]
+    bloom: DataFrame | None
+
+    @classmethod
+    def of(cls, keys: DataFrame, key: str, count: int, bounds: tuple[Any, Any]) -> Sieve:
+        return cls(count, bounds, stage(_bloom(keys, key, count)) if _worth_sifting(keys.select(key)) else None)
+
+    @property
+    def is_exact(self) -> bool:
+        return self.bloom is None
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame, key: str, sieve: Sieve | None = None) -> DataFrame:
     """The `rows` whose `key` occurs in `keys`, which is read several times and should be stored."""
     keys = keys.select(key)
-    count, lowest, highest = keys.agg(F.count(key), F.min(key), F.max(key)).first()
+    count, *bounds = (sieve.count, *sieve.bounds) if sieve else keys.agg(F.count(key), F.min(key), F.max(key)).first()
     # The literal bounds let the scan skip the files that hold none of the keys.
-    rows = rows.where(F.col(key).between(lowest, highest))
+    rows = rows.where(F.col(key).between(*bounds))
+    if sieve and not sieve.is_exact:
+        return _sift(rows, keys, key, count, sieve)[0]
     if _worth_sifting(keys):
         rows = _sift(rows, keys, key, count)[0]
     return rows.join(keys, key, "left_semi").select(*rows.columns)
@@ -38,9 +68,13 @@ def rows_without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return in_place.unionByName(shuffled)
 
 
-def split_without_keys(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+def split_without_keys(
+    rows: DataFrame, keys: DataFrame, key: str, sieve: Sieve | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The `rows_without_keys` in two frames: those that stay in the task that read them, and those that do not."""
     keys = keys.select(key)
+    if sieve and not sieve.is_exact:
+        return _sift(rows, keys, key, sieve.count, sieve)[1], rows.limit(0)
     if not _worth_sifting(keys):
         kept = rows.join(keys, key, "left_anti").select(*rows.columns)
         return (kept, rows.limit(0)) if fits_broadcast(keys) else (rows.limit(0), kept)
@@ -52,16 +86,28 @@ def _worth_sifting(keys: DataFrame) -> bool:
     return allows_broadcasts(keys) and not fits_broadcast(keys)
 
 
-def _sift(rows: DataFrame, keys: DataFrame, key: str, count: int) -> tuple[DataFrame, DataFrame]:
-    """Split `rows` into those whose key may be among the `count` keys, and those whose key is not."""
-    hashed = F.xxhash64(key)
+def _block_and_bits(hashed: Column, count: int) -> tuple[Column, dict[str, Column]]:
+    """Where a hashed key lies in a filter of `count` keys: its block, and its bit in each word of that block."""
     words = min(count // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
-    word = F.shiftrightunsigned(hashed, 6 * _BITS_PER_KEY) % words
-    bits = F.lit(0)
-    for n in range(_BITS_PER_KEY):
-        bits = bits.bitwiseOR(singleton(F.shiftright(hashed, 6 * n).bitwiseAND(63)))
-
-    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_set"))
-    probed = rows.withColumns({"_word": word, "_bits": bits}).join(F.broadcast(bloom), "_word", "left")
-    suspected = F.col("_set").bitwiseAND(F.col("_bits")).eqNullSafe(F.col("_bits"))
+    block = F.shiftrightunsigned(hashed, 6 * _BITS_PER_KEY) % math.ceil(words / _BITS_PER_KEY)
+    return block, {f"_word{n}": singleton(F.shiftright(hashed, 6 * n).bitwiseAND(63)) for n in range(_BITS_PER_KEY)}
+
+
+def _bloom(keys: DataFrame, key: str, count: int) -> DataFrame:
+    block, bits = _block_and_bits(F.xxhash64(key), count)
+    return keys.groupBy(block.alias("_block")).agg(*[F.bit_or(bit).alias(word) for word, bit in bits.items()])
+
+
+def _sift(
+    rows: DataFrame, keys: DataFrame, key: str, count: int, sieve: Sieve | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Split `rows` into those whose key may be among the `count` keys, and those whose key is not."""
+    block, bits = _block_and_bits(F.col("_hash"), count)
+    bloom = sieve.bloom if sieve else _bloom(keys, key, count)
+    placed = rows.withColumn("_hash", F.xxhash64(key)).withColumn("_block", block)
+    probed = placed.join(F.broadcast(bloom), "_block", "left")
+    passes = reduce(and_, [F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items()])
+    if sieve:
+        passes &= F.col(key).between(*sieve.bounds)
+    suspected = passes.eqNullSafe(True)
     return probed.where(suspected).select(*rows.columns), probed.where(~suspected).select(*rows.columns)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkpi.functions.numbers import money
-from starkpi.plans.maintenance.sales_store import OUTCOMES, SalesStore
+from starkpi.plans.maintenance.changes import is_deletion
+from starkpi.plans.maintenance.sales_store import OUTCOMES, Merge, SalesStore
 from starkpi.schema import COMPLETED
 from starkpi.sources.versioned import VersionedTable
 
@@ -22,11 +23,15 @@ def merge_delivery(store: SalesStore, account: VersionedTable, number: int, mess
         store.merge(messages)
     if is_entered:
         return
-    counts = last["counts"] if was_stopped else store.merge(messages, delivery=number).counts
-    entry = store.sales().agg(
+    amount, is_sale = F.when(F.col("estado") == COMPLETED, F.col("monto_total")), ~is_deletion()
+    totals = [F.count(F.when(is_sale, 1)).alias("rows"), F.sum(F.when(is_sale, amount)).alias("revenue")]
+    merge = Merge(last["counts"]) if was_stopped else store.merge(messages, measures=totals, delivery=number)
+    # The rewritten parts were added up as they were stored, so only the others are read.
+    rows, revenue = merge.measured.get("rows", 0), money(F.lit(merge.measured.get("revenue")))
+    entry = store.sales(skipped=merge.parts).agg(
         F.lit(number).alias("entrega"),
-        *[F.lit(counts[outcome]).cast("bigint").alias(outcome) for outcome in OUTCOMES],
-        F.count("*").alias("filas"),
-        money(F.sum(F.when(F.col("estado") == COMPLETED, F.col("monto_total")))).alias("total_ventas"),
+        *[F.lit(merge.counts[outcome]).cast("bigint").alias(outcome) for outcome in OUTCOMES],
+        (F.count("*") + rows).alias("filas"),
+        money(F.coalesce(F.sum(amount) + revenue, F.sum(amount), revenue)).alias("total_ventas"),
     )
     account.replace(entry, str(number), replacing=[])

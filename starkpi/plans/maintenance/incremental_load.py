@@ -133,4 +133,5 @@ def _write_sales(layout: BucketedTable, inputs: dict[str, DataFrame]) -> None:
     offers = stack(rows.withColumns({ORIGIN: F.lit(name), "step": F.lit(step)}) for step, (name, rows) in ranked)
     deciding = stage(latest_by_key(offers, [SALES.key], ["step", *MESSAGE_ORDER]))
     written = deciding.where(~is_deletion()).select(*SALES.columns, ORIGIN)
-    layout.exchange(stage(layout.find(deciding)), written, storage_month())
+    old = stage(layout.find(deciding))
+    layout.exchange(old, written, storage_month(), layout.parts_of(old.unionByName(written), storage_month()))

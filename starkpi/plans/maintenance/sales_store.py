@@ -6,15 +6,15 @@ A delivery reads only the buckets of its keys, and rewrites only the parts that
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, field
 from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starkpi.operators.materialize import scratch_tables, stage
+from starkpi.operators.materialize import scratch_tables, stage, stage_measured
 from starkpi.operators.membership import rows_without_keys
 from starkpi.plans.maintenance.changes import MESSAGE_ORDER, is_deletion, storage_month
 from starkpi.schema import SALE_CHANGES, SALES
@@ -40,10 +40,15 @@ def stored_month() -> Column:
 
 @dataclass(frozen=True)
 class Merge:
-    """What a delivery did: the number of sales with each of `OUTCOMES`, and the months rewritten."""
+    """What a delivery did: the number of sales with each of `OUTCOMES`, the parts rewritten, and their measures."""
 
     counts: dict[str, int]
-    months: list[str]
+    parts: Sequence[str] = ()
+    measured: dict[str, Any] = field(default_factory=dict)
+
+    @property
+    def months(self) -> list[str]:
+        return sorted(set(map(group_of, self.parts)) - {DELETED})
 
 
 @dataclass(frozen=True)
@@ -71,29 +76,37 @@ class SalesStore:
                 rows = rows_without_keys(rows, deciding, SALES.key).unionByName(deciding)
             self.layout.fill(rows, stored_month(), buckets or sales_buckets(sales), cutoff=str(self.cutoff))
 
-    def sales(self, months: Collection[str] | None = None) -> DataFrame:
-        """The sales as they stand, of all months or of the given ones."""
+    def sales(self, months: Collection[str] | None = None, skipped: Collection[str] = ()) -> DataFrame:
+        """The sales as they stand, of all months or of the given ones, without those in the `skipped` parts."""
         months = map(group_of, self.table.current().parts) if months is None else months
-        return self.layout.read(set(months) - {DELETED}).select(*SALES.columns)
+        return self.layout.read(set(months) - {DELETED}, skipped).select(*SALES.columns)
 
-    def merge(self, changes: DataFrame, **notes: Any) -> Merge:
+    def merge(self, changes: DataFrame, measures: Sequence[Column] = (), **notes: Any) -> Merge:
         """Apply, in one step, the messages that are newer than what the store holds.
 
         Deliveries may overlap, repeat or come out of order. The counts and `notes` are stored in the same step.
+        The named aggregates `measures` are taken over all rows of the rewritten parts, remembered deletions included.
         """
         with scratch_tables():
-            delivered = stage(self._deciding(self._marked(changes)))
+            delivered, targets, sieve = self.layout.receive(self._deciding(self._marked(changes)), stored_month())
             whole_row = F.struct(*delivered.columns)
-            held = self.layout.find(delivered).select(SALES.key, whole_row.alias("old"))
-            paired = delivered.select(SALES.key, whole_row.alias("new")).join(held, SALES.key, "left")
-            judged = stage(paired.select("old", _outcome().alias("outcome"), self._successor().alias("new")))
-            counts = dict.fromkeys(OUTCOMES, 0) | dict(judged.groupBy("outcome").count().collect())
+            held = self.layout.find(delivered, targets, sieve).select(SALES.key, whole_row.alias("old"))
+            # A sale that passed the sieve without having a message is kept, so that it need not be looked for again.
+            paired = delivered.select(SALES.key, whole_row.alias("new")).join(held, SALES.key, "full")
+            judged, counts = stage_measured(
+                paired.select("old", _outcome().alias("outcome"), self._successor().alias("new")),
+                **{outcome: F.count(F.when(F.col("outcome") == outcome, 1)) for outcome in OUTCOMES},
+            )
 
             changed = judged.where(~F.col("new").eqNullSafe(F.col("old")))
-            old, new = changed.dropna(subset="old").select("old.*"), changed.select("new.*")
+            versions = changed.select(F.explode(F.array("old", "new")).alias("sale")).dropna().select("sale.*")
+            touched = self.layout.parts_of(versions, stored_month())
+            # A filter takes out every sale that passes it, so the unchanged among them have to be put back too.
+            taken = changed if sieve.is_exact else judged
+            old, new = taken.dropna(subset="old").select("old.*"), taken.select("new.*")
             notes = {**notes, "counts": counts} if notes else {}
-            touched = self.layout.exchange(old, new, stored_month(), **notes)
-        return Merge(counts, sorted(set(map(group_of, touched)) - {DELETED}))
+            measured = self.layout.exchange(old, new, stored_month(), touched, sieve, measures, **notes)
+        return Merge(counts, touched, measured)
 
     def is_after_cutoff(self) -> Column:
         return F.coalesce(F.col("emitida") >= F.lit(self.cutoff).cast("timestamp_ntz"), F.lit(False))
@@ -112,7 +125,7 @@ class SalesStore:
 
     def _successor(self) -> Column:
         """The row to store for a sale. Even an outdated message may change how the sale stood at the cutoff."""
-        latest = F.when(_is_outdated(), F.col("old")).otherwise(F.col("new"))
+        latest = F.when(F.col("new").isNull() | _is_outdated(), F.col("old")).otherwise(F.col("new"))
         at_cutoff = F.greatest(f"old.{AT_CUTOFF}", f"new.{AT_CUTOFF}")
         return latest.withField(AT_CUTOFF, at_cutoff) if self.cutoff else latest
 
@@ -126,4 +139,4 @@ def _outcome() -> Column:
     added, changed, deleted, outdated = OUTCOMES
     is_stored = F.col("old").isNotNull() & ~is_deletion("old.operacion")
     outcome = F.when(_is_outdated(), outdated).when(is_deletion("new.operacion"), deleted)
-    return outcome.when(is_stored, changed).otherwise(added)
+    return F.when(F.col("new").isNotNull(), outcome.when(is_stored, changed).otherwise(added))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkpi.operators.joins import estimated_bytes
-from starkpi.operators.membership import rows_with_keys, split_without_keys
+from starkpi.operators.materialize import stage_measured
+from starkpi.operators.membership import Sieve, rows_with_keys, split_without_keys
 from starkpi.session import default_settings
 from starkpi.sources.files import COMPACT_FILES
 from starkpi.sources.versioned import VersionedTable
@@ -58,37 +59,62 @@ class BucketedTable:
         """The name of the part that a row belongs in."""
         return self._part(group, self.table.current().notes["buckets"])
 
-    def read(self, groups: Collection[str]) -> DataFrame:
-        return self.table.read([part for part in self.table.current().parts if group_of(part) in groups])
+    def read(self, groups: Collection[str], skipped: Collection[str] = ()) -> DataFrame:
+        """The rows of `groups`, without those in the `skipped` parts."""
+        parts = self.table.current().parts.keys() - set(skipped)
+        return self.table.read([part for part in parts if group_of(part) in groups])
 
-    def find(self, keys: DataFrame) -> DataFrame:
-        """The rows with any of `keys`, which should be stored. Only their buckets are read. It needs a single key."""
-        wanted = {bucket_of(part) for part in self.parts_of(keys, F.lit(""))}
+    def receive(self, rows: DataFrame, group: Column) -> tuple[DataFrame, list[str], Sieve]:
+        """Stage incoming `rows`, and return them with the parts that they belong in and the sieve of their keys."""
+        (key,) = self.keys
+        staged, found = stage_measured(
+            rows, parts=F.collect_set(self.part(group)), keys=F.count(key), lowest=F.min(key), highest=F.max(key)
+        )
+        return staged, found["parts"], Sieve.of(staged, key, found["keys"], (found["lowest"], found["highest"]))
+
+    def find(self, keys: DataFrame, targets: Collection[str] | None = None, sieve: Sieve | None = None) -> DataFrame:
+        """The rows with any of `keys`, which should be stored. Only their buckets are read. It needs a single key.
+
+        `targets` and `sieve` are what `receive` gave with the keys. A sieve lets a few other rows through as well.
+        """
+        wanted = set(map(bucket_of, self.parts_of(keys, F.lit("")) if targets is None else targets))
         parts = [part for part in self.table.current().parts if bucket_of(part) in wanted]
-        return rows_with_keys(self.table.read(parts), keys, *self.keys)
+        return rows_with_keys(self.table.read(parts), keys, *self.keys, sieve=sieve)
 
     def parts_of(self, rows: DataFrame, group: Column) -> list[str]:
         return sorted(row[0] for row in rows.select(self.part(group)).distinct().collect())
 
-    def exchange(self, old: DataFrame, new: DataFrame, group: Column, **notes: Any) -> list[str]:
-        """Take out the `old` rows that `find` gave and put in the `new`, in one step. Returns the parts rewritten.
-
-        The other rows of those parts are together already, so they are copied without a shuffle.
+    def exchange(
+        self,
+        old: DataFrame,
+        new: DataFrame,
+        group: Column,
+        touched: Sequence[str],
+        sieve: Sieve | None = None,
+        measures: Sequence[Column] = (),
+        **notes: Any,
+    ) -> dict[str, Any]:
+        """In the `touched` parts, take out the `old` rows that `find` gave and put in the `new`, in one step.
+
+        With a `sieve` that is not exact, `old` is all that passed it. The other rows of those parts are together
+        already, so they are copied without a shuffle. Returns the named aggregates `measures` over the parts as
+        they are written, or nothing if no part is touched.
         """
-        touched = self.parts_of(old.unionByName(new), group)
         if not touched:
             self.table.note(**notes)
-            return touched
+            return {}
         additions = self.table.current().notes.get("additions", {})
         scattered = {part for part in touched if additions.get(part, 0) >= MAX_ADDITIONS}
         additions |= {part: 0 if part in scattered else additions.get(part, 0) + 1 for part in touched}
-        copied, shuffled = split_without_keys(self.table.read(touched), old, *self.keys)
-        rows, part = shuffled.unionByName(new), self.part(group)
+        copied, shuffled = split_without_keys(self.table.read(touched), old, *self.keys, sieve=sieve)
+        part = self.part(group)
+        rows = shuffled.unionByName(new.where(part.isin(*touched)))
         if scattered:
             rows, copied = rows.unionByName(copied.where(part.isin(scattered))), copied.where(~part.isin(scattered))
         with default_settings(self.table.spark, _COPYING):
-            self.table.replace(rows, part, touched, order=self.keys, copied=copied, additions=additions, **notes)
-        return touched
+            return self.table.replace(
+                rows, part, touched, order=self.keys, copied=copied, measures=measures, additions=additions, **notes
+            )
 
     def groups_changed_since(self, number: int) -> list[str]:
         """The groups with a part that has been written or removed since the version of that `number`."""

@@ -16,7 +16,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starkpi.session import default_settings
@@ -86,14 +86,17 @@ class VersionedTable:
         batch: int | None = None,
         order: Sequence[str] = (),
         copied: DataFrame | None = None,
+        measures: Sequence[Column] = (),
         **notes: Any,
-    ) -> None:
+    ) -> dict[str, Any]:
         """Store `rows` in place of the parts named in `replacing`, or of the whole table, and update `notes`.
 
         `part` names the part that each row goes to. A part that receives rows is always replaced, and a
         part in `replacing` that receives none disappears. With an `order`, each part's rows are brought
         together and sorted, in as many tasks as its size needs. `copied` are further rows that are read part
         by part already; they are not shuffled, and get files of their own.
+
+        Returns the named aggregates `measures` over all rows written.
         """
         before = self.current()
         folder, placed = f"data/{uuid.uuid4().hex}", rows.withColumn(_PART, F.lit(part))
@@ -103,6 +106,9 @@ class VersionedTable:
             placed = placed.unionByName(copied.withColumn(_PART, F.lit(part)))
         if order:
             placed = placed.sortWithinPartitions(_PART, *order)
+        measured = Observation()
+        if measures:
+            placed = placed.observe(measured, *measures)
 
         names = self._write(placed, part, f"{self.location}/{folder}")
         written = {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in names}
@@ -115,6 +121,7 @@ class VersionedTable:
             notes=before.notes | notes,
         )
         log.info("%s is at version %d, with %d parts rewritten", self.location, before.number + 1, len(written))
+        return measured.get if measures else {}
 
     def note(self, **notes: Any) -> None:
         """Update the notes and leave the rows."""

@@ -5,9 +5,11 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from starkpi.schema import CALENDAR
+from starkpi.schema import CALENDAR, SALES
 from starkpi.session import build_session
 from starkpi.sources.versioned import VersionedTable
 from tests import awkward_tables, side_by_side
@@ -91,3 +93,17 @@ def files_read(monkeypatch: pytest.MonkeyPatch) -> set[str]:
 
     monkeypatch.setattr(VersionedTable, "read", noted)
     return opened
+
+
+@pytest.fixture
+def sales_read(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Accumulator:
+    """How many rows the test's queries have read from versioned tables of sales so far."""
+    total, read = spark.sparkContext.accumulator(0), VersionedTable.read
+    is_counted = F.udf(lambda: total.add(1) or True, "boolean").asNondeterministic()
+
+    def counted(*arguments, **options):
+        rows = read(*arguments, **options)
+        return rows.where(is_counted()) if SALES.key in rows.columns else rows
+
+    monkeypatch.setattr(VersionedTable, "read", counted)
+    return total

@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from starkpi.operators import membership
 from starkpi.plans.maintenance import incremental_load, jobs, summaries, upserts
 from starkpi.plans.maintenance.current import read_maintained_star
 from starkpi.plans.maintenance.deliveries import merge_delivery
@@ -28,6 +29,8 @@ MOVE_AND_DELETE = [
     {"id_novedad": 1, "emitida": "2024-01-01", "operacion": "cambio", "id_venta": "s1", "estado": "Completada"},
     {"id_novedad": 2, "emitida": "2024-01-01", "operacion": "baja", "id_venta": "s3"},
 ]
+# Keys are then too many to broadcast, and go through a Bloom filter.
+SIFTED = {"spark.sql.autoBroadcastJoinThreshold": "1"}
 
 
 def unchanged(before, after):
@@ -100,6 +103,43 @@ def test_older_message_in_a_later_delivery_restores_no_sale_even_one_never_store
     assert_same_rows(account.read(), [(1, 0, 1, 1, 0, 4, 19), (2, 1, 0, 0, 1, 5, 1019)])
 
 
+def test_delivery_reads_the_sales_once_to_find_and_once_to_copy(spark, tmp_path, sales_read):
+    store = store_of(spark, tmp_path, small_star(spark, FOUR_MONTHS * 100).sales, buckets=1)
+    account = VersionedTable(spark, f"{tmp_path}/account")
+    changes = [message(n, "2024-01-01", f"s{n}", fecha="2023-01-15", monto_total=0) for n in range(1, 41)]
+    with settings(spark, SIFTED):
+        merge_delivery(store, account, 1, frame(spark, SALE_CHANGES, changes))
+    assert_same_rows(account.read(), [(1, 0, 40, 0, 0, 400, 900)])
+    assert sales_read.value == 2 * 400
+
+
+def test_sales_that_only_pass_the_filter_stay_and_their_parts_are_not_rewritten(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(membership, "MAX_FILTER_WORDS", 1)
+    sales = [*FOUR_MONTHS * 100, *[{**FOUR_MONTHS[0], "id_venta": key} for key in (None, "a", "z")]]
+    store = store_of(spark, tmp_path, small_star(spark, sales).sales, buckets=1)
+    account, before = VersionedTable(spark, f"{tmp_path}/account"), store.table.current()
+    changes = [message(n, "2024-01-01", f"s{n}", fecha="2023-01-15", monto_total=0) for n in range(1, 321, 4)]
+    with settings(spark, SIFTED):
+        merge_delivery(store, account, 1, frame(spark, SALE_CHANGES, changes))
+    assert unchanged(before, store.table.current()) == {"2023-02", "2023-03", "2023-04"}
+    assert store.sales().agg(F.count("*"), F.count_distinct("id_venta")).first() == (403, 402)
+    assert_same_rows(account.read(), [(1, 0, 80, 0, 0, 403, 923)])
+
+
+@pytest.mark.parametrize("threshold", ["10m", "1", "-1"])
+def test_deliveries_with_null_and_repeated_keys_no_messages_or_no_amounts(spark, tmp_path, threshold):
+    sales = [{"id_venta": None}, *[{"id_venta": "twice", "fecha": "2023-01-15", "monto_total": 1}] * 2]
+    store = store_of(spark, tmp_path, small_star(spark, sales).sales, buckets=1)
+    account = VersionedTable(spark, f"{tmp_path}/account")
+    first = [message(1, "2024-01-01", None), *[message(2, "2024-01-01", "twice", monto_total=5)] * 2]
+    last = [message(3, "2024-01-02", "twice", "baja", monto_total=5)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        for number, messages in enumerate([first, [], last], 1):
+            merge_delivery(store, account, number, frame(spark, SALE_CHANGES, messages))
+    assert_same_rows(account.read(), [(1, 1, 2, 0, 0, 4, 10), (2, 0, 0, 0, 0, 4, 10), (3, 0, 0, 2, 0, 2, None)])
+    assert_same_rows(store.sales().select("id_venta"), [(None,), (None,)])
+
+
 @pytest.mark.parametrize(
     "job",
     [
