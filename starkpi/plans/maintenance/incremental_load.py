@@ -14,14 +14,14 @@ from starkpi.operators.materialize import scratch_tables, stage
 from starkpi.operators.ordering import latest_by_key
 from starkpi.plans.loading.deliveries import judge_lines, split_loaded
 from starkpi.plans.maintenance.changes import MESSAGE_ORDER, is_deletion, storage_month
-from starkpi.plans.maintenance.sales_store import sales_buckets
+from starkpi.plans.maintenance.sales_store import DELETED, sales_buckets, stored_month
 from starkpi.plans.maintenance.upserts import quarantine
 from starkpi.plans.preparation.sales import build_sales
 from starkpi.plans.quality.keys import check_keys
-from starkpi.plans.quality.links import is_orphan, with_broken_links
+from starkpi.plans.quality.links import LINKS, is_orphan, with_broken_links
 from starkpi.schema import COMPLETED, CSV_LINES, DIMENSIONS, ORDER_LINES, SALE_CHANGES, SALES, STAR_TABLES
 from starkpi.session import in_parallel
-from starkpi.sources.bucketed import BucketedTable
+from starkpi.sources.bucketed import BucketedTable, group_of
 from starkpi.sources.csv_lines import DELIVERED_TABLES
 from starkpi.sources.versioned import VersionedTable
 from starkpi.star import Star
@@ -90,20 +90,24 @@ def update_star(stored: PublishedStar, opening: Star, lines: DataFrame, orders:
 def totals_by_origin(star: Star) -> DataFrame:
     """Per origin and month: the sales, those with a broken link, and the completed ones' revenue and cost."""
     is_completed = F.col("estado") == COMPLETED
+    # The join for the cost shows which products are missing, so the sales are not searched for them beforehand.
+    other_links = [link for link in LINKS if link != "id_producto"]
     by_product = (
-        with_broken_links(star, [ORIGIN, "estado", "cantidad", "monto_total"])
+        with_broken_links(star, [ORIGIN, "estado", "cantidad", "monto_total"], other_links)
         .groupBy(ORIGIN, month_start("fecha").alias("month"), "id_producto")
         .agg(
             F.count("*").alias("filas"),
-            F.count_if(is_orphan()).alias("huerfanas"),
+            F.count_if(is_orphan(other_links)).alias("huerfanas"),
             F.sum(F.when(is_completed, F.col("monto_total"))).alias("revenue"),
             F.sum(F.when(is_completed, F.col("cantidad"))).alias("units"),
         )
     )
-    costed = by_product.join(star.products.select("id_producto", "costo"), "id_producto", "left")
+    costs = star.products.select(F.col("id_producto").alias("known"), "costo")
+    costed = by_product.join(costs, F.col("id_producto") == F.col("known"), "left")
+    lacks_product = F.col("id_producto").isNotNull() & F.col("known").isNull()
     return costed.groupBy(ORIGIN, month_label("month").alias("anio_mes")).agg(
         F.sum("filas").alias("filas"),
-        F.sum("huerfanas").alias("huerfanas"),
+        F.sum(F.when(lacks_product, F.col("filas")).otherwise(F.col("huerfanas"))).alias("huerfanas"),
         money(F.sum("revenue")).alias("total_ventas"),
         money(F.sum(F.col("units") * F.col("costo"))).alias("costo_total"),
     )
@@ -131,7 +135,11 @@ def _write_sales(layout: BucketedTable, inputs: dict[str, DataFrame]) -> None:
     """Give each key the row, or the deletion, from the last of `inputs` that has it."""
     ranked = enumerate(inputs.items())
     offers = stack(rows.withColumns({ORIGIN: F.lit(name), "step": F.lit(step)}) for step, (name, rows) in ranked)
-    deciding = stage(latest_by_key(offers, [SALES.key], ["step", *MESSAGE_ORDER]))
+    latest = latest_by_key(offers, [SALES.key], ["step", *MESSAGE_ORDER])
+    deciding, targets, sieve = layout.receive(latest, stored_month())
     written = deciding.where(~is_deletion()).select(*SALES.columns, ORIGIN)
-    old = stage(layout.find(deciding))
-    layout.exchange(old, written, storage_month(), layout.parts_of(old.unionByName(written), storage_month()))
+    found = layout.find(deciding, targets, sieve)
+    # New sales enlarge the sieve, so the tasks that copy get a filter of the replaced sales alone.
+    old = stage(found if sieve.is_exact else found.join(deciding, SALES.key, "left_semi"))
+    entered = {part for part in targets if group_of(part) != DELETED}
+    layout.exchange(old, written, storage_month(), sorted(entered.union(layout.parts_of(old, storage_month()))))

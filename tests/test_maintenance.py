@@ -240,6 +240,40 @@ def test_incremental_load_shows_no_table_early_and_can_be_repeated(spark, tmp_pa
     assert_same_rows(held.select("texto", "resultado"), [("q,,,,x,", "tipo")])
 
 
+def test_totals_find_missing_products_without_a_pass_of_their_own(spark, tmp_path, sales_read):
+    links = [("1", None), (None, None), ("gone", None), ("gone", "who"), ("1", "who"), (None, "who")]
+    star = small_star(spark, [{"id_producto": product, "id_cliente": buyer, "cantidad": 1} for product, buyer in links])
+    stored = VersionedTable(spark, str(tmp_path))
+    stored.replace(star.sales.withColumn("origen", F.lit(SALES.name)))
+    products = spark.range(10**5).select(F.col("id").cast("string").alias("id_producto"), F.lit(2).alias("costo"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "256k"}):
+        totals = rows(totals_by_origin(star.replace(sales=stored.read(), products=products)))
+    assert totals == [(SALES.name, None, 6, 4, None, 4)]
+    assert sales_read.value == len(links)
+
+
+@pytest.mark.parametrize("threshold", ["10m", "1"])
+def test_incremental_load_does_not_reread_its_feeds_to_place_them(spark, tmp_path, monkeypatch, threshold):
+    placed, parts_of = [], bucketed.BucketedTable.parts_of
+
+    def noted(layout, sales, group):
+        placed.extend(rows(sales.select("id_venta")))
+        return parts_of(layout, sales, group)
+
+    monkeypatch.setattr(bucketed.BucketedTable, "parts_of", noted)
+    stored, ghost = PublishedStar(spark, str(tmp_path)), message(3, "2024-01-01", "ghost", "baja", fecha="2023-02-01")
+    feeds = [
+        frame(spark, CSV_LINES, []),
+        frame(spark, ORDER_LINES, [{"id_venta": "new", "fecha": "2023-05-01"}] * 2),
+        frame(spark, SALE_CHANGES, [*MOVE_AND_DELETE, ghost]),
+    ]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        star = update_star(stored, small_star(spark, FOUR_MONTHS), *feeds)
+    assert_same_rows(star.sales.select("id_venta", F.month("fecha")), [("s1", None), ("s2", 2), ("s4", 4), ("new", 5)])
+    assert unchanged(stored.table("sales").version(1), stored.table("sales").current()) == {"2023-02", "2023-04"}
+    assert placed == [("s1",), ("s3",)]
+
+
 def test_upsert_can_be_repeated_and_quarantines_with_the_text(spark, awkward_dir, tmp_path):
     first = rows(jobs.customer_dimension_upsert(spark, awkward_dir, str(tmp_path)))
     assert {row[-1] for row in first} == {"nuevo", "modificado", "igual"}
