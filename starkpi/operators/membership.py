Stop redoing the old state in monthly_summary_incremental_refresh

Symptom: the first run merged again the earlier messages it had just applied, and searched all stored sales for recent changes before there could be any.
Evidence: on 3.6 million sales it read 27.4 million rows in 28 scans and 44 stages; the merge judged 310,302 sales of which 23,336 had recent messages, and the empty search read 3.8 million rows.
Fix: note which message files the store was opened with, merge only their recent messages, and skip the search until something has been merged; files that arrive later are merged whole.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2557 -> 1838 s, shuffle 4.25 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 5.77 -> 3.31 GB, longest task 34 -> 25 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 8476 -> 7333 s, shuffle 32.48 -> 23.57 GB, spill 0.00 -> 0.00 GB, read 35.86 -> 19.84 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 2154 -> 1554 s, shuffle 4.19 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 5.74 -> 3.30 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -41,8 +41,10 @@ class Sieve:
     bloom: DataFrame | None
 
     @classmethod
-    def of(cls, keys: DataFrame, key: str, count: int, bounds: tuple[Any, Any]) -> Sieve:
-        return cls(count, bounds, stage(_bloom(keys, key, count)) if _worth_sifting(keys.select(key)) else None)
+    def of(cls, keys: DataFrame, key: str, count: int, bounds: tuple[Any, Any], compact: bool = False) -> Sieve:
+        """A `compact` sieve has a filter even if the keys would fit a broadcast, which takes more memory."""
+        has_filter = allows_broadcasts(keys) if compact else _worth_sifting(keys.select(key))
+        return cls(count, bounds, stage(_bloom(keys, key, count)) if has_filter else None)
 
     @property
     def is_exact(self) -> bool:

@@ -16,6 +16,7 @@ from starkpi.plans import defaults
 from starkpi.plans.maintenance import deliveries, history, incremental_load, restatement, summaries, upserts
 from starkpi.plans.maintenance.sales_store import SalesStore
 from starkpi.schema import CSV_LINES, CUSTOMERS, ORDER_LINES, SALE_CHANGES, SALES
+from starkpi.sources.files import fingerprints
 from starkpi.sources.parquet import read_star, read_table, read_unseen
 from starkpi.sources.versioned import VersionedTable
 from starkpi.workspace import output_folder
@@ -26,7 +27,8 @@ def _merge_unseen(store: SalesStore, data_dir: str) -> None:
     seen = store.table.current().notes.get("files", [])
     messages, files = read_unseen(store.table.spark, data_dir, SALE_CHANGES, seen)
     if files != seen:
-        store.merge(messages, files=files)
+        opened_with = store.table.current().notes.get("opened_with")
+        store.merge(messages, recent_only=files == opened_with, files=files)
 
 
 def sales_change_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -93,7 +95,7 @@ def monthly_summary_incremental_refresh(
     store = SalesStore(VersionedTable(spark, f"{output}/ventas_del_resumen"), cutoff=since)
     summary = VersionedTable(spark, f"{output}/resumen_mensual")
     earlier = read_table(spark, data_dir, SALE_CHANGES).where(~store.is_after_cutoff())
-    store.open(read_table(spark, data_dir, SALES), earlier)
+    store.open(read_table(spark, data_dir, SALES), earlier, opened_with=sorted(fingerprints(earlier)))
     summaries.refresh_summary(summary, store)
     _merge_unseen(store, data_dir)
     summaries.refresh_summary(summary, store)

@@ -62,8 +62,10 @@ class SalesStore:
     def layout(self) -> BucketedTable:
         return BucketedTable(self.table, (SALES.key,))
 
-    def open(self, sales: DataFrame, applied: DataFrame | None = None, buckets: int | None = None) -> None:
-        """Store `sales` as the starting state, unless there is one. `applied` messages precede any cutoff."""
+    def open(
+        self, sales: DataFrame, applied: DataFrame | None = None, buckets: int | None = None, **notes: Any
+    ) -> None:
+        """Store `sales` and `notes` as the first state, unless there is one. `applied` messages precede any cutoff."""
         if self.table.exists():
             if (cutoff := self.table.current().notes["cutoff"]) != str(self.cutoff):
                 raise ValueError(f"{self.table.location} was begun with the cutoff {cutoff}")
@@ -74,21 +76,33 @@ class SalesStore:
             if applied is not None:
                 deciding = stage(self._deciding(self._marked(applied)))
                 rows = rows_without_keys(rows, deciding, SALES.key).unionByName(deciding)
-            self.layout.fill(rows, stored_month(), buckets or sales_buckets(sales), cutoff=str(self.cutoff))
+            self.layout.fill(rows, stored_month(), buckets or sales_buckets(sales), cutoff=str(self.cutoff), **notes)
+
+    def is_as_opened(self) -> bool:
+        """Whether nothing has been merged yet, so that no sale has changed since the cutoff."""
+        return self.table.current().number == 1
 
     def sales(self, months: Collection[str] | None = None, skipped: Collection[str] = ()) -> DataFrame:
         """The sales as they stand, of all months or of the given ones, without those in the `skipped` parts."""
         months = map(group_of, self.table.current().parts) if months is None else months
         return self.layout.read(set(months) - {DELETED}, skipped).select(*SALES.columns)
 
-    def merge(self, changes: DataFrame, measures: Sequence[Column] = (), **notes: Any) -> Merge:
+    def merge(
+        self, changes: DataFrame, measures: Sequence[Column] = (), recent_only: bool = False, **notes: Any
+    ) -> Merge:
         """Apply, in one step, the messages that are newer than what the store holds.
 
         Deliveries may overlap, repeat or come out of order. The counts and `notes` are stored in the same step.
         The named aggregates `measures` are taken over all rows of the rewritten parts, remembered deletions included.
+        `recent_only` says that the messages from before the cutoff have been applied already.
         """
+        if recent_only:
+            # A message without a key matches no stored sale, so it is never outdated.
+            changes = changes.where(self.is_after_cutoff() | F.col(SALES.key).isNull())
         with scratch_tables():
-            delivered, targets, sieve = self.layout.receive(self._deciding(self._marked(changes)), stored_month())
+            deciding = self._deciding(self._marked(changes))
+            # Leaving out the earlier messages must not trade the small filter for a hash table of the keys.
+            delivered, targets, sieve = self.layout.receive(deciding, stored_month(), compact=recent_only)
             whole_row = F.struct(*delivered.columns)
             held = self.layout.find(delivered, targets, sieve).select(SALES.key, whole_row.alias("old"))
             # A sale that passed the sieve without having a message is kept, so that it need not be looked for again.

@@ -55,7 +55,7 @@ def read_summary(summary: VersionedTable) -> DataFrame:
 
 def _reach_of_recent(store: SalesStore, months: list[str]) -> dict[str, list[str]]:
     """For each of `months` that holds sales changed since the cutoff: itself, and the months they lay in then."""
-    if store.cutoff is None:
+    if store.cutoff is None or store.is_as_opened():
         return {}
     recent = store.layout.read(months).where(store.is_after_cutoff())
     moves = recent.groupBy(stored_month()).agg(F.collect_set(f"{AT_CUTOFF}.month")).collect()

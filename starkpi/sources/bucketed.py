@@ -64,13 +64,14 @@ class BucketedTable:
         parts = self.table.current().parts.keys() - set(skipped)
         return self.table.read([part for part in parts if group_of(part) in groups])
 
-    def receive(self, rows: DataFrame, group: Column) -> tuple[DataFrame, list[str], Sieve]:
+    def receive(self, rows: DataFrame, group: Column, compact: bool = False) -> tuple[DataFrame, list[str], Sieve]:
         """Stage incoming `rows`, and return them with the parts that they belong in and the sieve of their keys."""
         (key,) = self.keys
         staged, found = stage_measured(
             rows, parts=F.collect_set(self.part(group)), keys=F.count(key), lowest=F.min(key), highest=F.max(key)
         )
-        return staged, found["parts"], Sieve.of(staged, key, found["keys"], (found["lowest"], found["highest"]))
+        sieve = Sieve.of(staged, key, found["keys"], (found["lowest"], found["highest"]), compact)
+        return staged, found["parts"], sieve
 
     def find(self, keys: DataFrame, targets: Collection[str] | None = None, sieve: Sieve | None = None) -> DataFrame:
         """The rows with any of `keys`, which should be stored. Only their buckets are read. It needs a single key.

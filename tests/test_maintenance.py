@@ -182,6 +182,45 @@ def test_summary_after_late_deliveries_equals_a_fresh_one(spark, awkward_dir, tm
     assert merged == [rows(delivery) for delivery in deliveries]
 
 
+def deliver(spark, folder, table, records):
+    frame(spark, table, records).coalesce(1).write.parquet(f"{folder}/{table.name}.parquet", mode="append")
+
+
+def test_first_summary_run_neither_merges_earlier_messages_again_nor_looks_for_recent_ones(spark, tmp_path, sales_read):
+    small_star(spark, FOUR_MONTHS).sales.write.parquet(f"{tmp_path}/{SALES.name}.parquet")
+    deliver(spark, tmp_path, SALE_CHANGES, [message(1, "2024-01-01", "s1", fecha="2023-02-01", monto_total=10)])
+    summary = jobs.monthly_summary_incremental_refresh(spark, str(tmp_path), f"{tmp_path}/job")
+    assert_same_rows(summary.select("total_ventas", "recalculado"), [(12, False), (3, False), (4, False)])
+    assert sales_read.value == len(FOUR_MONTHS)
+
+
+def test_summary_takes_earlier_messages_that_arrive_after_a_stopped_first_run(spark, tmp_path, monkeypatch):
+    def stop(summary, store):
+        raise RuntimeError("stopped by the test")
+
+    small_star(spark, FOUR_MONTHS).sales.write.parquet(f"{tmp_path}/{SALES.name}.parquet")
+    deliver(spark, tmp_path, SALE_CHANGES, [message(1, "2024-12-01", "s1", fecha="2023-02-01", monto_total=10)])
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(summaries, "refresh_summary", stop)
+        jobs.monthly_summary_incremental_refresh(spark, str(tmp_path), f"{tmp_path}/job")
+    deliver(spark, tmp_path, SALE_CHANGES, [message(2, "2024-01-01", "s3", "baja")])
+    summary = jobs.monthly_summary_incremental_refresh(spark, str(tmp_path), f"{tmp_path}/job")
+    assert_same_rows(summary.select("total_ventas", "recalculado"), [(12, True), (4, False)])
+
+
+def test_summary_with_null_and_repeated_keys_and_an_undated_message(spark, tmp_path):
+    sales = [{**sale, "id_venta": key} for sale, key in zip(FOUR_MONTHS, [None, "twice", "twice", "s4"])]
+    small_star(spark, sales).sales.write.parquet(f"{tmp_path}/{SALES.name}.parquet")
+    resent = [message(1, "2024-12-02", "twice", monto_total=5)] * 2
+    keyless = message(2, "2024-12-02", None, fecha="2023-05-01", monto_total=7)
+    deliver(spark, tmp_path, SALE_CHANGES, [*resent, keyless, message(3, None, "s4", "baja")])
+    summary = jobs.monthly_summary_incremental_refresh(spark, str(tmp_path), f"{tmp_path}/job")
+    assert_same_rows(
+        summary.select("anio_mes", "total_ventas", "recalculado"),
+        [("2023-01", 1, False), ("2023-05", 7, True), (None, 10, True)],
+    )
+
+
 def test_versions_skip_idle_messages_and_leave_a_gap_for_a_deletion(spark):
     day = [datetime(2024, 1, number + 1) for number in range(6)]
     messages = [
